@@ -16,7 +16,9 @@ def percent_decode(text: Column) -> Column:
     repaired = F.regexp_replace(text, _BROKEN_ESCAPE, "%25")
     repaired = F.regexp_replace(repaired, _SURROGATE_LEAD_BYTE, "%FF")
     decoded = F.url_decode(F.replace(repaired, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+    # Most text has no escapes but spaces, and is spared the patterns.
+    spaced = F.replace(text, F.lit("%20"), F.lit(" "))
+    return F.when(spaced.contains("%"), decoded).otherwise(spaced)
 
 
 def url_path(url: Column | str) -> Column:
@@ -31,10 +33,9 @@ def query_param(url: Column | str, name: str) -> Column:
     percent-encoded in the URL.
     """
     spelled = "".join(f"(?:{re.escape(letter)}|(?i:%{ord(letter):02x}))" for letter in name)
-    query = F.regexp_extract(url, r"(?s)\?(.*)", 1)
-    pair = f"(?:^|&){spelled}(?:=([^&]*)|&|\\z)"
-    value = F.replace(F.regexp_extract(query, pair, 1), F.lit("+"), F.lit(" "))
-    return F.when(query.rlike(pair), percent_decode(value))
+    pair = F.lit(rf"(?s)^[^?]*+\?(?:.*?&)??{spelled}(?:=([^&]*)|&|\z)")
+    value = F.replace(F.call_function("regexp_extract", url, pair), F.lit("+"), F.lit(" "))
+    return F.when(F.contains(url, F.lit("?")) & F.rlike(url, pair), percent_decode(value))
 
 
 def session_cookie(cookie: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from gameflow.functions.text import computed_once
 from gameflow.schemas import text_fields
 
 _MARKER = "_end_of_text"
@@ -34,8 +35,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
         # Only the rare rows with an error are parsed again, with a schema that any shape fits.
         retried = _parse(text, _as_text(schema))
         value = value.when(_is_clean(retried), _reshaped(_body(parsed), _body(retried), schema))
-    # Filters are not pushed through a generator. Without one, each would parse the text again.
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, computed_once(value))
 
 
 def _parse(text: Column, schema: StructType) -> Column:

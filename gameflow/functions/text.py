@@ -1,4 +1,4 @@
-"""Small expressions over text and lists of text."""
+"""Small expressions for working with text and lists of text."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that later filters read instead of computing it again.
+
+    The optimizer copies a projected expression into every filter that uses it, which is ruinous for
+    parsing. It pushes nothing through a generator, so the value is exploded from a list of one.
+    """
+    return F.explode(F.array(value))
+
+
 def mapped(text: Column | str, table: Mapping[str, str | int]) -> Column:
     """What ``table`` holds for ``text``; null if it holds nothing."""
     entries = [F.lit(part) for entry in table.items() for part in entry]

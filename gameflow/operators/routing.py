@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.http import query_param, session_cookie, url_path
-from gameflow.functions.text import mapped, password_digest
+from gameflow.functions.text import computed_once, password_digest
 
 # The API's routes. Those with an argument take exactly one more path segment.
 PLAIN_ROUTES = {
@@ -18,30 +18,50 @@ PLAIN_ROUTES = {
 }
 ARGUMENT_ROUTES = {"/buy/": game.BUY, "/join_guild/": game.JOIN}
 
-_ROUTE = rf"^(?:(?:{'|'.join(ARGUMENT_ROUTES)})(?=[^/]+\z)|(?:{'|'.join(PLAIN_ROUTES)})\z)"
+_ACTION = " ".join(
+    [
+        "CASE",
+        *[
+            f"""WHEN startswith(path, '{prefix}') AND path != '{prefix}'
+                 AND NOT contains(substr(path, {len(prefix) + 1}), '/') THEN '{action}'"""
+            for prefix, action in ARGUMENT_ROUTES.items()
+        ],
+        *[f"WHEN path = '{path}' THEN '{action}'" for path, action in PLAIN_ROUTES.items()],
+        f"ELSE '{game.NO_ACTION}' END",
+    ]
+)
+
+# SQL conditions on routed requests.
+IS_BUY = f"action = '{game.BUY}'"
+IS_JOIN = f"action = '{game.JOIN}'"
+IS_LOGIN = f"action = '{game.LOGIN}'"
+IS_SIGNUP = f"action = '{game.SIGNUP}'"
+IS_PLAY = f"action IN {game.PLAY_ACTIONS}"
+IS_ACCOUNT_ACTION = f"action IN {game.ACCOUNT_ACTIONS}"
 
 
 def route(requests: DataFrame) -> DataFrame:
     """Add each request's action, path argument, credentials and session id.
 
-    This is a projection, so Spark computes only the columns that are used. Copies of a request
-    stay; ``distinct_requests`` removes them once the rows are narrow.
+    Spark computes only those that are used. Copies of a request stay; ``distinct_requests``
+    removes them once the rows are narrow.
     """
-    path = url_path("url")
-    action = mapped(F.regexp_extract(path, _ROUTE, 0), PLAIN_ROUTES | ARGUMENT_ROUTES)
-    is_play = F.col("action").isin(*game.PLAY_ACTIONS)
-    return requests.withColumns(
-        {
-            "action": F.coalesce(action, F.lit(game.NO_ACTION)),
-            "username": query_param("url", "username"),
-            "password": query_param("url", "password"),
-            "session_id": session_cookie("cookie"),
-        }
-    ).withColumns(
-        {
-            "path_arg": F.when(is_play, F.substring_index(path, "/", -1)),
-            "password_digest": password_digest("username", "password"),
-        }
+    return (
+        requests.withColumn("path", computed_once(url_path("url")))
+        .withColumns(
+            {
+                "action": computed_once(F.expr(_ACTION)),
+                "username": query_param("url", "username"),
+                "password": query_param("url", "password"),
+                "session_id": session_cookie("cookie"),
+            }
+        )
+        .withColumns(
+            {
+                "path_arg": F.expr(f"IF({IS_PLAY}, substring_index(path, '/', -1), NULL)"),
+                "password_digest": password_digest("username", "password"),
+            }
+        )
     )
 
 
