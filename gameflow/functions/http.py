@@ -16,9 +16,9 @@ def percent_decode(text: Column) -> Column:
     repaired = F.regexp_replace(text, _BROKEN_ESCAPE, "%25")
     repaired = F.regexp_replace(repaired, _SURROGATE_LEAD_BYTE, "%FF")
     decoded = F.url_decode(F.replace(repaired, F.lit("+"), F.lit("%2B")))
-    # Most text has no escapes but spaces, and is spared the patterns.
+    # Most text has no escapes, or none but spaces, and is spared the patterns.
     spaced = F.replace(text, F.lit("%20"), F.lit(" "))
-    return F.when(spaced.contains("%"), decoded).otherwise(spaced)
+    return F.when(~text.contains("%"), text).when(spaced.contains("%"), decoded).otherwise(spaced)
 
 
 def url_path(url: Column | str) -> Column:
@@ -26,16 +26,16 @@ def url_path(url: Column | str) -> Column:
     return percent_decode(F.substring_index(url, "?", 1))
 
 
-def query_param(url: Column | str, name: str) -> Column:
-    """The decoded value of the first query parameter with the ASCII name ``name``.
+def escaped_param(url: Column | str, name: str) -> Column:
+    """The first query parameter with the ASCII name ``name``, ready for ``percent_decode``.
 
-    It is null if the parameter is absent and empty if it has no value. The name may itself be
-    percent-encoded in the URL.
+    It is null if the parameter is absent and empty if it has no value. A ``+`` becomes a space. The
+    name may itself be percent-encoded in the URL.
     """
     spelled = "".join(f"(?:{re.escape(letter)}|(?i:%{ord(letter):02x}))" for letter in name)
-    pair = F.lit(rf"(?s)^[^?]*+\?(?:.*?&)??{spelled}(?:=([^&]*)|&|\z)")
-    value = F.replace(F.call_function("regexp_extract", url, pair), F.lit("+"), F.lit(" "))
-    return F.when(F.contains(url, F.lit("?")) & F.rlike(url, pair), percent_decode(value))
+    pair = rf"(?s)^[^?]*+\?(?:.*?&)??{spelled}(?:=([^&]*)|&|\z)"
+    value = F.replace(F.regexp_extract(url, pair, 1), F.lit("+"), F.lit(" "))
+    return F.when(F.contains(url, F.lit("?")) & F.rlike(url, F.lit(pair)), value)
 
 
 def session_cookie(cookie: Column | str) -> Column:

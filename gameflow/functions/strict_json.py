@@ -6,6 +6,8 @@ second element is a marker. The parser finds the marker in second place only aft
 value, so a single pass both checks the text and extracts its fields.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -13,7 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from gameflow.functions.text import computed_once
 from gameflow.schemas import text_fields
 
-_MARKER = "_end_of_text"
+# Random, so that no text can supply a marker of its own.
+_MARKER = f"_end_{uuid.uuid4().hex[:12]}"
 _ERROR = "_error"
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -63,7 +66,7 @@ def _reshaped(typed: Column, texts: Column, schema: StructType) -> Column:
         _if_shaped(typed[field.name], texts[field.name], field.dataType).alias(field.name)
         for field in schema
     ]
-    return F.when(texts.isNotNull(), F.struct(*fields))
+    return F.when(typed.isNotNull(), F.struct(*fields))
 
 
 def _if_shaped(value: Column, text: Column, data_type: DataType) -> Column:

@@ -26,6 +26,14 @@ def comma_joined(items: Column | str) -> Column:
     return F.array_join(items, ",")
 
 
+def without_nulls(items: Column) -> Column:
+    """A list of text without its null items.
+
+    Searching a list gives false only if it has no nulls, and is much cheaper than filtering it.
+    """
+    return F.when(~F.array_contains(items, ""), items).otherwise(F.array_compact(items))
+
+
 def no_items() -> Column:
     """An empty list of text."""
     return F.array().cast("array<string>")

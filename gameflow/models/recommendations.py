@@ -17,23 +17,26 @@ from gameflow.schemas import EVENT_ORDER
 from gameflow.sources.scratch import stage
 
 _CONTEXT_GUILDS = 3
-# Weaker links are noise, and are shrunk to nothing. As a guild's shares sum to 1, the model is sparse.
+# Weaker links are noise and shrink to nothing. A guild's shares sum to 1, so the model is sparse.
 _NOISE_SHARE = 0.01
 _POPULARITY_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
 class GuildModel:
-    """``affinities`` from a guild to a ``related`` one, and each guild's ``popularity`` and rank."""
+    """``affinities`` from a guild to a ``related`` one, and each guild's ranked ``popularity``."""
 
     affinities: DataFrame
     popularity: DataFrame
 
 
 def memberships(joins: DataFrame) -> DataFrame:
-    """Each guild that each player has joined, numbered by ``step`` in the order of the last joins."""
-    last_joins = joins.groupBy("username", "guild_name").agg(F.max(F.struct(*EVENT_ORDER)).alias("at"))
-    last_joins = last_joins.select("username", "guild_name", "at.*")
+    """Each guild that each player has joined, numbered by ``step`` in order of their last joins."""
+    last_joins = (
+        joins.groupBy("username", "guild_name")
+        .agg(F.max(F.struct(*EVENT_ORDER)).alias("at"))
+        .select("username", "guild_name", "at.*")
+    )
     numbered = look_back(last_joins, "username", EVENT_ORDER, {"step": total(F.lit(1))})
     return stage(numbered.drop(*EVENT_ORDER))
 
@@ -51,7 +54,7 @@ def train(joined: DataFrame) -> GuildModel:
     affinities = with_share(links, "count", "guild_name").selectExpr(
         "guild_name", "related", f"share - {_NOISE_SHARE} AS affinity"
     )
-    joiners = joined.groupBy("guild_name").agg(F.expr("-count(*) AS fewer"), F.lit(0).alias("chart"))
+    joiners = joined.groupBy("guild_name").agg(F.expr("-count(*) AS fewer"), F.expr("0 AS chart"))
     ranked = look_back(joiners, "chart", ["fewer", "guild_name"], {"rank": total(F.lit(1))})
     popularity = -F.col("fewer") / joined.groupBy().count().scalar()
     return GuildModel(
@@ -67,8 +70,12 @@ def suggest(model: GuildModel, joined: DataFrame, places: int = 5) -> DataFrame:
     so it must be among the most popular ``places`` after the player's own are taken out.
     """
     related = joined.join(model.affinities, "guild_name")
-    ranks = joined.groupBy("username").agg(F.expr(f"sequence(0L, count(*) + {places - 1}) AS ranks"))
-    popular = ranks.selectExpr("username", "explode(ranks) AS rank").join(model.popularity, "rank")
+    popular = (
+        joined.groupBy("username")
+        .count()
+        .selectExpr("username", f"explode(sequence(0L, count + {places - 1})) AS rank")
+        .join(model.popularity, "rank")
+    )
     candidates = (
         related.selectExpr("username", "related AS guild_name", "affinity", "false AS is_own")
         .union(popular.selectExpr("username", "guild_name", "0D", "false"))

@@ -10,6 +10,7 @@ from gameflow.operators.graphs import connected_components
 from gameflow.operators.joins import lookup
 from gameflow.operators.ordered import look_back, total
 from gameflow.operators.spans import number_runs
+from gameflow.schemas import REQUEST_ORDER
 from gameflow.sources.scratch import stage
 
 
@@ -25,7 +26,8 @@ def failed_login_bursts(
     logins = stage(
         checked_attempts(routed, [game.LOGIN], "client_ip")
         .where("client_ip IS NOT NULL AND outcome IN ('ok', 'wrong_password', 'unknown_username')")
-        .selectExpr("client_ip", "username", "unix_micros(request_ts) AS at", "outcome = 'ok' AS ok")
+        .withColumns({"at": F.unix_micros("request_ts"), "ok": F.expr("outcome = 'ok'")})
+        .select("client_ip", "username", "at", "ok")
     ).withColumn("slot", floor_to(F.col("at"), pause))
     slots = logins.groupBy("client_ip", "slot", "ok").agg(
         F.expr("min(at) AS first_at"), F.expr("max(at) AS last_at")
@@ -60,20 +62,22 @@ def failed_login_bursts(
     )
 
 
-def scripted_sessions(routed: DataFrame, min_per_minute: int = 30) -> DataFrame:
+def scripted_sessions(requests: DataFrame, min_per_minute: int = 30) -> DataFrame:
     """Each session's highest number of requests within a minute, and whether that is a script's.
 
     A request adds one to its session's rate, and takes it away a minute later. The running sum of
     these steps costs the same at any rate, which a sliding window does not.
     """
-    requests = routed.where("session_id IS NOT NULL").select("request_id", "request_ts", "session_id")
-    steps = stage(requests.distinct().drop("request_id")).selectExpr(
+    sent = requests.where("session_id IS NOT NULL").select("session_id", *REQUEST_ORDER)
+    steps = stage(sent.distinct()).selectExpr(
         "session_id",
+        "request_id",
         f"""stack(2, unix_micros(request_ts), 1,
                      unix_micros(request_ts) + {60 * MICROS_PER_SECOND}, -1) AS (at, step)""",
     )
+    order = ["at", "step", "request_id"]
     return (
-        look_back(steps, "session_id", ["at", "step"], {"others": total("step")}, is_stored=True)
+        look_back(steps, "session_id", order, {"others": total("step")}, is_stored=True)
         .where("step = 1")
         .groupBy("session_id")
         .agg(F.expr("count(*) AS requests"), F.expr("max(struct(others, -at AS back)) AS peak"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameflow.functions.clock import parse_utc_text, utc_hour
-from gameflow.functions.text import mapped
+from gameflow.functions.text import computed_once, mapped
 
 # For example: 10.0.1.9 - - [04/Mar/2025 17:06:58] "GET /buy/rope HTTP/1.1" 200 -
 _REQUEST_LINE = (
@@ -30,9 +30,9 @@ def parse_lines(log: DataFrame) -> DataFrame:
         mapped(F.expr("substr(words[3], 5, 3)"), months),
         F.expr("'-' || substr(words[3], 2, 2) || ' ' || left(words[4], 8)"),
     )
+    without_query = r"regexp_replace(line_text, r'\?\S*', '')"
     return (
-        # The generator keeps later filters from matching the line again for each word they use.
-        log.withColumn("words", F.explode(F.array(words)))
+        log.withColumn("words", computed_once(words))
         .withColumn("logged_ts", parse_utc_text(clock))
         .selectExpr(
             "line_id",
@@ -43,7 +43,7 @@ def parse_lines(log: DataFrame) -> DataFrame:
             "substring_index(words[6], '?', 1) AS path",
             "substr(words[7], 6, 3) AS http_version",
             "int(words[8]) AS status",
-            r"IF(logged_ts IS NULL, regexp_replace(line_text, r'\?\S*', ''), NULL) AS rejected_text",
+            f"IF(logged_ts IS NULL, {without_query}, NULL) AS rejected_text",
             "logged_ts IS NOT NULL AS is_request",
         )
     )

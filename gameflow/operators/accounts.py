@@ -88,7 +88,8 @@ def session_map(accounts: DataFrame) -> DataFrame:
         accounts.where("session_id IS NOT NULL")
         .groupBy("session_id")
         .agg(last_issue.alias("issue"), F.count("*").alias("times_issued"))
-        .selectExpr("session_id", "issue.username", "issue.request_ts AS created_ts", "times_issued")
+        .select("session_id", "issue.username", "issue.request_ts", "times_issued")
+        .withColumnRenamed("request_ts", "created_ts")
     )
 
 

@@ -114,7 +114,7 @@ def daily_active_players(records: DataFrame) -> DataFrame:
 
 
 def active_players_by_hour(records: DataFrame) -> DataFrame:
-    """At each full hour, the players within the idle limit and those who have played but are not."""
+    """At each full hour, the players within the idle limit, and the others who have played."""
     first_hour = f"ceil(unix_seconds(msg_ts) / {SECONDS_PER_HOUR})"
     last_hour = f"floor((unix_seconds(msg_ts) + {game.IDLE_LIMIT_SECONDS}) / {SECONDS_PER_HOUR})"
     hours = (

@@ -6,12 +6,12 @@ from pyspark.sql.types import MapType, StringType
 
 from gameflow import game, schemas
 from gameflow.functions.clock import MICROS_PER_SECOND
-from gameflow.functions.http import session_cookie
 from gameflow.functions.text import true_labels
 from gameflow.operators import events
 from gameflow.operators.event_tables import STORED_USER_INFO, TYPED_TABLES
 from gameflow.operators.joins import with_membership
 from gameflow.operators.ordered import greatest, latest, look_back
+from gameflow.operators.routing import with_session_id
 from gameflow.schemas import EVENT_ORDER
 
 # What the game server promises: the types to which each rule applies, and when it is broken.
@@ -31,9 +31,8 @@ def broken_field_rules(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row for each event and each rule of its type that it breaks."""
     fields = ["username", "cookie", "item_type", "item_quality", "inventory"]
     fields += ["guild_name", "user_info", "return_code"]
-    checked = events.read_events(records, *fields).withColumns(
-        {"session_id": session_cookie("cookie"), "last_held": F.expr("try_element_at(inventory, -1)")}
-    )
+    checked = with_session_id(events.read_events(records, *fields))
+    checked = checked.withColumn("last_held", F.expr("try_element_at(inventory, -1)"))
     broken = {
         rule: f"event_type IN ({', '.join(map(repr, event_types))}) AND ({condition})"
         for rule, (event_types, condition) in _FIELD_RULES.items()
@@ -58,7 +57,7 @@ def field_profile(records: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS events"))
     )
     scopes = "stack(2, 'event', outer_keys, 'user_info', inner_keys) AS (scope, keys)"
-    is_stored = F.array_contains(F.lit(_stored_fields()), F.array("event_type", "scope", "field_name"))
+    is_stored = F.expr(f"array(event_type, scope, field_name) IN ({', '.join(_stored_fields())})")
     return (
         layouts.selectExpr("event_type", "events", scopes)
         .selectExpr("*", "explode(array_distinct(keys)) AS field_name")
@@ -71,6 +70,7 @@ def field_profile(records: DataFrame) -> DataFrame:
 def offset_audit(records: DataFrame, late_after_seconds: int = game.TRIGGER_SECONDS) -> DataFrame:
     """Per partition, the offsets that are missing and the records that came after newer ones."""
     positions = records.selectExpr("msg_partition", "msg_offset", "unix_micros(msg_ts) AS at")
+    tolerated = late_after_seconds * MICROS_PER_SECOND
     folds = {"previous_offset": greatest("msg_offset"), "newest": greatest("at")}
     return (
         look_back(positions, "msg_partition", ["msg_offset"], folds, is_stored=True)
@@ -81,7 +81,7 @@ def offset_audit(records: DataFrame, late_after_seconds: int = game.TRIGGER_SECO
             F.expr("max(msg_offset) AS last_offset"),
             F.expr("max(msg_offset) - min(msg_offset) - count(*) + 1 AS missing_offsets"),
             F.expr("count_if(msg_offset - previous_offset > 1) AS gaps"),
-            F.expr(f"count_if(newest - at > {late_after_seconds * MICROS_PER_SECOND}) late_records"),
+            F.expr(f"count_if(newest - at > {tolerated}) AS late_records"),
             F.expr("max(greatest(newest - at, 0)) AS max_late_micros"),
         )
     )
@@ -93,18 +93,19 @@ def inventory_chain_breaks(records: DataFrame) -> DataFrame:
     Inventories are compared by their SHA-256, so the lists themselves are never shuffled.
     """
     reports = events.purchases(records, "inventory").where("inventory IS NOT NULL")
+    digest = "unhex(sha2(to_json({}), 256))".format
+    before_purchase = digest("slice(inventory, 1, size(inventory) - 1)")
     digests = reports.selectExpr(
         "username",
         *EVENT_ORDER,
         "bigint(size(inventory)) AS reported_size",
-        "unhex(sha2(to_json(inventory), 256)) AS digest",
-        """IF(try_element_at(inventory, -1) = item_type,
-              unhex(sha2(to_json(slice(inventory, 1, size(inventory) - 1)), 256)), NULL) AS extends""",
+        f"{digest('inventory')} AS digest",
+        f"IF(try_element_at(inventory, -1) = item_type, {before_purchase}, NULL) AS extends",
     )
     folds = {"previous": latest(F.struct("reported_size", "digest"))}
     return (
         look_back(digests, "username", EVENT_ORDER, folds)
-        .where("extends IS NULL OR IF(previous IS NULL, reported_size > 1, extends != previous.digest)")
+        .where(f"extends IS DISTINCT FROM coalesce(previous.digest, {digest('array()')})")
         .selectExpr("*", "coalesce(previous.reported_size, 0) + 1 AS expected_size")
         .selectExpr(
             "msg_partition",
@@ -119,12 +120,12 @@ def inventory_chain_breaks(records: DataFrame) -> DataFrame:
     )
 
 
-def _stored_fields() -> list[list[str]]:
-    """Every [event type, scope, key] that has a column in one of the typed tables."""
+def _stored_fields() -> list[str]:
+    """SQL: each array of an event type, a scope and a key that has a column in a typed table."""
     stored = []
     for table in TYPED_TABLES:
-        keys = [["event", name] for name in table.fields]
+        keys = [("event", name) for name in table.fields]
         if "user_info" in table.fields:
-            keys += [["user_info", name] for name in STORED_USER_INFO.names]
-        stored += [[event_type, *key] for event_type in table.event_types for key in keys]
+            keys += [("user_info", name) for name in STORED_USER_INFO.names]
+        stored += [f"array{(event_type, *key)}" for event_type in table.event_types for key in keys]
     return stored

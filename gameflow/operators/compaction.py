@@ -26,7 +26,7 @@ def compact(
     target: str,
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> list[str]:
-    """Bring the copy at ``target`` up to date with ``table`` in ``folder``; return the days written.
+    """Update the copy at ``target`` of ``table`` in ``folder``, and return the days written.
 
     Only days that have gained rows are rewritten. They become visible after their row counts and
     checksums have been found equal to the source's.
@@ -78,7 +78,8 @@ def _current_versions(spark: SparkSession, target: str) -> dict[str, int]:
         names = [name.partition("=") for name in files.children(spark, folder)]
         return [value for key, _, value in names if key == column]
 
-    found = {day: values(f"{target}/event_date={day}", "version") for day in values(target, "event_date")}
+    days = values(target, "event_date")
+    found = {day: values(f"{target}/event_date={day}", "version") for day in days}
     return {day: max(map(int, versions)) for day, versions in found.items() if versions}
 
 

@@ -102,9 +102,12 @@ class Quarantine:
 
     def record_sizes(self, spark: SparkSession, folder: str) -> DataFrame:
         """The day and the byte length of each quarantined record."""
-        return self.read(spark, folder).select(utc_date("msg_ts").alias("event_date"), "value_bytes")
+        event_date = utc_date("msg_ts").alias("event_date")
+        return self.read(spark, folder).select(event_date, "value_bytes")
 
 
+StreamedTable = EventTable | Quarantine
+
 # The JSON fields that each table stores, in column order.
 _COMMON_FIELDS = ("Accept", "Host", "User-Agent", "event_type")
 BUY_TABLE = EventTable(

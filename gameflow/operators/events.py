@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from gameflow import game, schemas
 from gameflow.functions.strict_json import with_json_object
-from gameflow.functions.text import comma_joined
+from gameflow.functions.text import comma_joined, without_nulls
 from gameflow.operators.joins import lookup
 from gameflow.schemas import EVENT_ORDER
+from gameflow.sources.scratch import stage
 
 # Where each column is found in an event.
 FIELD_PATHS = {
@@ -58,18 +59,15 @@ def only_events(records: DataFrame, schema: StructType, types: Sequence[str] = (
 def read_events(
     records: DataFrame, *fields: str, types: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per event: its position, time and type, ``fields``, and the record's columns ``keep``.
+    """One row per event: its position, time, type and ``fields``, and the columns in ``keep``.
 
     Only the keys that the fields need are parsed. Unreadable records are skipped, resends stay,
     and inventories lose their null elements.
     """
     paths = {name: FIELD_PATHS[name] for name in ("event_type", *fields)}
     schema = schemas.subset(schemas.EVENT, [path[0] for path in paths.values()])
-    columns = []
-    for name, path in paths.items():
-        value = ".".join(f"`{step}`" for step in ("event", *path))
-        columns.append(f"{f'array_compact({value})' if 'inventory' in path else value} AS {name}")
-    return only_events(records, schema, types).selectExpr(*_POSITION, *columns, *keep)
+    columns = [_field(path).alias(name) for name, path in paths.items()]
+    return only_events(records, schema, types).select(*_POSITION, *columns, *keep)
 
 
 def player_actions(records: DataFrame, *fields: str) -> DataFrame:
@@ -104,7 +102,8 @@ def typed_events(records: DataFrame) -> DataFrame:
     """Events of every type in one flat table, with all known fields except the password."""
     omitted = ("event_type", "user_info", "info_password")
     events = read_events(records, *[name for name in FIELD_PATHS if name not in omitted])
-    return events.withColumns({name: comma_joined(name) for name in ("inventory", "info_inventory")})
+    inventories = ("inventory", "info_inventory")
+    return events.withColumns({name: comma_joined(name) for name in inventories})
 
 
 def redacted_account_events(records: DataFrame) -> DataFrame:
@@ -121,9 +120,15 @@ def redacted_account_events(records: DataFrame) -> DataFrame:
 def dump(records: DataFrame) -> DataFrame:
     """Every record as text, with the offset at which a later read of its partition would go on."""
     ends = records.groupBy("msg_partition").agg(F.expr("max(msg_offset) + 1 AS end_offset"))
-    return lookup(records, ends, "msg_partition").select(
+    # Staged, the ends are known to be few, and the records need no shuffle.
+    return lookup(records, stage(ends), "msg_partition").select(
         *_POSITION,
         value_text().alias("value_text"),
         F.octet_length("msg_value").cast("bigint").alias("value_bytes"),
         "end_offset",
     )
+
+
+def _field(path: Sequence[str]) -> Column:
+    value = F.col(".".join(("event", *path)))
+    return without_nulls(value) if path[-1] == "inventory" else value

@@ -2,10 +2,15 @@
 
 The rule is sequential: only a request that succeeds keeps the session alive for the next one. It
 is made parallel by cutting time into slots no longer than the idle limit. Once one request of an
-account succeeds in a slot, the session lasts for the rest of that slot. Three values therefore say
-all there is to know about a slot, however many requests it holds: the first and last second at
-which a request could succeed, and the first signup or login. Only these summaries are put in order
-per account, and each request is then decided by a join with its slot.
+account succeeds in a slot, the session lasts for the rest of that slot. A few values therefore say
+all there is to know about a slot, however many requests it holds:
+
+* ``first_try`` and ``last_try``, the first and last second at which a request could succeed;
+* ``opened_at``, the position of the first signup or login, which needs no live session;
+* ``first_play``, the first second at which a request needs one.
+
+Only these summaries are put in order per account. The few slots in which a session may be dead are
+kept, and a join with them decides each request.
 """
 
 from collections.abc import Mapping
@@ -17,10 +22,20 @@ from pyspark.sql import functions as F
 from gameflow import game
 from gameflow.functions.clock import SECONDS_PER_DAY, floor_to
 from gameflow.operators.joins import lookup
+from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_PLAY
+from gameflow.sources.scratch import stage
+
+# SQL: the requests that got as far as their account's state.
+REACHES_ACCOUNT = "username IS NOT NULL AND outcome IN ('ok', 'not_in_stock')"
 
-_ACCOUNT_SLOTS = "PARTITION BY username ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
-_EARLIER_SLOTS = f"({_ACCOUNT_SLOTS} 1 PRECEDING)"
-_SLOTS_SO_FAR = f"({_ACCOUNT_SLOTS} CURRENT ROW)"
+# A request's time and id as one number. Unlike a struct, it can be aggregated without sorting.
+_POSITION = f"(unix_micros(request_ts) * {10**20} + request_id)"
+
+_SLOTS_SO_FAR = "(PARTITION BY username ORDER BY slot ROWS UNBOUNDED PRECEDING)"
+_SLOTS_SINCE_OPENING = "(PARTITION BY username, openings ORDER BY slot ROWS UNBOUNDED PRECEDING)"
+_EARLIER_SLOTS = (
+    "(PARTITION BY username ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+)
 
 
 @dataclass(frozen=True)
@@ -48,9 +63,6 @@ class IdleRule:
 INTENDED_RULE = IdleRule()
 DAY_WRAP_RULE = IdleRule(forgets_days=True)
 
-# SQL: the requests that got as far as their account's state.
-REACHES_ACCOUNT = "username IS NOT NULL AND outcome IN ('ok', 'not_in_stock')"
-
 
 def check_expiry(
     attributed: DataFrame, stored_users: DataFrame, rules: Mapping[str, IdleRule]
@@ -58,90 +70,89 @@ def check_expiry(
     """Set one outcome column for each of ``rules``, as if the game had run under that rule alone.
 
     ``attributed`` is a stored table of requests with their ``username`` and the ``outcome`` that
-    they have if their session is alive. ``stored_users`` are the accounts that existed before them.
+    they have if their session is alive. It may hold copies of a request, which get equal outcomes.
+    ``stored_users`` are the accounts that existed before them.
     """
     width = max(1, min(rule.limit_seconds for rule in rules.values()))
     second = F.unix_seconds("request_ts")
     timed = attributed.withColumns({"second": second, "slot": floor_to(second, width)})
     slots = _summarize_slots(timed.where(REACHES_ACCOUNT), stored_users)
-    for name, rule in rules.items():
-        slots = _with_last_success(slots, f"before_{name}", rule)
-    needs_session = F.col("action").isin(*game.PLAY_ACTIONS) & F.expr(REACHES_ACCOUNT)
-    decided = lookup(timed.where(needs_session), slots, "username", "slot").withColumns(
-        {name: F.expr(_outcome(f"before_{name}", rule)) for name, rule in rules.items()}
-    )
-    settled = attributed.where(~needs_session).withColumns(dict.fromkeys(rules, F.col("outcome")))
-    return decided.select(*settled.columns).unionByName(settled)
+    at_risk = stage(_slots_at_risk(slots, rules))
+    outcomes = {name: F.expr(_outcome(f"before_{name}", rule)) for name, rule in rules.items()}
+    decided = lookup(timed, at_risk, "username", "slot").withColumns(outcomes)
+    return decided.select(*dict.fromkeys([*attributed.columns, *rules]))
 
 
 def _summarize_slots(timed: DataFrame, stored_users: DataFrame) -> DataFrame:
     """One row per account and slot. A stored account also has a null slot, which sorts first."""
-    opens = f"action IN ('{game.SIGNUP}', '{game.LOGIN}')"
     slots = timed.groupBy("username", "slot").agg(
         F.expr("min(second) FILTER (WHERE outcome = 'ok') AS first_try"),
         F.expr("max(second) FILTER (WHERE outcome = 'ok') AS last_try"),
-        F.expr(f"min(struct(request_ts, request_id)) FILTER (WHERE {opens}) AS opened_at"),
+        F.expr(f"min(second) FILTER (WHERE {IS_PLAY}) AS first_play"),
+        F.expr(f"min(second) FILTER (WHERE {IS_ACCOUNT_ACTION}) AS opened_second"),
+        F.expr(f"min(IF({IS_ACCOUNT_ACTION}, {_POSITION}, NULL)) AS opened_at"),
     )
     stored = stored_users.selectExpr("username", "unix_seconds(last_active) AS last_try")
+    opens = "(opened_second IS NOT NULL OR slot IS NULL)"
     return slots.unionByName(stored, allowMissingColumns=True).selectExpr(
         "*",
-        "opened_at IS NOT NULL OR slot IS NULL AS opens",
+        f"{opens} AS opens",
+        f"count_if({opens}) OVER {_SLOTS_SO_FAR} AS openings",
         f"bool_or(slot IS NULL) OVER {_SLOTS_SO_FAR} AS was_stored",
+        f"first_try - last(last_try) IGNORE NULLS OVER {_EARLIER_SLOTS} AS pause",
     )
 
 
-def _with_last_success(slots: DataFrame, name: str, rule: IdleRule) -> DataFrame:
-    """Add ``name``: the second of the account's last success before the slot."""
-    ended = _fold_since_opening(slots, rule) if rule.forgets_days else _follow_chain(slots, rule)
-    before = f"last(last_success) IGNORE NULLS OVER {_EARLIER_SLOTS} AS {name}"
-    return ended.selectExpr(*slots.columns, before)
+def _slots_at_risk(slots: DataFrame, rules: Mapping[str, IdleRule]) -> DataFrame:
+    """The slots in which some rule may refuse a request.
 
-
-def _follow_chain(slots: DataFrame, rule: IdleRule) -> DataFrame:
-    """After one pause that is too long, nothing succeeds until the next login."""
+    Each has, per rule, ``before_<name>``: the second of the account's last success before the slot.
+    """
+    ended = [f"{_last_success(rule)} AS after_{name}" for name, rule in rules.items()]
+    began = [
+        f"last(after_{name}) IGNORE NULLS OVER {_EARLIER_SLOTS} AS before_{name}" for name in rules
+    ]
+    is_safe = " AND ".join(
+        _is_refreshed("first_play", f"before_{name}", rule) for name, rule in rules.items()
+    )
+    kept = ["username", "slot", "first_try", "first_play", "opened_at", "was_stored"]
     return (
-        slots.selectExpr("*", f"first_try - last(last_try) IGNORE NULLS OVER {_EARLIER_SLOTS} pause")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN opens THEN true
-                     WHEN first_try IS NOT NULL AND {rule.allows("pause")} IS NOT TRUE THEN false
-                END AS turns_alive""",
-        )
-        .selectExpr(
-            "*",
-            f"IF(last(turns_alive) IGNORE NULLS OVER {_SLOTS_SO_FAR}, last_try, NULL) last_success",
-        )
+        slots.selectExpr("*", *ended)
+        .selectExpr(*kept, "opened_second", *began)
+        .where(f"first_play IS NOT NULL AND (first_play > opened_second OR {is_safe}) IS NOT TRUE")
+        .drop("opened_second")
     )
 
 
-def _fold_since_opening(slots: DataFrame, rule: IdleRule) -> DataFrame:
-    """An expired session can come back, so the slots since the last login are folded in order.
-
-    Their number is bounded by the calendar, not by the traffic. The seconds that a rule allows
-    cover one end of a slot if any of it, so the slot's first and last try speak for all of them.
-    """
+def _last_success(rule: IdleRule) -> str:
+    """SQL: the second of the last success up to a slot's end. It may be null if it is no news."""
+    if not rule.forgets_days:
+        # After one pause that is too long, nothing succeeds until the next login.
+        turn = f"""CASE WHEN opens THEN true
+                        WHEN first_try IS NOT NULL AND {rule.allows("pause")} IS NOT TRUE THEN false
+                   END"""
+        return f"IF(last({turn}) IGNORE NULLS OVER {_SLOTS_SO_FAR}, last_try, NULL)"
+    # An expired session can come back, so the slots since the last login are folded in order. Their
+    # number is bounded by the calendar, not by the traffic. The seconds that the rule allows cover
+    # one end of a slot if any of it, so the slot's first and last try speak for all of them.
+    trail = f"collect_list(struct(opens, first_try, last_try)) OVER {_SLOTS_SINCE_OPENING}"
     succeeds = f"{rule.allows('s.first_try - since')} OR {rule.allows('s.last_try - since')}"
-    return (
-        slots.selectExpr("*", f"count_if(opens) OVER {_SLOTS_SO_FAR} AS stretch")
-        .selectExpr(
-            "*",
-            """collect_list(struct(opens, first_try, last_try)) OVER (
-                   PARTITION BY username, stretch ORDER BY slot ROWS UNBOUNDED PRECEDING) AS trail""",
-        )
-        .selectExpr(
-            "*",
-            f"""aggregate(trail, CAST(NULL AS bigint),
-                          (since, s) -> IF(s.opens OR {succeeds}, s.last_try, since)) last_success""",
-        )
-    )
+    step = f"(since, s) -> IF(s.opens OR {succeeds}, s.last_try, since)"
+    return f"aggregate({trail}, CAST(NULL AS bigint), {step})"
+
+
+def _is_refreshed(second: str, last_success: str, rule: IdleRule) -> str:
+    """SQL: whether the slot's first try has succeeded by ``second``."""
+    return f"({second} >= first_try AND {rule.allows(f'first_try - {last_success}')})"
 
 
 def _outcome(last_success: str, rule: IdleRule) -> str:
     """SQL: a request's outcome, from its slot's summary and the last success before that slot."""
     return f"""
-        CASE WHEN {rule.allows(f"second - {last_success}")}
-               OR second >= first_try AND {rule.allows(f"first_try - {last_success}")}
-               OR struct(request_ts, request_id) > opened_at THEN outcome
+        CASE WHEN first_play IS NULL OR NOT ({IS_PLAY} AND {REACHES_ACCOUNT})
+               OR {rule.allows(f"second - {last_success}")}
+               OR {_is_refreshed("second", last_success, rule)}
+               OR {_POSITION} > opened_at THEN outcome
              WHEN {last_success} IS NOT NULL THEN 'expired'
              WHEN was_stored THEN 'never_active'
              ELSE 'invalid_username' END"""

@@ -7,14 +7,14 @@ folder, which keeps plans short and lets the work survive the loss of an executo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameflow.operators.joins import lookup
+from gameflow.operators.joins import lookup, with_share
 from gameflow.sources.scratch import stage
 
-_STEPS_PER_STAGE = 8
+_STEPS_PER_STAGE = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` that is linked to a smaller one to the smallest of its component, ``root``.
+    """Map each ``node`` but the smallest of its component to that smallest one, ``root``.
 
     ``edges`` has two columns. They are rewired with the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), until each component is a star.
@@ -32,54 +32,47 @@ def page_rank(
 ) -> DataFrame:
     """Each ``node``'s weighted PageRank ``score`` and its ``in_degree``.
 
-    ``edges`` has a ``source``, a ``target`` and a positive ``weight``. A node without outgoing edges
-    spreads its score over all nodes. Scores sum to 1, and iteration ends when a whole group of
-    steps moves them by less than ``tolerance`` in total.
+    ``edges`` has a ``source``, a ``target`` and a positive ``weight``. A node without outgoing
+    edges spreads its score over all nodes. Scores sum to 1, and their errors to about ``tolerance``
+    at most.
 
     The scores are proportional to the masses that solve ``mass = 1 + inflow``. A step of that
     equation needs no global sum, so several steps run as one job.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    edges = stage(edges)
-    masses, scale = stage(_degrees(nodes, edges).withColumn("mass", F.lit(1.0))), 1.0
+    arcs = with_share(edges, "weight", "source").selectExpr(
+        "source AS node", "target", f"{damping}D * share AS rate"
+    )
+    # A link to itself that carries nothing keeps each node in every step.
+    links = stage(arcs.union(nodes.selectExpr("node", "node", "NULL")))
+    start = links.where("rate IS NULL").selectExpr("node", "1D AS mass")
     while True:
-        start = masses.withColumn("mass", F.col("mass") * scale)
-        masses = stage(_flow(start, edges, damping, _STEPS_PER_STAGE))
-        count, whole, moved, unspent = masses.selectExpr(
-            "count(*)",
-            "sum(mass)",
-            "sum(abs(mass - before))",
-            f"sum(IF(out_weight IS NULL, mass, (1 - {damping}D) * mass))",
+        masses = stage(_flow(start, links, _STEPS_PER_STAGE))
+        count, whole, gained, moved = masses.selectExpr(
+            "count(*)", "sum(mass)", "sum(mass - before)", "sum(abs(mass - before))"
         ).first()
-        if not count or moved <= tolerance * whole:
+        if not count or moved * damping <= tolerance * whole * (1 - damping):
             return masses.select("node", (F.col("mass") / whole).alias("score"), "in_degree")
-        # At the solution, the mass that is not passed on equals the mass that is put in. Scaling
-        # to that removes the part of the error that would otherwise fade most slowly.
-        scale = count / unspent
-
-
-def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    ends = edges.selectExpr("stack(2, source, weight, NULL, target, NULL, 1) AS (node, weight, arc)")
-    return (
-        ends.unionByName(nodes, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.expr("sum(weight) AS out_weight"), F.expr("count(arc) AS in_degree"))
-    )
+        # At the solution, the mass that a step does not pass on equals the mass that it puts in.
+        # Scaling to that removes the part of the error that would otherwise fade most slowly.
+        scale = count / (count - gained)
+        start = masses.select("node", (1 + (F.col("mass") - 1) * scale).alias("mass"))
 
 
-def _flow(start: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    """The masses after ``steps`` steps, beside those that they started from as ``before``."""
-    fixed = ["out_weight", "in_degree", "before"]
-    put_in = start.selectExpr("node", "out_weight", "in_degree", "mass AS before", "1D AS mass")
-    totals = [F.expr("sum(mass) AS mass"), *[F.expr(f"max({name}) AS {name}") for name in fixed]]
-    outgoing = edges.withColumnRenamed("source", "node")
-    masses = start
+def _flow(masses: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+    """Each node's ``mass`` after ``steps`` steps, and one step ``before`` that."""
     for _ in range(steps):
-        inflow = lookup(outgoing, masses, "node", how="inner").selectExpr(
-            "target AS node", f"{damping}D * mass * weight / out_weight AS mass"
+        masses = (
+            lookup(links, masses.select("node", "mass"), "node", how="inner")
+            .groupBy("target")
+            .agg(
+                F.expr("1 + coalesce(sum(mass * rate), 0) AS mass"),
+                F.expr("max(mass) FILTER (WHERE rate IS NULL) AS before"),
+                F.expr("count(rate) AS in_degree"),
+            )
+            .withColumnRenamed("target", "node")
         )
-        masses = put_in.unionByName(inflow, True).groupBy("node").agg(*totals)
     return masses
 
 

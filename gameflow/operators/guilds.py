@@ -15,8 +15,11 @@ _LAST_JOIN = f"max(struct({', '.join(EVENT_ORDER)}, guild_name)) AS last_join"
 
 def current_guilds(joins: DataFrame) -> DataFrame:
     """Each player's last join. This is one aggregation, so it also runs on a stream."""
-    last_joins = joins.groupBy("username").agg(F.expr(_LAST_JOIN))
-    return last_joins.selectExpr("username", "last_join.guild_name", "last_join.msg_ts AS joined_ts")
+    return (
+        joins.groupBy("username")
+        .agg(F.expr(_LAST_JOIN))
+        .selectExpr("username", "last_join.guild_name", "last_join.msg_ts AS joined_ts")
+    )
 
 
 def guild_sizes(roster: DataFrame) -> DataFrame:

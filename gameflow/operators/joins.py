@@ -35,7 +35,8 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, order: Sequence[s
     take quadratic time, and both sides are sorted together instead.
     """
     values = [name for name in versions.columns if name not in (key, *order)]
-    versions = versions.where(F.isnotnull(key)).select(key, *order, F.struct(*values).alias("_version"))
+    version = F.struct(*values).alias("_version")
+    versions = versions.where(F.isnotnull(key)).select(key, *order, version)
     if versions.groupBy(key).count().where(f"count > {_MAX_VERSIONS_TO_SCAN}").isEmpty():
         joined = _join_periods(rows, versions, key, order)
     else:
@@ -52,7 +53,8 @@ def with_membership(rows: DataFrame, name: str, column: str, members: DataFrame)
     if len(listed) <= _MAX_INLINED_VALUES:
         flagged = rows.withColumn(name, F.col(column).isin(listed))
     else:
-        flagged = lookup(rows, members.toDF(column).distinct().withColumn(name, F.lit(True)), column)
+        flags = members.toDF(column).distinct().withColumn(name, F.lit(True))
+        flagged = lookup(rows, flags, column)
     return flagged.withColumn(name, F.coalesce(name, F.lit(False)))
 
 
@@ -85,8 +87,10 @@ def _join_periods(
 def _merge_in_order(
     rows: DataFrame, versions: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
-    both = stage(rows.unionByName(versions, allowMissingColumns=True))
+    both = rows.unionByName(versions, allowMissingColumns=True)
+    # The number lets a cut fall between copies of one row.
+    both = stage(both.withColumn("_row", F.monotonically_increasing_id()))
     folds = {"_current": latest("_version")}
-    matched = look_back(both.where(F.isnotnull(key)), key, order, folds, is_stored=True)
+    matched = look_back(both.where(F.isnotnull(key)), key, [*order, "_row"], folds, is_stored=True)
     keyless = both.where(F.isnull(key))
     return matched.where("_version IS NULL").unionByName(keyless, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gameflow.session import shuffle_partitions
 from gameflow.sources.scratch import stage
 
 # A key with fewer rows than this is not worth cutting.
@@ -62,16 +63,6 @@ def greatest(value: Column | str) -> Fold:
     )
 
 
-def concatenated(value: Column | str) -> Fold:
-    """The array values end to end, which is an empty array if there are none."""
-
-    def of_group(item: Column, position: Column) -> Column:
-        placed = F.when(item.isNotNull(), F.struct(position, item.alias("item")))
-        return F.flatten(F.sort_array(F.collect_list(placed))["item"])
-
-    return Fold(value, of_group, lambda item, frame: F.flatten(F.collect_list(item).over(frame)))
-
-
 def look_back(
     rows: DataFrame,
     key: str,
@@ -81,19 +72,18 @@ def look_back(
 ) -> DataFrame:
     """Add a column per fold that combines the rows of the same ``key`` before this one.
 
-    ``key`` and the first ``order`` column must not be null. The input is read several times, so it
-    is staged first unless ``is_stored`` says that it comes straight from a table.
+    ``key`` and the first ``order`` column must not be null. No cut separates rows that tie in
+    ``order``, so it should identify a row. The input is read several times, and is staged first
+    unless ``is_stored`` says that it comes straight from a table.
     """
     if not is_stored:
         rows = stage(rows)
     inputs = {f"_{name}": fold for name, fold in folds.items()}
     valued = rows.withColumns({name: _column(fold.value) for name, fold in inputs.items()})
     group = [key]
-    big_keys, slice_no = _plan_slices(rows, key, order)
-    if big_keys:
-        is_big = F.col(key).isin(big_keys)
-        valued = valued.withColumn("_slice", F.when(is_big, slice_no).otherwise(0))
-        inherited = _inheritance(valued.where(is_big), key, order, inputs)
+    if cuts := _choose_cuts(rows, key, order):
+        valued = cuts.number_slices(valued)
+        inherited = _inheritance(valued.where(cuts.is_big), key, order, inputs)
         # These rows have no order columns, and nulls sort first.
         valued = valued.unionByName(inherited, allowMissingColumns=True)
         group.append("_slice")
@@ -102,6 +92,26 @@ def look_back(
     return valued.select(*rows.columns, *folded).where(F.isnotnull(order[0]))
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """A sorted constant list of ``count`` ``points``, which cut the keys for which ``is_big``."""
+
+    points: Column
+    count: int
+    is_big: Column
+    point_of_row: Column
+
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: how many cuts a big key's row has passed, found by binary search."""
+        passed = F.col("_slice")
+        rows = rows.withColumn("_slice", F.when(self.is_big, 0))
+        for bit in reversed(range(self.count.bit_length())):
+            further = passed + (1 << bit)
+            is_past = F.try_element_at(self.points, further) <= self.point_of_row
+            rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(passed))
+        return rows
+
+
 def _inheritance(
     sliced: DataFrame, key: str, order: Sequence[str], inputs: Mapping[str, Fold]
 ) -> DataFrame:
@@ -116,37 +126,29 @@ def _inheritance(
     )
 
 
-def _plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[list, Column | None]:
-    """The keys that need cutting, and an expression that numbers their slices in order."""
-    conf = rows.sparkSession.conf
-    slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
+def _choose_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> _Cuts | None:
+    """Where to cut the keys that are bigger than one slice; None if there are no such keys."""
+    spark = rows.sparkSession
+    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
     row_count = rows.count()
-    slice_rows = max(row_count // slices, int(conf.get(MIN_SLICE_ROWS_SETTING, f"{_MIN_SLICE_ROWS}")))
+    slice_rows = max(row_count // slices, min_slice_rows)
     if row_count <= slice_rows:
-        return [], None
+        return None
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     point = F.struct(key, *order)
     sample = rows.select(point.alias("point")).sample(step / slice_rows, seed=0)
+    follows_whole_slice = f"place % {step} = 0 AND p.`{key}` = get(points, place - {step}).`{key}`"
     cuts = sample.agg(F.sort_array(F.collect_list("point")).alias("points")).selectExpr(
-        f"""filter(points, (point, place) ->
-                place % {step} = 0 AND point.`{key}` = get(points, place - {step}).`{key}`) AS cuts"""
+        f"filter(points, (p, place) -> {follows_whole_slice}) AS cuts"
     )
     # The cuts travel as one JSON text, which the optimizer folds back into a constant.
     exact = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     cut_keys, text = cuts.select(F.col("cuts")[key], F.to_json("cuts", exact)).first()
-    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, exact)
-    return sorted(set(cut_keys)), _count_up_to(point, constant, len(cut_keys))
-
-
-def _count_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted ``cuts`` are at or before ``point``, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in range(cut_count.bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_past = F.get(cuts, passed + stride - 1) <= point
-        return F.when(is_past, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    if not cut_keys:
+        return None
+    points = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, exact)
+    return _Cuts(points, len(cut_keys), F.col(key).isin(sorted(set(cut_keys))), point)
 
 
 def _earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -11,24 +11,21 @@ from gameflow.functions.text import mapped
 from gameflow.operators.expiry import DAY_WRAP_RULE, INTENDED_RULE, IdleRule
 from gameflow.operators.joins import lookup
 from gameflow.operators.ordered import greatest, look_back, total
-from gameflow.operators.publishing import with_running_inventory
-from gameflow.operators.replay import Replay
+from gameflow.operators.replay import Attribution
+from gameflow.operators.routing import IS_BUY, IS_JOIN, IS_LOGIN, IS_PLAY, IS_SIGNUP
 from gameflow.operators.store import with_inventory_text
 from gameflow.schemas import REQUEST_ORDER
+from gameflow.session import shuffle_partitions
 from gameflow.sources.scratch import stage
 
-_IS_BUY = f"action = '{game.BUY}'"
-_IS_JOIN = f"action = '{game.JOIN}'"
-_IS_LOGIN = f"action = '{game.LOGIN}'"
-_IS_SIGNUP = f"action = '{game.SIGNUP}'"
-_IS_PLAY = f"({_IS_BUY} OR {_IS_JOIN})"
 _IS_SUCCESS = "outcome = 'ok' AND username IS NOT NULL"
 _POSITION = "struct(request_ts, request_id)"
+_SNAPSHOTS_PER_CHUNK = 256
 
 
 def with_message(outcomes: DataFrame) -> DataFrame:
     """Add the ``message`` that the server answered; null for the status page and unknown paths."""
-    subject = F.expr(f"IF({_IS_BUY}, path_arg, coalesce(username, ''))")
+    subject = F.expr(f"IF({IS_BUY}, path_arg, coalesce(username, ''))")
     success = F.replace(mapped("action", game.SUCCESS_MESSAGES), F.lit("%s"), subject)
     reason = mapped("outcome", game.FAILURE_MESSAGES)
     failure = F.concat_ws(" ", mapped("action", game.FAILURE_HEADINGS), reason)
@@ -46,7 +43,7 @@ def readable_users(users: DataFrame) -> DataFrame:
 def inventory_counts(outcomes: DataFrame) -> DataFrame:
     """Each player's quantity of each item. Unlike a list, this stays small for any player."""
     return (
-        outcomes.where(f"outcome = 'ok' AND {_IS_BUY}")
+        outcomes.where(f"{_IS_SUCCESS} AND {IS_BUY}")
         .groupBy("username", F.expr("path_arg AS item_type"))
         .agg(
             F.expr("count(*) AS quantity"),
@@ -57,11 +54,38 @@ def inventory_counts(outcomes: DataFrame) -> DataFrame:
 
 
 def running_inventory(outcomes: DataFrame) -> DataFrame:
-    """The buyer's whole inventory after each accepted purchase."""
-    bought = outcomes.where(f"outcome = 'ok' AND {_IS_BUY}").selectExpr(
-        *REQUEST_ORDER, "username", "path_arg AS item_type", "array(path_arg) AS gained"
+    """The buyer's whole inventory after each accepted purchase.
+
+    Each is a prefix of the account's last one, which the result has to hold in one value anyway.
+    Together they grow with the square of its length, so they are written out in chunks that are
+    spread over the cluster.
+    """
+    purchases = F.sort_array(F.collect_list(F.struct(*REQUEST_ORDER, "path_arg")))
+    chunks = (
+        outcomes.where(f"{_IS_SUCCESS} AND {IS_BUY}")
+        .groupBy("username")
+        .agg(purchases.alias("purchases"))
+        .selectExpr(
+            "*", f"explode(sequence(0, size(purchases) - 1, {_SNAPSHOTS_PER_CHUNK})) AS earlier"
+        )
+        .selectExpr(
+            "username",
+            "earlier",
+            f"slice(purchases, earlier + 1, {_SNAPSHOTS_PER_CHUNK}).request_id AS request_ids",
+            f"slice(purchases, 1, earlier + {_SNAPSHOTS_PER_CHUNK}).path_arg AS items",
+        )
+    )
+    snapshots = (
+        chunks.repartition(shuffle_partitions(outcomes.sparkSession), "username", "earlier")
+        .selectExpr("*", "posexplode(request_ids) AS (place, request_id)")
+        .selectExpr(
+            "request_id",
+            "username",
+            "items[earlier + place] AS item_type",
+            "slice(items, 1, earlier + place + 1) AS inventory",
+        )
     )
-    return with_inventory_text(with_running_inventory(bought)).drop("request_ts")
+    return with_inventory_text(snapshots)
 
 
 def outcome_rates(outcomes: DataFrame) -> DataFrame:
@@ -73,18 +97,18 @@ def outcome_rates(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def timeout_sweep(attributed: Replay, limits: Sequence[int]) -> DataFrame:
+def timeout_sweep(attribution: Attribution, limits: Sequence[int]) -> DataFrame:
     """What each idle limit would accept and turn away. All limits share one pass over the log."""
     rules = {f"under_{limit}": IdleRule(limit) for limit in limits}
     counted = {
-        "accepted_buys": f"{{}} = 'ok' AND {_IS_BUY}",
-        "accepted_joins": f"{{}} = 'ok' AND {_IS_JOIN}",
+        "accepted_buys": f"{{}} = 'ok' AND {IS_BUY}",
+        "accepted_joins": f"{{}} = 'ok' AND {IS_JOIN}",
         "expired": "{} = 'expired'",
         "not_in_stock": "{} = 'not_in_stock'",
     }
     per_player = (
-        attributed.under(rules)
-        .where(f"{_IS_PLAY} AND username IS NOT NULL")
+        attribution.compare(rules)
+        .where(f"{IS_PLAY} AND username IS NOT NULL")
         .groupBy("username")
         .agg(
             *[
@@ -105,15 +129,16 @@ def timeout_sweep(attributed: Replay, limits: Sequence[int]) -> DataFrame:
     return per_player.agg(F.array(*totals).alias("limits")).select(F.inline("limits"))
 
 
-def day_wrap_comparison(attributed: Replay) -> DataFrame:
+def day_wrap_comparison(attribution: Attribution) -> DataFrame:
     """Each purchase and join under the rule that forgets whole days, beside the intended rule."""
-    both = stage(attributed.under({"outcome": DAY_WRAP_RULE, "intended_outcome": INTENDED_RULE}))
+    both = attribution.compare({"outcome": DAY_WRAP_RULE, "intended_outcome": INTENDED_RULE})
+    both = stage(both.where(f"{IS_PLAY} OR outcome = 'ok'").drop("path_arg"))
     folds = {"last_success": greatest(F.expr("IF(outcome = 'ok', request_ts, NULL)"))}
-    owned = both.where(f"username IS NOT NULL AND ({_IS_PLAY} OR outcome = 'ok')")
+    owned = both.where("username IS NOT NULL")
     return (
         look_back(owned, "username", REQUEST_ORDER, folds, is_stored=True)
         .unionByName(both.where("username IS NULL"), allowMissingColumns=True)
-        .where(_IS_PLAY)
+        .where(IS_PLAY)
         .selectExpr(
             "request_id",
             "action",
@@ -130,16 +155,17 @@ def lockouts(outcomes: DataFrame) -> DataFrame:
 
     A lockout's requests and its closing login all have the same number of logins before them.
     """
-    steps = outcomes.where(f"outcome = 'expired' OR outcome = 'ok' AND {_IS_LOGIN}")
-    folds = {"logins_before": total(F.expr(f"bigint({_IS_LOGIN})"))}
+    steps = outcomes.where(f"outcome = 'expired' OR {_IS_SUCCESS} AND {IS_LOGIN}")
+    steps = steps.select("username", "action", *REQUEST_ORDER)
+    folds = {"logins_before": total(F.expr(f"bigint({IS_LOGIN})"))}
     return (
-        look_back(steps.select("username", "action", *REQUEST_ORDER), "username", REQUEST_ORDER, folds)
+        look_back(steps, "username", REQUEST_ORDER, folds)
         .groupBy("username", "logins_before")
         .agg(
             F.expr(f"min({_POSITION}) AS opening"),
-            F.expr(f"count_if({_IS_BUY}) AS rejected_buys"),
-            F.expr(f"count_if({_IS_JOIN}) AS rejected_joins"),
-            F.expr(f"min(request_ts) FILTER (WHERE {_IS_LOGIN}) AS login_ts"),
+            F.expr(f"count_if({IS_BUY}) AS rejected_buys"),
+            F.expr(f"count_if({IS_JOIN}) AS rejected_joins"),
+            F.expr(f"min(request_ts) FILTER (WHERE {IS_LOGIN}) AS login_ts"),
         )
         .where("rejected_buys + rejected_joins > 0")
         .selectExpr(
@@ -160,12 +186,12 @@ def signup_funnel(outcomes: DataFrame) -> DataFrame:
     """
     steps = stage(outcomes.where(_IS_SUCCESS).select("username", "action", *REQUEST_ORDER))
     milestones = steps.groupBy("username").agg(
-        F.expr(f"min(request_ts) FILTER (WHERE {_IS_SIGNUP}) AS signup_ts"),
-        F.expr(f"min({_POSITION}) FILTER (WHERE {_IS_BUY}) AS first_buy"),
-        F.expr(f"max({_POSITION}) FILTER (WHERE {_IS_LOGIN}) AS last_login"),
+        F.expr(f"min(request_ts) FILTER (WHERE {IS_SIGNUP}) AS signup_ts"),
+        F.expr(f"min({_POSITION}) FILTER (WHERE {IS_BUY}) AS first_buy"),
+        F.expr(f"max({_POSITION}) FILTER (WHERE {IS_LOGIN}) AS last_login"),
     )
     journeys = (
-        lookup(steps.where(f"{_IS_SIGNUP} OR {_IS_JOIN}"), milestones, "username")
+        lookup(steps.where(f"{IS_SIGNUP} OR {IS_JOIN}"), milestones, "username")
         .groupBy(*milestones.columns)
         .agg(F.expr(f"min({_POSITION}) FILTER (WHERE {_POSITION} > first_buy) AS next_join"))
     )

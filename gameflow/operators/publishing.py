@@ -1,4 +1,8 @@
-"""Turning accepted requests into the JSON events that the game server puts on the topic."""
+"""Turning accepted requests into the JSON events that the game server puts on the topic.
+
+The server lays a request's headers over the event's own fields, so a client can overwrite any field
+by sending a header of that name. Of several headers with one name, the last counts.
+"""
 
 from collections.abc import Mapping
 
@@ -7,84 +11,87 @@ from pyspark.sql import functions as F
 
 from gameflow import game, schemas
 from gameflow.functions.clock import cut_to_second, utc_text
+from gameflow.functions.text import computed_once
 from gameflow.operators.events import read_events
-from gameflow.operators.ordered import concatenated, latest, look_back
+from gameflow.operators.joins import lookup
+from gameflow.operators.ordered import latest, look_back, total
 from gameflow.operators.replay import Replay, before_all_requests
-from gameflow.operators.routing import distinct_requests
+from gameflow.operators.routing import (
+    IS_ACCOUNT_ACTION,
+    IS_BUY,
+    IS_JOIN,
+    IS_PLAY,
+    IS_SIGNUP,
+    distinct_requests,
+)
 from gameflow.schemas import REQUEST_ORDER
 from gameflow.sources.scratch import stage
 
 PUBLISHED_ACTIONS = (*game.PLAY_ACTIONS, *game.ACCOUNT_ACTIONS, game.DEFAULT)
 HEADER_COLUMNS = (*schemas.HEADER_NAMES, "extra_headers")
 
-_IS_BUY = f"action = '{game.BUY}'"
-_IS_JOIN = f"action = '{game.JOIN}'"
-_IS_LOGIN = f"action = '{game.LOGIN}'"
-_IS_SIGNUP = f"action = '{game.SIGNUP}'"
-
-# The text fields of an event, as SQL. A field whose value is null is left out.
+# The fields of an event, as SQL. A field whose value is null is left out.
+_HEADER_FIELDS = {name: column for column, name in schemas.HEADER_NAMES.items()}
 _REQUESTED_FIELDS = {
     "event_type": "action",
-    "item_type": f"IF({_IS_BUY}, path_arg, NULL)",
-    "item_quality": f"IF({_IS_BUY}, '{game.ITEM_QUALITY}', NULL)",
-    "guild_name": f"IF({_IS_JOIN}, path_arg, NULL)",
+    "item_type": f"IF({IS_BUY}, path_arg, NULL)",
+    "item_quality": f"IF({IS_BUY}, '{game.ITEM_QUALITY}', NULL)",
+    "guild_name": f"IF({IS_JOIN}, path_arg, NULL)",
 }
-_ACCEPTED_FIELDS = _REQUESTED_FIELDS | {
-    "username": f"IF({_IS_BUY} OR {_IS_JOIN}, username, NULL)",
-    "return_code": f"IF({_IS_SIGNUP}, '{game.SIGNUP_ACCEPTED}', NULL)",
+_INVENTORY = "slice(final_inventory, 1, int(items_held))"
+_USER_INFO = f"struct(password, session_datetime, {_INVENTORY} AS inventory, guild)"
+_ACCOUNT_FIELDS = {
+    "username": f"IF({IS_PLAY}, username, NULL)",
+    "return_code": f"IF({IS_SIGNUP}, '{game.SIGNUP_ACCEPTED}', NULL)",
+    "inventory": f"IF({IS_BUY}, {_INVENTORY}, NULL)",
+    "user_info": f"IF({IS_ACCOUNT_ACTION}, {_USER_INFO}, NULL)",
 }
 
 
-def lay_headers_over(requests: DataFrame, payload: Mapping[str, str]) -> DataFrame:
-    """Add ``fields``: the payload and the headers as one list, sorted by name.
-
-    The last value of a name wins, and the headers come last, so a client can overwrite any field.
-    Each element has a ``name``, a ``value``, and ``is_payload``.
-    """
-    named = [*payload.items(), *[(name, column) for column, name in schemas.HEADER_NAMES.items()]]
-    pairs = ", ".join(f"struct('{name}' header_name, {value} header_value)" for name, value in named)
-    candidates = f"""
-        transform(concat(array({pairs}), coalesce(extra_headers, array())), (pair, place) ->
-            struct(pair.header_name AS name, place, pair.header_value AS value,
-                   place < {len(payload)} AS is_payload))"""
-    present = f"sort_array(filter({candidates}, f -> f.name IS NOT NULL AND f.value IS NOT NULL))"
-    winners = "filter(fields, (f, place) -> f.name IS DISTINCT FROM get(fields, place + 1).name)"
-    return requests.withColumn("fields", F.expr(present)).withColumn("fields", F.expr(winners))
-
-
 def header_overrides(routed: DataFrame) -> DataFrame:
     """The fields that each request would publish, and how many of them its headers overwrite."""
     requests = distinct_requests(routed, PUBLISHED_ACTIONS, "path_arg", *HEADER_COLUMNS)
-    payload_size = f"size(array_compact(array({', '.join(_REQUESTED_FIELDS.values())})))"
-    return lay_headers_over(requests, _REQUESTED_FIELDS).selectExpr(
+    own = _unless_overwritten(_REQUESTED_FIELDS | _HEADER_FIELDS)
+    lines = [f"struct('{name}' AS name, '{name}=' || {own[name]} AS line)" for name in sorted(own)]
+    extra_line = "struct(h.header_name AS name, h.header_name || '=' || h.header_value AS line)"
+    fields = f"concat(array({', '.join(lines)}), transform(extra_headers, h -> {extra_line}))"
+    kept = [f"bigint({value} IS NOT NULL)" for value in own.values()]
+    lost = [
+        f"bigint({value} IS NOT NULL AND {own[name]} IS NULL)"
+        for name, value in _REQUESTED_FIELDS.items()
+    ]
+    return _with_winning_headers(requests).selectExpr(
         "request_id",
-        r"array_join(transform(fields, f -> f.name || '=' || f.value), '\n') AS merged_fields",
-        "bigint(size(fields)) AS field_count",
-        f"bigint({payload_size} - size(filter(fields, f -> f.is_payload))) AS overridden",
+        rf"array_join(sort_array({fields}).line, '\n') AS merged_fields",
+        f"size(extra_headers) + {' + '.join(kept)} AS field_count",
+        f"{' + '.join(lost)} AS overridden",
     )
 
 
-def event_records(routed: DataFrame, replayed: Replay, partitions: int = 4) -> DataFrame:
+def event_records(
+    routed: DataFrame, replayed: Replay, partitions: int = 4, is_stored: bool = False
+) -> DataFrame:
     """One topic record per accepted request, other than those for the status page.
 
     The key is the request id, which lets a consumer recognise a record that was sent twice. Records
     of one instant share a partition and have that id as their offset, so they keep their order.
+    The outcomes are staged first, unless ``is_stored`` says that they come straight from a table.
     """
-    events = _with_account_state(_accepted_events(routed, replayed), replayed.start.users)
-    nested = """to_json(
-        struct(IF(has_inventory, inventory, NULL) AS inventory,
-               IF(has_user_info, struct(password, session_datetime,
-                                        coalesce(inventory, array()) AS inventory, guild), NULL)
-               AS user_info),
-        map('ignoreNullFields', 'true'))"""
-    # Text fields and nested fields are encoded as two objects, which are then made into one.
-    joined = f"left(text_json, length(text_json) - 1) || ',' || substr({nested}, 2)"
-    return events.withColumn("session_datetime", utc_text(cut_to_second("request_ts"))).selectExpr(
+    accepted = replayed.outcomes.where(f"outcome = 'ok' AND action IN {PUBLISHED_ACTIONS}")
+    if not is_stored:
+        accepted = stage(accepted)
+    # An inventory only grows, so every earlier one is a prefix of the last. The rows carry just its
+    # length through the shuffles, and the wide header columns bypass the replay altogether.
+    owners = replayed.with_outcomes(accepted.where(IS_BUY)).users()
+    inventories = stage(owners.selectExpr("username", "inventory AS final_inventory"))
+    sent = routed.select("request_id", "password", *HEADER_COLUMNS).dropDuplicates(["request_id"])
+    events = _with_account_state(accepted, replayed.start.users).join(sent, "request_id")
+    return _with_json(lookup(events, inventories, "username")).selectExpr(
         "request_id AS msg_offset",
         f"int(pmod(xxhash64(request_ts), {partitions})) AS msg_partition",
         f"'{game.TOPIC_NAME}' AS topic",
         "binary(string(request_id)) AS msg_key",
-        f"binary(IF(has_inventory OR has_user_info, {joined}, text_json)) AS msg_value",
+        "json AS msg_value",
         "request_ts AS msg_ts",
         "0 AS ts_type",
     )
@@ -94,60 +101,80 @@ def describe_published(records: DataFrame) -> DataFrame:
     """What each of ``event_records`` says, read back from the topic."""
     fields = ["username", "item_type", "item_quality", "guild_name", "return_code"]
     fields += ["info_session_datetime", "info_guild"]
+    keyed = records.selectExpr(
+        "*",
+        "bigint(string(msg_key)) AS request_id",
+        "bigint(size(json_object_keys(string(msg_value)))) AS field_count",
+    )
     events = read_events(
-        records, *fields, "inventory", "info_inventory", keep=["msg_key", "msg_value"]
+        keyed, *fields, "inventory", "info_inventory", keep=["request_id", "field_count"]
     )
     return events.selectExpr(
-        "bigint(string(msg_key)) AS request_id",
+        "request_id",
         "msg_ts",
         "event_type",
         *fields,
         "bigint(array_size(coalesce(inventory, info_inventory))) AS inventory_size",
-        "bigint(size(json_object_keys(string(msg_value)))) AS field_count",
+        "field_count",
     )
 
 
-def with_running_inventory(steps: DataFrame) -> DataFrame:
-    """Replace each row's list ``gained`` by ``inventory``: all its account gained up to this row."""
-    held = look_back(steps, "username", REQUEST_ORDER, {"inventory": concatenated("gained")})
-    inventory = F.expr("concat(inventory, coalesce(gained, array()))")
-    return held.withColumn("inventory", inventory).drop("gained")
+def _with_account_state(accepted: DataFrame, stored_users: DataFrame) -> DataFrame:
+    """Add the account's ``guild`` before each request, and its number of ``items_held`` after."""
+    steps = accepted.where("username IS NOT NULL").selectExpr(
+        "*", f"bigint({IS_BUY}) AS gained", f"IF({IS_JOIN}, path_arg, NULL) AS joined"
+    )
+    stored = before_all_requests(
+        stored_users.selectExpr("username", "bigint(size(inventory)) AS gained", "guild AS joined")
+    )
+    timeline = steps.unionByName(stored, allowMissingColumns=True)
+    folds = {"guild": latest("joined"), "held_before": total("gained")}
+    return (
+        look_back(timeline, "username", REQUEST_ORDER, folds, is_stored=True)
+        .where("action IS NOT NULL")
+        .selectExpr(*accepted.columns, "guild", "held_before + gained AS items_held")
+        .unionByName(accepted.where("username IS NULL"), allowMissingColumns=True)
+    )
 
 
-def _accepted_events(routed: DataFrame, replayed: Replay) -> DataFrame:
-    """The events with their text fields encoded. The wide header columns bypass the replay."""
-    accepted = replayed.outcomes.where(f"outcome = 'ok' AND action != '{game.STATUS}'")
-    sent = routed.select("request_id", "password", *HEADER_COLUMNS).dropDuplicates(["request_id"])
-    events = lay_headers_over(accepted.join(sent, "request_id"), _ACCEPTED_FIELDS).selectExpr(
-        *REQUEST_ORDER,
-        "action",
-        "username",
-        "password",
-        f"IF({_IS_BUY}, array(path_arg), NULL) AS gained",
-        f"IF({_IS_JOIN}, path_arg, NULL) AS joined",
-        "to_json(map_from_arrays(fields.name, fields.value)) AS text_json",
-        f"{_IS_BUY} AND NOT array_contains(fields.name, 'inventory') AS has_inventory",
-        f"""({_IS_LOGIN} OR {_IS_SIGNUP}) AND NOT array_contains(fields.name, 'user_info')
-            AS has_user_info""",
+def _with_winning_headers(requests: DataFrame) -> DataFrame:
+    """Reduce ``extra_headers`` to the last value of each name, leaving out nulls."""
+    is_complete = "h -> h.header_name IS NOT NULL AND h.header_value IS NOT NULL"
+    last_first = f"reverse(filter(coalesce(extra_headers, array()), {is_complete}))"
+    winners = """filter(extra_headers, (h, place) ->
+                        array_position(extra_headers.header_name, h.header_name) = place + 1)"""
+    return (
+        requests.withColumn("extra_headers", F.expr(last_first))
+        .withColumn("extra_headers", F.expr(winners))
+        .withColumn("extra_names", F.col("extra_headers.header_name"))
     )
-    return stage(events)
 
 
-def _with_account_state(events: DataFrame, stored_users: DataFrame) -> DataFrame:
-    """Add the ``guild`` to logins, and the ``inventory`` to logins and purchases.
+def _unless_overwritten(fields: Mapping[str, str]) -> dict[str, str]:
+    return {
+        name: f"IF(array_contains(extra_names, '{name}'), NULL, {value})"
+        for name, value in fields.items()
+    }
+
 
-    These are two passes, so that no inventory is ever built for a join.
+def _with_json(events: DataFrame) -> DataFrame:
+    """Add ``json``, the event in UTF-8.
+
+    The known fields have fixed names and mixed types, and the extra headers have any names but are
+    all text. They are encoded as two objects, which are then spliced into one.
     """
-    stored = before_all_requests(stored_users)
-    joins_and_logins = events.where(f"{_IS_JOIN} OR {_IS_LOGIN}").unionByName(
-        stored.selectExpr("username", *REQUEST_ORDER, "guild AS joined"), True
-    )
-    folds = {"guild": latest("joined")}
-    logins = look_back(joins_and_logins, "username", REQUEST_ORDER, folds, is_stored=True)
-    buys_and_logins = (
-        logins.where(_IS_LOGIN)
-        .unionByName(events.where(_IS_BUY), True)
-        .unionByName(stored.selectExpr("username", *REQUEST_ORDER, "inventory AS gained"), True)
+    own = _unless_overwritten(_REQUESTED_FIELDS | _ACCOUNT_FIELDS | _HEADER_FIELDS)
+    known = F.struct(*[F.expr(value).alias(name) for name, value in own.items()])
+    spliced = """CASE WHEN extra IS NULL THEN binary(known)
+                      WHEN known = '{}' THEN binary(extra)
+                      ELSE binary(left(extra, length(extra) - 1) || ',') || substr(binary(known), 2)
+                 END"""
+    extra = "IF(size(extra_headers) > 0, to_json(map_from_entries(extra_headers)), NULL)"
+    clock = F.when(F.expr(IS_ACCOUNT_ACTION), utc_text(cut_to_second("request_ts")))
+    return (
+        _with_winning_headers(events)
+        .withColumns({"session_datetime": clock, "extra": F.expr(extra)})
+        .withColumn("known", computed_once(known))
+        .withColumn("known", F.to_json("known", {"ignoreNullFields": "true"}))
+        .withColumn("json", F.expr(spliced))
     )
-    stateful = with_running_inventory(buys_and_logins).where("action IS NOT NULL")
-    return stateful.unionByName(events.where(f"NOT ({_IS_BUY} OR {_IS_LOGIN})"), True)

@@ -153,15 +153,17 @@ def purchases_after_joins(actions: DataFrame, within_seconds: int) -> DataFrame:
         *EVENT_ORDER,
         f"stack(2, back - {period}, 0, back, 2) AS (back, turn)",
     )
-    bought = timed.where(f"event_type = '{game.BUY}'").selectExpr("username", "back", "1 AS turn")
+    bought = timed.where(f"event_type = '{game.BUY}'").withColumn("turn", F.lit(1))
+    order = ["back", "turn", "msg_partition", "msg_offset"]
     folds = {
         "passed": total(F.expr("bigint(turn = 1)")),
         "nearest": greatest(F.expr("IF(turn = 1, back, NULL)")),
     }
     return (
-        look_back(ends.unionByName(bought, True), "username", ["back", "turn"], folds)
+        look_back(ends.unionByName(bought.select(*ends.columns)), "username", order, folds)
         .where("turn != 1")
-        .groupBy("msg_partition", "msg_offset", "username", "guild_name", F.expr("msg_ts joined_ts"))
+        .withColumnRenamed("msg_ts", "joined_ts")
+        .groupBy("msg_partition", "msg_offset", "username", "guild_name", "joined_ts")
         .agg(
             F.expr("max(passed) - min(passed) AS purchases"),
             F.expr("timestamp_micros(-max(nearest)) AS first_purchase_ts"),

@@ -2,6 +2,9 @@
 
 The server handles one request at a time. Here the same answers come from three steps over all of
 them: find the accounts, attribute each request to its account, and check for expired sessions.
+
+No step is disturbed by copies of a request, so they are removed last. A job that wants only some
+requests, such as the accepted purchases, then shuffles only those.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +15,11 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.clock import beginning_of_time
-from gameflow.operators import accounts as account_rules
+from gameflow.operators.accounts import check_credentials, first_signups
 from gameflow.operators.expiry import INTENDED_RULE, REACHES_ACCOUNT, IdleRule, check_expiry
 from gameflow.operators.joins import join_as_of, with_membership
 from gameflow.operators.ordered import greatest, look_back
-from gameflow.operators.routing import distinct_requests
+from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_BUY, IS_JOIN, IS_PLAY
 from gameflow.operators.store import Store
 from gameflow.schemas import REQUEST_ORDER
 from gameflow.sources import tables
@@ -25,6 +28,12 @@ from gameflow.sources.scratch import stage
 # The log collector numbers requests as they reach it.
 ARRIVAL_ORDER = ("request_id",)
 
+OUTCOMES_SCHEMA = """
+    request_id bigint, request_ts timestamp, action string, path_arg string, username string,
+    outcome string
+"""
+
+_REQUEST_COLUMNS = ("request_id", "request_ts", "action", "path_arg")
 _LOWEST_ID = -(2**63)
 
 
@@ -32,8 +41,8 @@ _LOWEST_ID = -(2**63)
 class Replay:
     """The result of applying some requests to the store ``start``.
 
-    ``outcomes`` has each request once: its id, time, action, path argument, account and outcome.
-    ``signups`` are the accounts that they made, and ``order`` is the order in which they counted.
+    ``outcomes`` has each request once, in the shape of ``OUTCOMES_SCHEMA``. ``signups`` are the
+    accounts that they made, and ``order`` is the order in which they counted.
     """
 
     start: Store
@@ -45,10 +54,6 @@ class Replay:
         """This replay with other outcomes, such as a stored copy of its own."""
         return replace(self, outcomes=outcomes)
 
-    def under(self, rules: Mapping[str, IdleRule]) -> DataFrame:
-        """The requests with one outcome column per idle rule. Call it on ``attribute``'s result."""
-        return check_expiry(self.outcomes, self.start.users, rules)
-
     def users(self) -> DataFrame:
         """The record of every stored or new account after the last request."""
         new = self.signups.selectExpr("username", "password_digest", "request_ts AS signup_ts")
@@ -75,11 +80,36 @@ class Replay:
         kept = self.start.sessions.join(issued, "session_id", "left_anti")
         return Store(self.users(), kept.unionByName(issued))
 
-    def save(self, folder: str) -> DataFrame:
-        """Write the new tables ``outcomes``, ``users`` and ``sessions``, and return the first."""
-        outcomes = tables.save(self.outcomes, f"{folder}/outcomes")
-        self.with_outcomes(outcomes).end().save(folder)
-        return outcomes
+    def save(self, folder: str) -> "Replay":
+        """Write new tables ``outcomes``, ``users`` and ``sessions``, and go on from the first."""
+        saved = self.with_outcomes(tables.save(self.outcomes, f"{folder}/outcomes"))
+        saved.end().save(folder)
+        return saved
+
+
+@dataclass(frozen=True)
+class Attribution:
+    """Requests with their accounts, and the outcomes that they have if sessions never expire.
+
+    ``personal`` is a stored table of the signups, logins, purchases and joins. ``anonymous`` are
+    the requests that concern no account. Both may hold copies.
+    """
+
+    start: Store
+    signups: DataFrame
+    personal: DataFrame
+    anonymous: DataFrame
+    order: Sequence[str]
+
+    def compare(self, rules: Mapping[str, IdleRule]) -> DataFrame:
+        """Each personal request once, with one outcome column for each of ``rules``."""
+        return check_expiry(self.personal, self.start.users, rules).distinct()
+
+    def under(self, rule: IdleRule) -> Replay:
+        """The replay of a game whose sessions expire by ``rule``."""
+        decided = check_expiry(self.personal, self.start.users, {"outcome": rule})
+        outcomes = decided.unionByName(self.anonymous).distinct()
+        return Replay(self.start, self.signups, outcomes, self.order)
 
 
 def replay(
@@ -89,8 +119,7 @@ def replay(
     rule: IdleRule = INTENDED_RULE,
 ) -> Replay:
     """Apply requests in time order to ``start``, or to a new game."""
-    attributed = attribute(routed, catalog, start)
-    return attributed.with_outcomes(attributed.under({"outcome": rule}))
+    return attribute(routed, catalog, start).under(rule)
 
 
 def replay_as_arrived(
@@ -104,21 +133,20 @@ def replay_as_arrived(
     An account's state is as new as the newest request that has reached it. A request that is older
     than that has the outcome ``late`` and changes nothing.
     """
-    attributed = attribute(routed, catalog, start, ARRIVAL_ORDER)
-    seen = attributed.start.users.selectExpr("username", "last_seen_ts AS request_ts")
-    timeline = attributed.outcomes.where(REACHES_ACCOUNT).unionByName(
+    attribution = attribute(routed, catalog, start, ARRIVAL_ORDER)
+    seen = attribution.start.users.selectExpr("username", "last_seen_ts AS request_ts")
+    timeline = attribution.personal.where(REACHES_ACCOUNT).unionByName(
         seen.withColumn("request_id", F.lit(_LOWEST_ID)), allowMissingColumns=True
     )
     folds = {"newest": greatest("request_ts")}
     marked = (
-        look_back(timeline, "username", ARRIVAL_ORDER, folds, is_stored=True)
+        look_back(timeline.distinct(), "username", ARRIVAL_ORDER, folds)
         .where("action IS NOT NULL")
         .withColumn("outcome", F.expr("IF(request_ts < newest, 'late', outcome)"))
         .drop("newest")
-        .unionByName(attributed.outcomes.where(f"NOT ({REACHES_ACCOUNT})"))
+        .unionByName(attribution.personal.where(f"NOT ({REACHES_ACCOUNT})"))
     )
-    on_time = attributed.with_outcomes(stage(marked))
-    return on_time.with_outcomes(on_time.under({"outcome": rule}))
+    return replace(attribution, personal=stage(marked)).under(rule)
 
 
 def attribute(
@@ -126,27 +154,25 @@ def attribute(
     catalog: DataFrame,
     start: Store | None = None,
     order: Sequence[str] = REQUEST_ORDER,
-) -> Replay:
-    """The replay of a game whose sessions never expire, on which any idle rule can be tried."""
+) -> Attribution:
+    """Make every check that does not depend on the idle rule, from ``start`` or a new game."""
     start = start or Store.empty(routed.sparkSession)
-    signups = account_rules.first_signups(routed, order)
-    signups = stage(signups.join(start.users, "username", "left_anti"))
+    signups = stage(first_signups(routed, order).join(start.users, "username", "left_anti"))
 
     stored_accounts = before_all_requests(start.users.select("username", "password_digest"))
-    attempts = account_rules.check_credentials(
-        distinct_requests(routed, game.ACCOUNT_ACTIONS, "username", "password_digest"),
-        signups.drop("session_id").unionByName(stored_accounts),
-        order,
-    ).drop("password_digest", "account")
+    accounts = signups.drop("session_id").unionByName(stored_accounts)
+    attempts = check_credentials(routed.where(IS_ACCOUNT_ACTION), accounts, order)
 
     issues = signups.drop("password_digest").unionByName(before_all_requests(start.sessions))
-    plays = _attribute_plays(routed, catalog, issues, order)
+    plays = _attribute_plays(routed.where(IS_PLAY), catalog, issues, order)
 
-    others = distinct_requests(routed, [game.DEFAULT, game.STATUS, game.NO_ACTION]).selectExpr(
-        "*", f"IF(action = '{game.NO_ACTION}', 'not_found', 'ok') AS outcome"
+    anonymous = routed.where(f"NOT ({IS_PLAY} OR {IS_ACCOUNT_ACTION})").selectExpr(
+        *_REQUEST_COLUMNS,
+        "string(NULL) AS username",
+        f"IF(action = '{game.NO_ACTION}', 'not_found', 'ok') AS outcome",
     )
-    outcomes = plays.unionByName(attempts, True).unionByName(others, True)
-    return Replay(start, signups, stage(outcomes), order)
+    personal = stage(plays.unionByName(attempts.select(*plays.columns)))
+    return Attribution(start, signups, personal, anonymous, order)
 
 
 def before_all_requests(stored: DataFrame) -> DataFrame:
@@ -155,27 +181,25 @@ def before_all_requests(stored: DataFrame) -> DataFrame:
 
 
 def _attribute_plays(
-    routed: DataFrame, catalog: DataFrame, issues: DataFrame, order: Sequence[str]
+    plays: DataFrame, catalog: DataFrame, issues: DataFrame, order: Sequence[str]
 ) -> DataFrame:
-    plays = distinct_requests(routed, game.PLAY_ACTIONS, "path_arg", "session_id")
-    owned = join_as_of(plays, issues.select("session_id", *order, "username"), "session_id", order)
+    owners = issues.select("session_id", *order, "username")
+    owned = join_as_of(plays.select(*_REQUEST_COLUMNS, "session_id"), owners, "session_id", order)
     return with_membership(owned, "is_stocked", "path_arg", catalog).selectExpr(
-        "request_id",
-        "request_ts",
-        "action",
-        "path_arg",
+        *_REQUEST_COLUMNS,
         "username",
         f"""CASE WHEN session_id IS NULL THEN 'no_cookie'
                  WHEN username IS NULL THEN 'invalid_session'
-                 WHEN action = '{game.BUY}' AND NOT is_stocked THEN 'not_in_stock'
+                 WHEN {IS_BUY} AND NOT is_stocked THEN 'not_in_stock'
                  ELSE 'ok' END AS outcome""",
     )
 
 
 def _account_changes(outcomes: DataFrame) -> DataFrame:
+    """One row per account. Only accepted purchases are listed, as its record must hold them all."""
     step = "struct(request_ts, request_id, path_arg)"
     refused = "outcome IN ('expired', 'not_in_stock')"
-    joined, bought = (f"outcome = 'ok' AND action = '{name}'" for name in (game.JOIN, game.BUY))
+    joined, bought = f"outcome = 'ok' AND {IS_JOIN}", f"outcome = 'ok' AND {IS_BUY}"
     return (
         outcomes.where(f"username IS NOT NULL AND (outcome = 'ok' OR {refused})")
         .groupBy("username")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameflow import game
-from gameflow.functions.http import query_param, session_cookie, url_path
+from gameflow.functions.http import escaped_param, percent_decode, session_cookie, url_path
 from gameflow.functions.text import computed_once, password_digest
 
 # The API's routes. Those with an argument take exactly one more path segment.
@@ -40,28 +40,30 @@ IS_PLAY = f"action IN {game.PLAY_ACTIONS}"
 IS_ACCOUNT_ACTION = f"action IN {game.ACCOUNT_ACTIONS}"
 
 
+def with_session_id(requests: DataFrame) -> DataFrame:
+    """Add the ``session_id`` that each row's ``cookie`` carries, if any."""
+    return requests.withColumn("session_id", session_cookie("cookie"))
+
+
 def route(requests: DataFrame) -> DataFrame:
     """Add each request's action, path argument, credentials and session id.
 
-    Spark computes only those that are used. Copies of a request stay; ``distinct_requests``
-    removes them once the rows are narrow.
+    Spark computes only those that are used, and only for the actions that a job keeps. Copies of a
+    request stay; ``distinct_requests`` removes them once the rows are narrow.
     """
+    credentials = ("username", "password")
     return (
-        requests.withColumn("path", computed_once(url_path("url")))
-        .withColumns(
-            {
-                "action": computed_once(F.expr(_ACTION)),
-                "username": query_param("url", "username"),
-                "password": query_param("url", "password"),
-                "session_id": session_cookie("cookie"),
-            }
-        )
+        requests.withColumn("path", url_path("url"))
+        .withColumn("action", computed_once(F.expr(_ACTION)))
+        .withColumns({name: escaped_param("url", name) for name in credentials})
+        .withColumns({name: percent_decode(F.col(name)) for name in credentials})
         .withColumns(
             {
                 "path_arg": F.expr(f"IF({IS_PLAY}, substring_index(path, '/', -1), NULL)"),
                 "password_digest": password_digest("username", "password"),
             }
         )
+        .transform(with_session_id)
     )
 
 

@@ -10,7 +10,7 @@ from gameflow.functions.clock import utc_date
 from gameflow.operators.ordered import greatest, look_back
 from gameflow.schemas import EVENT_ORDER
 
-# 2**14 registers take 8 KiB and give a standard error of 0.8 percent.
+# 2**14 registers take 16 KiB and give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000

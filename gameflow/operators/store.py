@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from gameflow import game, schemas
 from gameflow.functions.clock import instant, parse_utc_text
 from gameflow.functions.strict_json import with_json_object
-from gameflow.functions.text import comma_joined, no_items, password_digest, true_labels
+from gameflow.functions.text import (
+    comma_joined,
+    no_items,
+    password_digest,
+    true_labels,
+    without_nulls,
+)
 from gameflow.operators.expiry import DAY_WRAP_RULE, INTENDED_RULE, IdleRule
 from gameflow.operators.joins import lookup, with_membership
 from gameflow.operators.routing import distinct_requests
@@ -69,7 +75,7 @@ def typed_users(user_records: DataFrame) -> DataFrame:
         password_digest("username", "info.password").alias("password_digest"),
         parse_utc_text(F.col("info.session_datetime")).alias("last_active"),
         "info.guild",
-        F.coalesce(F.array_compact("info.inventory"), no_items()).alias("inventory"),
+        F.coalesce(without_nulls(F.col("info.inventory")), no_items()).alias("inventory"),
     )
 
 

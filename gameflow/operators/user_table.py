@@ -18,7 +18,7 @@ _SCHEMA = f"""
 
 
 def reported_state(records: DataFrame) -> DataFrame:
-    """Each player's last activity, inventory and guild on the topic, and where the two were said."""
+    """Each player's last activity, inventory and guild, and which events reported the two."""
     reports = {
         "inventory": events.if_type(game.BUY, "inventory"),
         "guild": events.if_type(game.JOIN, "guild_name"),
@@ -67,7 +67,8 @@ def open_user_table(spark: SparkSession, path: str) -> KeyedTable:
 def initialize(table: KeyedTable, users: DataFrame) -> None:
     """Fill a new table with a dump's typed users. A table that has been started is left alone."""
     if table.next_batch_id() == 0:
-        rows = users.selectExpr("username", "last_active", "guild", "inventory", "'store' row_source")
+        rows = users.select("username", "last_active", "guild", "inventory")
+        rows = rows.withColumn("row_source", F.lit("store"))
         table.upsert(0, tables.empty(table.spark, _SCHEMA).unionByName(rows, True))
 
 

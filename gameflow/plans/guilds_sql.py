@@ -54,3 +54,6 @@ flows AS (
 SELECT f.*, f.switches - coalesce(back.switches, 0) AS net_switches
 FROM flows f LEFT JOIN flows back ON f.from_guild = back.to_guild AND f.to_guild = back.from_guild
 """
+
+# The nodes of the graph whose edges are the switch flows.
+GUILD_NAMES = f"WITH {EVENTS} SELECT DISTINCT guild_name FROM joins"

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameflow.operators import compaction
@@ -13,6 +13,7 @@ from gameflow.operators.event_tables import (
     GUILD_TABLE,
     TYPED_TABLES,
     USER_TABLE,
+    StreamedTable,
     flattened,
     row_totals,
 )
@@ -72,8 +73,9 @@ def register_event_tables(
     for table in TYPED_TABLES:
         table.write(records, output)
         table.register(spark, output)
-    columns = reduce(DataFrame.union, [catalog.describe(spark, t.name) for t in TYPED_TABLES])
-    return columns.join(catalog.list_tables(spark), "table_name", "left_semi")
+    written = {table.name for table in TYPED_TABLES}
+    listed = [name for name in catalog.registered(spark) if name in written]
+    return reduce(DataFrame.union, [catalog.describe(spark, name) for name in listed])
 
 
 def restart_event_streams(
@@ -148,11 +150,14 @@ def compact_buy_table(
     target = f"{output}/{BUY_TABLE.name}_by_day"
     compaction.compact(spark, BUY_TABLE, output, target, file_bytes)
     compacted = compaction.read_compacted(spark, BUY_TABLE, target)
-    file_counts = compacted.groupBy("event_date").agg(F.expr("count(DISTINCT file_name) file_count"))
+    file_count = F.count_distinct("file_name").alias("file_count")
+    file_counts = compacted.groupBy("event_date").agg(file_count)
     return row_totals(compacted, "event_date").join(file_counts, "event_date")
 
 
-def _ingest_capture(spark: SparkSession, data_dir: str, output: str | None, wanted: Sequence) -> str:
+def _ingest_capture(
+    spark: SparkSession, data_dir: str, output: str | None, wanted: Sequence[StreamedTable]
+) -> str:
     output = output_folder(spark, output)
     _catch_up(spark, tables.captured_topic(data_dir), output, wanted)
     return output
@@ -162,7 +167,7 @@ def _catch_up(
     spark: SparkSession,
     topic: Topic,
     output: str,
-    wanted: Sequence,
+    wanted: Sequence[StreamedTable],
     progress: ProgressLog | None = None,
 ) -> None:
     ingest.run(spark, topic, output, f"{output}/checkpoints", wanted, UNTIL_CAUGHT_UP, progress)
@@ -175,7 +180,7 @@ def _arrivals(
     return playback.deliver(records, F.col("msg_offset"), topic.path, count)
 
 
-def _size(rows: DataFrame):
+def _size(rows: DataFrame) -> Column:
     return rows.groupBy().count().scalar()
 
 

@@ -77,3 +77,15 @@ WITH {SESSIONS}
 SELECT event_type, list(pause ORDER BY pause) AS gaps FROM paused
 WHERE pause IS NOT NULL GROUP BY event_type
 """
+
+# The exact numbers that the estimated players are held against.
+PLAYERS_BY_PERIOD = f"""
+WITH {EVENTS},
+periods AS (
+    SELECT username, unnest(['day', 'week', 'all']) AS grain,
+           unnest([msg_ts, date_trunc('week', msg_ts), (SELECT min(msg_ts) FROM actions)]) AS began
+    FROM actions
+)
+SELECT grain, began::DATE AS period_start, count(*) AS actions, count(DISTINCT username) AS players
+FROM periods GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from gameflow.operators.replay import Replay, attribute, replay
 from gameflow.operators.routing import route
 from gameflow.operators.store import Store
 from gameflow.plans.defaults import DUMP_TIME, output_folder
-from gameflow.sources import tables
+from gameflow.sources import scratch, tables
 from gameflow.sources.topic import FolderTopic
 from gameflow.streaming import ingest
 from gameflow.streaming.runner import UNTIL_CAUGHT_UP
@@ -33,7 +33,9 @@ _DAILY_EVENT_COUNTS = """
 
 def replay_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the whole log from a new game, and write its outcomes, users and sessions."""
-    return _replay(spark, data_dir).save(output_folder(spark, output)).drop("path_arg")
+    output = output_folder(spark, output)
+    with scratch.scope(spark):
+        return _replay(spark, data_dir).save(output).outcomes.drop("path_arg")
 
 
 def resume_replay_from_store(
@@ -44,8 +46,11 @@ def resume_replay_from_store(
         tables.user_records(spark, data_dir), tables.session_records(spark, data_dir)
     )
     routed, catalog = _inputs(spark, data_dir)
-    replayed = replay(routed.where(F.col("request_ts") >= instant(as_of)), catalog, dump.staged())
-    return replayed.save(output_folder(spark, output)).drop("request_ts", "path_arg")
+    later = routed.where(F.col("request_ts") >= instant(as_of))
+    output = output_folder(spark, output)
+    with scratch.scope(spark):
+        replayed = replay(later, catalog, dump.staged()).save(output)
+    return replayed.outcomes.drop("request_ts", "path_arg")
 
 
 def response_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +61,11 @@ def response_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every account's final record: last activity, guild and inventory."""
-    users = outcome_reports.readable_users(_replay(spark, data_dir).users()).select(
-        "username", "signup_ts", "session_datetime", "guild", "inventory", "inventory_size"
-    )
-    return tables.save(users, f"{output_folder(spark, output)}/user_state")
+    columns = ["username", "signup_ts", "session_datetime", "guild", "inventory", "inventory_size"]
+    output = output_folder(spark, output)
+    with scratch.scope(spark):
+        users = outcome_reports.readable_users(_replay(spark, data_dir).users())
+        return tables.save(users.select(*columns), f"{output}/user_state")
 
 
 def inventory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +106,7 @@ def session_timeout_sweep(
 
 
 def action_outcomes_day_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases and joins under the server's rule, which forgets whole days, and the intended one."""
+    """Purchases and joins under the server's rule, which forgets days, and the intended one."""
     return outcome_reports.day_wrap_comparison(attribute(*_inputs(spark, data_dir)))
 
 
@@ -133,5 +139,6 @@ def _replay(spark: SparkSession, data_dir: str) -> Replay:
 def _publish(spark: SparkSession, data_dir: str, output: str) -> FolderTopic:
     routed, catalog = _inputs(spark, data_dir)
     topic = FolderTopic(f"{output}/topic")
-    topic.publish(publishing.event_records(routed, replay(routed, catalog)), batch_id=0)
+    with scratch.scope(spark):
+        topic.publish(publishing.event_records(routed, replay(routed, catalog)), batch_id=0)
     return topic

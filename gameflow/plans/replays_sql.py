@@ -28,7 +28,7 @@ attributed AS MATERIALIZED (
 
 
 def _expiring(limit: int) -> str:
-    """The attributed requests, expired from the first long pause after a login to the next login."""
+    """The attributed requests, expired from the first long pause until the next login."""
     return f"""
     SELECT {_COLUMNS}, username,
            CASE WHEN is_play AND username IS NOT NULL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameflow.operators import abuse, accounts, publishing, routing, sketches
-from gameflow.operators.routing import route
+from gameflow.operators.routing import route, with_session_id
 from gameflow.plans.defaults import output_folder
 from gameflow.sources.tables import api_requests, save
 
@@ -46,7 +46,7 @@ def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scripted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's peak requests per minute, which tells scripts from people."""
-    return abuse.scripted_sessions(route(api_requests(spark, data_dir)))
+    return abuse.scripted_sessions(with_session_id(api_requests(spark, data_dir)))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses, hosts and sessions that send a percent or more of the traffic."""
-    routed = route(api_requests(spark, data_dir))
-    return sketches.heavy_values(routed, ["client_ip", "host", "session_id"])
+    requests = with_session_id(api_requests(spark, data_dir))
+    return sketches.heavy_values(requests, ["client_ip", "host", "session_id"])

@@ -18,7 +18,8 @@ _URL_PIECE = "(?is)" + "|".join(
 
 def _decoded(text: str) -> str:
     pieces = f"regexp_extract_all({text}, '{_URL_PIECE}')"
-    repaired = f"list_transform({pieces}, lambda piece: coalesce(try(url_decode(piece)), chr(65533)))"
+    repair = "lambda piece: coalesce(try(url_decode(piece)), chr(65533))"
+    repaired = f"list_transform({pieces}, {repair})"
     return f"coalesce(try(url_decode({text})), array_to_string({repaired}, ''))"
 
 
@@ -188,7 +189,9 @@ uses AS (
     SELECT DISTINCT username, client_ip FROM attempts
     WHERE outcome = 'ok' AND client_ip IS NOT NULL
 ),
-links AS (SELECT DISTINCT a.username, b.username AS other FROM uses a JOIN uses b USING (client_ip)),
+links AS (
+    SELECT DISTINCT a.username, b.username AS other FROM uses a JOIN uses b USING (client_ip)
+),
 reached (username, origin) AS (
     SELECT username, username FROM accounts
     WHERE username NOT IN (SELECT username FROM links WHERE other < username)

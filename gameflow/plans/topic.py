@@ -19,7 +19,7 @@ def parse_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrouted_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the records that no typed table keeps to a quarantine, and list them with the reason."""
+    """Quarantine the records that no typed table keeps, and list them with the reason."""
     unrouted = QUARANTINE.select(topic_records(spark, data_dir))
     return save(unrouted, f"{output_folder(spark, output)}/{QUARANTINE.name}").drop("msg_value")
 

@@ -1,11 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # No result depends on these. Anything passed to spark-submit takes precedence.
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,7 +21,14 @@ def build_session(app_name: str = "gameflow") -> SparkSession:
     """The running session, or a new one with ``DEFAULT_SETTINGS`` where nothing else is set."""
     if running := SparkSession.getActiveSession():
         return running
-    conf = SparkConf()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+        if not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -29,19 +29,21 @@ def register(spark: SparkSession, name: str, path: str, schema: StructType) -> N
     spark.sql(f"CREATE VIEW `{name}` AS SELECT {columns} FROM `{stored}`")
 
 
-def list_tables(spark: SparkSession) -> DataFrame:
-    """The names of the tables and views in the current database."""
-    return spark.sql("SHOW TABLES").selectExpr("tableName AS table_name")
+def registered(spark: SparkSession) -> list[str]:
+    """The names that ``register`` has defined in the current database."""
+    names = {table.tableName for table in spark.sql("SHOW TABLES").collect()}
+    return sorted(name for name in names if name + FILES_SUFFIX in names)
 
 
 def describe(spark: SparkSession, name: str) -> DataFrame:
     """Each column of a table with its type, and the number of rows in which SQL finds a value."""
-    table = spark.table(name)
-    counts = table.selectExpr(*[f"count(`{column}`) AS `{column}`" for column in table.columns])
-    filled = counts.unpivot([], None, "column_name", "filled_rows")
-    declared = spark.sql(f"DESCRIBE TABLE `{name}`").withColumnRenamed("col_name", "column_name")
-    return declared.join(filled, "column_name").selectExpr(
-        f"'{name}' AS table_name", "column_name", "data_type", "filled_rows"
+    columns = [
+        f"struct('{name}', '{column}', '{data_type}', count(`{column}`))"
+        for column, data_type, _ in spark.sql(f"DESCRIBE TABLE `{name}`").collect()
+    ]
+    described = spark.table(name).selectExpr(f"array({', '.join(columns)}) AS described")
+    return described.selectExpr(
+        "inline(described) AS (table_name, column_name, data_type, filled_rows)"
     )
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gameflow.sources import batch_folders, tables
 from gameflow.sources.batch_folders import BatchFolder
@@ -27,7 +28,8 @@ class AppendTable:
     def append(self, batch_id: int, rows: DataFrame, newest_micros: int | None = None) -> DataFrame:
         """Add a batch whose rows are no newer than ``newest_micros``, and return it as stored."""
         tag = None if newest_micros is None else str(newest_micros)
-        return _read(self.spark, [batch_folders.commit(rows, self.path, batch_id, tag)], self.schema)
+        batch = batch_folders.commit(_as_declared(rows, self.schema), self.path, batch_id, tag)
+        return _read(self.spark, [batch], self.schema)
 
     def read(self, before: int | None = None, since_micros: int | None = None) -> DataFrame:
         """The batches before ``before`` that may hold a row from ``since_micros`` on."""
@@ -57,7 +59,7 @@ class KeyedTable:
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Delete the keys that ``removed`` lists, then insert or replace ``rows``."""
-        changes = rows.selectExpr("*", "false AS _removed")
+        changes = _as_declared(rows, self.schema).selectExpr("*", "false AS _removed")
         if removed is not None:
             gone = removed.selectExpr(*self.key, "true AS _removed")
             changes = changes.unionByName(gone, allowMissingColumns=True)
@@ -100,6 +102,10 @@ class KeyedTable:
         return aged.where("_age = 1").drop("_age")
 
 
+def _as_declared(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.selectExpr(*StructType.fromDDL(schema).names)
+
+
 def _read(spark: SparkSession, batches: Sequence[BatchFolder], schema: str) -> DataFrame:
     if not batches:
         return tables.empty(spark, schema)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gameflow.operators.event_tables import ALL_TABLES, EventTable, Quarantine
+from gameflow.operators.event_tables import ALL_TABLES, StreamedTable
 from gameflow.sources.topic import Topic
 from gameflow.streaming import runner
 from gameflow.streaming.progress import ProgressLog
@@ -18,7 +18,7 @@ from gameflow.streaming.progress import ProgressLog
 def start(
     spark: SparkSession,
     topic: Topic,
-    table: EventTable | Quarantine,
+    table: StreamedTable,
     output: str,
     checkpoints: str,
     trigger: runner.Trigger = runner.DEFAULT_TRIGGER,
@@ -34,7 +34,7 @@ def run(
     topic: Topic,
     output: str,
     checkpoints: str,
-    tables: Sequence[EventTable | Quarantine] = ALL_TABLES,
+    tables: Sequence[StreamedTable] = ALL_TABLES,
     trigger: runner.Trigger = runner.DEFAULT_TRIGGER,
     progress: ProgressLog | None = None,
 ) -> None:

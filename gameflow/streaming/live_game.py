@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gameflow.operators import publishing
 from gameflow.operators.expiry import INTENDED_RULE, IdleRule
 from gameflow.operators.joins import lookup
-from gameflow.operators.replay import replay, replay_as_arrived
+from gameflow.operators.replay import OUTCOMES_SCHEMA, replay, replay_as_arrived
 from gameflow.operators.routing import route
 from gameflow.operators.store import SESSIONS_SCHEMA, USERS_SCHEMA, Store
 from gameflow.sources.live_tables import AppendTable, KeyedTable
@@ -19,10 +19,6 @@ from gameflow.sources.scratch import stage
 from gameflow.sources.topic import Topic
 from gameflow.streaming.runner import LiveJob
 
-OUTCOMES_SCHEMA = """
-    request_id bigint, request_ts timestamp, action string, path_arg string, username string,
-    outcome string
-"""
 _REPLAYED_COLUMNS = (
     *("request_id", "request_ts", "action", "path_arg"),
     *("username", "password_digest", "session_id", "offered_session_id"),
@@ -73,7 +69,7 @@ class LiveGame(LiveJob):
         self.users.upsert(batch_id, replayed.users())
         self.sessions.upsert(batch_id, replayed.issued_sessions())
         if self._topic:
-            self._topic.publish(publishing.event_records(rows, replayed), batch_id)
+            self._topic.publish(publishing.event_records(rows, replayed, is_stored=True), batch_id)
 
     def _touched(self, rows: DataFrame, batch_id: int) -> Store:
         """The sessions and accounts that a batch names, as they stood before it."""

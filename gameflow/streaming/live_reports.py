@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.clock import MICROS_PER_SECOND, floor_to
-from gameflow.functions.http import session_cookie
 from gameflow.operators import activity, events, guilds
 from gameflow.operators.joins import lookup
 from gameflow.operators.purchases import purchases_after_joins
+from gameflow.operators.routing import with_session_id
 from gameflow.sources.live_tables import AppendTable, KeyedTable
 from gameflow.sources.scratch import stage
 from gameflow.streaming.runner import LiveJob
@@ -26,7 +26,9 @@ class HourlyPurchases(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY) -> None:
         super().__init__(spark)
-        schema = "window_start timestamp, item_type string, purchases bigint, last_purchase_ts timestamp"
+        schema = """
+            window_start timestamp, item_type string, purchases bigint, last_purchase_ts timestamp
+        """
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["window_start", "item_type"])
         self._delay = delay
 
@@ -109,7 +111,9 @@ class PlaySessions(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
-        schema = "username string, start_ts timestamp, end_ts timestamp, purchases bigint, joins bigint"
+        schema = """
+            username string, start_ts timestamp, end_ts timestamp, purchases bigint, joins bigint
+        """
         self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["username", "start_ts"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -178,7 +182,7 @@ class AttributedLogins(LiveJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         logins = events.read_events(source, "cookie", types=[game.LOGIN])
-        return logins.withColumn("session_id", session_cookie("cookie")).drop("cookie", "event_type")
+        return with_session_id(logins).drop("cookie", "event_type")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         attribution = """CASE WHEN session_id IS NULL THEN 'no_cookie'

@@ -1,5 +1,6 @@
 """Playing a captured table back into a stream, to rebuild live tables or rehearse a restart."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from gameflow.sources.topic import stream_folder
 from gameflow.streaming.runner import UNTIL_CAUGHT_UP, LiveJob
 
 INSTALLMENTS = 3
+_MIN_FILE_ROWS = 10_000
 
 
 def deliver(rows: DataFrame, by: Column, inbox: str, count: int = INSTALLMENTS) -> Iterator[int]:
@@ -21,10 +23,13 @@ def deliver(rows: DataFrame, by: Column, inbox: str, count: int = INSTALLMENTS)
     if files.children(spark, inbox):
         raise FileExistsError(f"{inbox} is not empty")
     fractions = [(part + 1) / count for part in range(count)]
-    (ends,) = rows.agg(F.percentile_approx(by, fractions, 100)).first()
+    ends, row_count = rows.agg(F.percentile_approx(by, fractions, 100), F.count("*")).first()
     installment = sum(((by > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    # An installment may come from few tasks, but should have a file for each core that reads it.
+    file_rows = math.ceil(row_count / count / spark.sparkContext.defaultParallelism)
+    writer = rows.withColumn("part", installment).write.partitionBy("part")
     waiting = batch_folders.pending_folder(inbox)
-    rows.withColumn("part", installment).write.parquet(waiting, partitionBy="part")
+    writer.option("maxRecordsPerFile", max(file_rows, _MIN_FILE_ROWS)).parquet(waiting)
     written = files.children(spark, waiting)
     for part in range(count):
         if f"part={part}" in written:
