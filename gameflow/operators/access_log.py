@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameflow.functions.clock import parse_utc_text, utc_hour
+from gameflow.functions.clock import parse_utc_text, utc_date, utc_hour
 from gameflow.functions.text import computed_once, mapped
+from gameflow.operators.joins import lookup
+from gameflow.operators.routing import with_action, with_credentials
 
 # For example: 10.0.1.9 - - [04/Mar/2025 17:06:58] "GET /buy/rope HTTP/1.1" 200 -
 _REQUEST_LINE = (
@@ -60,22 +62,50 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def hourly_throughput(requests: DataFrame) -> DataFrame:
-    """Each server's hourly requests, clients, errors and busiest second.
+    """Each server's hourly requests, clients, errors and busiest second."""
+    by_hour = requests.withColumn("hour_start", utc_hour("logged_ts"))
+    return _throughput(by_hour, "server_name", "hour_start")
 
-    One pass counts both per second and per client, and the hour is put together from the two.
+
+def endpoint_throughput(requests: DataFrame) -> DataFrame:
+    """The same figures for each day and game action, over all servers."""
+    by_day = requests.withColumns({"log_date": utc_date("logged_ts"), "url": F.col("path")})
+    return _throughput(with_action(by_day), "log_date", "action")
+
+
+def exposed_passwords(log: DataFrame, users: DataFrame) -> DataFrame:
+    """The stored accounts beside whose name the log shows a password, and whether it is theirs.
+
+    Damaged lines leak too, so every query string counts, wherever in a line it stands.
     """
-    hour = ["server_name", "hour_start"]
-    cells = (
-        requests.withColumn("hour_start", utc_hour("logged_ts"))
-        .groupingSets([[*hour, "logged_ts"], [*hour, "client_ip"]], *hour, "logged_ts", "client_ip")
+    queries = log.selectExpr(r"explode(regexp_extract_all(line_text, r'\?\S*', 0)) AS url")
+    shown = (
+        with_credentials(queries)
+        .groupBy("username", F.expr("password_digest AS shown_digest"))
+        .agg(F.expr("count(password_digest) AS times"))
+        .where("times > 0")
+    )
+    return (
+        lookup(shown, users.select("username", "password_digest"), "username", how="inner")
+        .groupBy("username")
         .agg(
-            F.expr("count(*) AS lines"),
-            F.expr("count_if(status BETWEEN 400 AND 499) AS client_errors"),
-            F.expr("count_if(status BETWEEN 500 AND 599) AS server_errors"),
+            F.expr("sum(times) AS times_logged"),
+            F.expr("count(*) AS passwords_logged"),
+            F.expr("count_if(shown_digest = password_digest) > 0 AS needs_reset"),
         )
     )
+
+
+def _throughput(requests: DataFrame, *by: str) -> DataFrame:
+    """One pass counts both per second and per client, and each group is put together from both."""
+    sets = [[*by, "logged_ts"], [*by, "client_ip"]]
+    cells = requests.groupingSets(sets, *by, "logged_ts", "client_ip").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(status BETWEEN 400 AND 499) AS client_errors"),
+        F.expr("count_if(status BETWEEN 500 AND 599) AS server_errors"),
+    )
     of_seconds = "FILTER (WHERE logged_ts IS NOT NULL)"
-    return cells.groupBy(*hour).agg(
+    return cells.groupBy(*by).agg(
         F.expr(f"sum(lines) {of_seconds} AS requests"),
         F.expr("count(client_ip) AS clients"),
         F.expr(f"sum(client_errors) {of_seconds} AS client_errors"),

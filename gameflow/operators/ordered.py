@@ -18,8 +18,9 @@ from gameflow.sources.scratch import stage
 
 # A key with fewer rows than this is not worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.gameflow.minSliceRows"
-_MIN_SLICE_ROWS = 25_000
-_SLICES_PER_PARTITION = 4
+_MIN_SLICE_ROWS = 10_000
+# Slices fall on partitions at random, so it takes many of them to even the partitions out.
+_SLICES_PER_PARTITION = 16
 # Together these bound the sample, and so the list of cuts, whatever the size of the input.
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16

@@ -38,14 +38,17 @@ _REQUESTED_FIELDS = {
     "item_quality": f"IF({IS_BUY}, '{game.ITEM_QUALITY}', NULL)",
     "guild_name": f"IF({IS_JOIN}, path_arg, NULL)",
 }
-_INVENTORY = "slice(final_inventory, 1, int(items_held))"
-_USER_INFO = f"struct(password, session_datetime, {_INVENTORY} AS inventory, guild)"
-_ACCOUNT_FIELDS = {
+_TEXT_FIELDS = _REQUESTED_FIELDS | {
     "username": f"IF({IS_PLAY}, username, NULL)",
     "return_code": f"IF({IS_SIGNUP}, '{game.SIGNUP_ACCEPTED}', NULL)",
+}
+_INVENTORY = "slice(final_inventory, 1, int(items_held))"
+_USER_INFO = f"struct(password, session_datetime, {_INVENTORY} AS inventory, guild)"
+_NESTED_FIELDS = {
     "inventory": f"IF({IS_BUY}, {_INVENTORY}, NULL)",
     "user_info": f"IF({IS_ACCOUNT_ACTION}, {_USER_INFO}, NULL)",
 }
+_IS_PUBLISHED = f"outcome = 'ok' AND action IN {PUBLISHED_ACTIONS}"
 
 
 def header_overrides(routed: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def event_records(
     of one instant share a partition and have that id as their offset, so they keep their order.
     The outcomes are staged first, unless ``is_stored`` says that they come straight from a table.
     """
-    accepted = replayed.outcomes.where(f"outcome = 'ok' AND action IN {PUBLISHED_ACTIONS}")
+    accepted = replayed.outcomes.where(_IS_PUBLISHED)
     if not is_stored:
         accepted = stage(accepted)
     # An inventory only grows, so every earlier one is a prefix of the last. The rows carry just its
@@ -97,6 +100,27 @@ def event_records(
     )
 
 
+def spoofed_fields(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each text field that a header changed in a published event, beside its true value."""
+    suspects = requests.where(f"arrays_overlap(extra_headers.header_name, array{(*_TEXT_FIELDS,)})")
+    headers = _with_winning_headers(suspects.select("request_id", "extra_headers").distinct())
+    cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in _TEXT_FIELDS.items())
+    return (
+        outcomes.where(_IS_PUBLISHED)
+        .join(stage(headers.select("request_id", F.inline("extra_headers"))), "request_id")
+        .where(F.col("header_name").isin(*_TEXT_FIELDS))
+        .selectExpr(
+            "request_id",
+            "request_ts",
+            "username",
+            "header_name AS field_name",
+            f"CASE header_name {cases} END AS true_value",
+            "header_value AS published_value",
+        )
+        .where("true_value IS DISTINCT FROM published_value")
+    )
+
+
 def describe_published(records: DataFrame) -> DataFrame:
     """What each of ``event_records`` says, read back from the topic."""
     fields = ["username", "item_type", "item_quality", "guild_name", "return_code"]
@@ -163,7 +187,7 @@ def _with_json(events: DataFrame) -> DataFrame:
     The known fields have fixed names and mixed types, and the extra headers have any names but are
     all text. They are encoded as two objects, which are then spliced into one.
     """
-    own = _unless_overwritten(_REQUESTED_FIELDS | _ACCOUNT_FIELDS | _HEADER_FIELDS)
+    own = _unless_overwritten(_TEXT_FIELDS | _NESTED_FIELDS | _HEADER_FIELDS)
     known = F.struct(*[F.expr(value).alias(name) for name, value in own.items()])
     spliced = """CASE WHEN extra IS NULL THEN binary(known)
                       WHEN known = '{}' THEN binary(extra)

@@ -157,16 +157,19 @@ def attribute(
 ) -> Attribution:
     """Make every check that does not depend on the idle rule, from ``start`` or a new game."""
     start = start or Store.empty(routed.sparkSession)
-    signups = stage(first_signups(routed, order).join(start.users, "username", "left_anti"))
+    # The log is read twice: once for its purchases and joins, and once for its few other rows.
+    columns = [*_REQUEST_COLUMNS, "username", "password_digest", "offered_session_id"]
+    others = stage(routed.where(f"NOT {IS_PLAY}").select(*columns))
+    signups = stage(first_signups(others, order).join(start.users, "username", "left_anti"))
 
     stored_accounts = before_all_requests(start.users.select("username", "password_digest"))
     accounts = signups.drop("session_id").unionByName(stored_accounts)
-    attempts = check_credentials(routed.where(IS_ACCOUNT_ACTION), accounts, order)
+    attempts = check_credentials(others.where(IS_ACCOUNT_ACTION), accounts, order)
 
     issues = signups.drop("password_digest").unionByName(before_all_requests(start.sessions))
     plays = _attribute_plays(routed.where(IS_PLAY), catalog, issues, order)
 
-    anonymous = routed.where(f"NOT ({IS_PLAY} OR {IS_ACCOUNT_ACTION})").selectExpr(
+    anonymous = others.where(f"NOT {IS_ACCOUNT_ACTION}").selectExpr(
         *_REQUEST_COLUMNS,
         "string(NULL) AS username",
         f"IF(action = '{game.NO_ACTION}', 'not_found', 'ok') AS outcome",

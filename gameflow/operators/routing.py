@@ -40,6 +40,25 @@ IS_PLAY = f"action IN {game.PLAY_ACTIONS}"
 IS_ACCOUNT_ACTION = f"action IN {game.ACCOUNT_ACTIONS}"
 
 
+def with_action(requests: DataFrame) -> DataFrame:
+    """Add the ``action`` that each row's ``url`` asks for, and its ``path_arg``, if any."""
+    return (
+        requests.withColumn("path", url_path("url"))
+        .withColumn("action", computed_once(F.expr(_ACTION)))
+        .withColumn("path_arg", F.expr(f"IF({IS_PLAY}, substring_index(path, '/', -1), NULL)"))
+    )
+
+
+def with_credentials(requests: DataFrame) -> DataFrame:
+    """Add the ``username`` and ``password`` in each row's ``url``, and the ``password_digest``."""
+    names = ("username", "password")
+    return (
+        requests.withColumns({name: escaped_param("url", name) for name in names})
+        .withColumns({name: percent_decode(F.col(name)) for name in names})
+        .withColumn("password_digest", password_digest(*names))
+    )
+
+
 def with_session_id(requests: DataFrame) -> DataFrame:
     """Add the ``session_id`` that each row's ``cookie`` carries, if any."""
     return requests.withColumn("session_id", session_cookie("cookie"))
@@ -51,20 +70,7 @@ def route(requests: DataFrame) -> DataFrame:
     Spark computes only those that are used, and only for the actions that a job keeps. Copies of a
     request stay; ``distinct_requests`` removes them once the rows are narrow.
     """
-    credentials = ("username", "password")
-    return (
-        requests.withColumn("path", url_path("url"))
-        .withColumn("action", computed_once(F.expr(_ACTION)))
-        .withColumns({name: escaped_param("url", name) for name in credentials})
-        .withColumns({name: percent_decode(F.col(name)) for name in credentials})
-        .withColumns(
-            {
-                "path_arg": F.expr(f"IF({IS_PLAY}, substring_index(path, '/', -1), NULL)"),
-                "password_digest": password_digest("username", "password"),
-            }
-        )
-        .transform(with_session_id)
-    )
+    return with_session_id(with_credentials(with_action(requests)))
 
 
 def distinct_requests(routed: DataFrame, actions: Sequence[str], *columns: str) -> DataFrame:

@@ -13,6 +13,7 @@ from gameflow.sources import tables
 from gameflow.sources.topic import FolderTopic
 from gameflow.streaming import live_reports, playback
 from gameflow.streaming.live_game import LiveGame
+from gameflow.streaming.runner import LiveJob
 
 
 def stream_request_outcomes(
@@ -99,8 +100,10 @@ def _play_requests(
     return game
 
 
-def _play_topic(spark: SparkSession, data_dir: str, output: str | None, job_class, *arguments):
+def _play_topic[Job: LiveJob](
+    spark: SparkSession, data_dir: str, output: str | None, job_class: type[Job], *inputs: DataFrame
+) -> Job:
     output = output_folder(spark, output)
-    job = job_class(spark, output, *arguments)
+    job = job_class(spark, output, *inputs)
     playback.play(job, tables.topic_records(spark, data_dir), F.unix_micros("msg_ts"), output)
     return job

@@ -116,6 +116,12 @@ def publish_events(spark: SparkSession, data_dir: str, output: str | None = None
     return publishing.describe_published(topic.read(spark))
 
 
+def spoofed_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a client's header makes the topic report something other than what the game did."""
+    outcomes = _replay(spark, data_dir).outcomes
+    return publishing.spoofed_fields(tables.api_requests(spark, data_dir), outcomes)
+
+
 def requests_to_event_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

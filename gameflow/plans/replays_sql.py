@@ -281,6 +281,21 @@ published AS (
 
 PUBLISH_EVENTS = f"WITH {_PUBLISHED} SELECT * FROM published"
 
+SPOOFED_EVENT_FIELDS = f"""
+WITH {REPLAYED}, {HEADERS}
+SELECT request_id, request_ts, username, name AS field_name,
+       CASE WHEN name = 'event_type' THEN action
+            WHEN name = 'username' AND is_play THEN username
+            WHEN name = 'item_type' AND action = 'buy_item' THEN path_arg
+            WHEN name = 'item_quality' AND action = 'buy_item' THEN 'common'
+            WHEN name = 'guild_name' AND action = 'join_guild' THEN path_arg
+            WHEN name = 'return_code' AND action = 'signup' THEN '0' END AS true_value,
+       value AS published_value
+FROM replayed JOIN headers USING (request_id)
+WHERE outcome = 'ok' AND action <> 'status' AND true_value IS DISTINCT FROM value
+  AND name IN ('event_type', 'username', 'item_type', 'item_quality', 'guild_name', 'return_code')
+"""
+
 REQUESTS_TO_EVENT_TABLES = f"""
 WITH {_PUBLISHED}
 SELECT CASE event_type WHEN 'buy_item' THEN 'events_buy' WHEN 'join_guild' THEN 'events_guild'

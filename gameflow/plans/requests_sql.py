@@ -16,41 +16,47 @@ _URL_PIECE = "(?is)" + "|".join(
 )
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
+    """SQL: percent-decoded text, with U+FFFD for invalid bytes."""
     pieces = f"regexp_extract_all({text}, '{_URL_PIECE}')"
     repair = "lambda piece: coalesce(try(url_decode(piece)), chr(65533))"
     repaired = f"list_transform({pieces}, {repair})"
     return f"coalesce(try(url_decode({text})), array_to_string({repaired}, ''))"
 
 
-def _parameter(name: str) -> str:
-    pair_name = _decoded("split_part(pair, '=', 1)")
+def parameter(name: str) -> str:
+    """SQL: the escaped value of the first of the ``pairs`` that is called ``name``."""
+    pair_name = decoded("split_part(pair, '=', 1)")
     first = f"list_filter(pairs, lambda pair: {pair_name} = '{name}')[1]"
     return f"regexp_extract({first}, '(?s)=(.*)', 1)"
 
 
 IN_ORDER = "ORDER BY request_ts, request_id"
+PAIRS = r"string_split(replace(regexp_extract(url, '(?s)\?(.*)', 1), '+', ' '), '&')"
+ACTION = """
+    CASE WHEN path = '/' THEN 'default'
+         WHEN path IN ('/login', '/signup', '/status') THEN path[2:]
+         WHEN regexp_full_match(path, '/buy/[^/]+') THEN 'buy_item'
+         WHEN regexp_full_match(path, '/join_guild/[^/]+') THEN 'join_guild'
+         ELSE 'none' END
+"""
 
 REQUESTS = f"""
 split_urls AS (
     SELECT *, row_number() OVER ({IN_ORDER}) AS turn,
-           {_decoded("split_part(url, '?', 1)")} AS path,
-           string_split(replace(regexp_extract(url, '(?s)\\?(.*)', 1), '+', ' '), '&') AS pairs
+           {decoded("split_part(url, '?', 1)")} AS path,
+           {PAIRS} AS pairs
     FROM (SELECT DISTINCT * FROM api_requests)
 ),
 escaped AS MATERIALIZED (
-    SELECT *, {_parameter("username")} AS raw_username, {_parameter("password")} AS raw_password,
-           CASE WHEN path = '/' THEN 'default'
-                WHEN path IN ('/login', '/signup', '/status') THEN path[2:]
-                WHEN regexp_full_match(path, '/buy/[^/]+') THEN 'buy_item'
-                WHEN regexp_full_match(path, '/join_guild/[^/]+') THEN 'join_guild'
-                ELSE 'none' END AS action
+    SELECT *, {parameter("username")} AS raw_username, {parameter("password")} AS raw_password,
+           {ACTION} AS action
     FROM split_urls
 ),
 routed AS MATERIALIZED (
     SELECT *, action IN ('buy_item', 'join_guild') AS is_play,
            CASE WHEN is_play THEN split_part(path, '/', 3) END AS path_arg,
-           {_decoded("raw_username")} AS username, {_decoded("raw_password")} AS password,
+           {decoded("raw_username")} AS username, {decoded("raw_password")} AS password,
            {SESSION_ID} AS session_id, floor(epoch_us(request_ts) / 1000000)::BIGINT AS sec
     FROM escaped
 ),

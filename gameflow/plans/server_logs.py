@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameflow.operators import access_log
+from gameflow.operators.store import typed_users
 from gameflow.plans.defaults import output_folder
 from gameflow.sources import tables
 
@@ -18,3 +19,15 @@ def access_log_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's hourly load, peak requests per second and errors."""
     parsed = access_log.parse_lines(tables.access_log(spark, data_dir))
     return access_log.hourly_throughput(access_log.request_lines(parsed))
+
+
+def endpoint_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game action's daily load, peak requests per second and errors, over all servers."""
+    parsed = access_log.parse_lines(tables.access_log(spark, data_dir))
+    return access_log.endpoint_throughput(access_log.request_lines(parsed))
+
+
+def exposed_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose passwords the servers have logged in URLs, and which need a new one."""
+    users = typed_users(tables.user_records(spark, data_dir))
+    return access_log.exposed_passwords(tables.access_log(spark, data_dir), users)

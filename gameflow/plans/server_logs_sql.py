@@ -1,5 +1,8 @@
 """The jobs over the servers' text log, in DuckDB's SQL."""
 
+from gameflow.plans.dumps_sql import USERS
+from gameflow.plans.requests_sql import ACTION, PAIRS, decoded, parameter
+
 PARSE_ACCESS_LOG = r"""
 WITH matched AS (
     SELECT line_id, server_name, regexp_extract(
@@ -16,12 +19,38 @@ SELECT line_id, server_name, part.address AS client_ip,
 FROM matched WHERE logged_ts IS NOT NULL AND part.clock NOT LIKE '%/0000 %'
 """
 
-ACCESS_LOG_THROUGHPUT = f"""
-SELECT server_name, date_trunc('hour', logged_ts) AS hour_start, count(*) AS requests,
-       count(DISTINCT client_ip) AS clients, count(*) FILTER (status // 100 = 4) AS client_errors,
+
+def _throughput(lines: str, groups: str) -> str:
+    return f"""
+SELECT {groups}, count(*) AS requests, count(DISTINCT client_ip) AS clients,
+       count(*) FILTER (status // 100 = 4) AS client_errors,
        count(*) FILTER (status // 100 = 5) AS server_errors, max(together) AS peak_per_second,
        first(logged_ts ORDER BY together DESC, logged_ts) AS peak_ts
-FROM (SELECT *, count(*) OVER (PARTITION BY server_name, logged_ts) AS together
-      FROM ({PARSE_ACCESS_LOG}))
+FROM (SELECT *, count(*) OVER (PARTITION BY {groups}, logged_ts) AS together FROM ({lines}))
 GROUP BY ALL
 """
+
+
+ACCESS_LOG_THROUGHPUT = _throughput(
+    f"SELECT *, date_trunc('hour', logged_ts) AS hour_start FROM ({PARSE_ACCESS_LOG})",
+    "server_name, hour_start",
+)
+
+ENDPOINT_THROUGHPUT = _throughput(
+    f"""SELECT *, logged_ts::DATE AS log_date, {ACTION} AS action
+        FROM (SELECT * REPLACE ({decoded("path")} AS path) FROM ({PARSE_ACCESS_LOG}))""",
+    "log_date, action",
+)
+
+EXPOSED_PASSWORDS = rf"""
+WITH {USERS},
+queries AS (SELECT unnest(regexp_extract_all(line_text, '\?\S*')) AS url FROM access_log),
+escaped AS MATERIALIZED (
+    SELECT {parameter("username")} AS raw_name, {parameter("password")} AS raw_password
+    FROM (SELECT {PAIRS} AS pairs FROM queries)
+),
+shown AS (SELECT {decoded("raw_name")} AS username, {decoded("raw_password")} AS tried FROM escaped)
+SELECT username, count(*) AS times_logged, count(DISTINCT tried) AS passwords_logged,
+       bool_or(tried = password) IS TRUE AS needs_reset
+FROM shown JOIN stored_users USING (username) WHERE tried IS NOT NULL GROUP BY username
+"""

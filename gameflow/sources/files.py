@@ -12,9 +12,12 @@ def locate(spark: SparkSession, path: str):
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in ``folder``; none if it does not exist."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
+    if not system.exists(location) or not (entries := system.listStatus(location)):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # A stream leaves thousands of entries, so they leave the JVM as one text: {path,path,...}
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def file_size(spark: SparkSession, path: str) -> int | None:

@@ -58,8 +58,6 @@ class LiveGame(LiveJob):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         at = F.unix_micros("request_ts")
         oldest, newest = rows.agg(F.min(at), F.max(at)).first()
-        if oldest is None:
-            return
         # Copies of a request share its time, so only batches that reach that far can hold one.
         decided = self.outcomes.read(batch_id, since_micros=oldest).where(at >= oldest)
         fresh = lookup(rows, decided.select("request_id"), "request_id", how="left_anti")

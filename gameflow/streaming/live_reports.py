@@ -155,8 +155,6 @@ class JoinsThenPurchases(LiveJob):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         at = F.unix_micros("msg_ts")
         oldest, newest = rows.agg(F.min(at), F.max(at)).first()
-        if oldest is None:
-            return
         self._actions.append(batch_id, rows, newest)
         width = max(1, self._within_seconds * MICROS_PER_SECOND)
         slot = floor_to(at, width)

@@ -47,7 +47,7 @@ class LiveJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch to the tables. Applying it a second time must change nothing."""
+        """Write a batch, which has rows, to the tables. Applying it again must change nothing."""
 
     def start(
         self, source: DataFrame, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
@@ -59,4 +59,6 @@ class LiveJob(ABC):
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         with scratch.scope(self.spark):
             # A stream's own session may have adaptive execution switched off; the job's has not.
-            self.apply(scratch.stage(rows, self.spark), batch_id)
+            staged = scratch.stage(rows, self.spark)
+            if not staged.isEmpty():
+                self.apply(staged, batch_id)

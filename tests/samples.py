@@ -175,6 +175,7 @@ def access_log():
     changes = [
         *[("", ""), ("", ""), ("200", "404"), ("200", "503"), ("192.0.2.1", "2001:db8::1")],
         *[("29/Mar", "30/Feb"), ("Mar", "mar"), ("Mar", "Xyz"), ("10:00:00", "24:00:00")],
+        *[("?", "?username=ann&"), ("?", "?username=ann+&password=%70w&"), ("?p", "?username=&")],
         *[("GET", "get"), (" 200 -", " 200 - "), (" 200 -", " 200 -\n"), ("] ", "]  ")],
     ]
     lines = [None, "", sound[:70], sound * 2, " * Restarting"]
