@@ -1,6 +1,6 @@
 """Validate a game's requests, publish its events, stream them into tables and analyse them.
 
-A topic is either kafka://host:port[,host:port]/name or a folder of Parquet files with its records.
+A topic is kafka://host:port[,...]/name[?option=value&...], or a folder of its records in Parquet.
 """
 
 import inspect
@@ -83,7 +83,7 @@ def _dump(options: Namespace) -> None:
 
 
 def _replay(options: Namespace) -> None:
-    """Validate a request log, and write its outcomes, users and sessions."""
+    """Validate a request log, and write its outcomes, users, sessions and items."""
     spark = build_session("gameflow-replay")
     routed = route(spark.read.schema(schemas.API_REQUESTS).parquet(options.source))
     start = Store.load(spark, options.resume_from) if options.resume_from else None
@@ -94,7 +94,7 @@ def _replay(options: Namespace) -> None:
 
 
 def _validate(options: Namespace) -> None:
-    """Validate requests as their files arrive, keeping outcomes, users and sessions current."""
+    """Validate requests as their files arrive, keeping the outcomes and the store current."""
     spark = build_session("gameflow-validate")
     topic = open_topic(options.publish_to) if options.publish_to else None
     catalog = _catalog(spark, options)

@@ -45,10 +45,6 @@ class EventTable:
             "event.*",
         )
 
-    def write(self, records: DataFrame, folder: str) -> None:
-        """Create this table in ``folder`` from a batch of topic records."""
-        self.select(records).write.parquet(f"{folder}/{self.name}", compression="snappy")
-
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The committed rows of this table in ``folder``."""
         return spark.read.schema(self.schema).parquet(f"{folder}/{self.name}")

@@ -52,7 +52,8 @@ def history(joins: DataFrame) -> DataFrame:
     """
     joins = stage(joins)
     closing = joins.select("username").distinct().withColumn("is_closing", F.lit(True))
-    steps = joins.withColumn("is_closing", F.lit(False)).unionByName(closing, True)
+    opening = joins.withColumn("is_closing", F.lit(False))
+    steps = opening.unionByName(closing, allowMissingColumns=True)
     order = ["is_closing", *EVENT_ORDER]
     folds = {"left_guild": latest("guild_name"), "joins_before": total(F.lit(1))}
     turns = look_back(steps, "username", order, folds, is_stored=True).where(

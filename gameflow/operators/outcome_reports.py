@@ -13,7 +13,7 @@ from gameflow.operators.joins import lookup
 from gameflow.operators.ordered import greatest, look_back, total
 from gameflow.operators.replay import Attribution
 from gameflow.operators.routing import IS_BUY, IS_JOIN, IS_LOGIN, IS_PLAY, IS_SIGNUP
-from gameflow.operators.store import with_inventory_text
+from gameflow.operators.store import Store, with_inventory_text
 from gameflow.schemas import REQUEST_ORDER
 from gameflow.session import shuffle_partitions
 from gameflow.sources.scratch import stage
@@ -33,37 +33,31 @@ def with_message(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("message", message)
 
 
-def readable_users(users: DataFrame) -> DataFrame:
+def readable_users(store: Store) -> DataFrame:
     """A store's users with their last activity and inventory as text, and no password digest."""
-    session_datetime = utc_text(cut_to_second("last_active"))
-    shown = users.drop("password_digest").withColumn("session_datetime", session_datetime)
-    return with_inventory_text(shown)
+    users = with_inventory_text(store.users_with_inventories()).drop("password_digest")
+    return users.withColumn("session_datetime", utc_text(cut_to_second("last_active")))
 
 
-def inventory_counts(outcomes: DataFrame) -> DataFrame:
+def inventory_counts(items: DataFrame) -> DataFrame:
     """Each player's quantity of each item. Unlike a list, this stays small for any player."""
-    return (
-        outcomes.where(f"{_IS_SUCCESS} AND {IS_BUY}")
-        .groupBy("username", F.expr("path_arg AS item_type"))
-        .agg(
-            F.expr("count(*) AS quantity"),
-            F.expr("min(request_ts) AS first_bought_ts"),
-            F.expr("max(request_ts) AS last_bought_ts"),
-        )
+    return items.groupBy("username", "item_type").agg(
+        F.expr("count(*) AS quantity"),
+        F.expr("min(request_ts) AS first_bought_ts"),
+        F.expr("max(request_ts) AS last_bought_ts"),
     )
 
 
-def running_inventory(outcomes: DataFrame) -> DataFrame:
-    """The buyer's whole inventory after each accepted purchase.
+def running_inventory(items: DataFrame) -> DataFrame:
+    """The buyer's whole inventory after the purchase of each of ``items``.
 
     Each is a prefix of the account's last one, which the result has to hold in one value anyway.
     Together they grow with the square of its length, so they are written out in chunks that are
     spread over the cluster.
     """
-    purchases = F.sort_array(F.collect_list(F.struct(*REQUEST_ORDER, "path_arg")))
+    purchases = F.sort_array(F.collect_list(F.struct(*REQUEST_ORDER, "item_type")))
     chunks = (
-        outcomes.where(f"{_IS_SUCCESS} AND {IS_BUY}")
-        .groupBy("username")
+        items.groupBy("username")
         .agg(purchases.alias("purchases"))
         .selectExpr(
             "*", f"explode(sequence(0, size(purchases) - 1, {_SNAPSHOTS_PER_CHUNK})) AS earlier"
@@ -72,11 +66,11 @@ def running_inventory(outcomes: DataFrame) -> DataFrame:
             "username",
             "earlier",
             f"slice(purchases, earlier + 1, {_SNAPSHOTS_PER_CHUNK}).request_id AS request_ids",
-            f"slice(purchases, 1, earlier + {_SNAPSHOTS_PER_CHUNK}).path_arg AS items",
+            f"slice(purchases, 1, earlier + {_SNAPSHOTS_PER_CHUNK}).item_type AS items",
         )
     )
     snapshots = (
-        chunks.repartition(shuffle_partitions(outcomes.sparkSession), "username", "earlier")
+        chunks.repartition(shuffle_partitions(items.sparkSession), "username", "earlier")
         .selectExpr("*", "posexplode(request_ids) AS (place, request_id)")
         .selectExpr(
             "request_id",

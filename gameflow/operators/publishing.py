@@ -42,7 +42,7 @@ _TEXT_FIELDS = _REQUESTED_FIELDS | {
     "username": f"IF({IS_PLAY}, username, NULL)",
     "return_code": f"IF({IS_SIGNUP}, '{game.SIGNUP_ACCEPTED}', NULL)",
 }
-_INVENTORY = "slice(final_inventory, 1, int(items_held))"
+_INVENTORY = "coalesce(slice(inventory, 1, int(items_held)), array())"
 _USER_INFO = f"struct(password, session_datetime, {_INVENTORY} AS inventory, guild)"
 _NESTED_FIELDS = {
     "inventory": f"IF({IS_BUY}, {_INVENTORY}, NULL)",
@@ -85,8 +85,7 @@ def event_records(
         accepted = stage(accepted)
     # An inventory only grows, so every earlier one is a prefix of the last. The rows carry just its
     # length through the shuffles, and the wide header columns bypass the replay altogether.
-    owners = replayed.with_outcomes(accepted.where(IS_BUY)).users()
-    inventories = stage(owners.selectExpr("username", "inventory AS final_inventory"))
+    inventories = stage(replayed.with_outcomes(accepted).end().inventories())
     sent = routed.select("request_id", "password", *HEADER_COLUMNS).dropDuplicates(["request_id"])
     events = _with_account_state(accepted, replayed.start.users).join(sent, "request_id")
     return _with_json(lookup(events, inventories, "username")).selectExpr(
@@ -149,7 +148,7 @@ def _with_account_state(accepted: DataFrame, stored_users: DataFrame) -> DataFra
         "*", f"bigint({IS_BUY}) AS gained", f"IF({IS_JOIN}, path_arg, NULL) AS joined"
     )
     stored = before_all_requests(
-        stored_users.selectExpr("username", "bigint(size(inventory)) AS gained", "guild AS joined")
+        stored_users.selectExpr("username", "inventory_size AS gained", "guild AS joined")
     )
     timeline = steps.unionByName(stored, allowMissingColumns=True)
     folds = {"guild": latest("joined"), "held_before": total("gained")}

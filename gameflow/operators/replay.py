@@ -64,7 +64,7 @@ class Replay:
             "signup_ts",
             "coalesce(timestamp_seconds(unix_seconds(last_success)), last_active) AS last_active",
             "coalesce(last_join.path_arg, guild) AS guild",
-            "concat(coalesce(inventory, array()), coalesce(bought.path_arg, array())) AS inventory",
+            "coalesce(inventory_size, 0) + coalesce(bought, 0) AS inventory_size",
             "coalesce(rejected_actions, 0) + coalesce(rejected, 0) AS rejected_actions",
             "greatest(last_seen_ts, last_seen) AS last_seen_ts",
         )
@@ -74,14 +74,20 @@ class Replay:
         owner = F.max_by("username", F.struct(*self.order)).alias("username")
         return self.signups.where("session_id IS NOT NULL").groupBy("session_id").agg(owner)
 
+    def bought_items(self) -> DataFrame:
+        """The items that these requests added to inventories."""
+        bought = self.outcomes.where(f"outcome = 'ok' AND username IS NOT NULL AND {IS_BUY}")
+        return bought.selectExpr("username", *REQUEST_ORDER, "path_arg AS item_type")
+
     def end(self) -> Store:
         """The store after the last request."""
         issued = self.issued_sessions()
         kept = self.start.sessions.join(issued, "session_id", "left_anti")
-        return Store(self.users(), kept.unionByName(issued))
+        items = self.start.items.unionByName(self.bought_items())
+        return Store(self.users(), kept.unionByName(issued), items)
 
     def save(self, folder: str) -> "Replay":
-        """Write new tables ``outcomes``, ``users`` and ``sessions``, and go on from the first."""
+        """Write the new table ``outcomes`` and the final store, and go on from that table."""
         saved = self.with_outcomes(tables.save(self.outcomes, f"{folder}/outcomes"))
         saved.end().save(folder)
         return saved
@@ -199,7 +205,6 @@ def _attribute_plays(
 
 
 def _account_changes(outcomes: DataFrame) -> DataFrame:
-    """One row per account. Only accepted purchases are listed, as its record must hold them all."""
     step = "struct(request_ts, request_id, path_arg)"
     refused = "outcome IN ('expired', 'not_in_stock')"
     joined, bought = f"outcome = 'ok' AND {IS_JOIN}", f"outcome = 'ok' AND {IS_BUY}"
@@ -210,7 +215,7 @@ def _account_changes(outcomes: DataFrame) -> DataFrame:
             F.expr("max(request_ts) AS last_seen"),
             F.expr("max(request_ts) FILTER (WHERE outcome = 'ok') AS last_success"),
             F.expr(f"max({step}) FILTER (WHERE {joined}) AS last_join"),
-            F.expr(f"sort_array(collect_list({step}) FILTER (WHERE {bought})) AS bought"),
+            F.expr(f"count_if({bought}) AS bought"),
             F.expr(f"count_if({refused}) AS rejected"),
         )
     )

@@ -1,4 +1,4 @@
-"""The game's state, its users and session ids, and reports over a dump of it."""
+"""The game's state, its users, session ids and items, and reports over a dump of it."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,46 +24,67 @@ from gameflow.sources.scratch import stage
 
 USERS_SCHEMA = """
     username string, password_digest string, signup_ts timestamp, last_active timestamp,
-    guild string, inventory array<string>, rejected_actions bigint, last_seen_ts timestamp
+    guild string, inventory_size bigint, rejected_actions bigint, last_seen_ts timestamp
 """
 SESSIONS_SCHEMA = schemas.SESSION_RECORDS
+ITEMS_SCHEMA = "username string, request_ts timestamp, request_id bigint, item_type string"
+
+_SCHEMAS = {"users": USERS_SCHEMA, "sessions": SESSIONS_SCHEMA, "items": ITEMS_SCHEMA}
 
 
 @dataclass(frozen=True)
 class Store:
-    """The state from which a replay starts and in which it ends. It holds no plain passwords."""
+    """The state from which a replay starts and in which it ends. It holds no plain passwords.
+
+    ``items`` has a row for each item held, with the request that bought it. So no row of the store
+    grows with an account's purchases, however many they are.
+    """
 
     users: DataFrame
     sessions: DataFrame
+    items: DataFrame
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Store":
         """The state of a new game."""
-        return cls(tables.empty(spark, USERS_SCHEMA), tables.empty(spark, SESSIONS_SCHEMA))
+        return cls(**{name: tables.empty(spark, schema) for name, schema in _SCHEMAS.items()})
 
     @classmethod
-    def from_dump(cls, user_records: DataFrame, session_records: DataFrame) -> "Store":
-        """The state in a dump of the game server. An unreadable record still holds its username."""
-        blank = tables.empty(user_records.sparkSession, USERS_SCHEMA)
-        users = typed_users(user_records).drop("is_valid")
-        return cls(blank.unionByName(users, allowMissingColumns=True), session_records)
+    def from_dump(cls, users: DataFrame, sessions: DataFrame) -> "Store":
+        """The state in a dump of the game server, given its ``typed_users`` and its sessions.
+
+        An unreadable record still holds its username. Dumped items have no time, which sorts first,
+        and their place in the inventory stands in for a request id.
+        """
+        blank = cls.empty(users.sparkSession)
+        sized = users.withColumn("inventory_size", F.array_size("inventory"))
+        items = users.selectExpr("username", "posexplode(inventory) AS (request_id, item_type)")
+        return cls(
+            blank.users.unionByName(sized.drop("is_valid", "inventory"), allowMissingColumns=True),
+            sessions,
+            blank.items.unionByName(items, allowMissingColumns=True),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Store":
         """The state that ``save`` wrote to ``folder``."""
-        return cls(
-            spark.read.schema(USERS_SCHEMA).parquet(f"{folder}/users"),
-            spark.read.schema(SESSIONS_SCHEMA).parquet(f"{folder}/sessions"),
-        )
-
-    def staged(self) -> "Store":
-        """This store with its users computed once, as a replay reads them several times."""
-        return Store(stage(self.users), self.sessions)
+        readers = {name: spark.read.schema(schema) for name, schema in _SCHEMAS.items()}
+        return cls(**{name: reader.parquet(f"{folder}/{name}") for name, reader in readers.items()})
 
     def save(self, folder: str) -> None:
-        """Write the new tables ``users`` and ``sessions`` in ``folder``."""
-        tables.save(self.users, f"{folder}/users")
-        tables.save(self.sessions, f"{folder}/sessions")
+        """Write the new tables ``users``, ``sessions`` and ``items`` in ``folder``."""
+        for name in _SCHEMAS:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+
+    def inventories(self) -> DataFrame:
+        """Each holder's ``inventory`` as one list, for the results that must show it as one."""
+        in_order = F.sort_array(F.collect_list(F.struct(*schemas.REQUEST_ORDER, "item_type")))
+        return self.items.groupBy("username").agg(in_order["item_type"].alias("inventory"))
+
+    def users_with_inventories(self) -> DataFrame:
+        """The users, each with its ``inventory`` as a list."""
+        joined = self.users.join(self.inventories(), "username", "left")
+        return joined.withColumn("inventory", F.coalesce("inventory", no_items()))
 
 
 def typed_users(user_records: DataFrame) -> DataFrame:
@@ -85,12 +106,15 @@ def with_inventory_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"inventory": comma_joined("inventory"), "inventory_size": size})
 
 
-def status_report(store: Store, as_of: datetime) -> DataFrame:
-    """Every user, and every session as active or inactive at ``as_of`` under both idle rules."""
+def status_report(users: DataFrame, sessions: DataFrame, as_of: datetime) -> DataFrame:
+    """Every user, and every session as active or inactive at ``as_of`` under both idle rules.
+
+    ``users`` are a dump's ``typed_users``, or a store's ``users_with_inventories``.
+    """
     inventory = comma_joined("inventory").alias("inventory")
-    users = store.users.select("username", "last_active", inventory, "guild")
+    users = users.select("username", "last_active", inventory, "guild")
     idle = F.unix_seconds(instant(as_of)) - F.unix_seconds("last_active")
-    sessions = lookup(store.sessions, users, "username").withColumn("idle", idle)
+    sessions = lookup(sessions, users, "username").withColumn("idle", idle)
     session_rows = sessions.selectExpr(
         "'session' AS section",
         "session_id AS entry_key",

@@ -69,7 +69,8 @@ def initialize(table: KeyedTable, users: DataFrame) -> None:
     if table.next_batch_id() == 0:
         rows = users.select("username", "last_active", "guild", "inventory")
         rows = rows.withColumn("row_source", F.lit("store"))
-        table.upsert(0, tables.empty(table.spark, _SCHEMA).unionByName(rows, True))
+        blank = tables.empty(table.spark, _SCHEMA)
+        table.upsert(0, blank.unionByName(rows, allowMissingColumns=True))
 
 
 def merge_events(table: KeyedTable, records: DataFrame) -> None:

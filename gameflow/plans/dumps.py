@@ -20,14 +20,15 @@ def load_user_records(spark: SparkSession, data_dir: str, output: str | None = N
 
 def status_report(spark: SparkSession, data_dir: str, as_of: datetime = DUMP_TIME) -> DataFrame:
     """All registered users, and all sessions as active or inactive at ``as_of``."""
-    return store.status_report(_store(spark, data_dir), as_of)
+    sessions = tables.session_records(spark, data_dir)
+    return store.status_report(_users(spark, data_dir), sessions, as_of)
 
 
 def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase or join checked on its own against the dump."""
     routed = route(tables.api_requests(spark, data_dir))
-    catalog = tables.item_catalog(spark, data_dir)
-    return store.validate_against(_store(spark, data_dir), routed, catalog)
+    dump = store.Store.from_dump(_users(spark, data_dir), tables.session_records(spark, data_dir))
+    return store.validate_against(dump, routed, tables.item_catalog(spark, data_dir))
 
 
 def store_integrity_audit(
@@ -61,8 +62,3 @@ def upsert_user_records(
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.typed_users(tables.user_records(spark, data_dir))
-
-
-def _store(spark: SparkSession, data_dir: str) -> store.Store:
-    users, sessions = tables.user_records(spark, data_dir), tables.session_records(spark, data_dir)
-    return store.Store.from_dump(users, sessions)

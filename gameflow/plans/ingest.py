@@ -67,11 +67,9 @@ def sword_purchase_count(
 def register_event_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write and register the typed tables, and describe each column as SQL sees it."""
-    output = output_folder(spark, output)
-    records = tables.topic_records(spark, data_dir)
+    """Fill and register the typed tables, and describe each column as SQL sees it."""
+    output = _ingest_capture(spark, data_dir, output, TYPED_TABLES)
     for table in TYPED_TABLES:
-        table.write(records, output)
         table.register(spark, output)
     written = {table.name for table in TYPED_TABLES}
     listed = [name for name in catalog.registered(spark) if name in written]

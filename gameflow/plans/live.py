@@ -1,6 +1,7 @@
 """Jobs that play the captured requests or topic back through a streaming job.
 
-Each delivers its input in several installments and resumes the job from its checkpoint for each.
+A job that keeps state gets its input in several installments, and resumes from its checkpoint for
+each of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def stream_request_outcomes(
 
 def stream_user_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every account's last activity, guild and inventory current from the request stream."""
-    return readable_users(_play_requests(spark, data_dir, output).users.read()).select(
+    return readable_users(_play_requests(spark, data_dir, output).store()).select(
         "username", "session_datetime", "guild", "inventory", "inventory_size", "rejected_actions"
     )
 
@@ -81,8 +82,9 @@ def stream_attribute_logins(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Put a username on streamed login events through their session cookie."""
-    sessions = tables.session_records(spark, data_dir)
-    job = _play_topic(spark, data_dir, output, live_reports.AttributedLogins, sessions)
+    output = output_folder(spark, output)
+    job = live_reports.AttributedLogins(spark, output, tables.session_records(spark, data_dir))
+    job.catch_up(tables.captured_topic(data_dir).read_stream(spark), f"{output}/checkpoint")
     return job.logins.read()
 
 
@@ -101,9 +103,9 @@ def _play_requests(
 
 
 def _play_topic[Job: LiveJob](
-    spark: SparkSession, data_dir: str, output: str | None, job_class: type[Job], *inputs: DataFrame
+    spark: SparkSession, data_dir: str, output: str | None, job_class: type[Job]
 ) -> Job:
     output = output_folder(spark, output)
-    job = job_class(spark, output, *inputs)
+    job = job_class(spark, output)
     playback.play(job, tables.topic_records(spark, data_dir), F.unix_micros("msg_ts"), output)
     return job

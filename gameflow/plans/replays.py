@@ -11,7 +11,7 @@ from gameflow.operators import outcome_reports, publishing
 from gameflow.operators.event_tables import TYPED_TABLES
 from gameflow.operators.replay import Replay, attribute, replay
 from gameflow.operators.routing import route
-from gameflow.operators.store import Store
+from gameflow.operators.store import Store, typed_users
 from gameflow.plans.defaults import DUMP_TIME, output_folder
 from gameflow.sources import scratch, tables
 from gameflow.sources.topic import FolderTopic
@@ -32,7 +32,7 @@ _DAILY_EVENT_COUNTS = """
 
 
 def replay_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the whole log from a new game, and write its outcomes, users and sessions."""
+    """Validate the whole log from a new game, and write its outcomes and the final store."""
     output = output_folder(spark, output)
     with scratch.scope(spark):
         return _replay(spark, data_dir).save(output).outcomes.drop("path_arg")
@@ -42,14 +42,13 @@ def resume_replay_from_store(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DUMP_TIME
 ) -> DataFrame:
     """Validate the requests from ``as_of`` on, starting from the dump that was taken then."""
-    dump = Store.from_dump(
-        tables.user_records(spark, data_dir), tables.session_records(spark, data_dir)
-    )
     routed, catalog = _inputs(spark, data_dir)
     later = routed.where(F.col("request_ts") >= instant(as_of))
     output = output_folder(spark, output)
     with scratch.scope(spark):
-        replayed = replay(later, catalog, dump.staged()).save(output)
+        users = scratch.stage(typed_users(tables.user_records(spark, data_dir)))
+        dump = Store.from_dump(users, tables.session_records(spark, data_dir))
+        replayed = replay(later, catalog, dump).save(output)
     return replayed.outcomes.drop("request_ts", "path_arg")
 
 
@@ -64,18 +63,18 @@ def user_state(spark: SparkSession, data_dir: str, output: str | None = None) ->
     columns = ["username", "signup_ts", "session_datetime", "guild", "inventory", "inventory_size"]
     output = output_folder(spark, output)
     with scratch.scope(spark):
-        users = outcome_reports.readable_users(_replay(spark, data_dir).users())
+        users = outcome_reports.readable_users(_replay(spark, data_dir).end())
         return tables.save(users.select(*columns), f"{output}/user_state")
 
 
 def inventory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's quantity of each item, from the accepted purchases."""
-    return outcome_reports.inventory_counts(_replay(spark, data_dir).outcomes)
+    return outcome_reports.inventory_counts(_replay(spark, data_dir).bought_items())
 
 
 def running_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer's whole inventory after each accepted purchase."""
-    return outcome_reports.running_inventory(_replay(spark, data_dir).outcomes)
+    return outcome_reports.running_inventory(_replay(spark, data_dir).bought_items())
 
 
 def request_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:

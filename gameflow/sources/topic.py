@@ -3,8 +3,9 @@
 Both give and take rows in the shape of ``schemas.TOPIC_RECORDS``, so no job knows which it has.
 """
 
-from dataclasses import dataclass
-from urllib.parse import urlsplit
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,37 +68,40 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Spark's Kafka connector must be on the class path."""
+    """A topic on a broker. Spark's Kafka connector must be on the class path.
+
+    ``options`` go to the connector, such as ``startingOffsets`` or ``kafka.security.protocol``.
+    """
 
     servers: str
     name: str = game.TOPIC_NAME
     records_per_batch: int | None = None
-    starting_offsets: str = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every partition from its earliest offset to its current end."""
-        reader = spark.read.format("kafka").options(**self._source_options(spark))
-        return _from_kafka(reader.load(startingOffsets="earliest", endingOffsets="latest"))
+        return _from_kafka(spark.read.load(format="kafka", **self._source_options(spark)))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The records as a stream, from ``starting_offsets`` unless a checkpoint knows better."""
-        reader = spark.readStream.format("kafka").options(**self._source_options(spark))
-        if self.records_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.records_per_batch)
-        return _from_kafka(reader.load(startingOffsets=self.starting_offsets))
+        """The records as a stream, from the earliest on unless a checkpoint knows better."""
+        limit = {"maxOffsetsPerTrigger": self.records_per_batch} if self.records_per_batch else {}
+        options = self._source_options(spark) | limit
+        return _from_kafka(spark.readStream.load(format="kafka", **options))
 
     def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
-        """Send records at least once. The broker assigns their positions and times."""
+        """Send records at least once. They get new positions, and the time of sending."""
         messages = records.selectExpr("msg_key AS key", "msg_value AS value")
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        messages.write.format("kafka").options(**options).mode("append").save()
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+        messages.write.save(format="kafka", mode="append", **options)
 
-    def _source_options(self, spark: SparkSession) -> dict[str, str]:
+    def _source_options(self, spark: SparkSession) -> dict[str, str | int]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
+            "startingOffsets": "earliest",
             # Offset ranges are split, so that a topic with few partitions still uses every core.
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "minPartitions": spark.sparkContext.defaultParallelism,
+            **self.options,
         }
 
 
@@ -105,14 +109,15 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(address: str, batch_limit: int | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``.
+    """The topic at ``kafka://host:port[,...]/name[?option=value&...]``, or else in a folder.
 
     ``batch_limit`` is the most records (Kafka) or files (folder) that a stream takes per batch.
     """
     parts = urlsplit(address)
-    if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/") or game.TOPIC_NAME, batch_limit)
-    return FolderTopic(address, batch_limit)
+    if parts.scheme != "kafka":
+        return FolderTopic(address, batch_limit)
+    name = parts.path.strip("/") or game.TOPIC_NAME
+    return KafkaTopic(parts.netloc, name, batch_limit, dict(parse_qsl(parts.query)))
 
 
 def stream_folder(

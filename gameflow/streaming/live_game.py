@@ -13,7 +13,7 @@ from gameflow.operators.expiry import INTENDED_RULE, IdleRule
 from gameflow.operators.joins import lookup
 from gameflow.operators.replay import OUTCOMES_SCHEMA, replay, replay_as_arrived
 from gameflow.operators.routing import route
-from gameflow.operators.store import SESSIONS_SCHEMA, USERS_SCHEMA, Store
+from gameflow.operators.store import ITEMS_SCHEMA, SESSIONS_SCHEMA, USERS_SCHEMA, Store
 from gameflow.sources.live_tables import AppendTable, KeyedTable
 from gameflow.sources.scratch import stage
 from gameflow.sources.topic import Topic
@@ -26,7 +26,7 @@ _REPLAYED_COLUMNS = (
 
 
 class LiveGame(LiveJob):
-    """Keeps the tables ``outcomes``, ``users`` and ``sessions`` in ``folder``.
+    """Keeps the tables ``outcomes``, ``users``, ``sessions`` and ``items`` in ``folder``.
 
     With a ``topic``, each accepted request's event is published to it. Requests are expected in
     time order from one batch to the next. If they come as they were logged instead, ``as_arrived``
@@ -46,6 +46,7 @@ class LiveGame(LiveJob):
         self.outcomes = AppendTable(spark, f"{folder}/outcomes", OUTCOMES_SCHEMA)
         self.users = KeyedTable(spark, f"{folder}/users", USERS_SCHEMA, ["username"])
         self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS_SCHEMA, ["session_id"])
+        self.items = KeyedTable(spark, f"{folder}/items", ITEMS_SCHEMA, ["username", "request_id"])
         self._catalog = catalog
         self._topic = topic
         self._replay = replay_as_arrived if as_arrived else replay
@@ -66,13 +67,19 @@ class LiveGame(LiveJob):
         replayed = replayed.with_outcomes(self.outcomes.append(batch_id, replayed.outcomes, newest))
         self.users.upsert(batch_id, replayed.users())
         self.sessions.upsert(batch_id, replayed.issued_sessions())
+        self.items.upsert(batch_id, replayed.bought_items())
         if self._topic:
             self._topic.publish(publishing.event_records(rows, replayed, is_stored=True), batch_id)
 
+    def store(self) -> Store:
+        """The state of the game as it is now."""
+        return Store(self.users.read(), self.sessions.read(), self.items.read())
+
     def _touched(self, rows: DataFrame, batch_id: int) -> Store:
         """The sessions and accounts that a batch names, as they stood before it."""
         if batch_id == 0:
             return Store.empty(self.spark)
         sessions = stage(self.sessions.read(batch_id, matching=rows.select("session_id")))
         names = rows.select("username").unionByName(sessions.select("username"))
-        return Store(stage(self.users.read(batch_id, matching=names)), sessions)
+        users = stage(self.users.read(batch_id, matching=names))
+        return Store(users, sessions, self.items.read(batch_id, matching=users.select("username")))

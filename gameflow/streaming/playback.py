@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gameflow.sources import batch_folders, files
 from gameflow.sources.topic import stream_folder
-from gameflow.streaming.runner import UNTIL_CAUGHT_UP, LiveJob
+from gameflow.streaming.runner import LiveJob
 
 INSTALLMENTS = 3
 _MIN_FILE_ROWS = 10_000
@@ -42,4 +42,4 @@ def play(job: LiveJob, rows: DataFrame, by: Column, folder: str, count: int = IN
     inbox = f"{folder}/inbox"
     for _ in deliver(rows, by, inbox, count):
         source = stream_folder(rows.sparkSession, inbox, rows.schema.toDDL())
-        job.start(source, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+        job.catch_up(source, f"{folder}/checkpoint")

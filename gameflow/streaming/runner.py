@@ -56,6 +56,10 @@ class LiveJob(ABC):
         writer = self.prepare(source).writeStream.outputMode(self.output_mode)
         return start(writer.foreachBatch(self._run_batch), type(self).__name__, checkpoint, trigger)
 
+    def catch_up(self, source: DataFrame, checkpoint: str) -> None:
+        """Process what has arrived on ``source`` since the checkpoint, and stop."""
+        self.start(source, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         with scratch.scope(self.spark):
             # A stream's own session may have adaptive execution switched off; the job's has not.

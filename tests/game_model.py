@@ -1,5 +1,6 @@
 """The game's rules applied to one request after another, for the Spark jobs to be compared with."""
 
+import json
 import math
 import re
 from dataclasses import dataclass, field
@@ -7,6 +8,8 @@ from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import parse_qs, unquote
 
+from tests.support import assert_same_rows, tuples
+
 STOCK = {"sword", "potion", "shield"}
 _PAGES = {"/": "default", "/login": "login", "/signup": "signup", "/status": "status"}
 _SHOP_AND_HALL = {"buy": "buy_item", "join_guild": "join_guild"}
@@ -59,12 +62,24 @@ class Game:
             self._apply(request, read_call(request))
         return self
 
-    def users(self):
-        """Each account's username, last activity, guild, inventory and rejected actions."""
-        return [
-            (name, account.last_active, account.guild, account.inventory, account.rejected)
-            for name, account in self.accounts.items()
+    def assert_same_state(self, store):
+        """A ``Store`` holds exactly this game's accounts, inventories and sessions."""
+        columns = ["last_active", "guild", "inventory", "inventory_size", "rejected_actions"]
+        expected = [
+            (name, own.last_active, own.guild, own.inventory, len(own.inventory), own.rejected)
+            for name, own in self.accounts.items()
+        ]
+        assert_same_rows(store.users_with_inventories().select("username", *columns), expected)
+        assert_same_rows(store.sessions, list(self.sessions.items()))
+
+    def assert_same_events(self, topic_records):
+        """Some topic records hold each of this game's events once, with no key repeated."""
+        sent = [
+            (int(key), json.loads(value, object_pairs_hook=_unrepeated))
+            for key, value in tuples(topic_records.select("msg_key", "msg_value"))
         ]
+        assert dict(sent) == self.events
+        assert len(sent) == len(self.events)
 
     def _apply(self, request, call):
         name, outcome = self._identify(call)
@@ -141,3 +156,8 @@ class Game:
 
 def _first_fault(faults):
     return next((fault for fault, applies in faults.items() if applies), "ok")
+
+
+def _unrepeated(pairs):
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)

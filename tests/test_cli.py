@@ -1,17 +1,16 @@
 """The commands, from their arguments to the tables that they leave."""
 
-import json
-
 import pytest
 
 from gameflow import schemas
 from gameflow.cli import main
+from gameflow.operators.store import Store
 from gameflow.plans import ingest_sql, live_sql, topic_sql
 from gameflow.plans.registry import JOBS
 from gameflow.sources.topic import FolderTopic
 from tests import samples
 from tests.game_model import Game
-from tests.support import assert_same_rows, records, run_sql, write_file
+from tests.support import assert_same_rows, run_sql, write_file
 
 
 def run(line, *more):
@@ -72,8 +71,8 @@ def test_a_log_is_replayed_in_two_runs(spark, tmp_path):
 
     outcomes = spark.read.parquet(f"{tmp_path}/first/outcomes", f"{tmp_path}/second/outcomes")
     assert_same_rows(outcomes, model.outcomes)
-    sent = records(FolderTopic(f"{tmp_path}/topic").read(spark))
-    assert {int(row["msg_key"]): json.loads(row["msg_value"]) for row in sent} == model.events
+    model.assert_same_state(Store.load(spark, f"{tmp_path}/second"))
+    model.assert_same_events(FolderTopic(f"{tmp_path}/topic").read(spark))
 
 
 def test_requests_are_validated_as_a_stream(spark, tmp_path):

@@ -1,6 +1,5 @@
 """Streaming jobs end in the same tables whatever their batches, and after a crash."""
 
-import json
 import random
 
 import pytest
@@ -12,7 +11,6 @@ from gameflow.sources import tables
 from gameflow.sources.topic import FolderTopic, stream_folder
 from gameflow.streaming import live_reports
 from gameflow.streaming.live_game import LiveGame
-from gameflow.streaming.runner import UNTIL_CAUGHT_UP
 from tests import samples
 from tests.game_model import Game
 from tests.samples import Request, at, record
@@ -38,8 +36,7 @@ def feed(job, folder, schema, batches, crash_in=None):
 
     def run(batch_function):
         job.apply = batch_function
-        source = stream_folder(job.spark, f"{folder}/inbox", schema)
-        job.start(source, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+        job.catch_up(stream_folder(job.spark, f"{folder}/inbox", schema), f"{folder}/checkpoint")
 
     for number, rows in enumerate(batches):
         write_file(f"{folder}/inbox/{number}.parquet", rows, schema)
@@ -64,12 +61,9 @@ def test_the_live_game_survives_a_crash_and_copies_in_later_batches(spark, tmp_p
     batches = [first, first[-20:] + second, first[::7] + third]
     feed(game, tmp_path, schemas.API_REQUESTS, batches, crash_in=1)
 
-    users = game.users.read()
     assert_same_rows(game.outcomes.read(), model.outcomes)
-    assert_same_rows(users.drop("password_digest", "signup_ts", "last_seen_ts"), model.users())
-    assert_same_rows(game.sessions.read(), list(model.sessions.items()))
-    sent = [(int(r["msg_key"]), json.loads(r["msg_value"])) for r in records(topic.read(spark))]
-    assert_same_rows(sent, list(model.events.items()))
+    model.assert_same_state(game.store())
+    model.assert_same_events(topic.read(spark))
 
 
 def test_late_requests_are_marked_across_batches(spark, mixed_dir):

@@ -1,6 +1,5 @@
 """The replay against the rules applied one request at a time. All credentials are made up."""
 
-import json
 from datetime import UTC, datetime
 
 import pytest
@@ -10,13 +9,12 @@ from gameflow.operators import outcome_reports, publishing
 from gameflow.operators.expiry import DAY_WRAP_RULE, INTENDED_RULE, IdleRule
 from gameflow.operators.replay import attribute, replay, replay_as_arrived
 from gameflow.operators.routing import route
-from gameflow.operators.store import Store
+from gameflow.operators.store import Store, typed_users
 from tests import samples
 from tests.game_model import Account, Game
 from tests.samples import Request, at
-from tests.support import CATALOG, assert_same_rows, frame, records, tuples
+from tests.support import CATALOG, assert_same_rows, frame, physical_plan, records, tuples
 
-USER_COLUMNS = ("username", "last_active", "guild", "inventory", "rejected_actions")
 SIGNUP, LOGIN = "/signup?username=ann&password=pw", "/login?username=ann&password=pw"
 
 
@@ -32,21 +30,6 @@ def one_player(*steps):
     ]
 
 
-def published(routed, replayed):
-    sent = records(publishing.event_records(routed, replayed))
-    events = {int(row["msg_key"]): _without_repeated_keys(row["msg_value"]) for row in sent}
-    assert len(events) == len(sent)
-    return events
-
-
-def _without_repeated_keys(text):
-    def checked(pairs):
-        assert len(dict(pairs)) == len(pairs)
-        return dict(pairs)
-
-    return json.loads(text, object_pairs_hook=checked)
-
-
 @pytest.mark.parametrize("seed", [2, 3])
 def test_outcomes_state_and_events_follow_the_rules(spark, small_slices, seed):
     requests = samples.request_log(seed)
@@ -57,9 +40,8 @@ def test_outcomes_state_and_events_follow_the_rules(spark, small_slices, seed):
 
     assert len({outcome for *_, outcome in model.outcomes}) == 11
     assert_same_rows(replayed.outcomes, model.outcomes)
-    assert_same_rows(replayed.users().select(*USER_COLUMNS), model.users())
-    assert_same_rows(replayed.end().sessions, list(model.sessions.items()))
-    assert published(routed, replayed) == model.events
+    model.assert_same_state(replayed.end())
+    model.assert_same_events(publishing.event_records(routed, replayed))
 
 
 @pytest.mark.parametrize(
@@ -117,7 +99,7 @@ def test_a_negative_idle_limit_is_refused():
 def test_a_replay_goes_on_from_a_damaged_dump(spark, small_slices):
     users, sessions = samples.store_dump()
     dump = Store.from_dump(
-        frame(spark, users[:6], schemas.USER_RECORDS),
+        typed_users(frame(spark, users[:6], schemas.USER_RECORDS)),
         frame(spark, sessions, schemas.SESSION_RECORDS),
     )
     accounts = {
@@ -136,13 +118,12 @@ def test_a_replay_goes_on_from_a_damaged_dump(spark, small_slices):
     model = Game(accounts=accounts, sessions=dict(sessions)).play(requests)
     routed, catalog = inputs(spark, requests)
 
-    replayed = replay(routed, catalog, dump.staged())
+    replayed = replay(routed, catalog, dump)
 
     assert {"never_active", "invalid_username"} <= {outcome for *_, outcome in model.outcomes}
     assert_same_rows(replayed.outcomes, model.outcomes)
-    assert_same_rows(replayed.users().select(*USER_COLUMNS), model.users())
-    assert_same_rows(replayed.end().sessions, list(model.sessions.items()))
-    assert published(routed, replayed) == model.events
+    model.assert_same_state(replayed.end())
+    model.assert_same_events(publishing.event_records(routed, replayed))
 
 
 def test_arrival_order_marks_overtaken_requests_as_late(spark, small_slices):
@@ -153,7 +134,7 @@ def test_arrival_order_marks_overtaken_requests_as_late(spark, small_slices):
 
     assert "late" in {outcome for *_, outcome in model.outcomes}
     assert_same_rows(replayed.outcomes, model.outcomes)
-    assert_same_rows(replayed.users().select(*USER_COLUMNS), model.users())
+    model.assert_same_state(replayed.end())
 
 
 def test_a_session_id_that_every_signup_is_offered_changes_hands(spark, small_slices):
@@ -170,7 +151,7 @@ def test_long_inventories_are_listed_in_full(spark):
     items = [("sword", "potion", "shield")[number * number % 3] for number in range(600)]
     requests = one_player((0, SIGNUP), *[(1, f"/buy/{item}") for item in items])
 
-    held = outcome_reports.running_inventory(replay(*inputs(spark, requests)).outcomes)
+    held = outcome_reports.running_inventory(replay(*inputs(spark, requests)).bought_items())
 
     expected = [(n, "ann", items[n - 1], ",".join(items[:n]), n) for n in range(1, 601)]
     assert_same_rows(held, expected)
@@ -180,4 +161,12 @@ def test_headers_can_replace_every_field_of_an_event(spark):
     request = Request(1, at(0), url="/", extra_headers=[("event_type", "a"), ("event_type", "b")])
     routed, catalog = inputs(spark, [request])
 
-    assert published(routed, replay(routed, catalog)) == {1: {"event_type": "b"}}
+    sent = publishing.event_records(routed, replay(routed, catalog))
+
+    assert_same_rows(sent.select("msg_value"), [(b'{"event_type":"b"}',)])
+
+
+def test_the_final_store_gathers_no_accounts_rows(spark):
+    store = replay(*inputs(spark, one_player((0, SIGNUP), (1, "/buy/sword")))).end()
+    for table in (store.users, store.sessions, store.items):
+        assert "collect_list" not in physical_plan(table)

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from gameflow import schemas
 from gameflow.operators import store, user_table
@@ -89,3 +91,30 @@ def test_a_topic_is_named_by_a_broker_address_or_a_folder():
     assert open_topic("kafka://a:9092,b:9092/play", 50) == KafkaTopic("a:9092,b:9092", "play", 50)
     assert open_topic("kafka://a:9092") == KafkaTopic("a:9092", "events")
     assert open_topic("hdfs://names/topic", 3) == FolderTopic("hdfs://names/topic", 3)
+
+
+def test_a_kafka_topic_speaks_the_connectors_options_and_columns(spark, monkeypatch):
+    # This stands in for the connector and a broker, neither of which the tests have.
+    layout = """key binary, value binary, topic string, partition int, offset bigint,
+                timestamp timestamp, timestampType int"""
+    calls = []
+
+    def connector(reader_or_writer, **options):
+        calls.append(options)
+        return frame(spark, [(None, b"{}", "events", 2, 7, samples.at(1), 0)], layout)
+
+    monkeypatch.setattr(DataFrameReader, "load", connector)
+    monkeypatch.setattr(DataStreamReader, "load", connector)
+    monkeypatch.setattr(DataFrameWriter, "save", connector)
+    topic = open_topic("kafka://a:9092/events?kafka.security.protocol=SSL", 50)
+
+    for read in (topic.read, topic.read_stream):
+        assert_same_rows(read(spark), [samples.record(7, 1, b"{}", partition=2)])
+    topic.publish(tables.empty(spark, schemas.TOPIC_RECORDS))
+
+    both = {"format": "kafka", "kafka.bootstrap.servers": "a:9092", **topic.options}
+    source = both | {"subscribe": "events", "startingOffsets": "earliest"}
+    source["minPartitions"] = spark.sparkContext.defaultParallelism
+    sink = both | {"topic": "events", "mode": "append"}
+    assert topic.options == {"kafka.security.protocol": "SSL"}
+    assert calls == [source, source | {"maxOffsetsPerTrigger": 50}, sink]
