@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,6 @@ def train(examples: DataFrame, features: Sequence[str], label: str, classes: int
     return Classifier(features, learner.fit(observed.unionByName(prior)))
 
 
-def _vector(features: Sequence[str]):
+def _vector(features: Sequence[str]) -> Column:
     values = ", ".join(f"double({feature})" for feature in features)
     return array_to_vector(F.expr(f"array({values})")).alias("features")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameflow import game
+from gameflow.session import side_by_side
 from gameflow.sources.scratch import stage
 
 Point = Sequence[float]
 
+_STARTS = 3
 _TOLERANCE = 1e-4
 _MAX_ITERATIONS = 200
 
@@ -38,9 +41,7 @@ def find_centres(rows: DataFrame, columns: Sequence[str], count: int) -> list[Po
     """
     if rows.isEmpty():
         return [[0.0] * len(columns)]
-    vectors = rows.select(array_to_vector(F.array(*columns)).alias("features"))
-    learner = KMeans(k=count, seed=0, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-    centres = [centre.tolist() for centre in learner.fit(vectors).clusterCenters()]
+    centres = _best_of_several_starts(rows, columns, count)
     for _ in range(_MAX_ITERATIONS):
         clusters = (
             rows.withColumn("nearest", _nearest(columns, centres))
@@ -62,6 +63,17 @@ def find_centres(rows: DataFrame, columns: Sequence[str], count: int) -> list[Po
     return sorted(centres)
 
 
+def _best_of_several_starts(rows: DataFrame, columns: Sequence[str], count: int) -> list[Point]:
+    """A single start of k-means can settle on a clustering that is far from the best."""
+    vectors = rows.select(array_to_vector(F.array(*columns)).alias("features"))
+    fits = [
+        partial(KMeans(k=count, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit, vectors)
+        for seed in range(_STARTS)
+    ]
+    best = min(side_by_side(rows.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _nearest(columns: Sequence[str], centres: Sequence[Point]) -> Column:
     """The squared ``distance`` to the nearest centre, and that centre's number, ``segment``."""
     options = []

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.clock import SECONDS_PER_DAY, floor_to
+from gameflow.functions.ordering import pair_number
 from gameflow.operators.joins import lookup
 from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_PLAY
 from gameflow.sources.scratch import stage
@@ -28,8 +29,7 @@ from gameflow.sources.scratch import stage
 # SQL: the requests that got as far as their account's state.
 REACHES_ACCOUNT = "username IS NOT NULL AND outcome IN ('ok', 'not_in_stock')"
 
-# A request's time and id as one number. Unlike a struct, it can be aggregated without sorting.
-_POSITION = f"(unix_micros(request_ts) * {10**20} + request_id)"
+_POSITION = pair_number("unix_micros(request_ts)", "request_id")
 
 _SLOTS_SO_FAR = "(PARTITION BY username ORDER BY slot ROWS UNBOUNDED PRECEDING)"
 _SLOTS_SINCE_OPENING = "(PARTITION BY username, openings ORDER BY slot ROWS UNBOUNDED PRECEDING)"

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from gameflow.functions.text import (
 from gameflow.operators.expiry import DAY_WRAP_RULE, INTENDED_RULE, IdleRule
 from gameflow.operators.joins import lookup, with_membership
 from gameflow.operators.routing import distinct_requests
+from gameflow.session import side_by_side
 from gameflow.sources import tables
-from gameflow.sources.scratch import stage
 
 USERS_SCHEMA = """
     username string, password_digest string, signup_ts timestamp, last_active timestamp,
@@ -73,8 +74,9 @@ class Store:
 
     def save(self, folder: str) -> None:
         """Write the new tables ``users``, ``sessions`` and ``items`` in ``folder``."""
-        for name in _SCHEMAS:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
+        named = vars(self).items()
+        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in named]
+        side_by_side(self.users.sparkSession, writes)
 
     def inventories(self) -> DataFrame:
         """Each holder's ``inventory`` as one list, for the results that must show it as one."""

@@ -1,5 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and ways to keep it busy."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. Anything passed to spark-submit takes precedence.
@@ -9,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this encoding has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One batch of a live job compiles more classes than the default cache can keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the number of players, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,14 +28,23 @@ def build_session(app_name: str = "gameflow") -> SparkSession:
     """The running session, or a new one with ``DEFAULT_SETTINGS`` where nothing else is set."""
     if running := SparkSession.getActiveSession():
         return running
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for name, value in DEFAULT_SETTINGS.items():
-        if not submitted.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
+    submitted = SparkContext.getOrCreate(conf).getConf()
+    unset = {key: value for key, value in DEFAULT_SETTINGS.items() if not submitted.contains(key)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before any are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[T](spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once, so that none leaves the cluster idle in its tail.
+
+    They share the caller's job group and scratch scope. An error is raised once all have ended.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        started = [pool.submit(copy_context().run, inherit(task)) for task in tasks]
+    return [task.result() for task in started]

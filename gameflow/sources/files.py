@@ -1,6 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark reads a lone file of this many bytes in one or two tasks, although its text, which
+# compresses more than tenfold, is parsing enough for every core.
+_WORTH_SPREADING = range(1 << 20, 8 << 20)
 
 
 def locate(spark: SparkSession, path: str):
@@ -20,10 +24,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The length in bytes of the file at ``path``; None if it is not a single file."""
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Spread ``rows`` over all cores if their source, ``path``, is one small file."""
+    spark = rows.sparkSession
     system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+    if system.isFile(location) and system.getFileStatus(location).getLen() in _WORTH_SPREADING:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

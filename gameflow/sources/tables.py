@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameflow import schemas
+from gameflow.sources import files
 from gameflow.sources.topic import FolderTopic
 
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls to the game API before validation. Rows with one ``request_id`` are copies."""
-    return spark.read.schema(schemas.API_REQUESTS).parquet(f"{data_dir}/api_requests.parquet")
+    path = f"{data_dir}/api_requests.parquet"
+    return files.spread_if_small(spark.read.schema(schemas.API_REQUESTS).parquet(path), path)
 
 
 def captured_topic(data_dir: str) -> FolderTopic:

@@ -24,10 +24,6 @@ _KAFKA_COLUMNS = {
     "ts_type": "timestampType",
 }
 
-# Spark reads a lone file of this many bytes in one or two tasks, although its JSON, which
-# compresses more than tenfold, is work enough for every core.
-_WORTH_SPREADING = range(1 << 20, 8 << 20)
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -45,13 +41,13 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record that is there now."""
         reader = spark.read.schema(schemas.TOPIC_RECORDS)
-        return self._spread(reader.parquet(self.path, recursiveFileLookup=True))
+        records = reader.parquet(self.path, recursiveFileLookup=True)
+        return files.spread_if_small(records, self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest on."""
-        return self._spread(
-            stream_folder(spark, self.path, schemas.TOPIC_RECORDS, self.files_per_batch)
-        )
+        records = stream_folder(spark, self.path, schemas.TOPIC_RECORDS, self.files_per_batch)
+        return files.spread_if_small(records, self.path)
 
     def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
         """Add records, all or none. Publishing a ``batch_id`` again adds nothing."""
@@ -59,12 +55,6 @@ class FolderTopic:
             batch_id = batch_folders.next_batch_id(records.sparkSession, self.path)
         batch_folders.commit(records, self.path, batch_id)
 
-    def _spread(self, records: DataFrame) -> DataFrame:
-        spark = records.sparkSession
-        if (files.file_size(spark, self.path) or 0) in _WORTH_SPREADING:
-            return records.repartition(spark.sparkContext.defaultParallelism, "msg_offset")
-        return records
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from gameflow.operators import publishing
 from gameflow.operators.expiry import INTENDED_RULE, IdleRule
 from gameflow.operators.joins import lookup
-from gameflow.operators.replay import OUTCOMES_SCHEMA, replay, replay_as_arrived
+from gameflow.operators.replay import OUTCOMES_SCHEMA, Replay, replay, replay_as_arrived
 from gameflow.operators.routing import route
 from gameflow.operators.store import ITEMS_SCHEMA, SESSIONS_SCHEMA, USERS_SCHEMA, Store
+from gameflow.session import side_by_side
 from gameflow.sources.live_tables import AppendTable, KeyedTable
 from gameflow.sources.scratch import stage
 from gameflow.sources.topic import Topic
@@ -65,16 +66,22 @@ class LiveGame(LiveJob):
 
         replayed = self._replay(fresh, self._catalog, self._touched(rows, batch_id), self._rule)
         replayed = replayed.with_outcomes(self.outcomes.append(batch_id, replayed.outcomes, newest))
-        self.users.upsert(batch_id, replayed.users())
-        self.sessions.upsert(batch_id, replayed.issued_sessions())
-        self.items.upsert(batch_id, replayed.bought_items())
-        if self._topic:
-            self._topic.publish(publishing.event_records(rows, replayed, is_stored=True), batch_id)
+        updates = [
+            lambda: self.users.upsert(batch_id, replayed.users()),
+            lambda: self.sessions.upsert(batch_id, replayed.issued_sessions()),
+            lambda: self.items.upsert(batch_id, replayed.bought_items()),
+            lambda: self._publish(rows, replayed, batch_id),
+        ]
+        side_by_side(self.spark, updates)
 
     def store(self) -> Store:
         """The state of the game as it is now."""
         return Store(self.users.read(), self.sessions.read(), self.items.read())
 
+    def _publish(self, rows: DataFrame, replayed: Replay, batch_id: int) -> None:
+        if self._topic:
+            self._topic.publish(publishing.event_records(rows, replayed, is_stored=True), batch_id)
+
     def _touched(self, rows: DataFrame, batch_id: int) -> Store:
         """The sessions and accounts that a batch names, as they stood before it."""
         if batch_id == 0:

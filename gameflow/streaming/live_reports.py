@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.clock import MICROS_PER_SECOND, floor_to
+from gameflow.functions.ordering import pair_number
 from gameflow.operators import activity, events, guilds
 from gameflow.operators.joins import lookup
 from gameflow.operators.purchases import purchases_after_joins
@@ -62,6 +63,7 @@ class UniqueEvents(LiveJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         identity = ["msg_ts", "value_sha256", "event_type", "username"]
+        position = pair_number("msg_partition", "msg_offset")
         # In a stream, the current time is that of the batch, and is kept in the checkpoint.
         marks = {"value_sha256": F.sha2("msg_value", 256), "batch_ts": F.current_timestamp()}
         return (
@@ -70,11 +72,12 @@ class UniqueEvents(LiveJob):
             .withWatermark("msg_ts", self._delay)
             .groupBy(*identity)
             .agg(
-                F.expr("min(struct(msg_partition, msg_offset)) AS position"),
+                F.expr("min(msg_partition) AS msg_partition"),
+                F.expr(f"min_by(msg_offset, {position}) AS msg_offset"),
                 F.expr("min(batch_ts) = max(batch_ts) AS is_first_batch"),
             )
             .where("is_first_batch")
-            .select(*identity, "position.*")
+            .drop("is_first_batch")
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:

@@ -60,12 +60,12 @@ class ProgressLog:
         self._flushed_at = time.monotonic()
         if not self._unwritten:
             return
-        noted = self._table.spark.range(1).select(F.explode(F.lit(self._unwritten)).alias("note"))
+        noted = self._table.spark.tvf.explode(F.lit(self._unwritten)).toDF("note")
         rows = noted.withColumn("report", F.from_json(F.expr("note[1]"), _REPORT)).selectExpr(
             "note[0] AS table_name",
             *[f"report.{place} AS {name}" for name, (_, place) in _COLUMNS.items()],
         )
-        self._table.append(self._table.next_batch_id(), rows.coalesce(1))
+        self._table.append(self._table.next_batch_id(), rows)
         self._unwritten.clear()
 
     def read(self) -> DataFrame:

@@ -14,9 +14,8 @@ from tests.support import settings, write_tables
 # The tables are tiny, so the time goes into planning and compiling rather than into rows.
 _QUICK_START = {
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.enabled": "false",

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gameflow import schemas
 from gameflow.operators import store, user_table
-from gameflow.sources import scratch, tables
+from gameflow.session import side_by_side
+from gameflow.sources import files, scratch, tables
 from gameflow.sources.live_tables import AppendTable, KeyedTable
 from gameflow.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tests import samples
@@ -27,6 +28,27 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert kept.count() == 5
 
 
+def test_actions_side_by_side_share_a_scope_and_all_end_before_an_error(spark):
+    folders = []
+
+    def make_folder():
+        folders.append(Path(scratch.new_folder(spark, "test").removeprefix("file:")))
+
+    with pytest.raises(ZeroDivisionError), scratch.scope(spark):
+        side_by_side(spark, [lambda: 1 / 0, make_folder, make_folder])
+
+    assert [folder.exists() for folder in folders] == [False, False]
+
+
+def test_a_folder_lists_names_of_any_spelling(spark, tmp_path):
+    names = [" a", "a,b", "é=1", "{c}"]
+    folder = tmp_path / "odd, folder"
+    assert files.children(spark, str(folder)) == files.children(spark, str(tmp_path)) == []
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert files.children(spark, str(folder)) == sorted(names)
+
+
 def test_saving_never_replaces_a_table(spark, tmp_path):
     saved = tables.save(spark.range(5), f"{tmp_path}/table")
     with pytest.raises(Exception, match="already exists"):
