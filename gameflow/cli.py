@@ -90,7 +90,7 @@ def _replay(options: Namespace) -> None:
     saved = replay(routed, _catalog(spark, options), start, _rule(options)).save(options.output)
     if options.publish_to:
         records = publishing.event_records(routed, saved, is_stored=True)
-        open_topic(options.publish_to).publish(records)
+        open_topic(options.publish_to).publish(records, files.full_name(spark, options.output))
 
 
 def _validate(options: Namespace) -> None:
@@ -99,6 +99,8 @@ def _validate(options: Namespace) -> None:
     topic = open_topic(options.publish_to) if options.publish_to else None
     catalog = _catalog(spark, options)
     job = LiveGame(spark, options.output, catalog, topic, options.as_arrived, _rule(options))
+    if options.resume_from:
+        job.begin_with(Store.load(spark, options.resume_from))
     source = stream_folder(spark, options.source, schemas.API_REQUESTS, options.batch_limit)
     job.start(source, options.checkpoint, _trigger(options)).awaitTermination()
 
@@ -154,7 +156,7 @@ def _catalog(spark: SparkSession, options: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gameflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    result, stream, rules = _result_options(), _stream_options(), _rule_options()
+    result, stream, rules = _result_options(), _stream_options(), _game_options()
 
     def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> Callable:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
@@ -184,7 +186,6 @@ def _parser() -> ArgumentParser:
     add = command("replay", _replay, rules)
     add("source", help="the requests, in Parquet")
     add("output", help="a new folder for the tables")
-    add("--resume-from", help="the output folder of the replay of all earlier requests")
 
     add = command("validate", _validate, stream, rules)
     add("source", help="the folder in which Parquet files of requests arrive")
@@ -228,11 +229,12 @@ def _stream_options() -> ArgumentParser:
     return options
 
 
-def _rule_options() -> ArgumentParser:
+def _game_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     add = options.add_argument
     add("--catalog", help=f"a table of stocked items (default: {', '.join(game.STOCKED_ITEMS)})")
     add("--idle-limit", type=int, default=game.IDLE_LIMIT_SECONDS, metavar="SECONDS")
     add("--forget-days", action="store_true", help="take idle times modulo one day")
+    add("--resume-from", metavar="FOLDER", help="the output of the replay of all earlier requests")
     add("--publish-to", metavar="TOPIC", help="publish the event of each accepted request there")
     return options

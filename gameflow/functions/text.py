@@ -41,7 +41,7 @@ def no_items() -> Column:
 
 def password_digest(username: Column | str, password: Column | str) -> Column:
     """A stand-in that lets one account's passwords be compared without being stored."""
-    return F.sha2(F.concat(username, F.lit(":"), password), 256)
+    return F.unhex(F.sha2(F.concat(username, F.lit(":"), password), 256))
 
 
 def true_labels(conditions: Mapping[str, str]) -> Column:

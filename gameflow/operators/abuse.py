@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.clock import MICROS_PER_SECOND, floor_to
+from gameflow.functions.ordering import pair_number
 from gameflow.operators.accounts import checked_attempts
 from gameflow.operators.graphs import connected_components
 from gameflow.operators.joins import lookup
@@ -80,14 +81,12 @@ def scripted_sessions(requests: DataFrame, min_per_minute: int = 30) -> DataFram
         look_back(steps, "session_id", order, {"others": total("step")}, is_stored=True)
         .where("step = 1")
         .groupBy("session_id")
-        .agg(F.expr("count(*) AS requests"), F.expr("max(struct(others, -at AS back)) AS peak"))
-        .selectExpr(
-            "session_id",
-            "requests",
-            "peak.others + 1 AS peak_per_minute",
-            "timestamp_micros(-peak.back) AS peak_ts",
-            f"peak.others + 1 >= {min_per_minute} AS is_scripted",
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("max(others) + 1 AS peak_per_minute"),
+            F.expr(f"timestamp_micros(min_by(at, {pair_number('-others', 'at')})) AS peak_ts"),
         )
+        .withColumn("is_scripted", F.col("peak_per_minute") >= min_per_minute)
     )
 
 

@@ -21,16 +21,13 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.clock import SECONDS_PER_DAY, floor_to
-from gameflow.functions.ordering import pair_number
 from gameflow.operators.joins import lookup
-from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_PLAY
+from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_PLAY, POSITION
 from gameflow.sources.scratch import stage
 
 # SQL: the requests that got as far as their account's state.
 REACHES_ACCOUNT = "username IS NOT NULL AND outcome IN ('ok', 'not_in_stock')"
 
-_POSITION = pair_number("unix_micros(request_ts)", "request_id")
-
 _SLOTS_SO_FAR = "(PARTITION BY username ORDER BY slot ROWS UNBOUNDED PRECEDING)"
 _SLOTS_SINCE_OPENING = "(PARTITION BY username, openings ORDER BY slot ROWS UNBOUNDED PRECEDING)"
 _EARLIER_SLOTS = (
@@ -90,7 +87,7 @@ def _summarize_slots(timed: DataFrame, stored_users: DataFrame) -> DataFrame:
         F.expr("max(second) FILTER (WHERE outcome = 'ok') AS last_try"),
         F.expr(f"min(second) FILTER (WHERE {IS_PLAY}) AS first_play"),
         F.expr(f"min(second) FILTER (WHERE {IS_ACCOUNT_ACTION}) AS opened_second"),
-        F.expr(f"min(IF({IS_ACCOUNT_ACTION}, {_POSITION}, NULL)) AS opened_at"),
+        F.expr(f"min(IF({IS_ACCOUNT_ACTION}, {POSITION}, NULL)) AS opened_at"),
     )
     stored = stored_users.selectExpr("username", "unix_seconds(last_active) AS last_try")
     opens = "(opened_second IS NOT NULL OR slot IS NULL)"
@@ -152,7 +149,7 @@ def _outcome(last_success: str, rule: IdleRule) -> str:
         CASE WHEN first_play IS NULL OR NOT ({IS_PLAY} AND {REACHES_ACCOUNT})
                OR {rule.allows(f"second - {last_success}")}
                OR {_is_refreshed("second", last_success, rule)}
-               OR {_POSITION} > opened_at THEN outcome
+               OR {POSITION} > opened_at THEN outcome
              WHEN {last_success} IS NOT NULL THEN 'expired'
              WHEN was_stored THEN 'never_active'
              ELSE 'invalid_username' END"""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gameflow.functions.clock import utc_date
 from gameflow.operators.graphs import page_rank
-from gameflow.operators.joins import lookup
 from gameflow.operators.ordered import latest, look_back, total
 from gameflow.schemas import EVENT_ORDER
 from gameflow.sources.scratch import stage
@@ -77,13 +76,15 @@ def history(joins: DataFrame) -> DataFrame:
 def daily_sizes(joins: DataFrame) -> DataFrame:
     """Each guild's members, gains and losses at the end of every day on which anyone joined.
 
-    Only changes are counted per player. A guild's size is then repeated over its quiet days.
+    Only changes are counted per player. A guild's size is then repeated over its quiet days, which
+    are taken from the list of report days, so that one wrongly dated join adds only one day.
     """
     day_ends = stage(
         joins.groupBy("username", utc_date("msg_ts").alias("day"))
         .agg(F.expr(_LAST_JOIN))
         .select("username", "day", "last_join.guild_name")
     )
+    report_days = day_ends.agg(F.sort_array(F.collect_set("day"))).scalar()
     own_days = "(PARTITION BY guild_name ORDER BY day)"
     changes = (
         day_ends.selectExpr("*", "lag(guild_name) OVER (PARTITION BY username ORDER BY day) AS was")
@@ -92,17 +93,16 @@ def daily_sizes(joins: DataFrame) -> DataFrame:
         .where("guild_name IS NOT NULL")
         .groupBy("guild_name", "day")
         .agg(F.expr("sum(gained) AS gained"), F.expr("sum(lost) AS lost"))
+        .withColumn("day_no", F.array_position(report_days, F.col("day")))
         .selectExpr(
             "*",
             f"sum(gained - lost) OVER {own_days} AS members",
-            f"lead(day) OVER {own_days} - 1 AS holds_until",
+            f"lead(day_no) OVER {own_days} - day_no AS days_to_change",
         )
-        .withColumn("last_day", day_ends.agg(F.max("day")).scalar())
     )
-    covered = "sequence(day, IF(members > 0, coalesce(holds_until, last_day), day))"
-    sizes = changes.selectExpr("*", f"explode({covered}) AS event_date")
-    report_days = day_ends.selectExpr("day AS event_date").distinct()
-    return lookup(sizes, report_days, "event_date", how="left_semi").selectExpr(
+    lasts = F.coalesce(F.expr("IF(members > 0, days_to_change, 1)"), F.size(report_days))
+    covered = changes.withColumn("days", F.slice(report_days, F.col("day_no"), lasts))
+    return covered.withColumn("event_date", F.explode("days")).selectExpr(
         "event_date",
         "guild_name",
         "members",

@@ -12,14 +12,13 @@ from gameflow.operators.expiry import DAY_WRAP_RULE, INTENDED_RULE, IdleRule
 from gameflow.operators.joins import lookup
 from gameflow.operators.ordered import greatest, look_back, total
 from gameflow.operators.replay import Attribution
-from gameflow.operators.routing import IS_BUY, IS_JOIN, IS_LOGIN, IS_PLAY, IS_SIGNUP
+from gameflow.operators.routing import IS_BUY, IS_JOIN, IS_LOGIN, IS_PLAY, IS_SIGNUP, POSITION
 from gameflow.operators.store import Store, with_inventory_text
 from gameflow.schemas import REQUEST_ORDER
 from gameflow.session import shuffle_partitions
 from gameflow.sources.scratch import stage
 
 _IS_SUCCESS = "outcome = 'ok' AND username IS NOT NULL"
-_POSITION = "struct(request_ts, request_id)"
 _SNAPSHOTS_PER_CHUNK = 256
 
 
@@ -156,16 +155,17 @@ def lockouts(outcomes: DataFrame) -> DataFrame:
         look_back(steps, "username", REQUEST_ORDER, folds)
         .groupBy("username", "logins_before")
         .agg(
-            F.expr(f"min({_POSITION}) AS opening"),
+            F.expr(f"min_by(request_id, {POSITION}) AS first_request_id"),
+            F.expr("min(request_ts) AS start_ts"),
             F.expr(f"count_if({IS_BUY}) AS rejected_buys"),
             F.expr(f"count_if({IS_JOIN}) AS rejected_joins"),
             F.expr(f"min(request_ts) FILTER (WHERE {IS_LOGIN}) AS login_ts"),
         )
         .where("rejected_buys + rejected_joins > 0")
-        .selectExpr(
-            "opening.request_id AS first_request_id",
+        .select(
+            "first_request_id",
             "username",
-            "opening.request_ts AS start_ts",
+            "start_ts",
             "rejected_buys",
             "rejected_joins",
             "login_ts",
@@ -181,17 +181,18 @@ def signup_funnel(outcomes: DataFrame) -> DataFrame:
     steps = stage(outcomes.where(_IS_SUCCESS).select("username", "action", *REQUEST_ORDER))
     milestones = steps.groupBy("username").agg(
         F.expr(f"min(request_ts) FILTER (WHERE {IS_SIGNUP}) AS signup_ts"),
-        F.expr(f"min({_POSITION}) FILTER (WHERE {IS_BUY}) AS first_buy"),
-        F.expr(f"max({_POSITION}) FILTER (WHERE {IS_LOGIN}) AS last_login"),
+        F.expr(f"min(request_ts) FILTER (WHERE {IS_BUY}) AS first_buy_ts"),
+        F.expr(f"min({POSITION}) FILTER (WHERE {IS_BUY}) AS first_buy"),
+        F.expr(f"max({POSITION}) FILTER (WHERE {IS_LOGIN}) AS last_login"),
     )
     journeys = (
         lookup(steps.where(f"{IS_SIGNUP} OR {IS_JOIN}"), milestones, "username")
         .groupBy(*milestones.columns)
-        .agg(F.expr(f"min({_POSITION}) FILTER (WHERE {_POSITION} > first_buy) AS next_join"))
+        .agg(F.expr(f"min({POSITION}) FILTER (WHERE {POSITION} > first_buy) AS next_join"))
     )
     histogram = journeys.groupBy(
         utc_date("signup_ts").alias("signup_date"),
-        F.expr("unix_seconds(first_buy.request_ts) - unix_seconds(signup_ts) AS wait"),
+        F.expr("unix_seconds(first_buy_ts) - unix_seconds(signup_ts) AS wait"),
     ).agg(
         F.expr("count(*) AS signups"),
         F.expr("count(first_buy) AS bought"),

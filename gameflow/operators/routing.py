@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.http import escaped_param, percent_decode, session_cookie, url_path
+from gameflow.functions.ordering import pair_number
 from gameflow.functions.text import computed_once, password_digest
 
 # The API's routes. Those with an argument take exactly one more path segment.
@@ -39,6 +40,9 @@ IS_SIGNUP = f"action = '{game.SIGNUP}'"
 IS_PLAY = f"action IN {game.PLAY_ACTIONS}"
 IS_ACCOUNT_ACTION = f"action IN {game.ACCOUNT_ACTIONS}"
 
+# SQL: a number that orders requests as they take effect.
+POSITION = pair_number("unix_micros(request_ts)", "request_id")
+
 
 def with_action(requests: DataFrame) -> DataFrame:
     """Add the ``action`` that each row's ``url`` asks for, and its ``path_arg``, if any."""

@@ -24,7 +24,7 @@ from gameflow.session import side_by_side
 from gameflow.sources import tables
 
 USERS_SCHEMA = """
-    username string, password_digest string, signup_ts timestamp, last_active timestamp,
+    username string, password_digest binary, signup_ts timestamp, last_active timestamp,
     guild string, inventory_size bigint, rejected_actions bigint, last_seen_ts timestamp
 """
 SESSIONS_SCHEMA = schemas.SESSION_RECORDS

@@ -145,5 +145,5 @@ def _publish(spark: SparkSession, data_dir: str, output: str) -> FolderTopic:
     routed, catalog = _inputs(spark, data_dir)
     topic = FolderTopic(f"{output}/topic")
     with scratch.scope(spark):
-        topic.publish(publishing.event_records(routed, replay(routed, catalog)), batch_id=0)
+        topic.publish(publishing.event_records(routed, replay(routed, catalog)), producer="replay")
     return topic

@@ -23,8 +23,7 @@ def register(spark: SparkSession, name: str, path: str, schema: StructType) -> N
     stored = name + FILES_SUFFIX
     _drop_definition(spark, name)
     _drop_definition(spark, stored)
-    system, location = files.locate(spark, path)
-    spark.catalog.createTable(stored, system.makeQualified(location).toString(), "parquet", schema)
+    spark.catalog.createTable(stored, files.full_name(spark, path), "parquet", schema)
     columns = ", ".join(f"`{column}` AS `{sql_name(column)}`" for column in schema.names)
     spark.sql(f"CREATE VIEW `{name}` AS SELECT {columns} FROM `{stored}`")
 

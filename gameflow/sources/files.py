@@ -13,6 +13,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all its parents, however it was spelled."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in ``folder``; none if it does not exist."""
     system, location = locate(spark, folder)

@@ -5,6 +5,7 @@ Both give and take rows in the shape of ``schemas.TOPIC_RECORDS``, so no job kno
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from hashlib import sha256
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +50,10 @@ class FolderTopic:
         records = stream_folder(spark, self.path, schemas.TOPIC_RECORDS, self.files_per_batch)
         return files.spread_if_small(records, self.path)
 
-    def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
-        """Add records, all or none. Publishing a ``batch_id`` again adds nothing."""
-        if batch_id is None:
-            batch_id = batch_folders.next_batch_id(records.sparkSession, self.path)
-        batch_folders.commit(records, self.path, batch_id)
+    def publish(self, records: DataFrame, producer: str, batch_id: int = 0) -> None:
+        """Add a batch of records, all or none. If a ``producer`` repeats one, it adds nothing."""
+        own_folder = f"{self.path}/producer-{sha256(producer.encode()).hexdigest()[:16]}"
+        batch_folders.commit(records, own_folder, batch_id)
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class KafkaTopic:
         options = self._source_options(spark) | limit
         return _from_kafka(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
+    def publish(self, records: DataFrame, producer: str, batch_id: int = 0) -> None:
         """Send records at least once. They get new positions, and the time of sending."""
         messages = records.selectExpr("msg_key AS key", "msg_value AS value")
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}

@@ -15,6 +15,7 @@ from gameflow.operators.replay import OUTCOMES_SCHEMA, Replay, replay, replay_as
 from gameflow.operators.routing import route
 from gameflow.operators.store import ITEMS_SCHEMA, SESSIONS_SCHEMA, USERS_SCHEMA, Store
 from gameflow.session import side_by_side
+from gameflow.sources import files
 from gameflow.sources.live_tables import AppendTable, KeyedTable
 from gameflow.sources.scratch import stage
 from gameflow.sources.topic import Topic
@@ -50,43 +51,54 @@ class LiveGame(LiveJob):
         self.items = KeyedTable(spark, f"{folder}/items", ITEMS_SCHEMA, ["username", "request_id"])
         self._catalog = catalog
         self._topic = topic
+        self._producer = files.full_name(spark, folder)
         self._replay = replay_as_arrived if as_arrived else replay
         self._rule = rule
 
+    def begin_with(self, store: Store) -> None:
+        """Let a new game begin with ``store``. Tables that have begun already are left alone."""
+        for name, rows in vars(store).items():
+            table: KeyedTable = getattr(self, name)
+            if table.next_batch_id() == 0:
+                table.upsert(0, rows)
+
+    def store(self) -> Store:
+        """The state of the game as it is now."""
+        return Store(self.users.read(), self.sessions.read(), self.items.read())
+
     def prepare(self, source: DataFrame) -> DataFrame:
         published = ("password", *publishing.HEADER_COLUMNS) if self._topic else ()
         return route(source).select(*_REPLAYED_COLUMNS, *published)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
+        # The tables keep their batch 0 for the store with which the game begins.
+        version = batch_id + 1
         at = F.unix_micros("request_ts")
         oldest, newest = rows.agg(F.min(at), F.max(at)).first()
         # Copies of a request share its time, so only batches that reach that far can hold one.
-        decided = self.outcomes.read(batch_id, since_micros=oldest).where(at >= oldest)
+        decided = self.outcomes.read(version, since_micros=oldest).where(at >= oldest)
         fresh = lookup(rows, decided.select("request_id"), "request_id", how="left_anti")
 
-        replayed = self._replay(fresh, self._catalog, self._touched(rows, batch_id), self._rule)
-        replayed = replayed.with_outcomes(self.outcomes.append(batch_id, replayed.outcomes, newest))
+        replayed = self._replay(fresh, self._catalog, self._touched(rows, version), self._rule)
+        replayed = replayed.with_outcomes(self.outcomes.append(version, replayed.outcomes, newest))
         updates = [
-            lambda: self.users.upsert(batch_id, replayed.users()),
-            lambda: self.sessions.upsert(batch_id, replayed.issued_sessions()),
-            lambda: self.items.upsert(batch_id, replayed.bought_items()),
+            lambda: self.users.upsert(version, replayed.users()),
+            lambda: self.sessions.upsert(version, replayed.issued_sessions()),
+            lambda: self.items.upsert(version, replayed.bought_items()),
             lambda: self._publish(rows, replayed, batch_id),
         ]
         side_by_side(self.spark, updates)
 
-    def store(self) -> Store:
-        """The state of the game as it is now."""
-        return Store(self.users.read(), self.sessions.read(), self.items.read())
-
     def _publish(self, rows: DataFrame, replayed: Replay, batch_id: int) -> None:
         if self._topic:
-            self._topic.publish(publishing.event_records(rows, replayed, is_stored=True), batch_id)
+            records = publishing.event_records(rows, replayed, is_stored=True)
+            self._topic.publish(records, self._producer, batch_id)
 
-    def _touched(self, rows: DataFrame, batch_id: int) -> Store:
+    def _touched(self, rows: DataFrame, version: int) -> Store:
         """The sessions and accounts that a batch names, as they stood before it."""
-        if batch_id == 0:
+        if self.users.next_batch_id() == 0:
             return Store.empty(self.spark)
-        sessions = stage(self.sessions.read(batch_id, matching=rows.select("session_id")))
+        sessions = stage(self.sessions.read(version, matching=rows.select("session_id")))
         names = rows.select("username").unionByName(sessions.select("username"))
-        users = stage(self.users.read(batch_id, matching=names))
-        return Store(users, sessions, self.items.read(batch_id, matching=users.select("username")))
+        users = stage(self.users.read(version, matching=names))
+        return Store(users, sessions, self.items.read(version, matching=users.select("username")))

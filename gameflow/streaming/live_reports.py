@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameflow import game
-from gameflow.functions.clock import MICROS_PER_SECOND, floor_to
+from gameflow.functions.clock import MICROS_PER_SECOND, floor_to, utc_hour
 from gameflow.functions.ordering import pair_number
 from gameflow.operators import activity, events, guilds
 from gameflow.operators.joins import lookup
@@ -34,12 +34,13 @@ class HourlyPurchases(LiveJob):
         self._delay = delay
 
     def prepare(self, source: DataFrame) -> DataFrame:
+        bought = events.read_events(source, "item_type", types=[game.BUY])
         return (
-            events.read_events(source, "item_type", types=[game.BUY])
-            .withWatermark("msg_ts", self._delay)
-            .groupBy(F.window("msg_ts", "1 hour"), "item_type")
+            _with_watermark(bought, self._delay)
+            .withColumn("window_start", utc_hour("msg_ts"))
+            .groupBy(F.window("watched_ts", "1 hour"), "window_start", "item_type")
             .agg(F.expr("count(*) AS purchases"), F.expr("max(msg_ts) AS last_purchase_ts"))
-            .selectExpr("window.start window_start", "item_type", "purchases", "last_purchase_ts")
+            .drop("window")
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -69,15 +70,15 @@ class UniqueEvents(LiveJob):
         return (
             events.read_events(source, "username", keep=["msg_value"])
             .withColumns(marks)
-            .withWatermark("msg_ts", self._delay)
-            .groupBy(*identity)
+            .transform(_with_watermark, self._delay)
+            .groupBy("watched_ts", *identity)
             .agg(
                 F.expr("min(msg_partition) AS msg_partition"),
                 F.expr(f"min_by(msg_offset, {position}) AS msg_offset"),
                 F.expr("min(batch_ts) = max(batch_ts) AS is_first_batch"),
             )
             .where("is_first_batch")
-            .drop("is_first_batch")
+            .drop("watched_ts", "is_first_batch")
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -191,3 +192,13 @@ class AttributedLogins(LiveJob):
                               ELSE 'matched' END AS attribution"""
         owned = lookup(rows, self._sessions, "session_id")
         self.logins.append(batch_id, owned.selectExpr("*", attribution))
+
+
+def _with_watermark(rows: DataFrame, delay: str) -> DataFrame:
+    """Add ``watched_ts``, by which state is dropped once it is ``delay`` behind the newest record.
+
+    It is the record's time, raised to just after the epoch. That is where a watermark starts, and
+    anything older would be ignored even in the first batch.
+    """
+    watched = F.greatest("msg_ts", F.timestamp_seconds(F.lit(1)))
+    return rows.withColumn("watched_ts", watched).withWatermark("watched_ts", delay)

@@ -71,6 +71,10 @@ ODD_VALUES = [
     b'{"event_type": "login", "user_info": {"password": 12, "inventory": 3, "guild": "owls"}}',
     b'{"event_type": "login", "user_info": {"a": 1, "a": 2, "inventory": ["x", null]}, "b": null}',
 ]
+_WRONGLY_DATED = [
+    {"event_type": "join_guild", "username": "ann", "guild_name": "owls"},
+    {"event_type": "buy_item", "username": "ann", "item_type": "sword"},
+]
 
 
 class Request(NamedTuple):
@@ -131,7 +135,7 @@ def request_log(seed, size=900):
     return requests
 
 
-def topic(seed, size=700):
+def topic(seed, size=700, wrong_times=()):
     """Records with resends, ties, gaps, lost purchases and every one of ``ODD_VALUES``."""
     chance = random.Random(seed)
     inventories = {name: [] for name in NAMES}
@@ -140,6 +144,7 @@ def topic(seed, size=700):
         event = _event(chance, _player(chance), inventories)
         timed += [(seconds, event)] * _mostly(chance, 1, [0, 2, 3])
     timed += [(chance.choice(timed)[0], value) for value in ODD_VALUES]
+    timed += [(seconds, event) for seconds in wrong_times for event in _WRONGLY_DATED]
     timed.sort(key=lambda entry: entry[0] + _mostly(chance, 0, [11, 70_000]))
     return [
         record(FIRST_ID + offset, seconds, value, chance.randrange(3))

@@ -1,16 +1,19 @@
 """The commands, from their arguments to the tables that they leave."""
 
+from bisect import bisect
+from itertools import groupby
+
 import pytest
 
 from gameflow import schemas
 from gameflow.cli import main
-from gameflow.operators.store import Store
 from gameflow.plans import ingest_sql, live_sql, topic_sql
 from gameflow.plans.registry import JOBS
 from gameflow.sources.topic import FolderTopic
+from gameflow.streaming.live_game import LiveGame
 from tests import samples
 from tests.game_model import Game
-from tests.support import assert_same_rows, run_sql, write_file
+from tests.support import CATALOG, assert_same_rows, frame, run_sql, write_file
 
 
 def run(line, *more):
@@ -58,20 +61,24 @@ def test_a_topic_is_dumped_and_backfilled(spark, mixed_dir, tmp_path, capsys):
     assert "rows_added" in capsys.readouterr().out
 
 
-def test_a_log_is_replayed_in_two_runs(spark, tmp_path):
-    requests, border = samples.request_log(seed=8), samples.at(500_000)
+def test_a_log_is_replayed_in_two_runs_and_then_followed_live(spark, tmp_path):
+    requests = sorted(samples.request_log(seed=8), key=lambda request: request.request_ts)
     model = Game(3600, forgets_days=True).play(requests)
-    for name, is_early in {"early": True, "late": False}.items():
-        part = [request for request in requests if (request.request_ts < border) == is_early]
-        write_file(f"{tmp_path}/{name}", part, schemas.API_REQUESTS)
+    borders = [requests[300].request_ts, requests[600].request_ts]
+    for number, part in groupby(requests, lambda request: bisect(borders, request.request_ts)):
+        write_file(f"{tmp_path}/log{number}/requests.parquet", part, schemas.API_REQUESTS)
     rules = f"--idle-limit 3600 --forget-days --publish-to {tmp_path}/topic"
+    streamed = f"--resume-from {tmp_path}/second --checkpoint {tmp_path}/c --until-caught-up"
 
-    run(f"replay {tmp_path}/early {tmp_path}/first {rules}")
-    run(f"replay {tmp_path}/late {tmp_path}/second {rules} --resume-from {tmp_path}/first")
+    run(f"replay {tmp_path}/log0 {tmp_path}/first {rules}")
+    run(f"replay {tmp_path}/log1 {tmp_path}/second {rules} --resume-from {tmp_path}/first")
+    for _ in range(2):
+        run(f"validate {tmp_path}/log2 {tmp_path}/live {rules} {streamed}")
 
-    outcomes = spark.read.parquet(f"{tmp_path}/first/outcomes", f"{tmp_path}/second/outcomes")
-    assert_same_rows(outcomes, model.outcomes)
-    model.assert_same_state(Store.load(spark, f"{tmp_path}/second"))
+    live = LiveGame(spark, f"{tmp_path}/live", frame(spark, CATALOG, schemas.ITEM_CATALOG))
+    replayed = spark.read.parquet(f"{tmp_path}/first/outcomes", f"{tmp_path}/second/outcomes")
+    assert_same_rows(replayed.union(live.outcomes.read()), model.outcomes)
+    model.assert_same_state(live.store())
     model.assert_same_events(FolderTopic(f"{tmp_path}/topic").read(spark))
 
 

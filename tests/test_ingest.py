@@ -95,7 +95,7 @@ def test_a_running_stream_picks_up_new_records(spark, site):
     try:
         for offset in (1, 2):
             purchase = samples.record(offset, 0, SWORD)
-            site.topic.publish(frame(spark, [purchase], schemas.TOPIC_RECORDS))
+            site.topic.publish(frame(spark, [purchase], schemas.TOPIC_RECORDS), "shop", offset)
             query.processAllAvailable()
             assert site.read(BUY_TABLE).count() == offset
         assert query.isActive

@@ -11,6 +11,7 @@ from gameflow.sources import tables
 from gameflow.sources.topic import FolderTopic, stream_folder
 from gameflow.streaming import live_reports
 from gameflow.streaming.live_game import LiveGame
+from gameflow.streaming.runner import UNTIL_CAUGHT_UP
 from tests import samples
 from tests.game_model import Game
 from tests.samples import Request, at, record
@@ -106,6 +107,18 @@ def test_a_report_survives_disorder_and_a_crash(spark, tmp_path, job_class, resu
     assert_same_rows(result(job), expected)
 
 
+@pytest.mark.parametrize("job_class", [live_reports.HourlyPurchases, live_reports.UniqueEvents])
+def test_state_is_kept_only_for_the_last_day(spark, tmp_path, job_class):
+    hourly = [record(hour, hour * 3600 + 1, {"event_type": "buy_item"}) for hour in range(100)]
+    topic = FolderTopic(write_file(tmp_path / "topic.parquet", hourly, schemas.TOPIC_RECORDS))
+    job = job_class(spark, str(tmp_path))
+
+    query = job.start(topic.read_stream(spark), f"{tmp_path}/checkpoint", UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+
+    assert 24 < query.lastProgress.stateOperators[0].numRowsTotal <= 26
+
+
 def test_a_late_action_joins_two_sessions(spark, tmp_path):
     purchase = {"event_type": "buy_item", "username": "ann"}
     job = live_reports.PlaySessions(spark, str(tmp_path))

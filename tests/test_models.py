@@ -6,8 +6,11 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from gameflow.models import recommendations
+from gameflow.operators.events import guild_joins
 from gameflow.plans import predictions, predictions_sql
 from gameflow.plans.defaults import DUMP_TIME
+from gameflow.sources.tables import topic_records
 from tests.samples import record
 from tests.support import assert_same_rows, records, run_sql, tuples, write_tables
 
@@ -137,3 +140,25 @@ def test_suggestions_do_not_see_the_future(spark, mixed_dir, past_dir, small_sli
     suggested = predictions.guild_recommendations(spark, mixed_dir)
     suggestions_checked(suggested, guilds_by_player(mixed_dir)[0])
     assert_same_rows(suggested, predictions.guild_recommendations(spark, past_dir))
+
+
+def test_suggestions_are_the_exact_top_of_all_guilds(spark, data_root):
+    joins = guild_joins(topic_records(spark, f"{data_root}/sf0.01"))
+    joined = recommendations.memberships(joins)
+    model = recommendations.train(joined)
+    affinities, own = defaultdict(Counter), defaultdict(set)
+    for guild, related, affinity in tuples(model.affinities):
+        affinities[related][guild] = affinity
+    for username, guild, _ in tuples(joined):
+        own[username].add(guild)
+    chart = tuples(model.popularity)
+
+    suggested = recommendations.suggest(model, joined).toArrow().to_pandas().sort_values("place")
+
+    for username, rows in suggested.groupby("username"):
+        scores = [
+            sum(affinities[guild][known] for known in own[username]) + 0.1 * popularity
+            for guild, _, popularity in chart
+            if guild not in own[username]
+        ]
+        assert list(rows.score) == pytest.approx(sorted(scores, reverse=True)[:5])

@@ -132,7 +132,7 @@ def test_a_kafka_topic_speaks_the_connectors_options_and_columns(spark, monkeypa
 
     for read in (topic.read, topic.read_stream):
         assert_same_rows(read(spark), [samples.record(7, 1, b"{}", partition=2)])
-    topic.publish(tables.empty(spark, schemas.TOPIC_RECORDS))
+    topic.publish(tables.empty(spark, schemas.TOPIC_RECORDS), "shop")
 
     both = {"format": "kafka", "kafka.bootstrap.servers": "a:9092", **topic.options}
     source = both | {"subscribe": "events", "startingOffsets": "earliest"}
