@@ -15,10 +15,10 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def mapped(text: Column | str, table: Mapping[str, str | int]) -> Column:
-    """What ``table`` holds for ``text``; null if it holds nothing."""
+def mapped(key: Column | str, table: Mapping) -> Column:
+    """What ``table`` holds for ``key``; null if it holds nothing."""
     entries = [F.lit(part) for entry in table.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), text)
+    return F.try_element_at(F.create_map(*entries), key)
 
 
 def comma_joined(items: Column | str) -> Column:

@@ -69,13 +69,10 @@ def suggest(model: GuildModel, joined: DataFrame, places: int = 5) -> DataFrame:
     This is the exact top of all guilds. One without any affinity can only be placed on popularity,
     so it must be among the most popular ``places`` after the player's own are taken out.
     """
-    related = joined.join(model.affinities, "guild_name")
-    popular = (
-        joined.groupBy("username")
-        .count()
-        .selectExpr("username", f"explode(sequence(0L, count + {places - 1})) AS rank")
-        .join(model.popularity, "rank")
-    )
+    related = lookup(joined, model.affinities, "guild_name", how="inner")
+    ranks = f"explode(sequence(0L, count + {places - 1})) AS rank"
+    wanted = joined.groupBy("username").count().selectExpr("username", ranks)
+    popular = lookup(wanted, model.popularity, "rank", how="inner")
     candidates = (
         related.selectExpr("username", "related AS guild_name", "affinity", "false AS is_own")
         .union(popular.selectExpr("username", "guild_name", "0D", "false"))

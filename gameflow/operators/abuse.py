@@ -51,7 +51,7 @@ def failed_login_bursts(
     )
     period = f"BETWEEN began AND ended + {pause}"
     return (
-        lookup(bursts, slots.where("ok"), "client_ip", "slot")
+        bursts.join(slots.where("ok"), ["client_ip", "slot"], "left")
         .groupBy(
             "client_ip",
             F.expr("timestamp_micros(began) AS start_ts"),
@@ -103,12 +103,17 @@ def linked_accounts(routed: DataFrame) -> DataFrame:
     edges = lookup(located, first_users, "client_ip").select("username", "first_user")
     roots = connected_components(edges).toDF("username", "group_name")
     sizes = roots.groupBy("group_name").agg(F.expr("count(*) + 1 AS group_size"))
-    members = (
+    groups = lookup(roots, sizes, "group_name").unionByName(
+        sizes.withColumn("username", F.col("group_name"))
+    )
+    return (
         uses.groupBy("username")
         .agg(F.expr("count(client_ip) AS addresses"))
-        .join(roots, "username", "left")
-        .withColumn("group_name", F.coalesce("group_name", "username"))
-    )
-    return lookup(members, sizes, "group_name").selectExpr(
-        "username", "group_name", "coalesce(group_size, 1) AS group_size", "addresses"
+        .join(groups, "username", "left")
+        .selectExpr(
+            "username",
+            "coalesce(group_name, username) AS group_name",
+            "coalesce(group_size, 1) AS group_size",
+            "addresses",
+        )
     )

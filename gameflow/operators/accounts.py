@@ -54,8 +54,10 @@ def check_credentials(
 
 def checked_attempts(routed: DataFrame, actions: Sequence[str], *columns: str) -> DataFrame:
     """The signups or logins of a whole log, once each, with their outcome and ``columns``."""
-    attempts = distinct_requests(routed, actions, "username", "password_digest", *columns)
-    return check_credentials(attempts, first_signups(routed))
+    details = ["username", "password_digest", "offered_session_id", *columns]
+    attempts = stage(distinct_requests(routed, [game.SIGNUP, *actions], *details))
+    accounts = stage(first_signups(attempts))
+    return check_credentials(attempts.where(F.col("action").isin(*actions)), accounts)
 
 
 def signup_outcomes(routed: DataFrame) -> DataFrame:

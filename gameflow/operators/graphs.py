@@ -7,7 +7,7 @@ folder, which keeps plans short and lets the work survive the loss of an executo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameflow.operators.joins import lookup, with_share
+from gameflow.operators.joins import Salts, choose_salts, lookup, with_share
 from gameflow.sources.scratch import stage
 
 _STEPS_PER_STAGE = 10
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where("a != b")
     links = stage(links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _is_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = stage(_small_star(stage(_large_star(links))))
     return links.selectExpr("high AS node", "low AS root")
 
 
@@ -47,8 +47,9 @@ def page_rank(
     # A link to itself that carries nothing keeps each node in every step.
     links = stage(arcs.union(nodes.selectExpr("node", "node", "NULL")))
     start = links.where("rate IS NULL").selectExpr("node", "1D AS mass")
+    salts = choose_salts(links, start, "node")
     while True:
-        masses = stage(_flow(start, links, _STEPS_PER_STAGE))
+        masses = stage(_flow(start, links, salts))
         count, whole, gained, moved = masses.selectExpr(
             "count(*)", "sum(mass)", "sum(mass - before)", "sum(abs(mass - before))"
         ).first()
@@ -60,11 +61,11 @@ def page_rank(
         start = masses.select("node", (1 + (F.col("mass") - 1) * scale).alias("mass"))
 
 
-def _flow(masses: DataFrame, links: DataFrame, steps: int) -> DataFrame:
-    """Each node's ``mass`` after ``steps`` steps, and one step ``before`` that."""
-    for _ in range(steps):
+def _flow(masses: DataFrame, links: DataFrame, salts: Salts) -> DataFrame:
+    """Each node's ``mass`` after several steps, and one step ``before`` that."""
+    for _ in range(_STEPS_PER_STAGE):
         masses = (
-            lookup(links, masses.select("node", "mass"), "node", how="inner")
+            lookup(links, masses.select("node", "mass"), "node", how="inner", salts=salts)
             .groupBy("target")
             .agg(
                 F.expr("1 + coalesce(sum(mass * rate), 0) AS mass"),

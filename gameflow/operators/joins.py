@@ -1,30 +1,53 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its measured size allows, and
-otherwise shuffles both sides and splits the oversized partitions adaptively.
+Nothing here forces a broadcast: Spark broadcasts a side whose size allows it. If neither side is
+that small, the hot keys are found in a sample and salted. Their rows are dealt out over several
+tasks, each of which gets a copy of what they are joined to. Copies of one row have the same salt,
+and are left to Spark's adaptive splitting of oversized partitions.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gameflow.functions.text import mapped
 from gameflow.operators.ordered import latest, look_back
+from gameflow.operators.slices import SAMPLES_PER_SLICE, rows_per_slice
+from gameflow.session import fits_broadcast
 from gameflow.sources.scratch import stage
 
+# The number of salts of each hot key, by the key's hash.
+Salts = Mapping[int, int]
+
+_MAX_SALTED_KEYS = 256
 _MAX_INLINED_VALUES = 256
 _MAX_VERSIONS_TO_SCAN = 32
 
 
-def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, in a form that Spark can always split.
+def lookup(
+    rows: DataFrame, table: DataFrame, *key: str, how: str = "left", salts: Salts | None = None
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
-    Spark does not split a skewed join if it reuses the partitioning of an aggregation before or
-    after it. Joining on the key's hash as well gives the join exchanges of its own.
+    ``how`` is an inner or left join of any kind. If ``rows`` is costly to compute twice, pass the
+    ``salts`` of a stored table with the same keys.
     """
-    hashed = F.xxhash64(*key)
-    left, right = rows.withColumn("_hash", hashed), table.withColumn("_hash", hashed)
-    return left.join(right, ["_hash", *key], how).drop("_hash")
+    left, right = _with_shards(rows, table, key, salts)
+    return left.join(right, ["_shard", *key], how).drop("_shard")
+
+
+def choose_salts(rows: DataFrame, table: DataFrame, *key: str) -> Salts:
+    """How to salt a ``lookup``. This only balances the work: any choice gives the same rows."""
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return {}
+    fraction = min(1.0, SAMPLES_PER_SLICE / rows_per_slice(rows.sparkSession))
+    hashes = rows.sample(fraction, seed=0).select(F.xxhash64(*key).alias("hash"))
+    commonest = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash")
+    sizes = {hashed: count / fraction for hashed, count in commonest.take(_MAX_SALTED_KEYS + 1)}
+    slice_rows = rows_per_slice(rows.sparkSession, sizes.pop(None, 0))
+    return {hashed: math.ceil(n / slice_rows) for hashed, n in sizes.items() if n > slice_rows}
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -68,18 +91,41 @@ def with_share(counts: DataFrame, column: str, *within: str) -> DataFrame:
     return shared.select(*counts.columns, F.try_divide(column, "_total").alias("share"))
 
 
+def _with_shards(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], salts: Salts | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``_shard``, a hash of the key and any salt, which is joined on as well.
+
+    Even unsalted, it gives the join exchanges of its own. Spark would not split a join that reuses
+    the partitioning of an aggregation before or after it.
+    """
+    salts = choose_salts(rows, table, *key) if salts is None else salts
+    hashed = F.xxhash64(*key)
+    if not salts:
+        return rows.withColumn("_shard", hashed), table.withColumn("_shard", hashed)
+    count = mapped(hashed, salts)
+    own_salt = F.when(count.isNotNull(), F.pmod(F.hash(*rows.columns), count)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(count - 1, F.lit(0))))
+    copies = table.withColumn("_shard", every_salt)
+    return (
+        rows.withColumn("_shard", F.xxhash64(*key, own_salt)),
+        copies.withColumn("_shard", F.xxhash64(*key, "_shard")),
+    )
+
+
 def _join_periods(
     rows: DataFrame, versions: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
     position = F.struct(*order)
     periods = versions.select(
-        F.xxhash64(key).alias("_hash"),
-        F.col(key).alias("_key"),
+        key,
         position.alias("_from"),
         F.lead(position).over(Window.partitionBy(key).orderBy(*order)).alias("_until"),
         F.col("_version").alias("_current"),
     )
-    same_key = F.expr(f"xxhash64(`{key}`) = _hash AND `{key}` = _key")
+    rows, periods = _with_shards(rows, periods, [key])
+    periods = periods.withColumnsRenamed({key: "_key", "_shard": "_key_shard"})
+    same_key = F.expr(f"_shard = _key_shard AND `{key}` = _key")
     in_period = (position > F.col("_from")) & (F.isnull("_until") | (position < F.col("_until")))
     return rows.join(periods, same_key & in_period, "left")
 

@@ -13,18 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gameflow.session import shuffle_partitions
+from gameflow.operators.slices import SAMPLES_PER_SLICE, rows_per_slice
 from gameflow.sources.scratch import stage
 
-# A key with fewer rows than this is not worth cutting.
-MIN_SLICE_ROWS_SETTING = "spark.gameflow.minSliceRows"
-_MIN_SLICE_ROWS = 10_000
-# Slices fall on partitions at random, so it takes many of them to even the partitions out.
-_SLICES_PER_PARTITION = 16
-# Together these bound the sample, and so the list of cuts, whatever the size of the input.
-_MAX_SLICES = 32_768
-_SAMPLES_PER_SLICE = 16
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -128,15 +119,15 @@ def _inheritance(
 
 
 def _choose_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> _Cuts | None:
-    """Where to cut the keys that are bigger than one slice; None if there are no such keys."""
-    spark = rows.sparkSession
-    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    """Where to cut the keys that are bigger than one slice; None if there are no such keys.
+
+    The sample has a fixed number of rows per slice, so its size is bounded as theirs is.
+    """
     row_count = rows.count()
-    slice_rows = max(row_count // slices, min_slice_rows)
+    slice_rows = rows_per_slice(rows.sparkSession, row_count)
     if row_count <= slice_rows:
         return None
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    step = min(SAMPLES_PER_SLICE, slice_rows)
     point = F.struct(key, *order)
     sample = rows.select(point.alias("point")).sample(step / slice_rows, seed=0)
     follows_whole_slice = f"place % {step} = 0 AND p.`{key}` = get(points, place - {step}).`{key}`"

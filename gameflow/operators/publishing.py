@@ -13,7 +13,7 @@ from gameflow import game, schemas
 from gameflow.functions.clock import cut_to_second, utc_text
 from gameflow.functions.text import computed_once
 from gameflow.operators.events import read_events
-from gameflow.operators.joins import lookup
+from gameflow.operators.joins import choose_salts, lookup
 from gameflow.operators.ordered import latest, look_back, total
 from gameflow.operators.replay import Replay, before_all_requests
 from gameflow.operators.routing import (
@@ -88,7 +88,8 @@ def event_records(
     inventories = stage(replayed.with_outcomes(accepted).end().inventories())
     sent = routed.select("request_id", "password", *HEADER_COLUMNS).dropDuplicates(["request_id"])
     events = _with_account_state(accepted, replayed.start.users).join(sent, "request_id")
-    return _with_json(lookup(events, inventories, "username")).selectExpr(
+    salts = choose_salts(accepted, inventories, "username")
+    return _with_json(lookup(events, inventories, "username", salts=salts)).selectExpr(
         "request_id AS msg_offset",
         f"int(pmod(xxhash64(request_ts), {partitions})) AS msg_partition",
         f"'{game.TOPIC_NAME}' AS topic",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gameflow.functions.clock import utc_date
 from gameflow.operators.ordered import greatest, look_back
 from gameflow.schemas import EVENT_ORDER
+from gameflow.session import shuffle_partitions
 
 # 2**14 registers take 16 KiB and give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
@@ -64,18 +65,23 @@ def heavy_values(rows: DataFrame, dimensions: Sequence[str], min_share: float =
     """The values that make up ``min_share`` of a text column, from one pass and no shuffle of rows.
 
     Every value with that share is reported, and none with less than half of it. A frequent-items
-    sketch with ``n`` counters is off by less than ``4 / n`` of the rows.
+    sketch with ``n`` counters is off by less than ``4 / n`` of the rows. The tasks' sketches are
+    merged in groups first, as a large input has too many of them for one task.
     """
     reported, counters = math.ceil(2 / min_share), math.ceil(64 / min_share)
-    summaries = [
-        f"""struct('{name}' AS dimension, count({name}) AS total_rows,
-                   approx_top_k({name}, {reported}, {counters}) FILTER (WHERE {name} IS NOT NULL)
-                   AS leaders)"""
-        for name in dimensions
-    ]
+    groups = math.isqrt(shuffle_partitions(rows.sparkSession))
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})"
     return (
-        rows.selectExpr(f"array({', '.join(summaries)}) AS summaries")
-        .select(F.inline("summaries"))
+        rows.unpivot([], list(dimensions), "dimension", "value")
+        .where("value IS NOT NULL")
+        .withColumn("merge_group", F.spark_partition_id() % groups)
+        .groupBy("dimension", "merge_group")
+        .agg(
+            F.expr("count(*) AS total_rows"),
+            F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"),
+        )
+        .groupBy("dimension")
+        .agg(F.expr("sum(total_rows) AS total_rows"), F.expr(f"{leaders} AS leaders"))
         .selectExpr("dimension", "inline(leaders) AS (client_value, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {0.75 * min_share}D * total_rows")
     )

@@ -18,10 +18,11 @@ from gameflow.functions.text import (
     without_nulls,
 )
 from gameflow.operators.expiry import DAY_WRAP_RULE, INTENDED_RULE, IdleRule
-from gameflow.operators.joins import lookup, with_membership
+from gameflow.operators.joins import choose_salts, lookup, with_membership
 from gameflow.operators.routing import distinct_requests
 from gameflow.session import side_by_side
 from gameflow.sources import tables
+from gameflow.sources.scratch import stage
 
 USERS_SCHEMA = """
     username string, password_digest binary, signup_ts timestamp, last_active timestamp,
@@ -133,10 +134,11 @@ def validate_against(
 ) -> DataFrame:
     """Check each purchase and join on its own against a fixed store, which none of them changes."""
     users = store.users.selectExpr("username", "last_active", "true AS has_record")
-    owners = lookup(store.sessions, users, "username")
+    owners = stage(lookup(store.sessions, users, "username"))
     plays = distinct_requests(routed, game.PLAY_ACTIONS, "path_arg", "session_id")
+    plays = with_membership(plays, "is_stocked", "path_arg", catalog)
     return (
-        lookup(with_membership(plays, "is_stocked", "path_arg", catalog), owners, "session_id")
+        lookup(plays, owners, "session_id", salts=choose_salts(routed, owners, "session_id"))
         .selectExpr("*", "unix_seconds(request_ts) - unix_seconds(last_active) AS idle_seconds")
         .selectExpr(
             "request_id",

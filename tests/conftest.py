@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from gameflow.operators.ordered import MIN_SLICE_ROWS_SETTING
+from gameflow.operators.slices import MIN_SLICE_ROWS_SETTING
 from gameflow.session import DEFAULT_SETTINGS
 from gameflow.sources.scratch import SHARED_FOLDER_SETTING
 from tests import samples
@@ -68,3 +68,10 @@ def small_slices(spark):
     """Make even a few dozen rows of one key count as too many for one task."""
     with settings(spark, {MIN_SLICE_ROWS_SETTING: 8}):
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make every table count as too big to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

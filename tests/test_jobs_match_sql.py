@@ -30,3 +30,12 @@ def test_job_matches_its_sql(spark, mixed_dir, small_slices, name):
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
     assert not [operator for operator in _UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+
+
+@pytest.mark.parametrize(
+    "name", ["publish_events", "validate_sessions", "linked_accounts", "store_integrity_audit"]
+)
+def test_job_matches_its_sql_when_joins_are_salted(
+    spark, mixed_dir, small_slices, no_broadcasts, name
+):
+    assert_same_rows(JOBS[name](spark, mixed_dir), run_sql(STATEMENTS[name], mixed_dir))

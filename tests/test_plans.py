@@ -21,7 +21,7 @@ def plan_of(spark, mixed_dir):
         ("play_sessions", "msg_value msg_ts", 2),
         ("client_breakdown", "msg_value", 2),
         ("route_requests", "request_id request_ts url cookie", 1),
-        ("approx_heavy_clients", "client_ip host cookie", 0),
+        ("approx_heavy_clients", "client_ip host cookie", 2),
     ],
 )
 def test_one_scan_of_the_needed_columns(plan_of, name, columns, shuffles):
@@ -29,6 +29,7 @@ def test_one_scan_of_the_needed_columns(plan_of, name, columns, shuffles):
     (read,) = re.findall("ReadSchema: (.*)", plan)
     assert re.findall(r"(\w+):", read) == columns.split()
     assert plan.count("Exchange hashpartitioning") == shuffles
+    assert "SinglePartition" not in plan
 
 
 def test_filters_on_parsed_fields_do_not_parse_again(plan_of):

@@ -6,7 +6,7 @@ import pytest
 
 from gameflow.operators import sketches
 from gameflow.plans import players, players_sql, requests, requests_sql
-from tests.support import records, run_sql, tuples
+from tests.support import records, run_sql, settings, tuples
 
 
 def test_player_estimates_are_close_for_every_period(spark, mixed_dir):
@@ -60,7 +60,8 @@ def test_heavy_values_survive_a_flood_of_rare_ones(spark):
         "string(NULL) AS unsent",
     )
 
-    ((dimension, value, estimate, whole),) = tuples(sketches.heavy_values(rows, rows.columns))
+    with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}):
+        ((dimension, value, estimate, whole),) = tuples(sketches.heavy_values(rows, rows.columns))
 
     assert (dimension, value, whole) == ("client", "heavy", 400_000)
     assert estimate == pytest.approx(4000, abs=400)

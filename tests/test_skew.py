@@ -45,7 +45,23 @@ def test_look_back_spreads_a_hot_key_over_tasks(spark, lopsided, small_slices):
     assert max(rows for _, rows, _ in tasks) < ROWS / 10
 
 
-def test_a_lookup_between_two_aggregations_is_split(spark, lopsided):
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, lopsided, small_slices, no_broadcasts, how):
+    rows = lopsided.where("id < 9000")
+    table = frame(spark, zip([1, 1, 2, None, 9], "abcde"), "value bigint, label string")
+    assert_same_rows(lookup(rows, table, "value", how=how), rows.join(table, "value", how))
+
+
+def test_a_lookup_spreads_a_hot_key_over_tasks(spark, lopsided, small_slices, no_broadcasts):
+    firsts = lopsided.groupBy("player").agg(F.min("id").alias("first"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}):
+        joined = lookup(lopsided, firsts, "player")
+        tasks = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("first")))
+    assert sum(rows for _, rows in tasks) == ROWS
+    assert max(rows for _, rows in tasks) < ROWS / 10
+
+
+def test_spark_can_split_an_unsalted_lookup_between_two_aggregations(spark, lopsided):
     as_if_huge = {
         "spark.sql.shuffle.partitions": 16,
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -55,7 +71,7 @@ def test_a_lookup_between_two_aggregations_is_split(spark, lopsided):
     }
     firsts = lopsided.groupBy("player").agg(F.min("id").alias("first"))
     with settings(spark, as_if_huge):
-        later = lookup(lopsided, firsts, "player").groupBy("player")
+        later = lookup(lopsided, firsts, "player", salts={}).groupBy("player")
         later = later.agg(F.count_if(F.col("id") > F.col("first")))
         assert dict(later.collect())["hot"] == ROWS / 3 - 1
     assert "skew=true" in physical_plan(later)
