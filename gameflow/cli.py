@@ -6,7 +6,7 @@ A topic is kafka://host:port[,...]/name[?option=value&...], or a folder of its r
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +16,13 @@ from gameflow.operators.event_tables import ALL_TABLES, TYPED_TABLES
 from gameflow.operators.expiry import IdleRule
 from gameflow.operators.replay import replay
 from gameflow.operators.routing import route
-from gameflow.operators.store import Store
+from gameflow.operators.store import Store, status_report
 from gameflow.plans.registry import JOBS
 from gameflow.session import build_session
 from gameflow.sources import files
 from gameflow.sources.topic import open_topic, stream_folder
 from gameflow.streaming import ingest, live_reports, runner
-from gameflow.streaming.live_game import LiveGame
+from gameflow.streaming.live_game import LiveGame, LiveStore
 from gameflow.streaming.progress import ProgressLog
 
 _TABLES = {table.name: table for table in ALL_TABLES}
@@ -100,11 +100,19 @@ def _validate(options: Namespace) -> None:
     catalog = _catalog(spark, options)
     job = LiveGame(spark, options.output, catalog, topic, options.as_arrived, _rule(options))
     if options.resume_from:
-        job.begin_with(Store.load(spark, options.resume_from))
+        job.store.begin_with(Store.load(spark, options.resume_from))
     source = stream_folder(spark, options.source, schemas.API_REQUESTS, options.batch_limit)
     job.start(source, options.checkpoint, _trigger(options)).awaitTermination()
 
 
+def _status(options: Namespace) -> None:
+    """Report the users of a replayed or live game, and its sessions as active or inactive."""
+    spark, folder = build_session("gameflow-status"), options.game
+    store = LiveStore(spark, folder).read() if options.live else Store.load(spark, folder)
+    as_of = options.as_of or datetime.now(UTC)
+    _report(status_report(store.users_with_inventories(), store.sessions, as_of), options)
+
+
 def _follow(options: Namespace) -> None:
     """Keep a report up to date with a topic."""
     spark = build_session(f"gameflow-{options.report}")
@@ -192,6 +200,11 @@ def _parser() -> ArgumentParser:
     add("output", help="the folder of the live tables")
     add("--as-arrived", action="store_true", help="keep the log's order, and mark late requests")
 
+    add = command("status", _status, result)
+    add("game", help="the output folder of a replay")
+    add("--live", action="store_true", help="the folder is the output of the command 'validate'")
+    add("--as-of", type=datetime.fromisoformat, help="the time of the report (UTC; default: now)")
+
     add = command("follow", _follow, stream)
     add("report", choices=_LIVE_REPORTS)
     add("source", help="the topic")

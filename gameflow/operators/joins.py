@@ -2,8 +2,8 @@
 
 Nothing here forces a broadcast: Spark broadcasts a side whose size allows it. If neither side is
 that small, the hot keys are found in a sample and salted. Their rows are dealt out over several
-tasks, each of which gets a copy of what they are joined to. Copies of one row have the same salt,
-and are left to Spark's adaptive splitting of oversized partitions.
+tasks, each of which gets a copy of what they are joined to. Should there be too many hot keys to
+list, the milder ones are left to Spark's adaptive splitting of oversized partitions.
 """
 
 import math
@@ -104,7 +104,10 @@ def _with_shards(
     if not salts:
         return rows.withColumn("_shard", hashed), table.withColumn("_shard", hashed)
     count = mapped(hashed, salts)
-    own_salt = F.when(count.isNotNull(), F.pmod(F.hash(*rows.columns), count)).otherwise(0)
+    # The partition separates copies of one row. Unlike a random number or a row's place in the
+    # partition, it is the same when a lost task runs again.
+    spread = F.hash(*rows.columns, F.spark_partition_id())
+    own_salt = F.when(count.isNotNull(), F.pmod(spread, count)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(count - 1, F.lit(0))))
     copies = table.withColumn("_shard", every_salt)
     return (

@@ -66,11 +66,9 @@ def open_user_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def initialize(table: KeyedTable, users: DataFrame) -> None:
     """Fill a new table with a dump's typed users. A table that has been started is left alone."""
-    if table.next_batch_id() == 0:
-        rows = users.select("username", "last_active", "guild", "inventory")
-        rows = rows.withColumn("row_source", F.lit("store"))
-        blank = tables.empty(table.spark, _SCHEMA)
-        table.upsert(0, blank.unionByName(rows, allowMissingColumns=True))
+    rows = users.selectExpr("username", "last_active", "guild", "inventory", "'store' row_source")
+    blank = tables.empty(table.spark, _SCHEMA)
+    table.begin_with(blank.unionByName(rows, allowMissingColumns=True))
 
 
 def merge_events(table: KeyedTable, records: DataFrame) -> None:

@@ -26,7 +26,7 @@ def stream_request_outcomes(
 
 def stream_user_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every account's last activity, guild and inventory current from the request stream."""
-    return readable_users(_play_requests(spark, data_dir, output).store()).select(
+    return readable_users(_play_requests(spark, data_dir, output).store.read()).select(
         "username", "session_datetime", "guild", "inventory", "inventory_size", "rejected_actions"
     )
 

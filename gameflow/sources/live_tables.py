@@ -57,6 +57,11 @@ class KeyedTable:
     key: Sequence[str]
     snapshot_every: int = 30
 
+    def begin_with(self, rows: DataFrame) -> None:
+        """Make ``rows`` batch 0 of a new table. A table that has begun already is left alone."""
+        if self.next_batch_id() == 0:
+            self.upsert(0, rows)
+
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Delete the keys that ``removed`` lists, then insert or replace ``rows``."""
         changes = _as_declared(rows, self.schema).selectExpr("*", "false AS _removed")

@@ -27,8 +27,39 @@ _REPLAYED_COLUMNS = (
 )
 
 
+class LiveStore:
+    """The game's state as the tables ``users``, ``sessions`` and ``items`` in ``folder``.
+
+    Their version 0 is the store with which the game begins, if any, and each batch adds the next.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.users = KeyedTable(spark, f"{folder}/users", USERS_SCHEMA, ["username"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS_SCHEMA, ["session_id"])
+        self.items = KeyedTable(spark, f"{folder}/items", ITEMS_SCHEMA, ["username", "request_id"])
+
+    def begin_with(self, store: Store) -> None:
+        """Let a new game begin with ``store``. Tables that have begun already are left alone."""
+        self.users.begin_with(store.users)
+        self.sessions.begin_with(store.sessions)
+        self.items.begin_with(store.items)
+
+    def read(self) -> Store:
+        """The state of the game as it is now."""
+        return Store(self.users.read(), self.sessions.read(), self.items.read())
+
+    def named_by(self, routed: DataFrame, before: int) -> Store:
+        """The sessions and accounts that some requests name, as they stood before a version."""
+        if self.users.next_batch_id() == 0:
+            return Store.empty(routed.sparkSession)
+        sessions = stage(self.sessions.read(before, matching=routed.select("session_id")))
+        names = routed.select("username").unionByName(sessions.select("username"))
+        users = stage(self.users.read(before, matching=names))
+        return Store(users, sessions, self.items.read(before, matching=users.select("username")))
+
+
 class LiveGame(LiveJob):
-    """Keeps the tables ``outcomes``, ``users``, ``sessions`` and ``items`` in ``folder``.
+    """Keeps the table ``outcomes`` and the game's ``store`` in ``folder``.
 
     With a ``topic``, each accepted request's event is published to it. Requests are expected in
     time order from one batch to the next. If they come as they were logged instead, ``as_arrived``
@@ -46,32 +77,18 @@ class LiveGame(LiveJob):
     ) -> None:
         super().__init__(spark)
         self.outcomes = AppendTable(spark, f"{folder}/outcomes", OUTCOMES_SCHEMA)
-        self.users = KeyedTable(spark, f"{folder}/users", USERS_SCHEMA, ["username"])
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS_SCHEMA, ["session_id"])
-        self.items = KeyedTable(spark, f"{folder}/items", ITEMS_SCHEMA, ["username", "request_id"])
+        self.store = LiveStore(spark, folder)
         self._catalog = catalog
         self._topic = topic
         self._producer = files.full_name(spark, folder)
         self._replay = replay_as_arrived if as_arrived else replay
         self._rule = rule
 
-    def begin_with(self, store: Store) -> None:
-        """Let a new game begin with ``store``. Tables that have begun already are left alone."""
-        for name, rows in vars(store).items():
-            table: KeyedTable = getattr(self, name)
-            if table.next_batch_id() == 0:
-                table.upsert(0, rows)
-
-    def store(self) -> Store:
-        """The state of the game as it is now."""
-        return Store(self.users.read(), self.sessions.read(), self.items.read())
-
     def prepare(self, source: DataFrame) -> DataFrame:
         published = ("password", *publishing.HEADER_COLUMNS) if self._topic else ()
         return route(source).select(*_REPLAYED_COLUMNS, *published)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        # The tables keep their batch 0 for the store with which the game begins.
         version = batch_id + 1
         at = F.unix_micros("request_ts")
         oldest, newest = rows.agg(F.min(at), F.max(at)).first()
@@ -79,12 +96,13 @@ class LiveGame(LiveJob):
         decided = self.outcomes.read(version, since_micros=oldest).where(at >= oldest)
         fresh = lookup(rows, decided.select("request_id"), "request_id", how="left_anti")
 
-        replayed = self._replay(fresh, self._catalog, self._touched(rows, version), self._rule)
+        start = self.store.named_by(rows, before=version)
+        replayed = self._replay(fresh, self._catalog, start, self._rule)
         replayed = replayed.with_outcomes(self.outcomes.append(version, replayed.outcomes, newest))
         updates = [
-            lambda: self.users.upsert(version, replayed.users()),
-            lambda: self.sessions.upsert(version, replayed.issued_sessions()),
-            lambda: self.items.upsert(version, replayed.bought_items()),
+            lambda: self.store.users.upsert(version, replayed.users()),
+            lambda: self.store.sessions.upsert(version, replayed.issued_sessions()),
+            lambda: self.store.items.upsert(version, replayed.bought_items()),
             lambda: self._publish(rows, replayed, batch_id),
         ]
         side_by_side(self.spark, updates)
@@ -93,12 +111,3 @@ class LiveGame(LiveJob):
         if self._topic:
             records = publishing.event_records(rows, replayed, is_stored=True)
             self._topic.publish(records, self._producer, batch_id)
-
-    def _touched(self, rows: DataFrame, version: int) -> Store:
-        """The sessions and accounts that a batch names, as they stood before it."""
-        if self.users.next_batch_id() == 0:
-            return Store.empty(self.spark)
-        sessions = stage(self.sessions.read(version, matching=rows.select("session_id")))
-        names = rows.select("username").unionByName(sessions.select("username"))
-        users = stage(self.users.read(version, matching=names))
-        return Store(users, sessions, self.items.read(version, matching=users.select("username")))

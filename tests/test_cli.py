@@ -10,10 +10,10 @@ from gameflow.cli import main
 from gameflow.plans import ingest_sql, live_sql, topic_sql
 from gameflow.plans.registry import JOBS
 from gameflow.sources.topic import FolderTopic
-from gameflow.streaming.live_game import LiveGame
+from gameflow.streaming.live_game import LiveStore
 from tests import samples
 from tests.game_model import Game
-from tests.support import CATALOG, assert_same_rows, frame, run_sql, write_file
+from tests.support import assert_same_rows, run_sql, write_file
 
 
 def run(line, *more):
@@ -75,21 +75,31 @@ def test_a_log_is_replayed_in_two_runs_and_then_followed_live(spark, tmp_path):
     for _ in range(2):
         run(f"validate {tmp_path}/log2 {tmp_path}/live {rules} {streamed}")
 
-    live = LiveGame(spark, f"{tmp_path}/live", frame(spark, CATALOG, schemas.ITEM_CATALOG))
-    replayed = spark.read.parquet(f"{tmp_path}/first/outcomes", f"{tmp_path}/second/outcomes")
-    assert_same_rows(replayed.union(live.outcomes.read()), model.outcomes)
-    model.assert_same_state(live.store())
+    written = ["first/outcomes", "second/outcomes", "live/outcomes/batch-*"]
+    outcomes = spark.read.parquet(*[f"{tmp_path}/{table}" for table in written])
+    assert_same_rows(outcomes, model.outcomes)
+    model.assert_same_state(LiveStore(spark, f"{tmp_path}/live").read())
     model.assert_same_events(FolderTopic(f"{tmp_path}/topic").read(spark))
 
 
-def test_requests_are_validated_as_a_stream(spark, tmp_path):
-    requests = samples.request_log(seed=9)
-    write_file(f"{tmp_path}/inbox/0.parquet", requests, schemas.API_REQUESTS)
-
-    run(f"validate {tmp_path}/inbox {tmp_path}/game --checkpoint {tmp_path}/c --until-caught-up")
-
-    outcomes = spark.read.parquet(f"{tmp_path}/game/outcomes/batch-*")
-    assert_same_rows(outcomes, Game().play(requests).outcomes)
+@pytest.mark.parametrize("is_live", [False, True], ids=["replayed", "live"])
+def test_the_status_of_a_new_game_is_reported(spark, tmp_path, is_live):
+    # The account and its password are made up.
+    urls = ["/signup?username=ann&password=pw", "/buy/sword", "/join_guild/owls", "/buy/potion"]
+    requests = [
+        samples.Request(n, samples.at(n), url=url, cookie="session_id=s", offered_session_id="s")
+        for n, url in enumerate(urls)
+    ]
+    write_file(f"{tmp_path}/log/0.parquet", requests, schemas.API_REQUESTS)
+    command = f"validate --checkpoint {tmp_path}/c --until-caught-up" if is_live else "replay"
+    status = f"status {tmp_path}/game --as-of 2025-03-30T01:00:00 --save {tmp_path}/report"
+
+    run(f"{command} {tmp_path}/log {tmp_path}/game")
+    run(f"{status} --live" if is_live else status)
+
+    ann = ("ann", samples.at(3), "sword,potion", "owls")
+    expected = [("user", "ann", *ann, None, None), ("session", "s", *ann, "inactive", "active")]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), expected)
 
 
 def test_logins_are_attributed_given_the_sessions(spark, mixed_dir, tmp_path):

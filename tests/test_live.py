@@ -63,7 +63,7 @@ def test_the_live_game_survives_a_crash_and_copies_in_later_batches(spark, tmp_p
     feed(game, tmp_path, schemas.API_REQUESTS, batches, crash_in=1)
 
     assert_same_rows(game.outcomes.read(), model.outcomes)
-    model.assert_same_state(game.store())
+    model.assert_same_state(game.store.read())
     model.assert_same_events(topic.read(spark))
 
 
