@@ -16,7 +16,7 @@ ROWS = 60_000
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows have one key, and all of those have the same time."""
-    return spark.range(0, ROWS, numPartitions=48).selectExpr(
+    return spark.range(0, ROWS, numPartitions=12).selectExpr(
         "IF(id % 3 = 0, 'hot', string(id % 1000)) AS player",
         "timestamp_micros(IF(id % 3 = 0, 1, pmod(hash(id), 50))) AS ts",
         "id",
@@ -52,14 +52,22 @@ def test_a_salted_lookup_equals_a_plain_join(spark, lopsided, small_slices, no_b
     assert_same_rows(lookup(rows, table, "value", how=how), rows.join(table, "value", how))
 
 
-@pytest.mark.parametrize("columns", ["*", "player"], ids=["distinct rows", "copies of one row"])
-def test_a_lookup_spreads_a_hot_key(spark, lopsided, small_slices, no_broadcasts, columns):
-    firsts = lopsided.groupBy("player").agg(F.min("id").alias("first"))
+def assert_lookup_is_balanced(spark, rows):
+    sizes = rows.groupBy("player").count()
     with settings(spark, {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}):
-        joined = lookup(lopsided.select(columns), firsts, "player")
-        tasks = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("first")))
-    assert sum(rows for _, rows in tasks) == ROWS
-    assert max(rows for _, rows in tasks) < ROWS / 10
+        joined = lookup(rows, sizes, "player")
+        tasks = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("count")))
+    assert sum(matched for _, matched in tasks) == ROWS
+    assert max(matched for _, matched in tasks) < ROWS / 10
+
+
+def test_a_lookup_spreads_a_hot_key_over_tasks(spark, lopsided, small_slices, no_broadcasts):
+    assert_lookup_is_balanced(spark, lopsided)
+
+
+def test_a_lookup_keeps_copies_from_many_partitions_apart(spark, small_slices, no_broadcasts):
+    player = "IF(id % 3 = 0, 'copied', string(id)) AS player"
+    assert_lookup_is_balanced(spark, spark.range(0, ROWS, numPartitions=48).selectExpr(player))
 
 
 def test_spark_can_split_an_unsalted_lookup_between_two_aggregations(spark, lopsided):
