@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are tens of times larger than their text, and fastest while they fit the cache.
-_SLICE_BYTES = 1 << 20
+_SLICE_SIZE = 1 << 20
 _SLICE_ROWS = 1 << 12
 
 
@@ -56,13 +56,19 @@ def map_values(compute: Callable[..., pa.Array], data_type: str, *inputs: Column
 
 
 def text_slices(
-    texts: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int = _SLICE_ROWS
+    texts: pa.Array, max_bytes: int = _SLICE_SIZE, max_rows: int = _SLICE_ROWS
 ) -> Iterator[slice]:
     """Cut ``texts`` into consecutive slices. A text longer than ``max_bytes`` is one by itself."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
+    return sized_slices(pc.binary_length(texts), max_bytes, max_rows)
+
+
+def sized_slices(
+    sizes: pa.Array, max_size: int = _SLICE_SIZE, max_rows: int = _SLICE_ROWS
+) -> Iterator[slice]:
+    """Like ``text_slices``, for rows of any kind that have these ``sizes``."""
+    offsets, start = offsets_of(sizes.fill_null(0).to_numpy()), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_size, "right")) - 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop

@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words, so that each different word is worked on only once."""
 
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
@@ -15,6 +16,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 TOKEN_ID = np.dtype("<u4")
 
 # Each byte's kind. A word is a run of bytes of one kind, and kind 0 belongs to no word.
+UNSPLIT = bytes([1] * 256)
 BY_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 BY_SPACE_AND_PUNCTUATION = bytes(
     BY_SPACE[byte] * (1 if byte > 127 or chr(byte).isalnum() else 2) for byte in range(256)
@@ -78,7 +80,12 @@ def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.nd
 
 
 def encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
-    """Each word's token ids, as if it were a text by itself, using the library's threads."""
+    """Each word's token ids, as if it were a text by itself.
+
+    The library would start a thread per core in every task. It gets two, unless
+    ``spark.executorEnv.RAYON_NUM_THREADS`` says otherwise.
+    """
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
     lots = [list(lot) for lot in batched(words, _WORDS_PER_CALL)]
     encodings = tokenizer.encode_batch(lots, is_pretokenized=True, add_special_tokens=False)
     encoded = []
