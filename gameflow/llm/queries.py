@@ -4,14 +4,36 @@ The folder holds ``documents.parquet``, ``labels.parquet`` and ``pages.parquet``
 """
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameflow.llm import language_id, packing, quality_rules
+from gameflow.llm import (
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sentence_pieces,
+    url_filter,
+    warc,
+)
+from gameflow.llm.url_filter import ALLOW, BLOCK, Rule
+from gameflow.plans.defaults import output_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
+GOOD_ENOUGH_SCORE = 0.3
+SITE_RULES = (
+    Rule("org", "/", ALLOW),
+    Rule("example.org", "/es/", BLOCK),
+    Rule("example.org", "/en/1", BLOCK),
+    Rule("com", "/fr/", ALLOW),
+    Rule("com", "/de/", BLOCK),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +56,11 @@ def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and how many documents it is linked to."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -41,6 +68,49 @@ def packed_pieces(
     return piece_report(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every page to WARC archives in ``output``, and list the records that they then hold."""
+    folder = output_folder(spark, output)
+    now = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    warc.write_archives(warc.page_chunks(read_table(spark, data_dir, "pages"), now), folder)
+    return warc.records_of(warc.read_chunks(spark, folder)).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        *("payload_bytes", "payload_digest", "record_type"),
+        warc.page_id_of("refers_to").alias("refers_to"),
+        *("target_uri", "is_intact"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, by a model of the labels of all but a ``held_out`` fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_classifier.fit(quality_classifier.labelled_texts(docs, labels))
+    predicted = (F.col("score") >= GOOD_ENOUGH_SCORE).cast("int")
+    return quality_classifier.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict: by its site's ``rule``, else by a ``word_rule`` on its host, else allow."""
+    rules = url_filter.rule_table(spark, [*SITE_RULES, *url_filter.host_word_rules(priority=-1)])
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules).selectExpr(
+        *("page_id", "host", "path", "IF(priority = 0, rule, NULL) AS rule", "verdict"),
+        "IF(priority < 0, rule, NULL) AS word_rule",
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that occurred before, and what it lost."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).selectExpr(
+        *("doc_id", "text", "removed_spans"),
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.n_lines) AS removed_lines",
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles learned from all but a ``held_out`` quarter."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
@@ -48,6 +118,18 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text again."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).selectExpr(
+        *("doc_id", "token_ids", "CAST(array_size(token_ids) AS bigint) AS n_tokens", "parity"),
+        "decoded <=> text AS round_trip",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and whether it passes the thresholds for prose."""
     judged = quality_rules.judge(read_table(spark, data_dir, "documents"))
