@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Nothing here forces a broadcast: Spark broadcasts a side whose size allows it. If neither side is
+No table is ever forced into a broadcast: Spark sends a side whose size allows it. If neither is
 that small, the hot keys are found in a sample and salted. Their rows are dealt out over several
 tasks, each of which gets a copy of what they are joined to. Should there be too many hot keys to
 list, the milder ones are left to Spark's adaptive splitting of oversized partitions.
 """
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,8 @@ Salts = Mapping[int, int]
 _MAX_SALTED_KEYS = 256
 _MAX_INLINED_VALUES = 256
 _MAX_VERSIONS_TO_SCAN = 32
+# A sieve's bitmap has at most this many rows of two integers, whatever the number of its keys.
+_SIEVE_WORDS = 1 << 20
 
 
 def lookup(
@@ -50,6 +53,20 @@ def choose_salts(rows: DataFrame, table: DataFrame, *key: str) -> Salts:
     return {hashed: math.ceil(n / slice_rows) for hashed, n in sizes.items() if n > slice_rows}
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose ``key`` may be ``wanted``, and the rest.
+
+    Only the first part then has to be shuffled for a join. The test is a broadcast bitmap of fixed
+    size. Beyond some ten million keys it lets ever more rows through, but it never loses one. The
+    key must have the same types on both sides.
+    """
+    bit = F.pmod(F.xxhash64(*key), F.lit(_SIEVE_WORDS * 64))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.expr("1L"), bit % 64)
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Give each row the other columns of its key's last version before it, or nulls.
 
@@ -106,7 +123,8 @@ def _with_shards(
     count = mapped(hashed, salts)
     # The partition separates copies of one row. Unlike a random number or a row's place in the
     # partition, it is the same when a lost task runs again.
-    spread = F.hash(*rows.columns, F.spark_partition_id())
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    spread = F.hash(*hashable, F.spark_partition_id())
     own_salt = F.when(count.isNotNull(), F.pmod(spread, count)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(count - 1, F.lit(0))))
     copies = table.withColumn("_shard", every_salt)
