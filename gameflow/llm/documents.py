@@ -1,4 +1,4 @@
-"""What the operators agree on about documents, and a way to join them without moving them all.
+"""What the operators agree on about documents.
 
 A document is a row with an integer ``doc_id`` and a ``text``. Either may be null, and rows may
 repeat. Other columns are never read, whatever their names. An operator that adds a column replaces
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
-# A sieve has at most this many rows of two integers, whatever the number of its keys.
-_SIEVE_WORDS = 1 << 20
-
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with the types that the operators expect."""
@@ -39,22 +36,3 @@ def unpack(packed: DataFrame) -> DataFrame:
     taken = {name.lower() for name in packed.schema["added"].dataType.names}
     kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in taken]
     return packed.select(*[F.col("row")[name].alias(name) for name in kept], "added.*")
-
-
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those whose ``key`` may be ``wanted``, and the rest.
-
-    Only the first part then has to be shuffled for a join. The test is a broadcast bitmap of fixed
-    size. Beyond some ten million keys it lets ever more rows through, but never loses one.
-    """
-
-    def place(side: DataFrame) -> tuple[Column, Column]:
-        bit = F.pmod(F.xxhash64(side[key]), F.lit(_SIEVE_WORDS * 64))
-        return F.shiftright(bit, 6), F.call_function("shiftleft", F.expr("1L"), bit % 64)
-
-    word, mask = place(wanted)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    word, mask = place(rows)
-    is_set = (word == bitmap["word"]) & (mask.bitwiseAND(bitmap["bits"]) != 0)
-    bitmap = F.broadcast(bitmap)
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")

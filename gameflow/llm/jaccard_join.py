@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gameflow.llm.batches import Batches, map_batches, map_groups, owners, text_slices
-from gameflow.llm.documents import DOC_KEY_TYPE, doc_key, id_and_text, sieve
+from gameflow.llm.documents import DOC_KEY_TYPE, doc_key, id_and_text
 from gameflow.llm.words import mix, ngram_hashes, split_words
 from gameflow.operators.graphs import connected_components
-from gameflow.operators.joins import lookup
+from gameflow.operators.joins import lookup, sieve
 from gameflow.sources.scratch import stage
 
 _TILE = ("bucket", "low_block", "high_block")

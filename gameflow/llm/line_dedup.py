@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gameflow.llm import suffix_array
 from gameflow.llm.batches import map_values
-from gameflow.llm.documents import doc_key, id_and_text, sieve, unpack
-from gameflow.operators.joins import lookup
+from gameflow.llm.documents import doc_key, id_and_text, unpack
+from gameflow.operators.joins import lookup, sieve
 from gameflow.sources.scratch import stage
 
 _SPANS = "array<struct<first_line: bigint, n_lines: bigint>>"

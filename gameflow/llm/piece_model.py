@@ -68,7 +68,8 @@ class PieceModel:
         """What is done to a text before its prefix is added; None if nothing is."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeezes_spaces:
-            steps.append(normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), ""))
+            surplus = rf"\A +|(?<![ {MARKER}])[ {MARKER}]+\z|(?<= ) +"
+            steps.append(normalizers.Replace(Regex(surplus), ""))
         return normalizers.Sequence(steps) if steps else None
 
     def tokenizer(self) -> Tokenizer:
@@ -77,9 +78,15 @@ class PieceModel:
         hidden = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
         names = [f" {text}" if kind in hidden else text for text, _, kind in self.pieces]
         unknown = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
-        is_bpe = self.algorithm == Algorithm.BPE
-        tokenizer = Tokenizer((self._bpe if is_bpe else self._unigram)(names, unknown))
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        steps = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
+        if self.algorithm == Algorithm.BPE:
+            tokenizer = Tokenizer(self._bpe(names, unknown))
+        else:
+            scored = [(name, piece.score) for name, piece in zip(names, self.pieces)]
+            tokenizer = Tokenizer(models.Unigram(scored, unknown, self.byte_fallback))
+            # Text that spells the name of a byte must stay text, so it is cut in two.
+            steps.append(pre_tokenizers.Split(Regex(r"<0x(?=\h\h>)"), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         fixed = [text for text, _, kind in self.pieces if kind == Kind.USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text, normalized=False) for text in fixed])
         tokenizer.decoder = decoders.Sequence(
@@ -93,12 +100,6 @@ class PieceModel:
         )
         return tokenizer
 
-    def _unigram(self, names: list[str], unknown: int) -> models.Unigram:
-        # Text that spells the name of a byte must stay text, so bytes score below any spelling.
-        lowest = min(piece.score for piece in self.pieces)
-        scores = [len(text) * lowest if kind == Kind.BYTE else own for text, own, kind in self.pieces]
-        return models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback)
-
     def _bpe(self, names: list[str], unknown: int) -> models.BPE:
         """A piece's score ranks every merge that makes it. Among equals, the leftmost grows first."""
         scores = {text: score for text, score, kind in self.pieces if kind == Kind.NORMAL}

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameflow.llm.batches import Batches, map_batches, map_values, owners, text_slices
-from gameflow.llm.documents import id_and_text, sieve, with_fields
+from gameflow.llm.documents import id_and_text, with_fields
 from gameflow.llm.words import BY_SPACE_AND_PUNCTUATION, Words, mix, ngram_hashes, split_words
-from gameflow.operators.joins import lookup
+from gameflow.operators.joins import lookup, sieve
 from gameflow.sources.scratch import stage
 
 _TOKEN_FEATURES, _SHAPE_FEATURES = 1 << 19, 1 << 16

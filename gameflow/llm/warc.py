@@ -31,8 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gameflow.llm.batches import Batches, map_batches, text_slices
-from gameflow.llm.documents import sieve
-from gameflow.operators.joins import lookup
+from gameflow.operators.joins import lookup, sieve
 from gameflow.sources import files
 from gameflow.sources.scratch import stage
 
