@@ -15,8 +15,9 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from gameflow.functions.text import computed_once
 from gameflow.schemas import text_fields
 
-# Random, so that no text can supply a marker of its own.
+# Random, so that no text can supply a marker of its own, or close the list and open it anew.
 _MARKER = f"_end_{uuid.uuid4().hex[:12]}"
+_LIST = f"_list_{uuid.uuid4().hex[:12]}"
 _ERROR = "_error"
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -36,24 +37,32 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     value = F.when(_is_clean(parsed), _body(parsed).dropFields(_MARKER))
     if schema != _as_text(schema):
         # Only the rare rows with an error are parsed again, with a schema that any shape fits.
-        retried = _parse(text, _as_text(schema))
+        retried = _parse(_with_plain_strings(text), _as_text(schema))
         value = value.when(_is_clean(retried), _reshaped(_body(parsed), _body(retried), schema))
     return rows.withColumn(name, computed_once(value))
 
 
 def _parse(text: Column, schema: StructType) -> Column:
     element = StructType([*schema.fields, *text_fields([_MARKER])])
-    envelope = StructType([StructField("values", ArrayType(element)), *text_fields([_ERROR])])
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    envelope = StructType([StructField(_LIST, ArrayType(element)), *text_fields([_ERROR])])
+    wrapped = F.concat(F.lit(f'{{"{_LIST}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
     return F.from_json(wrapped, envelope, _OPTIONS)
 
 
+def _with_plain_strings(text: Column) -> Column:
+    """``text`` in which no string starts with a bracket, so that none passes for a list or object.
+
+    No bracket can follow a closing quote in sound JSON, so only the insides of strings change.
+    """
+    return F.regexp_replace(text, r'"(?=[\[{]|\\u00[57][bB])', '"_')
+
+
 def _is_clean(parsed: Column) -> Column:
-    return parsed[_ERROR].isNull() & F.get(parsed["values"], 1)[_MARKER].isNotNull()
+    return parsed[_ERROR].isNull() & F.get(parsed[_LIST], 1)[_MARKER].isNotNull()
 
 
 def _body(parsed: Column) -> Column:
-    return F.get(parsed["values"], 0)
+    return F.get(parsed[_LIST], 0)
 
 
 def _as_text(schema: StructType) -> StructType:

@@ -55,6 +55,9 @@ ODD_VALUES = [
     b'[{"event_type": "buy_item"}]',
     b'{"event_type": "login"} trailing',
     b'{"event_type": "login"}{"event_type": "login"}',
+    b'],"values":[{"event_type":"buy_item","item_type":"sword"}',
+    b'{"event_type":"login"}],"values":[{"event_type":"buy_item","item_type":"sword"}',
+    b'{"event_type": "buy_item", "inventory": ["a"], "inventory": "[x]"}',
     b'{"event_type": 5}',
     b'{"event_type": null, "username": "ann"}',
     b'{"event_type": "Buy_Item", "username": "ann"}',
@@ -169,6 +172,7 @@ def store_dump():
         ("no such day", info("2025-02-30 10:00:00")),
         ("iso", info("2025-03-30T23:00:00")),
         ("listed", "[]"),
+        ("reopened", '],"values":[{"guild":"g"}'),
     ]
     sessions = [*zip(SESSION_IDS[:7], NAMES), ("second", "ann"), ("wraps", "day old")]
     return users, sessions

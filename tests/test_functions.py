@@ -61,6 +61,7 @@ def test_only_one_whole_json_object_is_accepted(spark):
     texts = [None, "", " ", "{", "}", "[]", "[{}]", "1", "null", '"{}"', "{}{}", "{},{}", "{},"]
     texts += ["{}]}", "{} x", "{'username': 'a'}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}']
     texts += ['{"a": "raw\nline"}', '{"inventory": 5, "a": }', '{}, {"_end_of_text": ""}]}']
+    texts += ['],"values":[{"username":"a"}', '{"username":"a"}],"values":[{"username":"b"}']
     assert parsed(spark, texts) == dict.fromkeys(texts)
 
 
@@ -72,6 +73,10 @@ def test_a_field_of_the_wrong_shape_does_not_harm_the_others(spark):
         '{"inventory": "sword", "username": "a"}': '{"username":"a"}',
         '{"inventory": {"username": "b"}, "username": "a"}': '{"username":"a"}',
         '{"inventory": ["x"], "inventory": 5}': "{}",
+        '{"inventory": ["x"], "inventory": "[x]"}': "{}",
+        '{"inventory": ["x"], "inventory": "\\u005b\\"x\\"]"}': "{}",
+        '{"user_info": {"guild": "g"}, "user_info": "{}", "username": "[a"}': '{"username":"[a"}',
+        '{"user_info": {"inventory": ["x"], "inventory": "[]"}}': '{"user_info":{}}',
         '{"inventory": 5, "inventory": ["x", 1]}': '{"inventory":["x","1"]}',
         '{"user_info": [{"guild": "g"}], "username": "a"}': '{"username":"a"}',
         '{"user_info": "{}", "inventory": "[]", "username": "a"}': '{"username":"a"}',
