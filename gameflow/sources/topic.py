@@ -41,14 +41,11 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record that is there now."""
-        reader = spark.read.schema(schemas.TOPIC_RECORDS)
-        records = reader.parquet(self.path, recursiveFileLookup=True)
-        return files.spread_if_small(records, self.path)
+        return spark.read.schema(schemas.TOPIC_RECORDS).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest on."""
-        records = stream_folder(spark, self.path, schemas.TOPIC_RECORDS, self.files_per_batch)
-        return files.spread_if_small(records, self.path)
+        return stream_folder(spark, self.path, schemas.TOPIC_RECORDS, self.files_per_batch)
 
     def publish(self, records: DataFrame, producer: str, batch_id: int = 0) -> None:
         """Add a batch of records, all or none. If a ``producer`` repeats one, it adds nothing."""

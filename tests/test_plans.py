@@ -32,6 +32,15 @@ def test_one_scan_of_the_needed_columns(plan_of, name, columns, shuffles):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("name", ["parse_topic_events", "route_requests"])
+def test_the_plan_does_not_depend_on_the_size_of_the_input(spark, data_root, name):
+    small, large = [
+        re.findall(r"\+- (\w+)", physical_plan(JOBS[name](spark, f"{data_root}/{scale}")))
+        for scale in ("sf0.01", "sf0.1")
+    ]
+    assert small == large
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(plan_of):
     assert plan_of("guild_membership").count("from_json(") == 1
 
