@@ -1,4 +1,9 @@
-"""Which item a player buys next, from their last purchase and their mix of earlier ones."""
+"""Which item a player buys next, from their last purchase and their mix of earlier ones.
+
+Each purchase has up to three candidates: the player's previous item, their favourite so far, and
+the item that most often followed the previous one in training. One model weighs any candidate by
+counts, which are rows of tables, so the catalog may be of any size.
+"""
 
 from datetime import datetime
 
@@ -7,12 +12,21 @@ from pyspark.sql import functions as F
 
 from gameflow.functions.clock import instant
 from gameflow.models import classifier
-from gameflow.operators.ordered import latest, look_back, total
+from gameflow.operators.joins import lookup, with_membership, with_share
+from gameflow.operators.ordered import greatest, latest, look_back, total
 from gameflow.schemas import EVENT_ORDER
 from gameflow.sources.scratch import stage
 
-# The model has a class and two features for each item.
-MAX_ITEMS = 100
+_FEATURES = (
+    "is_previous",
+    "is_favourite",
+    "is_previous AND is_favourite",
+    "coalesce(share, 0)",
+    "ln(bought)",
+    "IF(is_previous, ln(bought), 0)",
+    "IF(is_previous, previous.times / (bought + 1), 0)",
+    "IF(is_favourite, favourite.times / (bought + 1), 0)",
+)
 
 
 def predict_next_items(purchases: DataFrame, catalog: DataFrame, cutoff: datetime) -> DataFrame:
@@ -20,34 +34,45 @@ def predict_next_items(purchases: DataFrame, catalog: DataFrame, cutoff: datetim
 
     A prediction sees only the model and that player's earlier purchases of catalog items.
     """
-    items = sorted(item for (item,) in catalog.select("item_type").take(MAX_ITEMS + 1))
-    if len(items) > MAX_ITEMS:
-        raise ValueError(f"this model is meant for a catalog of at most {MAX_ITEMS} items")
-    names = F.lit(items).cast("array<string>")
-    numbers = range(len(items))
-
-    numbered = purchases.withColumn("item", F.array_position(names, F.col("item_type")) - 1)
-    folds = {f"bought_{item}": total(F.expr(f"bigint(item = {item})")) for item in numbers}
-    folds |= {"previous": latest("item"), "bought": total(F.lit(1))}
-    steps = look_back(numbered.where("item >= 0"), "username", EVENT_ORDER, folds)
-    steps = stage(steps.where("previous IS NOT NULL"))
-
-    features = ["ln(bought)"]
-    features += [f"previous = {item}" for item in numbers]
-    features += [f"(bought_{item} + 1) / (bought + {len(items)})" for item in numbers]
+    stocked = with_membership(purchases, "is_stocked", "item_type", catalog).where("is_stocked")
+    steps = stage(_with_history(stocked.select("username", "item_type", *EVENT_ORDER)))
     is_past = F.col("msg_ts") < instant(cutoff)
-    model = classifier.train(steps.where(is_past), features, "item", classes=len(items))
+
+    followers = steps.where(is_past).groupBy("previous_item", F.expr("item_type AS candidate"))
+    transitions = stage(with_share(followers.count(), "count", "previous_item"))
+    commonest = F.expr("max(struct(count, candidate)).candidate AS successor")
+    steps = lookup(steps, transitions.groupBy("previous_item").agg(commonest), "previous_item")
+    choices = "array_distinct(array_compact(array(previous_item, favourite.item_type, successor)))"
+    candidates = steps.selectExpr("*", f"explode({choices}) AS candidate").selectExpr(
+        "*",
+        "candidate = previous_item AS is_previous",
+        "candidate = favourite.item_type AS is_favourite",
+    )
+    candidates = stage(lookup(candidates, transitions, "previous_item", "candidate"))
+
+    model = classifier.train(candidates.where(is_past), _FEATURES, "candidate = item_type", 2)
+    facts = ("msg_partition", "msg_offset", "username", "previous_item")
     return (
-        model.with_probabilities(steps.where(~is_past))
-        .withColumns({"names": names, "probabilities": F.slice("probabilities", 1, len(items))})
-        .withColumn("probability", F.array_max("probabilities"))
+        model.with_probabilities(candidates.where(~is_past))
+        .groupBy(*facts, "item_type")
+        .agg(F.expr("max(struct(probabilities[1] AS probability, is_previous, candidate)) AS best"))
         .selectExpr(
-            "msg_partition",
-            "msg_offset",
-            "username",
-            "names[previous] AS previous_item",
+            *facts,
             "item_type AS actual_item",
-            "names[array_position(probabilities, probability) - 1] AS predicted_item",
-            "probability",
+            "best.candidate AS predicted_item",
+            "best.probability",
         )
     )
+
+
+def _with_history(purchases: DataFrame) -> DataFrame:
+    """Each purchase but a player's first, with how many items they had ``bought`` before it.
+
+    ``previous`` and ``favourite`` each hold an ``item_type`` and how many ``times`` it was bought.
+    """
+    holdings = purchases.withColumn("holding", F.to_json(F.array("username", "item_type")))
+    counted = look_back(holdings, "holding", EVENT_ORDER, {"held": total(F.lit(1))}).drop("holding")
+    tally = F.expr("struct(held + 1 AS times, msg_ts, item_type)")
+    folds = {"previous": latest(tally), "favourite": greatest(tally), "bought": total(F.lit(1))}
+    steps = look_back(counted, "username", EVENT_ORDER, folds).where("previous IS NOT NULL")
+    return steps.drop("held").withColumn("previous_item", F.col("previous.item_type"))

@@ -2,8 +2,8 @@
 
 Two guilds are related if players join them close together in their own sequence of guilds. A
 guild's score for a player is its affinity with the guilds that they have joined, plus a little for
-its popularity. All work is linear in the number of joins, whatever the size of a guild or of a
-player's history.
+its popularity. Training is linear in the number of joins, whatever the size of a guild or of a
+player's history, and every link that it finds counts.
 """
 
 from dataclasses import dataclass
@@ -16,9 +16,9 @@ from gameflow.operators.ordered import look_back, total
 from gameflow.schemas import EVENT_ORDER
 from gameflow.sources.scratch import stage
 
-_CONTEXT_GUILDS = 3
-# Weaker links are noise and shrink to nothing. A guild's shares sum to 1, so the model is sparse.
-_NOISE_SHARE = 0.01
+CONTEXT_GUILDS = 3
+# A link that this many players have made counts for half of its share.
+_HALF_TRUST_PLAYERS = 2
 _POPULARITY_WEIGHT = 0.1
 
 
@@ -41,9 +41,14 @@ def memberships(joins: DataFrame) -> DataFrame:
     return stage(numbered.drop(*EVENT_ORDER))
 
 
-def train(joined: DataFrame) -> GuildModel:
-    """Learn from ``memberships``."""
-    ahead = f"explode(sequence(step + 1, step + {_CONTEXT_GUILDS})) AS step"
+def train(joined: DataFrame, context: int = CONTEXT_GUILDS) -> GuildModel:
+    """Learn from ``memberships``, linking each guild to the next ``context`` that its player joined.
+
+    An affinity is a link's share of its guild's links, discounted if few players have made it.
+    """
+    if context < 1:
+        raise ValueError("the context must be at least one guild")
+    ahead = f"explode(sequence(step + 1, step + {context})) AS step"
     links = (
         joined.selectExpr("username", "guild_name AS earlier", ahead)
         .join(joined, ["username", "step"])
@@ -52,13 +57,13 @@ def train(joined: DataFrame) -> GuildModel:
         .count()
     )
     affinities = with_share(links, "count", "guild_name").selectExpr(
-        "guild_name", "related", f"share - {_NOISE_SHARE} AS affinity"
+        "guild_name", "related", f"share * count / (count + {_HALF_TRUST_PLAYERS}) AS affinity"
     )
     joiners = joined.groupBy("guild_name").agg(F.expr("-count(*) AS fewer"), F.expr("0 AS chart"))
     ranked = look_back(joiners, "chart", ["fewer", "guild_name"], {"rank": total(F.lit(1))})
     popularity = -F.col("fewer") / joined.groupBy().count().scalar()
     return GuildModel(
-        affinities.where("affinity > 0"),
+        affinities,
         stage(ranked.select("guild_name", "rank", popularity.alias("popularity"))),
     )
 

@@ -32,9 +32,15 @@ def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guild_recommendations(
-    spark: SparkSession, data_dir: str, as_of: datetime = DUMP_TIME
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DUMP_TIME,
+    context: int = recommendations.CONTEXT_GUILDS,
 ) -> DataFrame:
-    """Five new guilds for each player, learned from the joins before ``as_of``."""
+    """Five new guilds for each player, learned from the joins before ``as_of``.
+
+    Two guilds are related if a player joined them at most ``context`` guilds apart.
+    """
     earlier = topic_records(spark, data_dir).where(F.col("msg_ts") < instant(as_of))
     joined = recommendations.memberships(events.guild_joins(earlier))
-    return recommendations.suggest(recommendations.train(joined), joined)
+    return recommendations.suggest(recommendations.train(joined, context), joined)

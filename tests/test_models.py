@@ -1,6 +1,7 @@
 """The models on held-out data, against the simple guesses that they must keep up with."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from gameflow.plans import predictions, predictions_sql
 from gameflow.plans.defaults import DUMP_TIME
 from gameflow.sources.tables import topic_records
 from tests.samples import record
-from tests.support import assert_same_rows, records, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_tables
 
 SHARES = ["sword_share", "potion_share", "shield_share", "join_share"]
 
@@ -99,6 +100,21 @@ def test_next_items_can_be_predicted_without_any_past(spark, tmp_path):
     assert_same_rows(predicted.select("msg_offset", "predicted_item"), [(1, "sword"), (2, "sword")])
 
 
+def test_next_items_are_learned_for_a_catalog_of_a_thousand(spark, tmp_path):
+    items = [f"item {number}" for number in range(1000)]
+    walks = [(0, "ann"), (0, "bob"), (200_000, "cy")]
+    steps = [(seconds, name, item) for seconds, name in walks for item in items]
+    topic = [
+        record(offset, seconds, {"event_type": "buy_item", "username": name, "item_type": item})
+        for offset, (seconds, name, item) in enumerate(steps)
+    ]
+    folder = write_tables(tmp_path, topic_records=topic, item_catalog=[(it,) for it in items])
+
+    predicted = predictions.next_item_prediction(spark, folder)
+
+    assert_same_rows(predicted.select("previous_item", "predicted_item"), list(pairwise(items)))
+
+
 def test_players_are_nearest_to_their_own_segment(spark, large_dir):
     segmented = predictions.player_segments(spark, large_dir)
     players = with_facts_checked(segmented, predictions_sql.ACTION_SHARES, large_dir)
@@ -162,3 +178,13 @@ def test_suggestions_are_the_exact_top_of_all_guilds(spark, data_root):
             if guild not in own[username]
         ]
         assert list(rows.score) == pytest.approx(sorted(scores, reverse=True)[:5])
+
+
+def test_no_link_is_too_weak_to_count(spark):
+    visits = [(f"p{n}", guild, step) for n in range(150) for step, guild in enumerate(["hub", f"g{n}"])]
+    visits.append(("p0", "far", 2))
+    joined = frame(spark, visits, "username string, guild_name string, step bigint")
+
+    for context, neighbours in [(1, 150), (2, 151)]:
+        affinities = recommendations.train(joined, context).affinities
+        assert affinities.where("guild_name = 'hub' AND affinity > 0").count() == neighbours
