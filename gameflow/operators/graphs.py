@@ -1,14 +1,15 @@
 """Iterative graph algorithms as joins and aggregations.
 
 No node's neighbours are ever collected, so hubs do no harm. Iterations are staged in the shared
-folder, which keeps plans short and lets the work survive the loss of an executor.
+folder, which keeps plans short and lets the work survive the loss of an executor. Each is released
+once the next is stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameflow.operators.joins import Salts, choose_salts, lookup, with_share
-from gameflow.sources.scratch import stage
+from gameflow.sources.scratch import advance, release, stage
 
 _STEPS_PER_STAGE = 10
 
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where("a != b")
     links = stage(links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _is_stars(links):
-        links = stage(_small_star(stage(_large_star(links))))
+        links = advance(advance(links, _large_star), _small_star)
     return links.selectExpr("high AS node", "low AS root")
 
 
@@ -48,17 +49,20 @@ def page_rank(
     links = stage(arcs.union(nodes.selectExpr("node", "node", "NULL")))
     start = links.where("rate IS NULL").selectExpr("node", "1D AS mass")
     salts = choose_salts(links, start, "node")
+    masses = stage(_flow(start, links, salts))
     while True:
-        masses = stage(_flow(start, links, salts))
         count, whole, gained, moved = masses.selectExpr(
             "count(*)", "sum(mass)", "sum(mass - before)", "sum(abs(mass - before))"
         ).first()
         if not count or moved * damping <= tolerance * whole * (1 - damping):
+            release(links)
             return masses.select("node", (F.col("mass") / whole).alias("score"), "in_degree")
         # At the solution, the mass that a step does not pass on equals the mass that it puts in.
         # Scaling to that removes the part of the error that would otherwise fade most slowly.
         scale = count / (count - gained)
         start = masses.select("node", (1 + (F.col("mass") - 1) * scale).alias("mass"))
+        earlier, masses = masses, stage(_flow(start, links, salts))
+        release(earlier)
 
 
 def _flow(masses: DataFrame, links: DataFrame, salts: Salts) -> DataFrame:

@@ -16,6 +16,7 @@ TOPIC_RECORDS = """
 """
 USER_RECORDS = "username string, user_info string"
 SESSION_RECORDS = "session_id string, username string"
+STORE_ENTRIES = "entry_key string, entry_value string"
 ACCESS_LOG = "line_id bigint, server_name string, line_text string"
 ITEM_CATALOG = "item_type string"
 

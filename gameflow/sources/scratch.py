@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from gameflow.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -33,9 +35,27 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     true size on which it decides whether a join may broadcast.
     """
     spark = spark or rows.sparkSession
+    return _store(rows, spark, new_folder(spark, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove whatever it staged on the way there."""
     folder = new_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scope(spark):
+        return _store(compute(), spark, folder)
+
+
+def advance(staged: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stage ``step(staged)`` and release ``staged``, so that a loop keeps one table at a time."""
+    following = stage(step(staged))
+    release(staged)
+    return following
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove tables that ``stage`` returned. Nothing may read them afterwards."""
+    for table in staged:
+        _remove(table.sparkSession, _folder_of.pop(table))
 
 
 @contextmanager
@@ -47,15 +67,26 @@ def scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _remove(spark, folder)
+
+
+def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[staged] = folder
+    return staged
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
