@@ -22,6 +22,12 @@ def beginning_of_time() -> Column:
     return F.expr("TIMESTAMP '0001-01-01 00:00:00Z'")
 
 
+def is_within(ts: str, first_micros: int, last_micros: int | None = None) -> Column:
+    """Whether the column ``ts`` lies in a closed period, in a form that a Parquet scan can use."""
+    first, last = (F.timestamp_micros(F.lit(end)) for end in (first_micros, last_micros))
+    return F.col(ts) >= first if last_micros is None else F.col(ts).between(first, last)
+
+
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that does not exceed the integer ``value``."""
     return value - F.pmod(value, F.lit(step))

@@ -1,55 +1,90 @@
-"""Exactly-once output for ``foreachBatch``: one Parquet folder per batch.
+"""Exactly-once output for ``foreachBatch``: one Parquet folder per batch, merged as they pile up.
 
-A batch is written under a hidden name and then renamed, so readers see all of it or none of it. A
+A folder is written under a hidden name and then renamed, so readers see all of it or none of it. A
 batch that Spark runs again after a failure finds its folder and writes nothing. Like Spark's own
 checkpoints, this needs a file system whose renames are atomic.
 """
 
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gameflow.sources import files
 
-_NAME = re.compile(r"batch-(\d+)(?:_(.+))?")
+_NAME = re.compile(r"(?:batch|merged-(\d+))-(-?\d+)(?:_(.+))?")
 
 
 @dataclass(frozen=True)
 class BatchFolder:
-    """A committed batch. ``tag`` is a short note that its writer left in the folder's name."""
+    """The batches from ``first_id`` to ``batch_id``. ``tag`` is a short note by their writer."""
 
+    first_id: int
     batch_id: int
     path: str
     tag: str | None
 
 
-def committed(spark: SparkSession, root: str, before: int | None = None) -> list[BatchFolder]:
-    """The batches under ``root``, oldest first; with ``before``, only those with a lower id."""
+def listed(spark: SparkSession, root: str) -> list[BatchFolder]:
+    """Every finished folder under ``root``, even those that a merged one has superseded."""
     names = filter(None, map(_NAME.fullmatch, files.children(spark, root)))
-    batches = [BatchFolder(int(name[1]), f"{root}/{name[0]}", name[2]) for name in names]
-    return [batch for batch in batches if before is None or batch.batch_id < before]
+    return [BatchFolder(int(it[1] or it[2]), int(it[2]), f"{root}/{it[0]}", it[3]) for it in names]
+
+
+def current(folders: Iterable[BatchFolder], before: int | None = None) -> list[BatchFolder]:
+    """The fewest ``folders`` that hold each batch, or each with an id below ``before``, in order."""
+    chosen: list[BatchFolder] = []
+    too_new: list[BatchFolder] = []
+    for folder in sorted(folders, key=lambda folder: (folder.first_id, -folder.batch_id)):
+        if before is not None and folder.batch_id >= before:
+            too_new.append(folder)
+        elif not chosen or folder.first_id > chosen[-1].batch_id:
+            chosen.append(folder)
+    starts = {folder.first_id for folder in chosen}
+    for folder in too_new:
+        if folder.first_id < before and folder.first_id not in starts:
+            raise ValueError(f"the state before batch {before} has been merged into {folder.path}")
+    return chosen
+
+
+def committed(spark: SparkSession, root: str, before: int | None = None) -> list[BatchFolder]:
+    """The ``current`` folders under ``root``."""
+    return current(listed(spark, root), before)
 
 
 def next_batch_id(spark: SparkSession, root: str) -> int:
     """The id after that of the last batch under ``root``."""
-    return max((batch.batch_id + 1 for batch in committed(spark, root)), default=0)
+    return max((batch.batch_id + 1 for batch in listed(spark, root)), default=0)
 
 
-def commit(rows: DataFrame, root: str, batch_id: int, tag: str | None = None) -> BatchFolder:
-    """Write ``rows`` as batch ``batch_id`` under ``root``, unless that batch is already there."""
-    spark = rows.sparkSession
-    for last in committed(spark, root)[-1:]:
+def find(folders: Iterable[BatchFolder], batch_id: int) -> BatchFolder | None:
+    """The folder of a batch that is about to be written, if an earlier attempt has left one."""
+    for last in current(folders)[-1:]:
+        if last.batch_id > batch_id:
+            raise ValueError(f"{last.path} is ahead of batch {batch_id}: it has another checkpoint")
         if last.batch_id == batch_id:
             return last
-        if last.batch_id > batch_id:
-            raise ValueError(f"{root} is ahead of batch {batch_id}: it has another checkpoint")
+    return None
+
+
+def commit(rows: DataFrame, root: str, batch_id: int, tag: str | None = None) -> BatchFolder:
+    """Write ``rows`` as batch ``batch_id`` under ``root``, unless that batch is already there."""
+    done = find(listed(rows.sparkSession, root), batch_id)
+    return done or write(rows, root, batch_id, batch_id, tag)
+
+
+def write(
+    rows: DataFrame, root: str, first_id: int, batch_id: int, tag: str | None, **options: int
+) -> BatchFolder:
+    """Write a new folder of one batch, or of several merged, with the Parquet ``options``."""
     pending = pending_folder(root)
-    rows.write.parquet(pending)
-    path = f"{root}/batch-{batch_id:010d}" + (f"_{tag}" if tag else "")
-    files.rename(spark, pending, path)
-    return BatchFolder(batch_id, path, tag)
+    rows.write.options(**options).parquet(pending)
+    kind = "batch" if first_id == batch_id else f"merged-{first_id:010d}"
+    path = f"{root}/{kind}-{batch_id:010d}" + (f"_{tag}" if tag else "")
+    files.rename(rows.sparkSession, pending, path)
+    return BatchFolder(first_id, batch_id, path, tag)
 
 
 def pending_folder(root: str) -> str:

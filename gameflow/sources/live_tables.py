@@ -1,117 +1,183 @@
 """Parquet tables that a job adds to or updates batch by batch.
 
-Both kinds can be read as they stood before a given batch. A batch that is run again after a failure
+Both kinds can be read as they stood before the last batch. A batch that is run again after a failure
 therefore starts from the same state and produces the same rows.
+
+Folders are merged like the digits of a counter: ten batches into one, ten of those into one, and so
+on. So their number, and the number of times that a row is written, grow only with the digits of the
+batch id, and a merge leaves all older folders as they are.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, field
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gameflow.sources import batch_folders, tables
+from gameflow.sources import batch_folders, files, tables
 from gameflow.sources.batch_folders import BatchFolder
 
-_SNAPSHOT = "snapshot"
+_BUCKETS = 1 << 14
+# A read skips or takes whole row groups, so small ones keep it close to the rows that it wants.
+_PARQUET_OPTIONS = {"parquet.block.size": 8 << 20}
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that only grows. A batch can note its newest time, so that readers can skip it."""
+class _LiveTable(ABC):
+    """A superseded folder outlasts its merge by ``merge_every`` batches, for readers still at work.
+
+    It is then removed if this object wrote it. The few that an earlier run left are only ignored.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    _: KW_ONLY
+    merge_every: int = 10
+    _written: set[BatchFolder] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def next_batch_id(self) -> int:
+        """The id for a batch that does not come from a stream."""
+        return batch_folders.next_batch_id(self.spark, self.path)
+
+    @abstractmethod
+    def _merged(self, parts: Sequence[BatchFolder], are_oldest: bool) -> DataFrame:
+        """The rows of one folder that can stand for consecutive ``parts``."""
+
+    def _commit(self, batch_id: int, rows: DataFrame, newest: int | None = None) -> BatchFolder:
+        folders = batch_folders.listed(self.spark, self.path)
+        if done := batch_folders.find(folders, batch_id):
+            return done
+        current = batch_folders.current(folders)
+        for _, group in groupby(current, lambda folder: self._age(folder, batch_id)):
+            if len(parts := list(group)) > 1:
+                tags = [part.tag for part in parts]
+                merged = self._merged(parts, are_oldest=parts[0] == current[0])
+                newest_part = max(map(int, tags)) if all(tags) else None
+                self._write(merged, parts[0].first_id, parts[-1].batch_id, newest_part)
+                self._retire(set(folders) - set(current))
+        return self._write(rows, batch_id, batch_id, newest)
+
+    def _age(self, folder: BatchFolder, batch_id: int) -> tuple[int, int]:
+        """The highest digit in which the folder's id differs from ``batch_id``, and its value."""
+        unit = 1
+        while folder.batch_id // (unit * self.merge_every) < batch_id // (unit * self.merge_every):
+            unit *= self.merge_every
+        return unit, folder.batch_id // unit
+
+    def _write(self, rows: DataFrame, first_id: int, last_id: int, newest: int | None) -> BatchFolder:
+        tag = None if newest is None else str(newest)
+        folder = batch_folders.write(rows, self.path, first_id, last_id, tag, **_PARQUET_OPTIONS)
+        self._written.add(folder)
+        return folder
+
+    def _retire(self, superseded: set[BatchFolder]) -> None:
+        for folder in sorted(self._written & superseded, key=lambda folder: folder.first_id):
+            system, location = files.locate(self.spark, folder.path)
+            system.delete(location, True)
+            self._written.remove(folder)
+
+    def _read(self, batches: Sequence[BatchFolder], *more_columns: str) -> DataFrame:
+        schema = ", ".join([self.schema, *more_columns])
+        if not batches:
+            return tables.empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*[batch.path for batch in batches])
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+
+@dataclass(frozen=True)
+class AppendTable(_LiveTable):
+    """A table that only grows. A batch can note its newest time, so that readers can skip it."""
 
     def append(self, batch_id: int, rows: DataFrame, newest_micros: int | None = None) -> DataFrame:
         """Add a batch whose rows are no newer than ``newest_micros``, and return it as stored."""
-        tag = None if newest_micros is None else str(newest_micros)
-        batch = batch_folders.commit(_as_declared(rows, self.schema), self.path, batch_id, tag)
-        return _read(self.spark, [batch], self.schema)
+        return self._read([self._commit(batch_id, rows.select(self._columns()), newest_micros)])
 
     def read(self, before: int | None = None, since_micros: int | None = None) -> DataFrame:
-        """The batches before ``before`` that may hold a row from ``since_micros`` on."""
+        """The folders of the batches before ``before`` that may hold a row from ``since_micros`` on."""
         batches = batch_folders.committed(self.spark, self.path, before)
         if since_micros is not None:
             batches = [each for each in batches if not each.tag or int(each.tag) >= since_micros]
-        return _read(self.spark, batches, self.schema)
+        return self._read(batches)
 
-    def next_batch_id(self) -> int:
-        """The id for a batch that does not come from a stream."""
-        return batch_folders.next_batch_id(self.spark, self.path)
+    def _merged(self, parts: Sequence[BatchFolder], are_oldest: bool) -> DataFrame:
+        return self._read(parts)
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, into which each batch writes only the rows that it changes.
+class KeyedTable(_LiveTable):
+    """A table with one row per ``key``, into which each batch writes only the rows that it changes.
 
-    Readers take each key from the last batch that has it. Every ``snapshot_every`` batches the
-    whole table is written instead, which bounds the number of folders that a reader merges.
+    Readers take each key from the last batch that has it. Files are sorted by a bucket, which is a
+    hash of the first key column, so a read of a few keys skips all row groups but theirs.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
     key: Sequence[str]
-    snapshot_every: int = 30
 
     def begin_with(self, rows: DataFrame) -> None:
         """Make ``rows`` batch 0 of a new table. A table that has begun already is left alone."""
         if self.next_batch_id() == 0:
-            self.upsert(0, rows)
+            self._commit(0, self._in_bucket_order(self._as_changes(rows, 0)))
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Delete the keys that ``removed`` lists, then insert or replace ``rows``."""
-        changes = _as_declared(rows, self.schema).selectExpr("*", "false AS _removed")
+        """Delete the rows, or just keys, that ``removed`` lists, then insert or replace ``rows``."""
+        changes = self._as_changes(rows.select(self._columns()), batch_id)
         if removed is not None:
-            gone = removed.selectExpr(*self.key, "true AS _removed")
+            gone = self._as_changes(removed, batch_id, is_removal=True)
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.selectExpr("*", f"{batch_id}L AS _batch_id")
-        earlier = self._current_batches(batch_id)
-        if len(earlier) < self.snapshot_every:
-            batch_folders.commit(changes, self.path, batch_id)
-        else:
-            everything = self._newest(self._changes(earlier).unionByName(changes))
-            batch_folders.commit(everything.where("NOT _removed"), self.path, batch_id, _SNAPSHOT)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        self._commit(batch_id, changes.sortWithinPartitions("_bucket"))
+
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        lasting: Column | None = None,
+    ) -> DataFrame:
         """The table as it stood before batch ``before``, or as it is now.
 
-        ``matching`` holds some of the key columns, and narrows the read before anything is merged.
+        Two filters reach the scan. ``matching`` holds values of the first key column, and perhaps
+        of others. ``lasting`` is a condition that stays true of a key once it is, even on removal.
         """
-        batches = self._current_batches(before)
+        batches = batch_folders.committed(self.spark, self.path, before)
         rows = self._changes(batches)
-        if matching is not None:
+        if lasting is not None:
+            rows = rows.where(lasting)
+        if matching is not None and batches:
+            buckets = matching.select(F.array_join(F.collect_set(self._bucket()), ",")).first()[0]
+            rows = rows.where(f"_bucket IN ({buckets or 'NULL'})")
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(batches) > 1:
             rows = self._newest(rows)
-        return rows.where("NOT _removed").drop("_removed", "_batch_id")
+        return rows.where("NOT _removed").select(self._columns())
 
-    def next_batch_id(self) -> int:
-        """The id for a change that does not come from a stream."""
-        return batch_folders.next_batch_id(self.spark, self.path)
+    def _merged(self, parts: Sequence[BatchFolder], are_oldest: bool) -> DataFrame:
+        newest = self._newest(self._in_bucket_order(self._changes(parts)))
+        return newest.where("NOT _removed") if are_oldest else newest
 
-    def _current_batches(self, before: int | None) -> list[BatchFolder]:
-        batches = batch_folders.committed(self.spark, self.path, before)
-        snapshots = [index for index, batch in enumerate(batches) if batch.tag == _SNAPSHOT]
-        return batches[max(snapshots, default=0) :]
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(_BUCKETS))
+
+    def _as_changes(self, rows: DataFrame, batch_id: int, is_removal: bool = False) -> DataFrame:
+        return rows.select(
+            *[name for name in self._columns() if name in rows.columns],
+            F.lit(is_removal).alias("_removed"),
+            F.expr(f"{batch_id}L AS _batch_id"),
+            self._bucket().alias("_bucket"),
+        )
 
     def _changes(self, batches: Sequence[BatchFolder]) -> DataFrame:
-        return _read(self.spark, batches, f"{self.schema}, _removed boolean, _batch_id bigint")
+        return self._read(batches, "_removed boolean", "_batch_id bigint", "_bucket int")
+
+    def _in_bucket_order(self, changes: DataFrame) -> DataFrame:
+        order = ["_bucket", *self.key]
+        return changes.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch_id"), "_removed")
-        aged = changes.withColumn("_age", F.row_number().over(newest_first))
+        versions = Window.partitionBy("_bucket", *self.key).orderBy(F.desc("_batch_id"), "_removed")
+        aged = changes.withColumn("_age", F.row_number().over(versions))
         return aged.where("_age = 1").drop("_age")
-
-
-def _as_declared(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.selectExpr(*StructType.fromDDL(schema).names)
-
-
-def _read(spark: SparkSession, batches: Sequence[BatchFolder], schema: str) -> DataFrame:
-    if not batches:
-        return tables.empty(spark, schema)
-    return spark.read.schema(schema).parquet(*[batch.path for batch in batches])

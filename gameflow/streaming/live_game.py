@@ -6,8 +6,8 @@ records of the accounts that it touches, and writes back only those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gameflow.functions.clock import is_within
 from gameflow.operators import publishing
 from gameflow.operators.expiry import INTENDED_RULE, IdleRule
 from gameflow.operators.joins import lookup
@@ -19,7 +19,7 @@ from gameflow.sources import files
 from gameflow.sources.live_tables import AppendTable, KeyedTable
 from gameflow.sources.scratch import stage
 from gameflow.sources.topic import Topic
-from gameflow.streaming.runner import LiveJob
+from gameflow.streaming.runner import LiveJob, micros_spanned
 
 _REPLAYED_COLUMNS = (
     *("request_id", "request_ts", "action", "path_arg"),
@@ -90,10 +90,9 @@ class LiveGame(LiveJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        at = F.unix_micros("request_ts")
-        oldest, newest = rows.agg(F.min(at), F.max(at)).first()
+        oldest, newest = micros_spanned(rows, "request_ts")
         # Copies of a request share its time, so only batches that reach that far can hold one.
-        decided = self.outcomes.read(version, since_micros=oldest).where(at >= oldest)
+        decided = self.outcomes.read(version, oldest).where(is_within("request_ts", oldest, newest))
         fresh = lookup(rows, decided.select("request_id"), "request_id", how="left_anti")
 
         start = self.store.named_by(rows, before=version)

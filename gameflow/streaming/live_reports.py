@@ -1,10 +1,14 @@
-"""Reports that follow the event topic. None of them depends on where batches begin and end."""
+"""Reports that follow the event topic. None of them depends on where batches begin and end.
+
+None has a watermark, so no record is ever too late, and one with a wrong date harms no other. A
+batch reads back only the part of its table that its own keys and times can reach.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameflow import game
-from gameflow.functions.clock import MICROS_PER_SECOND, floor_to, utc_hour
+from gameflow.functions.clock import MICROS_PER_SECOND, floor_to, is_within, utc_hour
 from gameflow.functions.ordering import pair_number
 from gameflow.operators import activity, events, guilds
 from gameflow.operators.joins import lookup
@@ -12,10 +16,7 @@ from gameflow.operators.purchases import purchases_after_joins
 from gameflow.operators.routing import with_session_id
 from gameflow.sources.live_tables import AppendTable, KeyedTable
 from gameflow.sources.scratch import stage
-from gameflow.streaming.runner import LiveJob
-
-# Records may be a full day behind the newest one. Spark ignores those at or behind the watermark.
-WATERMARK_DELAY = "25 hours"
+from gameflow.streaming.runner import LiveJob, micros_spanned
 
 _POSITION = "msg_partition int, msg_offset bigint"
 
@@ -23,66 +24,58 @@ _POSITION = "msg_partition int, msg_offset bigint"
 class HourlyPurchases(LiveJob):
     """Keeps ``counts``: each item's purchases per hour. Late records count in their own hour."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         schema = """
             window_start timestamp, item_type string, purchases bigint, last_purchase_ts timestamp
         """
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["window_start", "item_type"])
-        self._delay = delay
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        bought = events.read_events(source, "item_type", types=[game.BUY])
-        return (
-            _with_watermark(bought, self._delay)
-            .withColumn("window_start", utc_hour("msg_ts"))
-            .groupBy(F.window("watched_ts", "1 hour"), "window_start", "item_type")
-            .agg(F.expr("count(*) AS purchases"), F.expr("max(msg_ts) AS last_purchase_ts"))
-            .drop("window")
+        return events.read_events(source, "item_type", types=[game.BUY]).select(
+            utc_hour("msg_ts").alias("window_start"),
+            "item_type",
+            F.expr("1L AS purchases"),
+            F.expr("msg_ts AS last_purchase_ts"),
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch_id, rows)
+        stored = self.counts.read(batch_id, matching=rows.select("window_start"))
+        both = rows.selectExpr("*", "true AS is_new").unionByName(stored, allowMissingColumns=True)
+        totals = both.groupBy(*self.counts.key).agg(
+            F.expr("sum(purchases) AS purchases"),
+            F.expr("max(last_purchase_ts) AS last_purchase_ts"),
+            F.expr("bool_or(is_new) AS has_changed"),
+        )
+        self.counts.upsert(batch_id, totals.where("has_changed"))
 
 
 class UniqueEvents(LiveJob):
     """Keeps ``events``: one row for each set of records with the same time and the same bytes.
 
-    Copies are aggregated rather than dropped one by one, because an aggregation merges them before
-    the shuffle, and a flood of resends then costs no more than one per task.
+    A batch's copies are aggregated, which merges a flood of them before the shuffle. What is left
+    is compared with the stored events of the same period.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         schema = "msg_ts timestamp, value_sha256 string, event_type string, username string"
         self.events = AppendTable(spark, f"{folder}/events", f"{schema}, {_POSITION}")
-        self._delay = delay
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        identity = ["msg_ts", "value_sha256", "event_type", "username"]
-        position = pair_number("msg_partition", "msg_offset")
-        # In a stream, the current time is that of the batch, and is kept in the checkpoint.
-        marks = {"value_sha256": F.sha2("msg_value", 256), "batch_ts": F.current_timestamp()}
-        return (
-            events.read_events(source, "username", keep=["msg_value"])
-            .withColumns(marks)
-            .transform(_with_watermark, self._delay)
-            .groupBy("watched_ts", *identity)
-            .agg(
-                F.expr("min(msg_partition) AS msg_partition"),
-                F.expr(f"min_by(msg_offset, {position}) AS msg_offset"),
-                F.expr("min(batch_ts) = max(batch_ts) AS is_first_batch"),
-            )
-            .where("is_first_batch")
-            .drop("watched_ts", "is_first_batch")
-        )
+        read = events.read_events(source, "username", keep=["msg_value"])
+        return read.withColumn("value_sha256", F.sha2("msg_value", 256)).drop("msg_value")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self.events.append(batch_id, rows)
+        identity = ["msg_ts", "value_sha256"]
+        position = pair_number("msg_partition", "msg_offset")
+        firsts = rows.groupBy(*identity, "event_type", "username").agg(
+            F.expr("min(msg_partition) AS msg_partition"),
+            F.expr(f"min_by(msg_offset, {position}) AS msg_offset"),
+        )
+        oldest, newest = micros_spanned(rows, "msg_ts")
+        stored = self.events.read(batch_id, oldest).where(is_within("msg_ts", oldest, newest))
+        self.events.append(batch_id, firsts.join(stored, identity, "left_anti"), newest)
 
 
 class GuildRoster(LiveJob):
@@ -125,8 +118,11 @@ class PlaySessions(LiveJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         reach = f"unix_seconds(min(msg_ts)) - {game.IDLE_LIMIT_SECONDS} AS reaches_back_to"
+        oldest, _ = micros_spanned(rows, "msg_ts")
+        # A session's end only moves on, so every later version of a recent one is recent too.
+        is_recent = is_within("end_ts", oldest - (game.IDLE_LIMIT_SECONDS + 1) * MICROS_PER_SECOND)
         reached = stage(
-            self.sessions.read(batch_id, matching=rows.select("username"))
+            self.sessions.read(batch_id, matching=rows.select("username"), lasting=is_recent)
             .join(rows.groupBy("username").agg(F.expr(reach)), "username")
             .where("unix_seconds(end_ts) >= reaches_back_to")
             .drop("reaches_back_to")
@@ -157,17 +153,17 @@ class JoinsThenPurchases(LiveJob):
         return events.player_actions(source, "guild_name")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        at = F.unix_micros("msg_ts")
-        oldest, newest = rows.agg(F.min(at), F.max(at)).first()
+        oldest, newest = micros_spanned(rows, "msg_ts")
         self._actions.append(batch_id, rows, newest)
         width = max(1, self._within_seconds * MICROS_PER_SECOND)
-        slot = floor_to(at, width)
+        slot = floor_to(F.unix_micros("msg_ts"), width)
         nearby = (
             rows.selectExpr("*", "explode(array(-1L, 0L, 1L)) AS shift")
             .groupBy("username", (slot + F.col("shift") * width).alias("slot"))
             .agg(F.expr("min(shift) <= 0 AS has_changed"))
         )
-        logged = self._actions.read(batch_id + 1, since_micros=oldest - 2 * width)
+        since, until = oldest - 2 * width, newest + 2 * width
+        logged = self._actions.read(batch_id + 1, since).where(is_within("msg_ts", since, until))
         needed = lookup(logged.withColumn("slot", slot), nearby, "username", "slot", how="inner")
         needed = needed.where(f"has_changed OR event_type = '{game.BUY}'")
         self.joins.upsert(batch_id, purchases_after_joins(needed, self._within_seconds))
@@ -192,13 +188,3 @@ class AttributedLogins(LiveJob):
                               ELSE 'matched' END AS attribution"""
         owned = lookup(rows, self._sessions, "session_id")
         self.logins.append(batch_id, owned.selectExpr("*", attribution))
-
-
-def _with_watermark(rows: DataFrame, delay: str) -> DataFrame:
-    """Add ``watched_ts``, by which state is dropped once it is ``delay`` behind the newest record.
-
-    It is the record's time, raised to just after the epoch. That is where a watermark starts, and
-    anything older would be ignored even in the first batch.
-    """
-    watched = F.greatest("msg_ts", F.timestamp_seconds(F.lit(1)))
-    return rows.withColumn("watched_ts", watched).withWatermark("watched_ts", delay)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gameflow import game
@@ -29,6 +30,11 @@ def start(writer: DataStreamWriter, name: str, checkpoint: str, trigger: Trigger
     return writer.trigger(**trigger).start(queryName=unique_name, checkpointLocation=checkpoint)
 
 
+def micros_spanned(rows: DataFrame, ts: str) -> tuple[int, int]:
+    """The oldest and the newest time in a column of a batch, in microseconds since the epoch."""
+    return tuple(rows.select(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first())
+
+
 class LiveJob(ABC):
     """A stream that keeps tables in a folder up to date, one micro-batch at a time.
 

@@ -11,7 +11,6 @@ from gameflow.sources import tables
 from gameflow.sources.topic import FolderTopic, stream_folder
 from gameflow.streaming import live_reports
 from gameflow.streaming.live_game import LiveGame
-from gameflow.streaming.runner import UNTIL_CAUGHT_UP
 from tests import samples
 from tests.game_model import Game
 from tests.samples import Request, at, record
@@ -107,16 +106,25 @@ def test_a_report_survives_disorder_and_a_crash(spark, tmp_path, job_class, resu
     assert_same_rows(result(job), expected)
 
 
-@pytest.mark.parametrize("job_class", [live_reports.HourlyPurchases, live_reports.UniqueEvents])
-def test_state_is_kept_only_for_the_last_day(spark, tmp_path, job_class):
-    hourly = [record(hour, hour * 3600 + 1, {"event_type": "buy_item"}) for hour in range(100)]
-    topic = FolderTopic(write_file(tmp_path / "topic.parquet", hourly, schemas.TOPIC_RECORDS))
+@pytest.mark.parametrize(
+    ("job_class", "total", "expected"),
+    [
+        (live_reports.HourlyPurchases, lambda job: job.counts.read().groupBy().sum("purchases"), 18),
+        (live_reports.UniqueEvents, lambda job: job.events.read().groupBy().count(), 12),
+    ],
+    ids=["hourly purchases", "unique events"],
+)
+def test_a_record_from_the_future_hides_no_later_one(spark, tmp_path, job_class, total, expected):
+    hours = [[0, 30 * 24], [0, 1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 6, 7, 8, 9, 10]]
+    batches = [
+        [record(1000 * number + hour, hour * 3600, {"event_type": "buy_item"}) for hour in batch]
+        for number, batch in enumerate(hours)
+    ]
     job = job_class(spark, str(tmp_path))
 
-    query = job.start(topic.read_stream(spark), f"{tmp_path}/checkpoint", UNTIL_CAUGHT_UP)
-    query.awaitTermination()
+    feed(job, tmp_path, schemas.TOPIC_RECORDS, batches)
 
-    assert 24 < query.lastProgress.stateOperators[0].numRowsTotal <= 26
+    assert tuples(total(job)) == [(expected,)]
 
 
 def test_a_late_action_joins_two_sessions(spark, tmp_path):
