@@ -118,10 +118,14 @@ def redacted_account_events(records: DataFrame) -> DataFrame:
 
 
 def dump(records: DataFrame) -> DataFrame:
-    """Every record as text, with the offset at which a later read of its partition would go on."""
+    """Every record as text, with the offset at which a later read of its partition would go on.
+
+    The ends are fixed first. What a live topic gains after that is left for the later read.
+    """
     ends = records.groupBy("msg_partition").agg(F.expr("max(msg_offset) + 1 AS end_offset"))
     # Staged, the ends are known to be few, and the records need no shuffle.
-    return lookup(records, stage(ends), "msg_partition").select(
+    bounded = lookup(records, stage(ends), "msg_partition").where("msg_offset < end_offset")
+    return bounded.select(
         *_POSITION,
         value_text().alias("value_text"),
         F.octet_length("msg_value").cast("bigint").alias("value_bytes"),

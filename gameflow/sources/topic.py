@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 from gameflow import game, schemas
 from gameflow.sources import batch_folders, files
 
-# The Kafka connector's name for each column of a topic record.
+# Spark's Kafka sink can't set a record's time, so it travels in this header, in microseconds.
+TIME_HEADER = "event_micros"
+
+_TIME_TEXT = f"string(get(filter(headers, header -> header.key = '{TIME_HEADER}'), 0).value)"
+_SENT_TIME = f"timestamp_micros(try_cast({_TIME_TEXT} AS bigint))"
+_BATCHES_PER_FOLDER = 1000
+
+# Each column of a topic record, as SQL over those of the Kafka connector.
 _KAFKA_COLUMNS = {
     "msg_offset": "offset",
     "msg_partition": "partition",
     "topic": "topic",
     "msg_key": "key",
     "msg_value": "value",
-    "msg_ts": "timestamp",
-    "ts_type": "timestampType",
+    "msg_ts": f"coalesce({_SENT_TIME}, timestamp)",
+    "ts_type": f"IF({_SENT_TIME} IS NULL, timestampType, 0)",
 }
 
 
@@ -50,7 +57,8 @@ class FolderTopic:
     def publish(self, records: DataFrame, producer: str, batch_id: int = 0) -> None:
         """Add a batch of records, all or none. If a ``producer`` repeats one, it adds nothing."""
         own_folder = f"{self.path}/producer-{sha256(producer.encode()).hexdigest()[:16]}"
-        batch_folders.commit(records, own_folder, batch_id)
+        # Consumers follow the files, so none may be merged. Subfolders keep each listing short.
+        batch_folders.commit(records, f"{own_folder}/{batch_id // _BATCHES_PER_FOLDER}", batch_id)
 
 
 @dataclass(frozen=True)
@@ -76,8 +84,9 @@ class KafkaTopic:
         return _from_kafka(spark.readStream.load(format="kafka", **options))
 
     def publish(self, records: DataFrame, producer: str, batch_id: int = 0) -> None:
-        """Send records at least once. They get new positions, and the time of sending."""
-        messages = records.selectExpr("msg_key AS key", "msg_value AS value")
+        """Send records at least once. They get new positions, and keep their time."""
+        header = f"struct('{TIME_HEADER}' AS key, binary(string(unix_micros(msg_ts))) AS value)"
+        messages = records.selectExpr("msg_key key", "msg_value value", f"array({header}) headers")
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         messages.write.save(format="kafka", mode="append", **options)
 
@@ -86,6 +95,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             # Offset ranges are split, so that a topic with few partitions still uses every core.
             "minPartitions": spark.sparkContext.defaultParallelism,
             **self.options,
@@ -118,4 +128,4 @@ def stream_folder(
 
 
 def _from_kafka(messages: DataFrame) -> DataFrame:
-    return messages.select(*[F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()])
+    return messages.select(*[F.expr(sql).alias(name) for name, sql in _KAFKA_COLUMNS.items()])

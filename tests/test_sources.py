@@ -1,19 +1,22 @@
 """Scratch folders, live tables and topics."""
 
+import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gameflow import schemas
-from gameflow.operators import store, user_table
+from gameflow.operators import events, store, user_table
 from gameflow.session import side_by_side
 from gameflow.sources import files, scratch, tables
 from gameflow.sources.live_tables import AppendTable, KeyedTable
 from gameflow.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tests import samples
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings, tuples
 
 SCHEMA = "key string, value int"
 
@@ -77,7 +80,7 @@ def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
 
 
 def test_a_keyed_table_can_be_read_as_of_any_batch(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=2)
     changes = [
         ({"a": 1, "b": 1, None: 1}, []),
         ({"a": 2}, ["b"]),
@@ -95,6 +98,50 @@ def test_a_keyed_table_can_be_read_as_of_any_batch(spark, tmp_path):
     assert_same_rows(table.read(matching=frame(spark, [("b",), ("b",)], "key string")), [("b", 4)])
 
 
+def test_a_read_of_a_few_keys_skips_the_rest_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, {"spark.sql.shuffle.partitions": 100, **unmerged}):
+        table.begin_with(spark.range(200_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    wanted = [(str(number), number) for number in range(15)]
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.read(matching=frame(spark, wanted, "key string"), lasting=F.expr("value >= 0"))
+        assert sorted(found.collect()) == sorted(wanted)
+
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    assert "In(_bucket" in pushed and "GreaterThanOrEqual(value,0)" in pushed
+    assert scan.metrics().apply("numOutputRows").value() < 200_000 / 5
+
+
+def test_folders_stay_few_and_old_ones_are_rarely_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    listings = []
+    for batch_id in range(111):
+        table.upsert(batch_id, spark.sql(f"SELECT 'key {batch_id % 25}' key, {batch_id} value"))
+        listings.append({folder.name for folder in tmp_path.iterdir()})
+
+    assert_same_rows(table.read(), [(f"key {number % 25}", number) for number in range(86, 111)])
+    assert max(map(len, listings)) <= 30
+    assert all("merged-0000000000-0000000009" in names for names in listings[10:100])
+    assert spark.read.parquet(f"{tmp_path}/merged-0000000100-0000000109").count() == 10
+    with pytest.raises(ValueError, match="has been merged"):
+        table.read(before=55)
+
+
+def test_a_table_removes_only_the_folders_that_it_wrote_itself(spark, tmp_path):
+    earlier_run, this_run = [AppendTable(spark, str(tmp_path), SCHEMA, merge_every=2) for _ in "ab"]
+    batch_ids = [0, 1, 2, 3, 5, 8, 9, 10]
+    for batch_id in batch_ids:
+        table = earlier_run if batch_id < 2 else this_run
+        table.append(batch_id, frame(spark, [("a", batch_id)], SCHEMA), newest_micros=batch_id)
+
+    assert_same_rows(this_run.read(), [("a", batch_id) for batch_id in batch_ids])
+    assert_same_rows(this_run.read(before=10, since_micros=6), [("a", 8), ("a", 9)])
+    assert sorted(int(it.name.split("_")[1]) for it in tmp_path.glob("batch-*")) == [0, 1, 8, 9, 10]
+
+
 def test_events_can_be_merged_into_users_twice_and_out_of_order(spark, tmp_path):
     users = store.typed_users(frame(spark, samples.store_dump()[0], schemas.USER_RECORDS))
     topic = samples.topic(seed=4)
@@ -115,19 +162,30 @@ def test_a_topic_is_named_by_a_broker_address_or_a_folder():
     assert open_topic("hdfs://names/topic", 3) == FolderTopic("hdfs://names/topic", 3)
 
 
-def test_a_kafka_topic_speaks_the_connectors_options_and_columns(spark, monkeypatch):
-    # This stands in for the connector and a broker, neither of which the tests have.
+@pytest.fixture
+def broker(spark, monkeypatch):
+    """A stand-in for the connector and a broker, neither of which the tests have."""
     layout = """key binary, value binary, topic string, partition int, offset bigint,
-                timestamp timestamp, timestampType int"""
-    calls = []
+                timestamp timestamp, timestampType int,
+                headers array<struct<key: string, value: binary>>"""
+    state = SimpleNamespace(calls=[], log=[(None, b"{}", "events", 2, 7, samples.at(1), 0, None)])
 
-    def connector(reader_or_writer, **options):
-        calls.append(options)
-        return frame(spark, [(None, b"{}", "events", 2, 7, samples.at(1), 0)], layout)
+    def load(reader, **options):
+        state.calls.append(options)
+        return frame(spark, state.log, layout)
 
-    monkeypatch.setattr(DataFrameReader, "load", connector)
-    monkeypatch.setattr(DataStreamReader, "load", connector)
-    monkeypatch.setattr(DataFrameWriter, "save", connector)
+    def save(writer, **options):
+        state.calls.append(options)
+        for key, value, headers in tuples(writer._df.select("key", "value", "headers")):
+            state.log.append((key, value, "events", 0, len(state.log), samples.at(9e6), 1, headers))
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    return state
+
+
+def test_a_kafka_topic_speaks_the_connectors_options_and_columns(spark, broker):
     topic = open_topic("kafka://a:9092/events?kafka.security.protocol=SSL", 50)
 
     for read in (topic.read, topic.read_stream):
@@ -135,8 +193,28 @@ def test_a_kafka_topic_speaks_the_connectors_options_and_columns(spark, monkeypa
     topic.publish(tables.empty(spark, schemas.TOPIC_RECORDS), "shop")
 
     both = {"format": "kafka", "kafka.bootstrap.servers": "a:9092", **topic.options}
-    source = both | {"subscribe": "events", "startingOffsets": "earliest"}
+    source = both | {"subscribe": "events", "startingOffsets": "earliest", "includeHeaders": "true"}
     source["minPartitions"] = spark.sparkContext.defaultParallelism
     sink = both | {"topic": "events", "mode": "append"}
     assert topic.options == {"kafka.security.protocol": "SSL"}
-    assert calls == [source, source | {"maxOffsetsPerTrigger": 50}, sink]
+    assert broker.calls == [source, source | {"maxOffsetsPerTrigger": 50}, sink]
+
+
+def test_a_record_keeps_its_time_on_the_way_through_a_broker(spark, broker):
+    topic, sent = KafkaTopic("a:9092"), [samples.record(1, -0.000001, b"{}")]
+    topic.publish(frame(spark, sent, schemas.TOPIC_RECORDS), "shop")
+    assert_same_rows(topic.read(spark).where("msg_partition = 0"), sent)
+
+
+def test_a_dump_of_a_growing_topic_stops_at_the_ends_that_it_reports(spark, tmp_path):
+    log = tmp_path / "log.json"
+    log.write_text("[[0, 0], [1, 0]]")
+
+    def read_to_the_current_end(_):
+        return [(*place, None, None, None, None, 0) for place in json.loads(log.read_text())]
+
+    live = spark.sparkContext.parallelize([0], 1).flatMap(read_to_the_current_end)
+    dumped = events.dump(live.toDF(schemas.TOPIC_RECORDS))
+    log.write_text("[[0, 0], [1, 0], [2, 0], [0, 1]]")
+
+    assert_same_rows(dumped.select("msg_offset", "end_offset"), [(0, 2), (1, 2)])
