@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gameflow import game
 from gameflow.functions.clock import SECONDS_PER_DAY, floor_to
+from gameflow.functions.folds import running_fold
 from gameflow.operators.joins import lookup
 from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_PLAY, POSITION
 from gameflow.sources.scratch import stage
@@ -29,7 +30,6 @@ from gameflow.sources.scratch import stage
 REACHES_ACCOUNT = "username IS NOT NULL AND outcome IN ('ok', 'not_in_stock')"
 
 _SLOTS_SO_FAR = "(PARTITION BY username ORDER BY slot ROWS UNBOUNDED PRECEDING)"
-_SLOTS_SINCE_OPENING = "(PARTITION BY username, openings ORDER BY slot ROWS UNBOUNDED PRECEDING)"
 _EARLIER_SLOTS = (
     "(PARTITION BY username ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 )
@@ -105,7 +105,8 @@ def _slots_at_risk(slots: DataFrame, rules: Mapping[str, IdleRule]) -> DataFrame
 
     Each has, per rule, ``before_<name>``: the second of the account's last success before the slot.
     """
-    ended = [f"{_last_success(rule)} AS after_{name}" for name, rule in rules.items()]
+    for name, rule in rules.items():
+        slots = _with_last_success(slots, f"after_{name}", rule)
     began = [
         f"last(after_{name}) IGNORE NULLS OVER {_EARLIER_SLOTS} AS before_{name}" for name in rules
     ]
@@ -114,28 +115,30 @@ def _slots_at_risk(slots: DataFrame, rules: Mapping[str, IdleRule]) -> DataFrame
     )
     kept = ["username", "slot", "first_try", "first_play", "opened_at", "was_stored"]
     return (
-        slots.selectExpr("*", *ended)
-        .selectExpr(*kept, "opened_second", *began)
+        slots.selectExpr(*kept, "opened_second", *began)
         .where(f"first_play IS NOT NULL AND (first_play > opened_second OR {is_safe}) IS NOT TRUE")
         .drop("opened_second")
     )
 
 
-def _last_success(rule: IdleRule) -> str:
-    """SQL: the second of the last success up to a slot's end. It may be null if it is no news."""
+def _with_last_success(slots: DataFrame, name: str, rule: IdleRule) -> DataFrame:
+    """Add the second of the last success up to each slot's end. It may be null if it is no news."""
     if not rule.forgets_days:
         # After one pause that is too long, nothing succeeds until the next login.
         turn = f"""CASE WHEN opens THEN true
                         WHEN first_try IS NOT NULL AND {rule.allows("pause")} IS NOT TRUE THEN false
                    END"""
-        return f"IF(last({turn}) IGNORE NULLS OVER {_SLOTS_SO_FAR}, last_try, NULL)"
-    # An expired session can come back, so the slots since the last login are folded in order. Their
+        is_alive = f"last({turn}) IGNORE NULLS OVER {_SLOTS_SO_FAR}"
+        return slots.withColumn(name, F.expr(f"IF({is_alive}, last_try, NULL)"))
+    # An expired session can come back, so the slots since each login are folded in order, once. Their
     # number is bounded by the calendar, not by the traffic. The seconds that the rule allows cover
     # one end of a slot if any of it, so the slot's first and last try speak for all of them.
-    trail = f"collect_list(struct(opens, first_try, last_try)) OVER {_SLOTS_SINCE_OPENING}"
-    succeeds = f"{rule.allows('s.first_try - since')} OR {rule.allows('s.last_try - since')}"
-    step = f"(since, s) -> IF(s.opens OR {succeeds}, s.last_try, since)"
-    return f"aggregate({trail}, CAST(NULL AS bigint), {step})"
+    summary = F.struct("slot", *slots.drop("username", "slot").columns)
+    runs = slots.groupBy("username", "openings").agg(F.sort_array(F.collect_list(summary)).alias("run"))
+    succeeds = f"{rule.allows('item.first_try - state')} OR {rule.allows('item.last_try - state')}"
+    folded = running_fold("run", f"IF(item.opens OR {succeeds}, item.last_try, state)", "bigint")
+    each_slot = f"inline(arrays_zip(run, {folded})) AS (summary, {name})"
+    return runs.selectExpr("username", each_slot).select("username", "summary.*", name)
 
 
 def _is_refreshed(second: str, last_success: str, rule: IdleRule) -> str:

@@ -50,33 +50,29 @@ def inventory_counts(items: DataFrame) -> DataFrame:
 def running_inventory(items: DataFrame) -> DataFrame:
     """The buyer's whole inventory after the purchase of each of ``items``.
 
-    Each is a prefix of the account's last one, which the result has to hold in one value anyway.
-    Together they grow with the square of its length, so they are written out in chunks that are
-    spread over the cluster.
+    The inventories grow with the square of an account's purchases, so no task builds them all. The
+    purchases are numbered and packed in chunks, each chunk is sent to those from it on, and every
+    chunk then puts together the one list of which its own inventories are prefixes.
     """
-    purchases = F.sort_array(F.collect_list(F.struct(*REQUEST_ORDER, "item_type")))
-    chunks = (
-        items.groupBy("username")
-        .agg(purchases.alias("purchases"))
-        .selectExpr(
-            "*", f"explode(sequence(0, size(purchases) - 1, {_SNAPSHOTS_PER_CHUNK})) AS earlier"
-        )
-        .selectExpr(
-            "username",
-            "earlier",
-            f"slice(purchases, earlier + 1, {_SNAPSHOTS_PER_CHUNK}).request_id AS request_ids",
-            f"slice(purchases, 1, earlier + {_SNAPSHOTS_PER_CHUNK}).item_type AS items",
-        )
-    )
+    tasks = shuffle_partitions(items.sparkSession)
+    numbered = look_back(items, "username", REQUEST_ORDER, {"earlier": total(F.lit(1))})
+    purchases = F.sort_array(F.collect_list(F.struct("earlier", "request_id", "item_type")))
+    chunk = F.expr(f"earlier DIV {_SNAPSHOTS_PER_CHUNK} AS chunk")
+    chunks = stage(numbered.groupBy("username", chunk).agg(purchases.alias("purchases")))
+    ends = chunks.where("chunk > 0").groupBy("username").agg(F.max("chunk").alias("last_chunk"))
     snapshots = (
-        chunks.repartition(shuffle_partitions(items.sparkSession), "username", "earlier")
-        .selectExpr("*", "posexplode(request_ids) AS (place, request_id)")
-        .selectExpr(
-            "request_id",
-            "username",
-            "items[earlier + place] AS item_type",
-            "slice(items, 1, earlier + place + 1) AS inventory",
+        lookup(chunks, ends, "username")
+        .repartition(tasks, "username", "chunk")
+        .selectExpr("*", "explode(sequence(chunk, coalesce(last_chunk, 0))) AS receiver")
+        .repartition(tasks, "username", "receiver")
+        .groupBy("username", "receiver")
+        .agg(
+            F.expr("sort_array(collect_list(struct(chunk, purchases.item_type AS items))) AS parts"),
+            F.expr("max_by(purchases, chunk) AS own"),
         )
+        .selectExpr("username", "flatten(parts.items) AS items", "own")
+        .selectExpr("username", "items", "inline(own)")
+        .selectExpr("request_id", "username", "item_type", "slice(items, 1, earlier + 1) inventory")
     )
     return with_inventory_text(snapshots)
 
