@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gameflow import game, schemas
 from gameflow.functions.clock import utc_date
 from gameflow.operators.events import typed_events
-from gameflow.sources import tables
+from gameflow.operators.joins import sieve
+from gameflow.sources import scratch, tables
 from gameflow.sources.live_tables import AppendTable
 
 
@@ -20,12 +21,16 @@ def backfill(table: AppendTable, records: DataFrame) -> DataFrame:
     """Add the events whose position is not in ``table`` yet, and report the change by day and type.
 
     They become visible all at once, so an interrupted run leaves the table as it was, and a
-    repeated one adds nothing.
+    repeated one adds nothing. The gaps are found from positions alone, and only the records that
+    may fill one are parsed and shuffled.
     """
-    before = table.read()
-    missing = records.join(before, ["msg_partition", "msg_offset"], "left_anti")
+    before, position = table.read(), ["msg_partition", "msg_offset"]
     wanted = F.col("event_type").isin(*game.PLAY_ACTIONS, *game.ACCOUNT_ACTIONS)
-    added = table.append(table.next_batch_id(), typed_events(missing).where(wanted))
+    with scratch.scope(table.spark):
+        gaps = scratch.stage(records.select(position).join(before, position, "left_anti"))
+        likely, _ = sieve(records, gaps, *position)
+        missing = typed_events(likely).where(wanted).join(gaps.distinct(), position)
+        added = table.append(table.next_batch_id(), missing)
     return (
         before.selectExpr("msg_ts", "event_type", "false AS is_new")
         .unionByName(added.selectExpr("msg_ts", "event_type", "true AS is_new"))

@@ -29,6 +29,8 @@ from gameflow.sources.scratch import stage
 
 PUBLISHED_ACTIONS = (*game.PLAY_ACTIONS, *game.ACCOUNT_ACTIONS, game.DEFAULT)
 HEADER_COLUMNS = (*schemas.HEADER_NAMES, "extra_headers")
+# What an event takes from its request besides the outcome.
+SENT_COLUMNS = ("password", *HEADER_COLUMNS)
 
 # The fields of an event, as SQL. A field whose value is null is left out.
 _HEADER_FIELDS = {name: column for column, name in schemas.HEADER_NAMES.items()}
@@ -49,6 +51,7 @@ _NESTED_FIELDS = {
     "user_info": f"IF({IS_ACCOUNT_ACTION}, {_USER_INFO}, NULL)",
 }
 _IS_PUBLISHED = f"outcome = 'ok' AND action IN {PUBLISHED_ACTIONS}"
+_MAY_BE_PUBLISHED = f"action IN {PUBLISHED_ACTIONS} AND NOT ({IS_PLAY} AND session_id IS NULL)"
 
 
 def header_overrides(routed: DataFrame) -> DataFrame:
@@ -78,6 +81,7 @@ def event_records(
 
     The key is the request id, which lets a consumer recognise a record that was sent twice. Records
     of one instant share a partition and have that id as their offset, so they keep their order.
+    To spare the log another scan, let the replay keep ``SENT_COLUMNS`` and pass its ``requests``.
     The outcomes are staged first, unless ``is_stored`` says that they come straight from a table.
     """
     accepted = replayed.outcomes.where(_IS_PUBLISHED)
@@ -86,7 +90,8 @@ def event_records(
     # An inventory only grows, so every earlier one is a prefix of the last. The rows carry just its
     # length through the shuffles, and the wide header columns bypass the replay altogether.
     inventories = stage(replayed.with_outcomes(accepted).end().inventories())
-    sent = routed.select("request_id", "password", *HEADER_COLUMNS).dropDuplicates(["request_id"])
+    sent = routed.where(_MAY_BE_PUBLISHED).select("request_id", *SENT_COLUMNS)
+    sent = sent.dropDuplicates(["request_id"])
     events = _with_account_state(accepted, replayed.start.users).join(sent, "request_id")
     salts = choose_salts(accepted, inventories, "username")
     return _with_json(lookup(events, inventories, "username", salts=salts)).selectExpr(

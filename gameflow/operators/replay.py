@@ -34,6 +34,13 @@ OUTCOMES_SCHEMA = """
 """
 
 _REQUEST_COLUMNS = ("request_id", "request_ts", "action", "path_arg")
+# The other columns that a replay reads, each computed only for the actions that need it.
+_NEEDED_COLUMNS = (
+    f"IF({IS_PLAY}, session_id, NULL) AS session_id",
+    f"IF({IS_ACCOUNT_ACTION}, username, NULL) AS username",
+    f"IF({IS_ACCOUNT_ACTION}, password_digest, NULL) AS password_digest",
+    "offered_session_id",
+)
 _LOWEST_ID = -(2**63)
 
 
@@ -42,9 +49,11 @@ class Replay:
     """The result of applying some requests to the store ``start``.
 
     ``outcomes`` has each request once, in the shape of ``OUTCOMES_SCHEMA``. ``signups`` are the
-    accounts that they made, and ``order`` is the order in which they counted.
+    accounts that they made, and ``order`` is the order in which they counted. ``requests`` is a
+    stored table of the routed requests, with any columns that the replay was told to ``keep``.
     """
 
+    requests: DataFrame
     start: Store
     signups: DataFrame
     outcomes: DataFrame
@@ -101,6 +110,7 @@ class Attribution:
     the requests that concern no account. Both may hold copies.
     """
 
+    requests: DataFrame
     start: Store
     signups: DataFrame
     personal: DataFrame
@@ -115,7 +125,7 @@ class Attribution:
         """The replay of a game whose sessions expire by ``rule``."""
         decided = check_expiry(self.personal, self.start.users, {"outcome": rule})
         outcomes = decided.unionByName(self.anonymous).distinct()
-        return Replay(self.start, self.signups, outcomes, self.order)
+        return Replay(self.requests, self.start, self.signups, outcomes, self.order)
 
 
 def replay(
@@ -123,9 +133,10 @@ def replay(
     catalog: DataFrame,
     start: Store | None = None,
     rule: IdleRule = INTENDED_RULE,
+    keep: Sequence[str] = (),
 ) -> Replay:
     """Apply requests in time order to ``start``, or to a new game."""
-    return attribute(routed, catalog, start).under(rule)
+    return attribute(routed, catalog, start, keep=keep).under(rule)
 
 
 def replay_as_arrived(
@@ -160,12 +171,12 @@ def attribute(
     catalog: DataFrame,
     start: Store | None = None,
     order: Sequence[str] = REQUEST_ORDER,
+    keep: Sequence[str] = (),
 ) -> Attribution:
     """Make every check that does not depend on the idle rule, from ``start`` or a new game."""
     start = start or Store.empty(routed.sparkSession)
-    # The log is read twice: once for its purchases and joins, and once for its few other rows.
-    columns = [*_REQUEST_COLUMNS, "username", "password_digest", "offered_session_id"]
-    others = stage(routed.where(f"NOT {IS_PLAY}").select(*columns))
+    requests = stage(routed.selectExpr(*_REQUEST_COLUMNS, *_NEEDED_COLUMNS, *keep))
+    others = requests.where(f"NOT {IS_PLAY}").drop("session_id", *keep)
     signups = stage(first_signups(others, order).join(start.users, "username", "left_anti"))
 
     stored_accounts = before_all_requests(start.users.select("username", "password_digest"))
@@ -173,7 +184,7 @@ def attribute(
     attempts = check_credentials(others.where(IS_ACCOUNT_ACTION), accounts, order)
 
     issues = signups.drop("password_digest").unionByName(before_all_requests(start.sessions))
-    plays = _attribute_plays(routed.where(IS_PLAY), catalog, issues, order)
+    plays = _attribute_plays(requests.where(IS_PLAY), catalog, issues, order)
 
     anonymous = others.where(f"NOT {IS_ACCOUNT_ACTION}").selectExpr(
         *_REQUEST_COLUMNS,
@@ -181,7 +192,7 @@ def attribute(
         f"IF(action = '{game.NO_ACTION}', 'not_found', 'ok') AS outcome",
     )
     personal = stage(plays.unionByName(attempts.select(*plays.columns)))
-    return Attribution(start, signups, personal, anonymous, order)
+    return Attribution(requests, start, signups, personal, anonymous, order)
 
 
 def before_all_requests(stored: DataFrame) -> DataFrame:

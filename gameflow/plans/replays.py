@@ -142,8 +142,8 @@ def _replay(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def _publish(spark: SparkSession, data_dir: str, output: str) -> FolderTopic:
-    routed, catalog = _inputs(spark, data_dir)
     topic = FolderTopic(f"{output}/topic")
     with scratch.scope(spark):
-        topic.publish(publishing.event_records(routed, replay(routed, catalog)), producer="replay")
+        replayed = replay(*_inputs(spark, data_dir), keep=publishing.SENT_COLUMNS)
+        topic.publish(publishing.event_records(replayed.requests, replayed), producer="replay")
     return topic

@@ -1,8 +1,12 @@
 """The replay against the rules applied one request at a time. All credentials are made up."""
 
+import re
+import time
 from datetime import UTC, datetime
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from gameflow import schemas
 from gameflow.operators import outcome_reports, publishing
@@ -13,7 +17,15 @@ from gameflow.operators.store import Store, typed_users
 from tests import samples
 from tests.game_model import Account, Game
 from tests.samples import Request, at
-from tests.support import CATALOG, assert_same_rows, frame, physical_plan, records, tuples
+from tests.support import (
+    CATALOG,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    records,
+    tuples,
+    write_file,
+)
 
 SIGNUP, LOGIN = "/signup?username=ann&password=pw", "/login?username=ann&password=pw"
 
@@ -91,6 +103,20 @@ def test_the_idle_limit_counts_whole_seconds_since_the_last_success(spark):
     assert tuples(decided.orderBy("request_id").select(*rules)) == [step[2:] for step in steps]
 
 
+def test_sixty_thousand_slots_of_one_account_are_folded_quickly(spark):
+    pauses = [86_400 - 200 if number % 5000 == 4999 else 60 for number in range(60_000)]
+    requests = one_player((0, SIGNUP), *[(second, "/join_guild/a") for second in accumulate(pauses)])
+    model = Game(60, forgets_days=True).play(requests)
+    started = time.monotonic()
+
+    replayed = replay(*inputs(spark, requests), rule=IdleRule(60, forgets_days=True))
+
+    assert "expired" in {outcome for *_, outcome in model.outcomes}
+    assert_same_rows(replayed.outcomes, model.outcomes)
+    # Folding every slot's whole past again takes several minutes.
+    assert time.monotonic() - started < 90
+
+
 def test_a_negative_idle_limit_is_refused():
     with pytest.raises(ValueError, match="negative"):
         IdleRule(-1)
@@ -155,6 +181,21 @@ def test_long_inventories_are_listed_in_full(spark):
 
     expected = [(n, "ann", items[n - 1], ",".join(items[:n]), n) for n in range(1, 601)]
     assert_same_rows(held, expected)
+    assert not re.search(r"keys=\[username#\d+\], functions=.*collect_list", physical_plan(held))
+
+
+def test_the_log_is_read_once_to_replay_and_publish_it(spark, tmp_path):
+    requests = one_player((0, SIGNUP), (1, "/buy/sword"), (2, "/"))
+    log = write_file(tmp_path / "log.parquet", requests, schemas.API_REQUESTS)
+    catalog = frame(spark, CATALOG, schemas.ITEM_CATALOG)
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    routed = route(spark.read.parquet(log).where(counted()))
+
+    replayed = replay(routed, catalog, keep=publishing.SENT_COLUMNS)
+
+    Game().play(requests).assert_same_events(publishing.event_records(replayed.requests, replayed))
+    assert rows_read.value == len(requests)
 
 
 def test_headers_can_replace_every_field_of_an_event(spark):
