@@ -11,15 +11,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gameflow import game, schemas
-from gameflow.operators import backfill, compaction, events, publishing
-from gameflow.operators.event_tables import ALL_TABLES, TYPED_TABLES
+from gameflow.operators import backfill, compaction, events, publishing, rewrites, store_recovery
+from gameflow.operators.event_tables import ALL_TABLES, TYPED_TABLES, EventTable
 from gameflow.operators.expiry import IdleRule
 from gameflow.operators.replay import replay
 from gameflow.operators.routing import route
 from gameflow.operators.store import Store, status_report
 from gameflow.plans.registry import JOBS
 from gameflow.session import build_session
-from gameflow.sources import files
+from gameflow.sources import catalog, files, scratch
 from gameflow.sources.topic import open_topic, stream_folder
 from gameflow.streaming import ingest, live_reports, runner
 from gameflow.streaming.live_game import LiveGame, LiveStore
@@ -70,11 +70,9 @@ def _ingest(options: Namespace) -> None:
 def _sql(options: Namespace) -> None:
     """Register the event tables in a folder and run SQL over them."""
     spark = build_session("gameflow-sql")
-    present = files.children(spark, options.tables)
-    for table in TYPED_TABLES:
-        if table.name in present:
-            table.register(spark, options.tables)
-    _report(spark.sql(options.statement), options)
+    for table in _typed_tables_in(spark, options.tables):
+        table.register(spark, options.tables)
+    _report(catalog.sql(spark, options.statement), options)
 
 
 def _dump(options: Namespace) -> None:
@@ -87,10 +85,13 @@ def _replay(options: Namespace) -> None:
     spark = build_session("gameflow-replay")
     routed = route(spark.read.schema(schemas.API_REQUESTS).parquet(options.source))
     start = Store.load(spark, options.resume_from) if options.resume_from else None
-    saved = replay(routed, _catalog(spark, options), start, _rule(options)).save(options.output)
-    if options.publish_to:
-        records = publishing.event_records(routed, saved, is_stored=True)
-        open_topic(options.publish_to).publish(records, files.full_name(spark, options.output))
+    keep = publishing.SENT_COLUMNS if options.publish_to else ()
+    with scratch.scope(spark):
+        replayed = replay(routed, _catalog(spark, options), start, _rule(options), keep)
+        saved = replayed.save(options.output)
+        if options.publish_to:
+            records = publishing.event_records(saved.requests, saved, is_stored=True)
+            open_topic(options.publish_to).publish(records, files.full_name(spark, options.output))
 
 
 def _validate(options: Namespace) -> None:
@@ -128,7 +129,8 @@ def _follow(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Bring a copy of an event table, in few large files by day, up to date."""
-    spark, table = build_session("gameflow-compact"), _TABLES[options.table]
+    spark = build_session("gameflow-compact")
+    table = _TABLES[options.table].as_stored(spark, options.tables)
     days = compaction.compact(spark, table, options.tables, options.target, options.file_bytes)
     print(f"days rewritten: {len(days)}")
 
@@ -140,6 +142,44 @@ def _backfill(options: Namespace) -> None:
     _report(backfill.backfill(table, open_topic(options.source).read(spark)), options)
 
 
+def _widen(options: Namespace) -> None:
+    """Copy the stopped event tables with the fields that they drop. Resume ingest on the copy."""
+    spark = build_session("gameflow-widen")
+    rewrites.widen(spark, options.tables, options.target, _typed_tables_in(spark, options.tables))
+
+
+def _erase(options: Namespace) -> None:
+    """Copy the stopped event tables without some players' events. Resume ingest on the copy."""
+    spark = build_session("gameflow-erase")
+    players = spark.read.parquet(options.players)
+    sessions = spark.read.parquet(options.sessions)
+    present = _typed_tables_in(spark, options.tables)
+    rewrites.erase(players, sessions, options.tables, options.target, present)
+    print(f"{options.tables} still holds their events: remove it once ingest uses {options.target}")
+
+
+def _split_dump(options: Namespace) -> None:
+    """Separate a raw dump of the game store into tables of users and sessions."""
+    entries = build_session("gameflow-split-dump").read.parquet(options.source)
+    store_recovery.split_entries(entries).save(options.output)
+
+
+def _restore(options: Namespace) -> None:
+    """Rebuild the game store's users and sessions from a topic."""
+    spark = build_session("gameflow-restore")
+    with scratch.scope(spark):
+        dump, unclaimed_logins = store_recovery.restore(open_topic(options.source).read(spark))
+        dump.save(options.output)
+        unclaimed_logins.write.parquet(f"{options.output}/unclaimed_logins")
+
+
+def _typed_tables_in(spark: SparkSession, folder: str) -> list[EventTable]:
+    present = [table for table in TYPED_TABLES if table.name in files.children(spark, folder)]
+    if not present:
+        raise SystemExit(f"{folder} holds no event table")
+    return present
+
+
 def _report(rows: DataFrame, options: Namespace) -> None:
     if options.save:
         rows.write.parquet(options.save)
@@ -220,6 +260,24 @@ def _parser() -> ArgumentParser:
     add = command("backfill", _backfill, result)
     add("source", help="the topic")
     add("target", help="the folder of the table")
+
+    add = command("widen", _widen)
+    add("tables", help="the folder of the event tables")
+    add("target", help="a new folder for the copy")
+
+    add = command("erase", _erase)
+    add("tables", help="the folder of the event tables")
+    add("target", help="a new folder for the copy")
+    add("--players", required=True, help="a table with the username of each player to erase")
+    add("--sessions", required=True, help="a table of session ids and their usernames")
+
+    add = command("split-dump", _split_dump)
+    add("source", help="the entries, in Parquet")
+    add("output", help="a new folder for the tables")
+
+    add = command("restore", _restore)
+    add("source", help="the topic")
+    add("output", help="a new folder for the tables")
     return parser
 
 

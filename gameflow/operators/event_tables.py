@@ -7,34 +7,61 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from gameflow import game, schemas
 from gameflow.functions.clock import utc_date, utc_text
+from gameflow.functions.strict_json import with_json_object
 from gameflow.functions.text import comma_joined
 from gameflow.operators.events import only_events, with_event
-from gameflow.sources import catalog
+from gameflow.sources import batch_folders, catalog
 
 STORED_USER_INFO = schemas.subset(schemas.USER_INFO, ["password", "session_datetime", "inventory"])
 
+# The layouts in which a table can be rewritten.
+NARROW, WIDE = "narrow", "wide"
+
 
 @dataclass(frozen=True)
 class EventTable:
-    """The events of some types: their text, their time as text, and some of their JSON fields."""
+    """The events of some types: their text, their time as text, and some of their JSON fields.
+
+    The wide layout adds ``wide_fields``, and ``wide_info_fields`` within ``user_info``.
+    """
 
     name: str
     event_types: tuple[str, ...]
     fields: tuple[str, ...]
+    info_fields: tuple[str, ...] = tuple(STORED_USER_INFO.names)
+    wide_fields: tuple[str, ...] = ()
+    wide_info_fields: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
         """The stored columns, in order."""
-        return StructType(
-            [
-                StructField(name, STORED_USER_INFO if name == "user_info" else StringType())
-                for name in ("raw_event", "timestamp", *self.fields)
-            ]
-        )
+        info = StructField("user_info", schemas.subset(schemas.USER_INFO, self.info_fields))
+        parsed = [info if name == "user_info" else schemas.EVENT[name] for name in self.fields]
+        return StructType([*schemas.text_fields(["raw_event", "timestamp"]), *parsed])
+
+    def wide(self) -> "EventTable":
+        """This table in its wide layout."""
+        info_fields = self.info_fields + self.wide_info_fields
+        return EventTable(self.name, self.event_types, self.fields + self.wide_fields, info_fields)
+
+    def rewritten_as(self, spark: SparkSession, folder: str) -> str | None:
+        """The layout in which this table was copied to ``folder``; None if it was streamed there."""
+        batches = batch_folders.committed(spark, f"{folder}/{self.name}")
+        return batches[0].tag if batches else None
+
+    def as_stored(self, spark: SparkSession, folder: str) -> "EventTable":
+        """This table in the layout that it has in ``folder``."""
+        return self.wide() if self.rewritten_as(spark, folder) == WIDE else self
+
+    def reread(self, stored: DataFrame) -> DataFrame:
+        """Rows of any layout in this one, parsed again from their ``raw_event``."""
+        fields = schemas.subset(self.schema, self.fields)
+        parsed = with_json_object(stored, "event", F.col("raw_event"), fields)
+        return parsed.select("raw_event", "timestamp", "event.*")
 
     def select(self, records: DataFrame) -> DataFrame:
         """The rows that this table stores for some topic records."""
@@ -47,11 +74,13 @@ class EventTable:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The committed rows of this table in ``folder``."""
-        return spark.read.schema(self.schema).parquet(f"{folder}/{self.name}")
+        reader = spark.read.schema(self.schema)
+        return reader.parquet(f"{folder}/{self.name}", recursiveFileLookup=True)
 
     def register(self, spark: SparkSession, folder: str) -> None:
         """Make this table in ``folder`` queryable in SQL under its name."""
-        catalog.register(spark, self.name, f"{folder}/{self.name}", self.schema)
+        schema = self.as_stored(spark, folder).schema
+        catalog.register(spark, self.name, f"{folder}/{self.name}", schema)
 
     def record_sizes(self, spark: SparkSession, folder: str) -> DataFrame:
         """The day and the byte length of the record behind each stored row."""
@@ -110,12 +139,17 @@ BUY_TABLE = EventTable(
     "events_buy",
     (game.BUY,),
     (*_COMMON_FIELDS, "username", "item_type", "Cookie", "item_quality", "user_info"),
+    wide_fields=("inventory",),
 )
 GUILD_TABLE = EventTable(
     "events_guild", (game.JOIN,), (*_COMMON_FIELDS, "username", "Cookie", "guild_name")
 )
 USER_TABLE = EventTable(
-    "events_user", game.ACCOUNT_ACTIONS, (*_COMMON_FIELDS, "user_info", "Cookie")
+    "events_user",
+    game.ACCOUNT_ACTIONS,
+    (*_COMMON_FIELDS, "user_info", "Cookie"),
+    wide_fields=("return_code",),
+    wide_info_fields=("guild",),
 )
 QUARANTINE = Quarantine("events_unrouted")
 

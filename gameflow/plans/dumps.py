@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameflow.functions.clock import instant
-from gameflow.operators import store, user_table
+from gameflow.operators import store, store_recovery, user_table
 from gameflow.operators.routing import route
 from gameflow.plans.defaults import DUMP_TIME, output_folder
-from gameflow.sources import tables
+from gameflow.sources import scratch, tables
 
 
 def load_user_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,5 +60,22 @@ def upsert_user_records(
     )
 
 
+def split_store_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Separate a raw dump into tables of users and sessions, even where a name is all digits."""
+    dump = store_recovery.split_entries(tables.store_entries(spark, data_dir))
+    return store_recovery.describe_split(dump.save(output_folder(spark, output)))
+
+
+def restore_store_from_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rebuild a lost store's users, sessions and recoverable passwords from the topic alone."""
+    output = output_folder(spark, output)
+    with scratch.scope(spark):
+        dump, unclaimed_logins = store_recovery.restore(tables.topic_records(spark, data_dir))
+        tables.save(unclaimed_logins, f"{output}/unclaimed_logins")
+        return store_recovery.describe_restored(dump.save(output))
+
+
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.typed_users(tables.user_records(spark, data_dir))

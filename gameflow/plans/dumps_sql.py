@@ -2,7 +2,7 @@
 
 from gameflow.plans.defaults import DUMP_TIME
 from gameflow.plans.requests_sql import REQUESTS
-from gameflow.plans.topic_sql import EVENTS, IN_ORDER, joined, json_items, json_text
+from gameflow.plans.topic_sql import EVENTS, IN_ORDER, SESSION_ID, joined, json_items, json_text
 
 DUMPED_AT = f"TIMESTAMPTZ '{DUMP_TIME.isoformat()}'"
 
@@ -118,3 +118,54 @@ SELECT coalesce(s.username, r.username) AS username,
             ELSE 'both' END AS row_source
 FROM stored_users s FULL JOIN reported r ON s.username = r.username
 """
+
+SPLIT_STORE_DUMP = f"""
+WITH entry_documents AS MATERIALIZED (
+    SELECT *, CASE WHEN try(json_type(entry_value)) = 'OBJECT' THEN entry_value END AS body,
+           if(regexp_full_match(entry_key, '[0-9]+'), 'session', 'user') AS server_kind
+    FROM store_entries
+),
+entries AS (
+    SELECT *, if({json_text("body", "password")} IS NULL, server_kind, 'user') AS kind,
+           if(kind = 'user', entry_key, entry_value) AS username
+    FROM entry_documents
+),
+user_records AS (SELECT username, entry_value AS user_info FROM entries WHERE kind = 'user'),
+{USERS}
+SELECT entry_key, server_kind, kind, username,
+       CASE is_valid WHEN true THEN 'ok' WHEN false THEN 'unreadable' ELSE 'missing' END
+           AS record_state,
+       last_active, guild, if(is_valid, {joined("inventory")}, NULL) AS inventory
+FROM entries LEFT JOIN stored_users USING (username)
+"""
+
+RESTORE_STORE_FROM_TOPIC = f"""
+WITH {EVENTS},
+steps AS (
+    SELECT * REPLACE (if(event_type = 'login', NULL, username) AS username),
+           {SESSION_ID} AS session_id
+    FROM (FROM actions UNION ALL FROM game_events WHERE event_type = 'login')
+),
+owned AS (
+    SELECT *, if(session_id IS NULL, username,
+                 last_value(username IGNORE NULLS) OVER (PARTITION BY session_id {IN_ORDER}))
+              AS player
+    FROM steps
+),
+restored AS (
+    SELECT player, date_trunc('second', max(msg_ts)) AS last_active,
+           last(guild_name {IN_ORDER})
+               FILTER (event_type = 'join_guild' AND guild_name IS NOT NULL) AS guild,
+           last(inventory {IN_ORDER})
+               FILTER (event_type = 'buy_item' AND inventory IS NOT NULL) AS items,
+           first(info_password {IN_ORDER})
+               FILTER (event_type = 'login' AND info_password IS NOT NULL) AS secret
+    FROM owned WHERE player IS NOT NULL GROUP BY player
+)
+SELECT 'user' AS kind, player AS entry_key, player AS username, last_active, guild,
+       coalesce({joined("items")}, '') AS inventory, sha256(secret) AS password_sha256
+FROM restored
+UNION ALL
+SELECT 'session', session_id, last(username {IN_ORDER}), NULL, NULL, NULL, NULL
+FROM steps WHERE session_id IS NOT NULL AND username IS NOT NULL GROUP BY session_id
+"""

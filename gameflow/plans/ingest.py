@@ -1,12 +1,14 @@
 """Jobs that fill, register and maintain the event tables."""
 
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameflow.operators import compaction
+from gameflow.functions.clock import instant
+from gameflow.operators import compaction, rewrites
 from gameflow.operators.event_tables import (
     ALL_TABLES,
     BUY_TABLE,
@@ -17,12 +19,32 @@ from gameflow.operators.event_tables import (
     flattened,
     row_totals,
 )
+from gameflow.operators.joins import lookup
 from gameflow.plans.defaults import output_folder
-from gameflow.sources import catalog, tables
+from gameflow.sources import catalog, scratch, tables
 from gameflow.sources.topic import FolderTopic, Topic
 from gameflow.streaming import ingest, playback
 from gameflow.streaming.progress import ProgressLog
-from gameflow.streaming.runner import UNTIL_CAUGHT_UP
+from gameflow.streaming.runner import UNTIL_CAUGHT_UP, every
+
+_STAGE_BORDERS = (datetime(2025, 3, 17, tzinfo=UTC), datetime(2025, 3, 31, tzinfo=UTC))
+_MIGRATION_TIME = datetime(2025, 3, 24, 12, tzinfo=UTC)
+
+_TABLE_STATE = """
+    SELECT :stage AS stage, '{table}' AS table_name, count(*) AS row_count,
+           count_if({is_sword}) AS sword_count, max(timestamp(`timestamp` || 'Z')) AS latest_ts
+    FROM {table}
+"""
+_WIDENED_ROWS = """
+    SELECT 'events_buy' AS table_name, `timestamp`, event_type, cookie,
+           sha2(raw_event, 256) AS raw_sha256, array_join(inventory, ',') AS inventory,
+           string(NULL) AS return_code, string(NULL) AS info_guild
+    FROM events_buy
+    UNION ALL
+    SELECT 'events_user', `timestamp`, event_type, cookie, sha2(raw_event, 256), NULL,
+           return_code, user_info.guild
+    FROM events_user
+"""
 
 
 def stream_buy_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,12 +69,7 @@ def stream_all_event_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the topic into the typed tables and the quarantine, and total each of them by day."""
-    output = _ingest_capture(spark, data_dir, output, ALL_TABLES)
-    return (
-        _stacked((table.name, table.record_sizes(spark, output)) for table in ALL_TABLES)
-        .groupBy("table_name", "event_date")
-        .agg(F.expr("count(*) AS row_count"), F.expr("sum(value_bytes) AS raw_bytes"))
-    )
+    return _daily_totals(spark, _ingest_capture(spark, data_dir, output, ALL_TABLES), ALL_TABLES)
 
 
 def sword_purchase_count(
@@ -61,7 +78,7 @@ def sword_purchase_count(
     """Stream the purchases, register their table, and count one item's purchases in SQL."""
     BUY_TABLE.register(spark, _ingest_capture(spark, data_dir, output, [BUY_TABLE]))
     query = "SELECT count(*) AS sword_count FROM events_buy WHERE item_type = :item"
-    return spark.sql(query, {"item": item})
+    return catalog.sql(spark, query, {"item": item})
 
 
 def register_event_tables(
@@ -76,6 +93,72 @@ def register_event_tables(
     return reduce(DataFrame.union, [catalog.describe(spark, name) for name in listed])
 
 
+def query_live_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    borders: Sequence[datetime] = _STAGE_BORDERS,
+) -> DataFrame:
+    """Register the tables once, and ask them the same SQL after each stage of a running ingest."""
+    output = output_folder(spark, output)
+    topic = FolderTopic.create(spark, f"{output}/inbox")
+    question = " UNION ALL ".join(
+        _TABLE_STATE.format(table=it.name, is_sword="item_type = 'sword'" if it is BUY_TABLE else "false")
+        for it in TYPED_TABLES
+    )
+    answers, places = [], (output, f"{output}/checkpoints")
+    with ingest.running(spark, topic, *places, TYPED_TABLES, every(0.1)) as streams:
+        for earlier_stages in _arrivals_at(spark, data_dir, topic, borders):
+            for stream in streams.values():
+                stream.processAllAvailable()
+            for table in () if earlier_stages else TYPED_TABLES:
+                table.register(spark, output)
+            answer = catalog.sql(spark, question, {"stage": earlier_stages + 1})
+            answers.append(scratch.stage(answer))
+    return reduce(DataFrame.union, answers)
+
+
+def migrate_event_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = _MIGRATION_TIME
+) -> DataFrame:
+    """Stream until ``as_of``, widen the tables from their raw events, and stream on into them."""
+    output = output_folder(spark, output)
+    topic, wanted = FolderTopic(f"{output}/inbox"), (BUY_TABLE, USER_TABLE)
+    narrow, checkpoints = f"{output}/narrow", f"{output}/checkpoints"
+    for is_later in _arrivals_at(spark, data_dir, topic, [as_of]):
+        if is_later:
+            rewrites.widen(spark, narrow, output, wanted)
+        ingest.run(spark, topic, output if is_later else narrow, checkpoints, wanted, UNTIL_CAUGHT_UP)
+    for table in wanted:
+        table.register(spark, output)
+    return catalog.sql(spark, _WIDENED_ROWS)
+
+
+def erase_deleted_players(
+    spark: SparkSession, data_dir: str, output: str | None = None, players: DataFrame | None = None
+) -> DataFrame:
+    """Fill the typed tables, erase the ``players`` from them, and count each day's loss.
+
+    By default the players are those who have a session in the store's dump but no record.
+    """
+    output, sessions = output_folder(spark, output), tables.session_records(spark, data_dir)
+    if players is None:
+        players = lookup(sessions, tables.user_records(spark, data_dir), "username", how="left_anti")
+
+    def fill_and_erase() -> DataFrame:
+        # The tables with the players in them are scratch, so no copy of them is left afterwards.
+        filled, topic = scratch.new_folder(spark, "unerased"), tables.captured_topic(data_dir)
+        ingest.run(spark, topic, filled, f"{output}/checkpoints", TYPED_TABLES, UNTIL_CAUGHT_UP)
+        rewrites.erase(players, sessions, filled, output)
+        return _daily_totals(spark, filled, TYPED_TABLES)
+
+    day = ["table_name", "event_date"]
+    before = scratch.stage_result(spark, fill_and_erase).selectExpr(*day, "row_count AS rows_before")
+    both = before.join(_daily_totals(spark, output, TYPED_TABLES), day, "left").fillna(0)
+    erased = "rows_before - row_count AS rows_erased"
+    return both.selectExpr(*day, "rows_before", erased, "row_count AS rows_after", "raw_bytes")
+
+
 def restart_event_streams(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -178,6 +261,21 @@ def _arrivals(
     return playback.deliver(records, F.col("msg_offset"), topic.path, count)
 
 
+def _arrivals_at(
+    spark: SparkSession, data_dir: str, topic: FolderTopic, borders: Sequence[datetime]
+) -> Iterable[int]:
+    is_later = [F.col("msg_ts") >= instant(border) for border in borders]
+    return playback.deliver_at(tables.topic_records(spark, data_dir), is_later, topic.path)
+
+
+def _daily_totals(spark: SparkSession, folder: str, wanted: Sequence[StreamedTable]) -> DataFrame:
+    return (
+        _stacked((table.name, table.record_sizes(spark, folder)) for table in wanted)
+        .groupBy("table_name", "event_date")
+        .agg(F.expr("count(*) AS row_count"), F.expr("sum(value_bytes) AS raw_bytes"))
+    )
+
+
 def _size(rows: DataFrame) -> Column:
     return rows.groupBy().count().scalar()
 

@@ -1,6 +1,6 @@
 """What the event tables must hold, in DuckDB's SQL."""
 
-from gameflow.plans.topic_sql import EVENTS, joined
+from gameflow.plans.topic_sql import EVENTS, SESSION_ID, joined
 
 STORED = f"""
 {EVENTS},
@@ -73,6 +73,44 @@ SELECT table_name, column_name,
 FROM declared LEFT JOIN filled USING (table_name, column_name) GROUP BY ALL
 """
 
+QUERY_LIVE_TABLES = f"""
+WITH {STORED},
+asked AS (
+    SELECT *, unnest(['events_buy', 'events_guild', 'events_user']) AS asked_of
+    FROM (VALUES (1, TIMESTAMPTZ '2025-03-17'), (2, TIMESTAMPTZ '2025-03-31'),
+                 (3, TIMESTAMPTZ 'infinity')) AS stages (stage, stage_end)
+)
+SELECT stage, asked_of AS table_name, count(msg_ts) AS row_count,
+       count(*) FILTER (asked_of = 'events_buy' AND item_type = 'sword') AS sword_count,
+       max(msg_ts) AS latest_ts
+FROM asked LEFT JOIN stored_rows ON asked_of = stored_rows.table_name AND msg_ts < stage_end
+GROUP BY stage, asked_of
+"""
+
+MIGRATE_EVENT_TABLES = f"""
+WITH {STORED}
+SELECT table_name, "timestamp", event_type, cookie, sha256(raw_event) AS raw_sha256,
+       if(table_name = 'events_buy', {joined("inventory")}, NULL) AS inventory,
+       if(table_name = 'events_user', return_code, NULL) AS return_code,
+       if(table_name = 'events_user', info_guild, NULL) AS info_guild
+FROM stored_rows WHERE table_name IN ('events_buy', 'events_user')
+"""
+
+ERASE_DELETED_PLAYERS = f"""
+WITH {STORED},
+deleted AS (FROM session_records ANTI JOIN user_records USING (username)),
+judged AS (
+    SELECT *, if(table_name <> 'events_user' AND username IS NOT NULL,
+                 username IN (SELECT username FROM deleted),
+                 {SESSION_ID} IN (SELECT session_id FROM deleted)) IS TRUE AS is_erased
+    FROM stored_rows WHERE table_name <> 'events_unrouted'
+)
+SELECT table_name, msg_ts::DATE AS event_date, count(*) AS rows_before,
+       count(*) FILTER (is_erased) AS rows_erased, count(*) FILTER (NOT is_erased) AS rows_after,
+       sum(if(is_erased, 0, octet_length(msg_value)))::BIGINT AS raw_bytes
+FROM judged GROUP BY ALL
+"""
+
 # The part of the restart, progress and compaction reports that does not depend on the run.
 TABLE_TOTALS_BY_DAY = f"""
 WITH {STORED}

@@ -7,7 +7,7 @@ from contextvars import copy_context
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these. Anything passed to spark-submit takes precedence.
+# No job's result depends on these. Anything passed to spark-submit takes precedence.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One batch of a live job compiles more classes than the default cache can keep for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep filling the registered tables, so a remembered list of files would go stale.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Streaming state grows with the number of players, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

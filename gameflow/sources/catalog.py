@@ -18,12 +18,13 @@ def register(spark: SparkSession, name: str, path: str, schema: StructType) -> N
 
     Parquet columns are matched by name, so a table that declared ``user_agent`` would not find the
     stored ``User-Agent``. The external table ``<name>_files`` therefore has the stored names, and
-    ``name`` is a view that renames them. Register again to see the rows that have arrived since.
+    ``name`` is a view that renames them. Ask through ``sql`` to see the rows that arrive later.
     """
     stored = name + FILES_SUFFIX
     _drop_definition(spark, name)
     _drop_definition(spark, stored)
-    spark.catalog.createTable(stored, files.full_name(spark, path), "parquet", schema)
+    location = files.full_name(spark, path)
+    spark.catalog.createTable(stored, location, "parquet", schema, recursiveFileLookup="true")
     columns = ", ".join(f"`{column}` AS `{sql_name(column)}`" for column in schema.names)
     spark.sql(f"CREATE VIEW `{name}` AS SELECT {columns} FROM `{stored}`")
 
@@ -34,6 +35,17 @@ def registered(spark: SparkSession) -> list[str]:
     return sorted(name for name in names if name + FILES_SUFFIX in names)
 
 
+def sql(spark: SparkSession, statement: str, arguments: dict | None = None) -> DataFrame:
+    """Run any SQL over the registered tables, with every batch that has been committed by now.
+
+    Spark remembers a table's files from its first use, unless the session was started with
+    ``DEFAULT_SETTINGS``. This works in any session. The answer keeps the files that it was given.
+    """
+    for name in registered(spark):
+        spark.catalog.refreshTable(name + FILES_SUFFIX)
+    return spark.sql(statement, arguments)
+
+
 def describe(spark: SparkSession, name: str) -> DataFrame:
     """Each column of a table with its type, and the number of rows in which SQL finds a value."""
     columns = [

@@ -32,6 +32,11 @@ def session_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SESSION_RECORDS).parquet(f"{data_dir}/session_records.parquet")
 
 
+def store_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A raw dump of a game store, with its users and sessions in one key space."""
+    return spark.read.schema(schemas.STORE_ENTRIES).parquet(f"{data_dir}/store_entries.parquet")
+
+
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the API servers logged."""
     return spark.read.schema(schemas.ACCESS_LOG).parquet(f"{data_dir}/access_log.parquet")

@@ -2,14 +2,18 @@
 
 Each table has a query and a checkpoint of its own, so it can stop and resume without the others.
 Spark's file sink logs the files of each finished batch, which makes every row appear exactly once.
+A table that has been rewritten has no such log, and gains a folder per batch to the same effect.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gameflow.operators.event_tables import ALL_TABLES, StreamedTable
+from gameflow.operators.event_tables import ALL_TABLES, EventTable, StreamedTable
+from gameflow.sources import batch_folders
 from gameflow.sources.topic import Topic
 from gameflow.streaming import runner
 from gameflow.streaming.progress import ProgressLog
@@ -24,32 +28,57 @@ def start(
     trigger: runner.Trigger = runner.DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Start or resume the stream that fills one table in the folder ``output``."""
-    writer = table.select(topic.read_stream(spark)).writeStream.format("parquet")
-    writer = writer.options(path=f"{output}/{table.name}", compression="snappy")
+    records, path = topic.read_stream(spark), f"{output}/{table.name}"
+    if isinstance(table, EventTable) and table.rewritten_as(spark, output):
+        rows = table.as_stored(spark, output).select(records)
+        writer = rows.writeStream.foreachBatch(partial(_extend_rewritten, path))
+    else:
+        writer = table.select(records).writeStream.format("parquet")
+        writer = writer.options(path=path, compression="snappy")
     return runner.start(writer, table.name, f"{checkpoints}/{table.name}", trigger)
 
 
-def run(
+@contextmanager
+def running(
     spark: SparkSession,
     topic: Topic,
     output: str,
     checkpoints: str,
     tables: Sequence[StreamedTable] = ALL_TABLES,
     trigger: runner.Trigger = runner.DEFAULT_TRIGGER,
-    progress: ProgressLog | None = None,
-) -> None:
-    """Run the streams of ``tables`` side by side until they end. If one fails, all are stopped."""
+) -> Iterator[dict[str, StreamingQuery]]:
+    """The streams of ``tables`` by name, which run side by side until the block ends."""
     queries: dict[str, StreamingQuery] = {}
     try:
         for table in tables:
             queries[table.name] = start(spark, topic, table, output, checkpoints, trigger)
-        running = list(queries.values())
-        while running := [query for query in running if not query.awaitTermination(1)]:
-            if progress:
-                progress.poll(queries)
+        yield queries
     finally:
         for query in queries.values():
             query.stop()
-        if progress:
-            progress.poll(queries)
-            progress.flush()
+
+
+def run(
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    checkpoints: str,
+    tables: Sequence[StreamedTable] = ALL_TABLES,
+    trigger: runner.Trigger = runner.DEFAULT_TRIGGER,
+    progress: ProgressLog | None = None,
+) -> None:
+    """Run the streams of ``tables`` side by side until they end. If one fails, all are stopped."""
+    with running(spark, topic, output, checkpoints, tables, trigger) as queries:
+        active = list(queries.values())
+        while active:
+            try:
+                active = [query for query in active if not query.awaitTermination(1 / len(active))]
+            finally:
+                if progress:
+                    progress.poll(queries)
+
+
+def _extend_rewritten(path: str, rows: DataFrame, batch_id: int) -> None:
+    if batch_id > batch_folders.next_batch_id(rows.sparkSession, path):
+        raise ValueError(f"{path} lacks batches that the stream wrote elsewhere since its rewrite")
+    batch_folders.commit(rows, path, batch_id)

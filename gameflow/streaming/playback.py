@@ -1,7 +1,7 @@
 """Playing a captured table back into a stream, to rebuild live tables or rehearse a restart."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,19 @@ def deliver(rows: DataFrame, by: Column, inbox: str, count: int = INSTALLMENTS)
 
     The installments are of about equal size and in the order of the number ``by``.
     """
-    spark = rows.sparkSession
+    fractions = [(part + 1) / count for part in range(count)]
+    ends = rows.agg(F.percentile_approx(by, fractions, 100)).first()[0] or [0] * count
+    return deliver_at(rows, [by > end for end in ends[:-1]], inbox)
+
+
+def deliver_at(rows: DataFrame, borders: Sequence[Column], inbox: str) -> Iterator[int]:
+    """Like ``deliver``, but a row comes one installment later for each of ``borders`` that it meets."""
+    spark, count = rows.sparkSession, len(borders) + 1
     if files.children(spark, inbox):
         raise FileExistsError(f"{inbox} is not empty")
-    fractions = [(part + 1) / count for part in range(count)]
-    ends, row_count = rows.agg(F.percentile_approx(by, fractions, 100), F.count("*")).first()
-    installment = sum(((by > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    installment = sum((border.cast("int") for border in borders), F.lit(0))
     # An installment may come from few tasks, but should have a file for each core that reads it.
-    file_rows = math.ceil(row_count / count / spark.sparkContext.defaultParallelism)
+    file_rows = math.ceil(rows.count() / count / spark.sparkContext.defaultParallelism)
     writer = rows.withColumn("part", installment).write.partitionBy("part")
     waiting = batch_folders.pending_folder(inbox)
     writer.option("maxRecordsPerFile", max(file_rows, _MIN_FILE_ROWS)).parquet(waiting)

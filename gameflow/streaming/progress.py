@@ -1,6 +1,5 @@
 """A table of what each streaming job did in each batch."""
 
-import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,39 +33,32 @@ _COLUMNS = {
 
 
 class ProgressLog:
-    """Collects the reports of finished batches, of which Spark itself keeps only the last few."""
+    """Stores the reports of finished batches, of which Spark itself keeps only the last few."""
 
-    def __init__(self, spark: SparkSession, path: str, flush_seconds: float = 300) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         columns = [f"{name} {data_type}" for name, (data_type, _) in _COLUMNS.items()]
         self._table = AppendTable(spark, path, ", ".join(["table_name string", *columns]))
-        self._flush_seconds = flush_seconds
-        self._flushed_at = time.monotonic()
         self._last_batch: dict[str, int] = {}
-        self._unwritten: list[list[str]] = []
 
     def poll(self, queries: Mapping[str, StreamingQuery]) -> None:
-        """Note the new batches of each table's query, and write them out if it is time to."""
-        for name, query in queries.items():
-            for report in query.recentProgress:
-                is_new = report.batchId > self._last_batch.get(query.runId, -1)
-                if is_new and "addBatch" in report.durationMs:
-                    self._last_batch[query.runId] = report.batchId
-                    self._unwritten.append([name, report.json])
-        if time.monotonic() - self._flushed_at >= self._flush_seconds:
-            self.flush()
-
-    def flush(self) -> None:
-        """Write the batches noted so far."""
-        self._flushed_at = time.monotonic()
-        if not self._unwritten:
+        """Write the batches that each table's query has finished since the last call."""
+        finished = [
+            (name, report)
+            for name, query in queries.items()
+            for report in query.recentProgress
+            if report.batchId > self._last_batch.get(report.runId, -1)
+            and "addBatch" in report.durationMs
+        ]
+        if not finished:
             return
-        noted = self._table.spark.tvf.explode(F.lit(self._unwritten)).toDF("note")
+        notes = F.lit([[name, report.json] for name, report in finished])
+        noted = self._table.spark.tvf.explode(notes).toDF("note")
         rows = noted.withColumn("report", F.from_json(F.expr("note[1]"), _REPORT)).selectExpr(
             "note[0] AS table_name",
             *[f"report.{place} AS {name}" for name, (_, place) in _COLUMNS.items()],
         )
         self._table.append(self._table.next_batch_id(), rows)
-        self._unwritten.clear()
+        self._last_batch |= {report.runId: report.batchId for _, report in finished}
 
     def read(self) -> DataFrame:
         """One row per job and batch."""

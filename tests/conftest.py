@@ -16,6 +16,8 @@ _QUICK_START = {
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark's own default, under which registered tables go stale unless they are refreshed.
+    "spark.sql.filesourceTableRelationCacheSize": "1000",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.enabled": "false",
@@ -39,7 +41,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +57,7 @@ def mixed_dir(spark, data_root, tmp_path_factory):
         topic_records=samples.topic(seed=1, wrong_times=[-2e9 - 0.5, 6e9]),
         user_records=users,
         session_records=sessions,
+        store_entries=samples.store_entries(),
         access_log=samples.access_log(),
     )
 

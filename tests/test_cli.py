@@ -13,7 +13,7 @@ from gameflow.sources.topic import FolderTopic
 from gameflow.streaming.live_game import LiveStore
 from tests import samples
 from tests.game_model import Game
-from tests.support import assert_same_rows, run_sql, write_file
+from tests.support import assert_same_rows, run_sql, stored_tables, write_file
 
 
 def run(line, *more):
@@ -52,6 +52,35 @@ def test_a_topic_is_ingested_queried_and_compacted(spark, mixed_dir, tmp_path, c
     assert capsys.readouterr().out.splitlines() == [f"days rewritten: {days}", "days rewritten: 0"]
 
 
+def test_tables_are_widened_and_a_restored_player_is_erased(spark, tmp_path):
+    # The accounts and their password are made up.
+    login = {"event_type": "login", "user_info": {"password": "pw", "guild": "owls"}}
+    sent = [{"event_type": "join_guild", "username": "ann", "Cookie": "session_id=1"}]
+    sent += [login | {"Cookie": f"session_id={session_id}"} for session_id in (1, 2)]
+    records = [samples.record(offset, offset, event) for offset, event in enumerate(sent)]
+    topic = write_file(tmp_path / "topic.parquet", records, schemas.TOPIC_RECORDS)
+    users, sessions = [f"{tmp_path}/store/{name}_records.parquet" for name in ("user", "session")]
+
+    run(f"restore {topic} {tmp_path}/store")
+    run(f"ingest {topic} {tmp_path}/a --checkpoint {tmp_path}/c --table events_user --until-caught-up")
+    run(f"widen {tmp_path}/a {tmp_path}/b")
+    run(f"erase {tmp_path}/b {tmp_path}/d --players {users} --sessions {sessions}")
+    run(f"sql --save {tmp_path}/left {tmp_path}/d", "SELECT cookie, user_info.guild FROM events_user")
+
+    record = '{"password":"pw","session_datetime":"2025-03-29 00:00:01","inventory":[]}'
+    assert_same_rows(spark.read.parquet(users), [("ann", record)])
+    unclaimed = spark.read.parquet(f"{tmp_path}/store/unclaimed_logins")
+    assert_same_rows(unclaimed, [(samples.at(2), 0, 2, "2")])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/left"), [("session_id=2", "owls")])
+
+
+def test_a_raw_dump_is_split_with_its_values_unchanged(spark, tmp_path):
+    entries = samples.store_entries()
+    run(f"split-dump {write_file(tmp_path / 'raw', entries, schemas.STORE_ENTRIES)} {tmp_path}")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/user_records.parquet"), entries[:5])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/session_records.parquet"), entries[5:])
+
+
 def test_a_topic_is_dumped_and_backfilled(spark, mixed_dir, tmp_path, capsys):
     run(f"dump {mixed_dir}/topic_records.parquet --save {tmp_path}/dump")
     run(f"backfill {mixed_dir}/topic_records.parquet {tmp_path}/events --show 1")
@@ -69,6 +98,7 @@ def test_a_log_is_replayed_in_two_runs_and_then_followed_live(spark, tmp_path):
         write_file(f"{tmp_path}/log{number}/requests.parquet", part, schemas.API_REQUESTS)
     rules = f"--idle-limit 3600 --forget-days --publish-to {tmp_path}/topic"
     streamed = f"--resume-from {tmp_path}/second --checkpoint {tmp_path}/c --until-caught-up"
+    scratch_before = stored_tables(spark)
 
     run(f"replay {tmp_path}/log0 {tmp_path}/first {rules}")
     run(f"replay {tmp_path}/log1 {tmp_path}/second {rules} --resume-from {tmp_path}/first")
@@ -80,6 +110,7 @@ def test_a_log_is_replayed_in_two_runs_and_then_followed_live(spark, tmp_path):
     assert_same_rows(outcomes, model.outcomes)
     model.assert_same_state(LiveStore(spark, f"{tmp_path}/live").read())
     model.assert_same_events(FolderTopic(f"{tmp_path}/topic").read(spark))
+    assert stored_tables(spark) == scratch_before
 
 
 def test_requests_are_validated_as_a_stream(spark, tmp_path):

@@ -11,6 +11,10 @@ RESULTS = {
     "restart_event_streams": _NO_EVENTS,
     "stream_ingest_progress": _NO_EVENTS,
     "session_timeout_sweep": [(limit, 0, 0, 0, 0, 0) for limit in (1800, 7200, 28_800, 86_400)],
+    "query_live_tables": [(n, name, 0, 0, None) for n in (1, 2, 3) for name, *_ in _NO_EVENTS],
+    "migrate_event_tables": [],
+    "erase_deleted_players": [],
+    "restore_store_from_topic": [],
     "compact_buy_table": [],
     "requests_to_event_tables": [],
     "stream_publish_events": [],

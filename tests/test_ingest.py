@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gameflow import schemas
-from gameflow.operators import compaction
+from gameflow.operators import compaction, rewrites
 from gameflow.operators.backfill import backfill, open_event_table
 from gameflow.operators.event_tables import ALL_TABLES, BUY_TABLE, GUILD_TABLE, TYPED_TABLES
 from gameflow.operators.events import typed_events
@@ -16,6 +16,7 @@ from gameflow.plans.ingest_sql import TABLE_TOTALS_BY_DAY
 from gameflow.sources import catalog, tables
 from gameflow.sources.topic import FolderTopic
 from gameflow.streaming import ingest, runner
+from gameflow.streaming.progress import ProgressLog
 from tests import samples
 from tests.support import (
     assert_same_rows,
@@ -103,6 +104,65 @@ def test_a_running_stream_picks_up_new_records(spark, site):
         query.stop()
 
 
+def test_sql_and_the_progress_log_follow_a_running_stream(spark, site):
+    count = "SELECT count(*) FROM events_buy"
+    progress = ProgressLog(spark, str(site.folder / "progress"))
+    places = (site.topic, site.output, site.checkpoints)
+    with ingest.running(spark, *places, [BUY_TABLE], runner.every(0.1)) as queries:
+        for offset in (1, 2):
+            purchase = samples.record(offset, 0, SWORD)
+            site.topic.publish(frame(spark, [purchase], schemas.TOPIC_RECORDS), "shop", offset)
+            queries["events_buy"].processAllAvailable()
+            if offset == 1:
+                BUY_TABLE.register(spark, site.output)
+            progress.poll(queries)
+
+            assert tuples(catalog.sql(spark, count)) == [(offset,)]
+            assert progress.read().count() == offset
+
+
+def test_streams_resume_on_rewritten_tables_without_loss_or_repeat(spark, site):
+    first, wide, erased = site.output, str(site.folder / "wide"), str(site.folder / "erased")
+    ann, tester = [frame(spark, [(name,)], "username string") for name in ("ann", "tester")]
+    sessions = tables.empty(spark, schemas.SESSION_RECORDS)
+    for part in (RECORDS[:200], RECORDS[200:400]):
+        site.arrive(part)
+        site.catch_up(BUY_TABLE)
+    # The stream is made to have died between its last batch's files and its checkpoint.
+    for name in ("1", ".1.crc"):
+        (site.folder / "checkpoints/events_buy/commits" / name).unlink()
+
+    for _ in range(2):
+        rewrites.widen(spark, first, wide, [BUY_TABLE])
+        rewrites.erase(ann, sessions, wide, erased, [BUY_TABLE])
+    site.output = erased
+    site.arrive(RECORDS[400:])
+    site.catch_up(BUY_TABLE)
+
+    early, late = [
+        BUY_TABLE.wide().select(frame(spark, part, schemas.TOPIC_RECORDS))
+        for part in (RECORDS[:400], RECORDS[400:])
+    ]
+    assert early.where("username = 'ann'").count() > 0
+    assert_same_rows(site.read(BUY_TABLE.wide()), late.union(early.where("NOT username <=> 'ann'")))
+    with pytest.raises(FileExistsError, match="some of these players"):
+        rewrites.erase(tester, sessions, wide, erased, [BUY_TABLE])
+    with pytest.raises(FileExistsError, match="another table"):
+        rewrites.widen(spark, wide, first, [BUY_TABLE])
+
+
+def test_a_copy_that_the_stream_has_outrun_is_refused(spark, site):
+    for offset in (1, 2):
+        site.arrive([samples.record(offset, 0, SWORD)])
+        site.catch_up(BUY_TABLE)
+        rewrites.widen(spark, site.output, str(site.folder / "wide"), [BUY_TABLE])
+    site.output = str(site.folder / "wide")
+    site.arrive([samples.record(3, 0, SWORD)])
+
+    with pytest.raises(Exception, match="lacks batches"):
+        site.catch_up(BUY_TABLE)
+
+
 def test_sql_sees_finished_batches_only_and_filters_in_the_scan(spark, site):
     site.arrive([samples.record(1, 0, SWORD)])
     site.catch_up(BUY_TABLE)
