@@ -47,7 +47,7 @@ _DIFFERENCE_TYPE = pa.struct(
 
 
 def paragraph_digests(text: Column | str) -> Column:
-    """The ``xxhash64`` of each different paragraph, by which a difference leads back to its text."""
+    """The ``xxhash64`` of each different paragraph, which leads from a difference to its text."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     paragraphs = F.filter(lines, lambda line: line.rlike(r"\S"))
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
@@ -94,7 +94,7 @@ def _subtract_stored(old: pa.Array, new: pa.Array) -> pa.Array:
         return np.stack(fields, axis=-1).reshape(len(texts), _PARTS, -1, len(_FIELDS))
 
     sides = old.to_pylist(), new.to_pylist()
-    sizes = [len(one) if one and other and len(one) == len(other) else 0 for one, other in zip(*sides)]
+    sizes = [len(a) if a and b and len(a) == len(b) else 0 for a, b in zip(*sides)]
     found = {}
     for size in set(sizes) - {0}:
         rows = [row for row, own_size in enumerate(sizes) if own_size == size]

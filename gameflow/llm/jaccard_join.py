@@ -125,7 +125,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     found = stage(map_groups(filled, _TILE, partial(_verify, similarity), _TILE_LINKS, ["doc"]))
 
     roots = connected_components(found.select("doc", "root")).withColumnRenamed("node", "doc")
-    totals = found.groupBy("doc").agg(F.sum("links").alias("links"), F.max("similarity").alias("top"))
+    totals = found.groupBy("doc").agg(F.expr("sum(links) links"), F.expr("max(similarity) top"))
     linked = texts.join(totals.join(roots, "doc", "left"), "doc", "left")
     linked = linked.where("copies > 1 OR links > 0").selectExpr(
         "digest", "coalesce(root, doc) AS root", "copies - 1 AS n_copies", "links", "top"
@@ -145,7 +145,7 @@ def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     load = F.greatest(
         F.count("*") / similarity.block_texts, F.sum("n_grams") / similarity.block_grams
     )
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
+    buckets = entries.groupBy("bucket").agg(F.expr("count(*) size"), F.ceil(load).alias("blocks"))
     buckets = stage(buckets.where("size > 1").selectExpr("bucket", "least(blocks, size) AS blocks"))
     sharing, _ = sieve(entries.drop("n_grams"), buckets, "bucket")
     placed = lookup(sharing, buckets, "bucket", how="inner").join(texts, "doc")

@@ -27,7 +27,7 @@ def drop_repeated_lines(docs: DataFrame, min_bytes: int = 30) -> DataFrame:
     """Every row, its ``text`` without the runs of lines that occurred before.
 
     A run is one or more consecutive lines, split at ``\\n`` and compared exactly. It counts if they
-    have ``min_bytes`` of UTF-8 together, so a short line goes only as part of a longer repeat. Blank
+    have ``min_bytes`` of UTF-8 together, so a short line goes only within a longer repeat. Blank
     lines neither count nor interrupt a run, and go only from inside one. Earlier means a smaller
     ``doc_id``, or further up in the same text, and so the first copy of every line stays.
 
@@ -60,7 +60,7 @@ def _repeated_runs(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """The ids, as ``symbols``, of each long enough unbroken stretch of lines that are not unique."""
+    """The ids, as ``symbols``, of each long enough stretch of lines that are not unique."""
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     lines = docs.select(doc_key().alias("doc"), filled.alias("lines"))
     lines = stage(

@@ -74,7 +74,7 @@ class PieceModel:
 
     def tokenizer(self) -> Tokenizer:
         """An encoder of normalized text with its prefix, and a decoder of all but control ids."""
-        # The marker replaces every space before pieces are sought, so a name with one never matches.
+        # Spaces become markers before pieces are sought, so a name with one never matches text.
         hidden = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
         names = [f" {text}" if kind in hidden else text for text, _, kind in self.pieces]
         unknown = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
@@ -101,7 +101,7 @@ class PieceModel:
         return tokenizer
 
     def _bpe(self, names: list[str], unknown: int) -> models.BPE:
-        """A piece's score ranks every merge that makes it. Among equals, the leftmost grows first."""
+        """A piece's score ranks the merges that make it. Among equals, the leftmost grows first."""
         scores = {text: score for text, score, kind in self.pieces if kind == Kind.NORMAL}
         splits = ((text[:at], text[at:]) for text in scores for at in range(1, len(text)))
         merges = [(left, right) for left, right in splits if left in scores and right in scores]

@@ -1,11 +1,11 @@
 """Scoring texts with a support vector machine over naive Bayes features.
 
-After Wang and Manning, "Baselines and Bigrams" (2012). A text is the set of its hashed n-grams, each
+After Wang and Manning, "Baselines and Bigrams" (2012). A text is a set of hashed n-grams, each
 scaled by the log of how much likelier it is in good texts than in bad ones. A linear model with
 hinge loss is fitted to these vectors by dual coordinate descent (Hsieh et al., 2008).
 
 There are two families of n-grams. One is of tokens, which are words and runs of punctuation. The
-other is of their shapes: how a token is capitalised, and whether it repeats what came before. Shapes
+other is of their shapes: a token's capitals, and whether it repeats what came before. Shapes
 carry over to words that no labelled text has.
 """
 
@@ -106,7 +106,8 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.scores(texts[it]) for it in text_slices(texts)]))
+        parts = [shared.value.scores(texts[part]) for part in text_slices(texts)]
+        return pa.array(np.concatenate(parts))
 
     scored = map_values(scores, "double", F.col("text").cast("string"))
     return with_fields(docs, F.struct(scored.alias("score")))
@@ -185,7 +186,7 @@ def _sample(examples: DataFrame, training: Training) -> pa.Table:
 
 
 def _descend(sample: pa.Table, ratios: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
-    """Minimise the dual problem in one example's multiplier at a time, keeping the weights current."""
+    """Minimise the dual problem in one example's multiplier at a time; return the weights."""
     rows = []
     for batch in sample.to_batches():
         for part in text_slices(batch["text"]):

@@ -138,7 +138,7 @@ def measure_text(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colu
             "n_words": F.size(words),
             "word_chars": _chars(words),
             "n_symbols": F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")),
-            "n_stop_words": F.size(F.filter(words, lambda it: F.lower(it).isin(sorted(stop_words)))),
+            "n_stop_words": F.size(F.filter(words, lambda it: F.lower(it).isin(*stop_words))),
             "n_letter_words": _matching(words, r"\p{L}"),
             "n_capital_words": _matching(words, r"\A\p{Lu}{2}"),
             "n_repeat_words": _repeat_words(words),

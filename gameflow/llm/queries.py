@@ -77,7 +77,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
         warc.page_id_of("record_id").alias("page_id"),
         *("payload_bytes", "payload_digest", "record_type"),
         warc.page_id_of("refers_to").alias("refers_to"),
-        *("target_uri", "is_intact"),
+        "is_intact",
     )
 
 
@@ -93,12 +93,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict: by its site's ``rule``, else by a ``word_rule`` on its host, else allow."""
+    """Every page's verdict by its site's ``rule``, or else by the words in its host."""
     rules = url_filter.rule_table(spark, [*SITE_RULES, *url_filter.host_word_rules(priority=-1)])
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).selectExpr(
-        *("page_id", "host", "path", "IF(priority = 0, rule, NULL) AS rule", "verdict"),
-        "IF(priority < 0, rule, NULL) AS word_rule",
+        "page_id", "host", "path", "IF(priority = 0, rule, NULL) AS rule", "verdict"
     )
 
 

@@ -11,7 +11,7 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
        if(is_revisit, 'revisit', 'response') AS record_type,
-       if(is_revisit, largest, NULL) AS refers_to
+       if(is_revisit, largest, NULL) AS refers_to, true AS is_intact
 FROM payloads
 """
 

@@ -77,7 +77,8 @@ class _Codec:
         lists = [ids[start:stop] for start, stop in pairwise(offsets.tolist())]
         parity = [None] * len(lists)
         if verify:
-            expected = [np.array(it, ids.dtype) for it in self._original.encode(plain, num_threads=1)]
+            originals = self._original.encode(plain, num_threads=1)
+            expected = [np.array(each, ids.dtype) for each in originals]
             parity = list(map(np.array_equal, lists, expected))
             lists = [own if agree else other for own, other, agree in zip(lists, expected, parity)]
         offsets = offsets_of([len(each) for each in lists]).astype(np.int32)

@@ -87,7 +87,7 @@ def earlier_matches(array: SuffixArray, block_size: int = 1024) -> DataFrame:
 
 
 def _level(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Store suffixes whose ``name`` ranks their first ``depth`` symbols, with the next ``names``."""
+    """Store each suffix with its ``name``, a rank of ``depth`` symbols, and the next ones."""
     sequence = Window.partitionBy("sequence")
     names = [F.lead("name", depth * n).over(sequence.orderBy("offset")) for n in range(1, _GROWTH)]
     return stage(
@@ -100,7 +100,7 @@ def _level(suffixes: DataFrame, depth: int) -> DataFrame:
 
 
 def _refine(level: DataFrame, depth: int) -> DataFrame:
-    """Order the open suffixes of each rank by their ``names``, which stand for ``depth`` symbols."""
+    """Order the open suffixes of each rank by their ``names``, which span ``depth`` symbols."""
     tied = level.where("is_open").drop("is_open")
     groups = tied.groupBy("rank", "names").agg(
         F.expr("count(*) AS size"), F.expr(f"count(*) > 1 AND max(length) > {depth} AS is_open")

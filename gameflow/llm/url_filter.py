@@ -59,7 +59,7 @@ def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, its ``rule`` with its ``priority``, and a ``verdict``.
+    """Add each ``url``'s ``host``, ``path``, ``rule``, that rule's ``priority``, and ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and
     the path runs from there up to ``?`` or ``#``. Both are empty for a null URL or one without
@@ -67,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     Of the rules that fit, that of the highest priority wins, then the longest, then the last by
     verdict (so block beats allow) and by name. If none fits, the rule is null and the verdict
-    ``default``. A rule without a verdict is ignored, and one without a priority has 0. Repeated rows
+    ``default``. A rule without a verdict is ignored, and a null priority is 0. Repeated rows
     are all returned, added columns replace their namesakes, and no rows give no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
@@ -86,20 +86,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Each rule with its regular expression, under its ``token`` that is rarest in ``url_tokens``."""
-    host, path = [F.coalesce(name, F.lit("")) for name in ("host", "path")]
-    host = _lower(host)
+    """Each rule with its ``pattern``, under its ``token`` that is rarest in ``url_tokens``."""
+    host, path = _lower(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
     domain = F.when(host == "", "[^/]*").otherwise(_as_regex(host, "[^/]*"))
-    pattern = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), domain, F.lit("(?![^/])"), _as_regex(path, ".*"))
+    pattern = F.format_string(r"(?s)\A(?:[^/]*\.)?%s(?![^/])%s", domain, _as_regex(path, ".*"))
     # A run of letters next to a wildcard, or at the open end of the path, may be part of a token.
     partial_token = rf"(?<![{_TOKEN_CHAR}])[{_TOKEN_CHAR}]*+\*[*{_TOKEN_CHAR}]*+"
-    whole = [F.regexp_replace(part, partial_token, " ") for part in (host, F.concat(path, F.lit("*")))]
-    choices = rules.where("verdict IS NOT NULL").select(
-        *(F.concat(host, path).alias("rule"), pattern.alias("pattern"), "verdict"),
-        *(F.coalesce("priority", F.lit(0)).alias("priority"), F.explode(_tokens(*whole)).alias("token")),
+    whole = [F.regexp_replace(it, partial_token, " ") for it in (host, F.concat(path, F.lit("*")))]
+    choices = stage(
+        rules.where("verdict IS NOT NULL").select(
+            F.concat(host, path).alias("rule"),
+            pattern.alias("pattern"),
+            "verdict",
+            F.coalesce("priority", F.lit(0)).alias("priority"),
+            F.explode(_tokens(*whole)).alias("token"),
+        )
     )
-    choices = stage(choices)
-    in_rules = lookup(url_tokens, stage(choices.select("token").distinct()), "token", how="left_semi")
+    in_rules = lookup(url_tokens, choices.select("token").distinct(), "token", how="left_semi")
     counted = lookup(choices, in_rules.groupBy("token").count(), "token")
     cost = F.struct(F.col("token") == _ANY_TOKEN, F.coalesce("count", F.lit(0)), "token")
     rarest = F.min_by("token", cost).alias("token")
@@ -110,7 +113,8 @@ def _tokens(host: Column, path: Column) -> Column:
     """The different tokens of both, those of the path marked by a slash, and ``_ANY_TOKEN``."""
     runs = F.lit(f"[{_TOKEN_CHAR}]+")
     of_path = F.transform(F.regexp_extract_all(path, runs, 0), lambda it: F.concat(F.lit("/"), it))
-    return F.array_distinct(F.concat(F.lit([_ANY_TOKEN]), F.regexp_extract_all(host, runs, 0), of_path))
+    of_host = F.regexp_extract_all(host, runs, 0)
+    return F.array_distinct(F.concat(F.lit([_ANY_TOKEN]), of_host, of_path))
 
 
 def _as_regex(pattern: Column, anything: str) -> Column:

@@ -16,7 +16,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from typing import BinaryIO
@@ -44,7 +44,9 @@ CHUNK_BYTES = 1 << 20
 _PAGE_URN = "urn:page:"
 # How the standard names a revisit of a payload with the same digest.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = "\r\n".join(
+    ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: %d", "", ""]
+)
 _LINE_BREAKS = {ord("\r"): "%0D", ord("\n"): "%0A"}
 _MAX_HEAD_BYTES = 1 << 26
 _BYTES_PER_BATCH = 1 << 22
@@ -56,7 +58,7 @@ def page_chunks(
     """The chunks of one record per row of ``page_id``, ``url`` and ``html``, captured at ``date``.
 
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads of ``min_revisit_bytes``
-    or more, that of the largest ``page_id`` is a ``response``, and the others are ``revisit`` records
+    or more, that of the largest ``page_id`` is a ``response``; the others are ``revisit`` records
     that refer to it and store no payload. A null id is the smallest, and a null URL is written as
     ``about:blank``. A repeated row gives the same record again, and other columns are ignored.
     """
@@ -107,7 +109,7 @@ def page_id_of(record_id: Column | str) -> Column:
 
 
 def write_archives(chunks: DataFrame, folder: str, compression_level: int = 4) -> DataFrame:
-    """Write an archive per non-empty partition to the empty ``folder``; list ``path`` and ``records``.
+    """Write an archive per partition to the empty ``folder``; list each ``path`` and ``records``.
 
     A record's chunks must follow each other in a partition, as ``page_chunks`` and ``read_chunks``
     leave them. After a shuffle, repartition by ``record_id`` and sort by it and ``chunk_no``. Every
@@ -186,7 +188,7 @@ def _write_partition(folder: str, level: int, batches: Batches) -> Batches:
 
 
 def _write_record(archive: BinaryIO, first: dict, further: Iterator[dict]) -> None:
-    """Write the record that starts with the chunk ``first``, and take its others from ``further``."""
+    """Write the record that starts with the chunk ``first`` and goes on in ``further``."""
     fields = [f"{name}: {value}".translate(_LINE_BREAKS) for name, value in first["headers"]]
     http_head = first["http_head"] or b""
     archive.write("\r\n".join(["WARC/1.1", *fields, "", ""]).encode() + http_head)
@@ -267,7 +269,7 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     """Folded lines are joined by a space, and the values of a repeated name by commas."""
     fields: dict[str, str] = {}
     for line in re.sub(rb"\r?\n[ \t]+", b" ", head).splitlines():
-        name, colon, value = (part.strip().decode(errors="replace") for part in line.partition(b":"))
+        name, colon, value = (it.strip().decode(errors="replace") for it in line.partition(b":"))
         if colon:
             name = name.lower()
             fields[name] = f"{fields[name]}, {value}" if name in fields else value

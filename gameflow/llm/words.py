@@ -99,7 +99,7 @@ def encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
 class WordCache:
     """Remembers the token ids of as many words as fit in about 128 MB.
 
-    ``encode`` gives the ids of each word of a list, as ``TOKEN_ID`` bytes. In natural text few words
+    ``encode`` gives the ids of each word of a list, as ``TOKEN_ID`` bytes. In prose few words
     are new, so this is much faster than encoding whole texts, and equal if no token spans words.
     """
 

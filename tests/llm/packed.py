@@ -11,7 +11,7 @@ from tests.support import records
 
 
 def assert_pieces_cover(pieces, texts):
-    """The pieces tile ``texts`` and their sequences without gaps. Returns the sequences' lengths."""
+    """The pieces tile ``texts`` and their sequences without gaps. Returns each one's length."""
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER))
     encoded = tokenizer.encode_batch([it or "" for it in texts.values()], add_special_tokens=False)
     ids = {doc_id: np.array([*each.ids, 1], "<u4") for doc_id, each in zip(texts, encoded)}

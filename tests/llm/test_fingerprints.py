@@ -22,7 +22,8 @@ def by_sets(old, new):
 
     before, after = digests(old), digests(new)
     likeness = len(before & after) / len(before | after) if before | after else 1
-    return {"likeness": likeness, "removed": sorted(before - after), "added": sorted(after - before)}
+    removed, added = sorted(before - after), sorted(after - before)
+    return {"likeness": likeness, "removed": removed, "added": added}
 
 
 def test_any_two_versions_are_compared_exactly_by_retrying(spark, tiny_batches):
@@ -44,7 +45,7 @@ def test_stored_fingerprints_show_small_changes_to_a_text_of_any_length(spark):
     pairs = [(long, paragraphs(range(2, 20_001))), (long, long), (long, paragraphs(range(100)))]
     versions = frame(spark, pairs, VERSIONS)
     stored = versions.select(fingerprint("old"), fingerprint("new"), fingerprint("new", 4))
-    stored = frame(spark, tuples(stored) + [(None, None, "")], "old string, new string, small string")
+    stored = frame(spark, tuples(stored) + [(None, None, "")], f"{VERSIONS}, small string")
 
     found = tuples(stored.select(*[subtract_fingerprints("old", it) for it in ("new", "small")]))
 
@@ -64,4 +65,5 @@ def test_a_fingerprint_depends_only_on_the_set_of_paragraphs(spark):
 
 
 def test_no_versions_give_no_rows(spark):
-    assert not tuples(frame(spark, [], VERSIONS).select(fingerprint("old"), compare_versions("old", "new")))
+    versions = frame(spark, [], VERSIONS)
+    assert not tuples(versions.select(fingerprint("old"), compare_versions("old", "new")))

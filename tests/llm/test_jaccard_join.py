@@ -64,10 +64,12 @@ def test_every_link_is_counted_once_when_buckets_are_cut_into_tiles(
     texts = [edited(chance, prose(2, 120), chance.randrange(4)) for _ in range(150)]
     texts += [" ".join(sliding[start : start + 100]) for start in range(0, 300, 8)]
     texts += [prose(3, 60_000), edited(chance, prose(3, 60_000), 500), prose(3, 30_000)]
-    texts += [prose(seed, 50) for seed in range(10, 40)] + ODD_TEXTS * 2 + ["echo " * 9, "echo " * 7]
+    texts += [prose(seed, 50) for seed in range(10, 40)]
+    texts += ODD_TEXTS * 2 + ["echo " * 9, "echo " * 7]
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
-    found = similarity_classes(frame(spark, rows, DOCS), Similarity(block_texts=16, block_grams=5000))
+    small_blocks = Similarity(block_texts=16, block_grams=5000)
+    found = similarity_classes(frame(spark, rows, DOCS), small_blocks)
 
     assert_same_rows(found, by_brute_force(rows))
 
@@ -86,7 +88,7 @@ def test_the_given_documents_lose_no_link(spark, data_root):
     assert_same_rows(queries.near_duplicate_classes(spark, f"{data_root}/sf0.01"), expected)
 
 
-def test_one_row_of_each_class_stays_whatever_its_ids_and_columns(spark, small_slices, no_broadcasts):
+def test_one_row_of_a_class_stays_whatever_its_ids_and_columns(spark, small_slices, no_broadcasts):
     first, second, third = (prose(seed, 100) for seed in range(3))
     rows = [(5, first), (3, f"{first} more"), (None, second), (1, second), (1, third)]
     rows += [(7, None), (7, None), (8, "")] + [(3, f"{first} more")] * 40

@@ -23,6 +23,10 @@ def profile(texts, size):
     return sorted(counts, key=lambda gram: (-counts[gram], gram))[:size]
 
 
+def spell(gram):
+    return "".join(chr(gram >> shift & 0x1FFFFF) for shift in (42, 21, 0)).rstrip("\0")
+
+
 def nearest(text, profiles, size):
     def distance(language):
         ranks = {gram: rank for rank, gram in enumerate(profiles[language])}
@@ -48,10 +52,7 @@ def test_profiles_and_distances_follow_their_definitions(spark, data_root, tiny_
         language: profile([text for own, text in examples if own == language], 50)
         for language in {language for language, _ in examples} - {None, "none"}
     }
-    spelled = {
-        language: ["".join(chr(it >> n & 0x1FFFFF) for n in (42, 21, 0)).rstrip("\0") for it in grams]
-        for language, grams in learned.grams.items()
-    }
+    spelled = {language: list(map(spell, grams)) for language, grams in learned.grams.items()}
     assert spelled == expected
     for doc_id, language, score in tuples(predicted.drop("text")):
         assert (language, score) == pytest.approx(nearest(texts[doc_id], expected, 50))
@@ -71,7 +72,7 @@ def test_held_out_documents_are_identified(spark, data_root):
 def test_texts_that_resemble_no_wanted_language_go(spark):
     examples = [("en", "the cat and the dog"), ("de", "der Hund und die Katze")]
     profiles = learn_profiles(frame(spark, examples, EXAMPLES))
-    rows = [(None, "the dog"), (None, "the dog"), (2, "die Katze"), (3, "кошка"), (4, "1"), (5, None)]
+    rows = [(None, "the dog")] * 2 + [(2, "die Katze"), (3, "кошка"), (4, "1"), (5, None)]
     docs = with_clashing_columns(frame(spark, rows, DOCS), "score", "lang_pred")
 
     def kept(*options):

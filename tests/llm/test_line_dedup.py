@@ -51,10 +51,10 @@ def test_ranks_common_prefixes_and_earlier_matches_are_exact(spark, small_slices
     neighbours = {rank: [[], *in_order][rank : rank + 2] for *_, rank in ranks}
     lcps = [(rank, len(commonprefix(pair))) for rank, pair in neighbours.items()]
     assert_same_rows(array.entries.select("rank", "lcp"), lcps)
-    longest = [
-        (*place, max([0] + [len(commonprefix([own, it])) for at, it in suffixes.items() if at < place]))
-        for place, own in suffixes.items()
-    ]
+    earlier, longest = [[]], []
+    for place, suffix in suffixes.items():
+        longest.append((*place, max(len(commonprefix([suffix, other])) for other in earlier)))
+        earlier.append(suffix)
     assert_same_rows(matches.select("sequence.n", "offset", "length"), longest)
 
 
@@ -73,7 +73,7 @@ def test_later_copies_of_runs_go_and_nothing_else(spark, small_slices, no_broadc
 
 
 def test_odd_ids_repeated_rows_other_columns_and_a_long_text(spark):
-    first, second = "The first line is long enough to count.", "So is the second line, which follows."
+    first, second = "This line is long enough to count.", "So is the second line, which follows."
     long = "\n".join(f"line {number}" for number in range(20_000))
     rows = [(None, f"{first}\nown"), (-9, f"mine\n{first}"), (2, second), (2, second), (3, second)]
     rows += [(4, long), (5, f"before\n{long}\nafter")]

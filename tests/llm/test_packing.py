@@ -37,7 +37,8 @@ def test_a_class_fixes_the_number_and_the_lengths_of_its_pieces(lengths, packing
         for piece in pieces:
             assert piece.ids[0] == piece.start
             found[piece.doc_id] += piece.ids.tolist()
-    assert [sorted(found[number]) for number in range(len(lengths))] == [[*range(n)] for n in lengths]
+    for number, size in enumerate(lengths):
+        assert sorted(found[number]) == list(range(size))
 
 
 def test_documents_can_be_kept_whole():

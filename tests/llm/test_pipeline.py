@@ -17,8 +17,8 @@ def document(doc_id, text, lang="en"):
 
 def test_each_stage_takes_effect(spark, tmp_path):
     first, second, third = (prose(seed, 300) for seed in range(3))
-    texts = {1: f"{first}\n{FOOTER}", 2: f"{second}\n{FOOTER}", 3: third, 4: third, 5: f"{third} more"}
-    texts |= {6: None, 7: "too short", 8: prose(4, 100).upper()}
+    texts = {1: f"{first}\n{FOOTER}", 2: f"{second}\n{FOOTER}", 3: third, 4: third}
+    texts |= {5: f"{third} more", 6: None, 7: "too short", 8: prose(4, 100).upper()}
     foreign = prose(5, 100).translate({letter: letter + 975 for letter in range(97, 123)})
     rows = [*map(document, texts, texts.values()), document(9, f"{foreign} a a a a a a", None)]
     write_file(tmp_path / "documents.parquet", rows, DOCUMENTS)

@@ -45,15 +45,15 @@ def test_separable_examples_end_on_or_beyond_the_margin(spark, tiny_batches):
     margins = np.log(found / (1 - found)) / 3 * [2 * label - 1 for _, label in TOPICS]
     assert [margins[::2].min(), margins[1::2].min()] == pytest.approx([1, 1], abs=1e-3)
     long = prose(999, 200_000)
-    spam, news, long_spam, long_news = scores(
-        spark, [f"{start} {topic} today" for start in ("x", long) for topic in ("spam", "news")], model
-    )
+    texts = [f"{start} {topic} today" for start in ("x", long) for topic in ("spam", "news")]
+    spam, news, long_spam, long_news = scores(spark, texts, model)
     assert spam < 0.3 and news > 0.7 and long_spam < long_news
 
 
 def test_the_sample_is_bounded_in_rows_and_in_bytes(spark):
     examples = frame(spark, TOPICS, EXAMPLES)
-    by_rows, by_bytes = fit(examples, Training(sample_rows=1)), fit(examples, Training(sample_bytes=1))
+    by_rows = fit(examples, Training(sample_rows=1))
+    by_bytes = fit(examples, Training(sample_bytes=1))
     assert 0 < np.count_nonzero(by_rows.weights) < 20
     assert np.array_equal(by_rows.weights, by_bytes.weights)
 
@@ -61,8 +61,9 @@ def test_the_sample_is_bounded_in_rows_and_in_bytes(spark):
 def test_only_clear_labels_are_joined(spark):
     docs = frame(spark, [(None, "a"), (1, None), (2, "b"), (3, "c"), (4, "d"), (4, "d")], DOCS)
     labels = [(None, 1), (1, 0), (2, 0), (2, 1), (3, None), (3, 5), (4, 1), (4, 1), (9, 1)]
+    docs = with_clashing_columns(docs, "label", "quality")
 
-    joined = labelled_texts(with_clashing_columns(docs, "label", "quality"), frame(spark, labels, LABELS))
+    joined = labelled_texts(docs, frame(spark, labels, LABELS))
 
     assert_same_rows(joined, [(None, 0), ("d", 1), ("d", 1)])
 

@@ -1,4 +1,4 @@
-"""The counts against SQL, and each threshold at work. The junk texts are made up for these tests."""
+"""The counts against SQL, and each threshold at work. The junk is made up for these tests."""
 
 import random
 import re
@@ -38,7 +38,7 @@ def test_each_kind_of_junk_breaks_its_own_threshold(spark):
         " ".join(words) + "#" * 10: [],
         " ".join(words) + "#" * 11: ["symbols_per_word"],
         " ".join(word for word in words if word != "the"): ["stop_word_share"],
-        " ".join(f"{word} {number}" for number, word in enumerate(words, 100)): ["letter_word_share"],
+        " ".join(f"{word} {n}" for n, word in enumerate(words, 100)): ["letter_word_share"],
         " ".join(words).upper(): ["capital_word_share"],
         "\n".join(f"{line}\nok\nno" for line in lines): ["dup_line_share"],
         "\n".join(lines + lines[::-2]): ["dup_line_char_share"],

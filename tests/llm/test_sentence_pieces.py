@@ -1,4 +1,4 @@
-"""The rebuilt tokenizer against SentencePiece itself. The small models are made up for these tests."""
+"""The rebuilt tokenizer against SentencePiece itself. The small models are made up."""
 
 import random
 import struct
@@ -33,7 +33,9 @@ def small_model(path, algorithm, byte_fallback, normalizer, extra=()):
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -chance.uniform(1, 9), Kind.NORMAL) for text in texts]
     pieces += [("the", 0.0, Kind.USER_DEFINED)]
-    entries = [field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces]
+    entries = [
+        field(1, it.encode()) + field(2, score) + field(3, kind) for it, score, kind in pieces
+    ]
     specs = field(2, field(3, algorithm) + field(35, byte_fallback)) + field(3, normalizer)
     path.write_bytes(b"".join(field(1, entry) for entry in entries) + specs)
     return str(path)
@@ -60,17 +62,18 @@ def test_the_given_model_is_rebuilt_exactly(spark, data_root, tiny_batches):
 def test_byte_fallback_prefixes_and_normalizers_are_rebuilt(spark, tmp_path, algorithm):
     texts = [*ODD_TEXTS, *SPACINGS, prose(0, 300)]
     nfkc = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
+    all_switches = b"".join(field(number, True) for number in (3, 4, 5))
     models = [
         small_model(tmp_path / "plain", algorithm, True, field(4, False), ["a▁"]),
         small_model(tmp_path / "bare", algorithm, False, field(3, False)),
-        small_model(tmp_path / "nfkc", algorithm, True, nfkc + b"".join(field(n, 1) for n in (3, 4, 5))),
+        small_model(tmp_path / "nfkc", algorithm, True, nfkc + all_switches),
     ]
     for model_file in models:
         assert_agrees_unaided(spark, model_file, texts)
 
 
 def test_a_disagreement_is_flagged_and_mended(spark, tmp_path):
-    # SentencePiece can merge two characters that are not pieces themselves; the rebuilt model can't.
+    # SentencePiece can merge two characters that are no pieces themselves; the rebuilt model can't.
     model_file = small_model(tmp_path / "model", Algorithm.BPE, True, b"", ["xy"])
     original = SentencePieceProcessor(model_file=model_file)
 
@@ -100,7 +103,7 @@ def test_odd_ids_other_columns_and_no_rows(spark):
     assert not tuples(decode(encode(docs.limit(0), model_file), model_file))
 
 
-@pytest.mark.parametrize("damaged", [b"", b"\x0a\x09cut", b"{}", field(2, field(3, Algorithm.WORD))])
+@pytest.mark.parametrize("damaged", [b"", b"\n\tcut", b"{}", field(2, field(3, Algorithm.WORD))])
 def test_an_unusable_model_is_refused(damaged):
     with pytest.raises(ValueError, match="model"):
         PieceModel.parse(damaged)

@@ -45,7 +45,7 @@ def test_site_rules_come_first_and_then_host_words(spark, data_root, tmp_path):
     pages += [(page["page_id"], page["url"]) for page in given(data_root, "sf0.1", "pages")]
     write_file(tmp_path / "pages.parquet", pages, "page_id bigint, url string")
 
-    judged = queries.url_verdicts(spark, str(tmp_path)).drop("word_rule")
+    judged = queries.url_verdicts(spark, str(tmp_path))
 
     assert_same_rows(judged.where("page_id < 0").drop("page_id"), list(JUDGED.values()))
     assert_same_rows(judged, corpus_sql(queries_sql.URL_VERDICTS, tmp_path))

@@ -1,8 +1,8 @@
-"""Archives written and read back. The pages and the damaged archives are made up for these tests."""
+"""Archives written and read back. The pages and the damaged archives are made up."""
 
 import base64
 import gzip
-import hashlib
+from hashlib import sha1
 
 import pytest
 from pyspark.errors import PythonException
@@ -23,7 +23,8 @@ def archived(spark, rows, folder, chunk_bytes):
 
 def foreign_record(kind, block, *fields):
     lines = ["WARC/1.0", f"WARC-Type: {kind}", f"warc-record-id: <urn:{kind}>", *fields]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""])
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_only_large_equal_payloads_are_revisited(spark, tmp_path, small_slices, no_broadcasts):
@@ -51,12 +52,12 @@ def test_the_given_pages(spark, data_root):
 def test_chunks_restore_payloads_and_carry_running_digests(spark, tmp_path, tiny_batches):
     pages = {size: prose(size, 400)[:size] for size in (0, 1, 63, 64, 65, 128, 2000)}
     folder = tmp_path / "an odd #folder"
-    archived(spark, [(size, "http://example.org/", html) for size, html in pages.items()], folder, 50)
+    archived(spark, [(size, None, html) for size, html in pages.items()], folder, chunk_bytes=50)
 
     chunks = warc.read_chunks(spark, str(folder), chunk_bytes=64)
 
     expected = [
-        (size, start // 64, data[start:], len(data), hashlib.sha1(data).hexdigest(), len(data) == size)
+        (size, start // 64, data[start:], len(data), sha1(data).hexdigest(), len(data) == size)
         for size, html in pages.items()
         for start in range(0, max(size, 1), 64)
         for data in [html.encode()[: start + 64]]
@@ -72,11 +73,12 @@ def test_an_archive_has_the_standard_layout(spark, tmp_path):
     written = archived(spark, [(7, "http://example.org/", "<p>é")], tmp_path, 2)
 
     (archive,) = tmp_path.iterdir()
-    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 5\r\n\r\n<p>é"
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+    http += "Content-Length: 5\r\n\r\n<p>é"
     lines = [
         *["WARC/1.1", "WARC-Type: response", "WARC-Record-ID: <urn:page:7>", f"WARC-Date: {DATE}"],
         "WARC-Target-URI: http://example.org/",
-        f"WARC-Payload-Digest: sha1:{hashlib.sha1('<p>é'.encode()).hexdigest()}",
+        f"WARC-Payload-Digest: sha1:{sha1('<p>é'.encode()).hexdigest()}",
         "Content-Type: application/http; msgtype=response",
         *[f"Content-Length: {len(http.encode())}", "", http, "", ""],
     ]
@@ -85,7 +87,7 @@ def test_an_archive_has_the_standard_layout(spark, tmp_path):
 
 
 def test_other_writers_archives_are_read_and_verified(spark, tmp_path):
-    digest = hashlib.sha1(b"body")
+    digest = sha1(b"body")
     declared = f"WARC-Payload-Digest: sha1:{base64.b32encode(digest.digest()).decode()}"
     is_http = "content-type: application/http;\r\n\tmsgtype=response"
     (tmp_path / "plain.warc").write_bytes(
@@ -99,7 +101,7 @@ def test_other_writers_archives_are_read_and_verified(spark, tmp_path):
 
     assert {it["record_type"]: (it["payload_digest"], it["is_intact"]) for it in found} == {
         "response": (digest.hexdigest(), True),
-        "resource": (hashlib.sha1(b"changed").hexdigest(), False),
+        "resource": (sha1(b"changed").hexdigest(), False),
         "warcinfo": (digest.hexdigest(), True),
     }
 
