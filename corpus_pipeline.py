@@ -6,11 +6,13 @@ the last return the columns that they were given: ``doc_id``, ``text``, ``lang``
 and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameflow.llm import jaccard_join, language_id, line_dedup, quality_rules, queries
-from gameflow.sources.scratch import stage
+from gameflow.sources.scratch import release, stage_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document goes if the deletions leave it no word. One that had none to begin with stays.
     """
-    edited = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("doc")))
+    packed = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    edited = line_dedup.drop_repeated_lines(packed)
     doc = F.col("doc").withField("text", F.col("text"))
     doc = doc.withField("n_chars", F.length("text").cast("bigint"))
     is_left = (F.size("removed_spans") == 0) | F.col("text").rlike(r"\S")
@@ -58,8 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet`` in ``sf_dir``, storing each one's result as Parquet."""
+    """Apply the stages to ``documents.parquet`` in ``sf_dir``.
+
+    Each result is written as Parquet to the shared folder and read again by the next stage. What a
+    stage stored on its way, and the result before its own, are then removed.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for number, (_, apply) in enumerate(STAGES):
+        given, docs = docs, stage_result(spark, partial(apply, spark, docs, sf_dir))
+        if number:
+            release(given)
     return docs
