@@ -1,4 +1,4 @@
-"""Running folds over lists, for rules in which each step depends on the result of the one before."""
+"""Running folds over lists, for rules in which each step depends on the one before."""
 
 _CHUNK = 64
 

@@ -42,7 +42,7 @@ def memberships(joins: DataFrame) -> DataFrame:
 
 
 def train(joined: DataFrame, context: int = CONTEXT_GUILDS) -> GuildModel:
-    """Learn from ``memberships``, linking each guild to the next ``context`` that its player joined.
+    """Learn from ``memberships``, linking each guild to its player's next ``context`` guilds.
 
     An affinity is a link's share of its guild's links, discounted if few players have made it.
     """

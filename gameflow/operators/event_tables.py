@@ -49,7 +49,7 @@ class EventTable:
         return EventTable(self.name, self.event_types, self.fields + self.wide_fields, info_fields)
 
     def rewritten_as(self, spark: SparkSession, folder: str) -> str | None:
-        """The layout in which this table was copied to ``folder``; None if it was streamed there."""
+        """The layout in which this table was copied to ``folder``; None if it is no copy."""
         batches = batch_folders.committed(spark, f"{folder}/{self.name}")
         return batches[0].tag if batches else None
 

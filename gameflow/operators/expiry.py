@@ -130,11 +130,12 @@ def _with_last_success(slots: DataFrame, name: str, rule: IdleRule) -> DataFrame
                    END"""
         is_alive = f"last({turn}) IGNORE NULLS OVER {_SLOTS_SO_FAR}"
         return slots.withColumn(name, F.expr(f"IF({is_alive}, last_try, NULL)"))
-    # An expired session can come back, so the slots since each login are folded in order, once. Their
+    # An expired session can come back, so the slots since each login are folded in order. Their
     # number is bounded by the calendar, not by the traffic. The seconds that the rule allows cover
     # one end of a slot if any of it, so the slot's first and last try speak for all of them.
     summary = F.struct("slot", *slots.drop("username", "slot").columns)
-    runs = slots.groupBy("username", "openings").agg(F.sort_array(F.collect_list(summary)).alias("run"))
+    run = F.sort_array(F.collect_list(summary)).alias("run")
+    runs = slots.groupBy("username", "openings").agg(run)
     succeeds = f"{rule.allows('item.first_try - state')} OR {rule.allows('item.last_try - state')}"
     folded = running_fold("run", f"IF(item.opens OR {succeeds}, item.last_try, state)", "bigint")
     each_slot = f"inline(arrays_zip(run, {folded})) AS (summary, {name})"

@@ -67,7 +67,7 @@ def running_inventory(items: DataFrame) -> DataFrame:
         .repartition(tasks, "username", "receiver")
         .groupBy("username", "receiver")
         .agg(
-            F.expr("sort_array(collect_list(struct(chunk, purchases.item_type AS items))) AS parts"),
+            F.expr("sort_array(collect_list(struct(chunk, purchases.item_type items))) AS parts"),
             F.expr("max_by(purchases, chunk) AS own"),
         )
         .selectExpr("username", "flatten(parts.items) AS items", "own")

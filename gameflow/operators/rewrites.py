@@ -23,9 +23,12 @@ from gameflow.sources import batch_folders, files, scratch
 def widen(
     spark: SparkSession, source: str, target: str, tables: Sequence[EventTable] = TYPED_TABLES
 ) -> None:
-    """Copy ``tables`` in their wide layout, reading the new fields from each stored ``raw_event``."""
-    rewrites = [partial(_rewrite, spark, it, source, target, it.wide().reread, WIDE) for it in tables]
-    side_by_side(spark, rewrites)
+    """Copy ``tables`` in their wide layout, taking the new fields from each ``raw_event``."""
+
+    def widen_one(table: EventTable) -> None:
+        _rewrite(spark, table, source, target, table.wide().reread, WIDE)
+
+    side_by_side(spark, [partial(widen_one, table) for table in tables])
 
 
 def erase(
@@ -52,7 +55,8 @@ def erase(
     with scratch.scope(spark):
         owned = lookup(sessions, names, "username", how="left_semi")
         by_name = names.selectExpr("'name ' || username AS trace")
-        traces = scratch.stage(by_name.union(owned.selectExpr("'session ' || session_id")).distinct())
+        by_session = owned.selectExpr("'session ' || session_id")
+        traces = scratch.stage(by_name.union(by_session).distinct())
         side_by_side(spark, [partial(erase_from, table) for table in tables])
 
 

@@ -29,7 +29,7 @@ class Dump:
     sessions: DataFrame
 
     def save(self, folder: str) -> "Dump":
-        """Write both as new raw tables in ``folder``, from where any job over a dump can read them."""
+        """Write both as new raw tables in ``folder``, for any job over a dump to read."""
         return Dump(
             tables.save(self.users, f"{folder}/user_records.parquet"),
             tables.save(self.sessions, f"{folder}/session_records.parquet"),
@@ -64,7 +64,8 @@ def describe_split(dump: Dump) -> DataFrame:
     entries = records.selectExpr("username AS entry_key", "'user' AS kind", "*").union(
         sessions.selectExpr("session_id", "'session'", *records.columns)
     )
-    return entries.selectExpr("entry_key", f"{_SERVER_KIND} AS server_kind", "kind", *records.columns)
+    kinds = (f"{_SERVER_KIND} AS server_kind", "kind")
+    return entries.selectExpr("entry_key", *kinds, *records.columns)
 
 
 def restore(records: DataFrame) -> tuple[Dump, DataFrame]:

@@ -32,7 +32,8 @@ _MIGRATION_TIME = datetime(2025, 3, 24, 12, tzinfo=UTC)
 
 _TABLE_STATE = """
     SELECT :stage AS stage, '{table}' AS table_name, count(*) AS row_count,
-           count_if({is_sword}) AS sword_count, max(timestamp(`timestamp` || 'Z')) AS latest_ts
+           count_if({item} = 'sword') AS sword_count,
+           max(timestamp(`timestamp` || 'Z')) AS latest_ts
     FROM {table}
 """
 _WIDENED_ROWS = """
@@ -103,8 +104,8 @@ def query_live_tables(
     output = output_folder(spark, output)
     topic = FolderTopic.create(spark, f"{output}/inbox")
     question = " UNION ALL ".join(
-        _TABLE_STATE.format(table=it.name, is_sword="item_type = 'sword'" if it is BUY_TABLE else "false")
-        for it in TYPED_TABLES
+        _TABLE_STATE.format(table=table.name, item="item_type" if table is BUY_TABLE else "NULL")
+        for table in TYPED_TABLES
     )
     answers, places = [], (output, f"{output}/checkpoints")
     with ingest.running(spark, topic, *places, TYPED_TABLES, every(0.1)) as streams:
@@ -128,7 +129,8 @@ def migrate_event_tables(
     for is_later in _arrivals_at(spark, data_dir, topic, [as_of]):
         if is_later:
             rewrites.widen(spark, narrow, output, wanted)
-        ingest.run(spark, topic, output if is_later else narrow, checkpoints, wanted, UNTIL_CAUGHT_UP)
+        folder = output if is_later else narrow
+        ingest.run(spark, topic, folder, checkpoints, wanted, UNTIL_CAUGHT_UP)
     for table in wanted:
         table.register(spark, output)
     return catalog.sql(spark, _WIDENED_ROWS)
@@ -143,7 +145,8 @@ def erase_deleted_players(
     """
     output, sessions = output_folder(spark, output), tables.session_records(spark, data_dir)
     if players is None:
-        players = lookup(sessions, tables.user_records(spark, data_dir), "username", how="left_anti")
+        users = tables.user_records(spark, data_dir)
+        players = lookup(sessions, users, "username", how="left_anti")
 
     def fill_and_erase() -> DataFrame:
         # The tables with the players in them are scratch, so no copy of them is left afterwards.
@@ -153,7 +156,7 @@ def erase_deleted_players(
         return _daily_totals(spark, filled, TYPED_TABLES)
 
     day = ["table_name", "event_date"]
-    before = scratch.stage_result(spark, fill_and_erase).selectExpr(*day, "row_count AS rows_before")
+    before = scratch.stage_result(spark, fill_and_erase).selectExpr(*day, "row_count rows_before")
     both = before.join(_daily_totals(spark, output, TYPED_TABLES), day, "left").fillna(0)
     erased = "rows_before - row_count AS rows_erased"
     return both.selectExpr(*day, "rows_before", erased, "row_count AS rows_after", "raw_bytes")

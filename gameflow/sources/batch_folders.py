@@ -34,7 +34,7 @@ def listed(spark: SparkSession, root: str) -> list[BatchFolder]:
 
 
 def current(folders: Iterable[BatchFolder], before: int | None = None) -> list[BatchFolder]:
-    """The fewest ``folders`` that hold each batch, or each with an id below ``before``, in order."""
+    """The fewest ``folders`` that hold each batch, or each below ``before``, oldest first."""
     chosen: list[BatchFolder] = []
     too_new: list[BatchFolder] = []
     for folder in sorted(folders, key=lambda folder: (folder.first_id, -folder.batch_id)):

@@ -1,6 +1,6 @@
 """Parquet tables that a job adds to or updates batch by batch.
 
-Both kinds can be read as they stood before the last batch. A batch that is run again after a failure
+Both kinds can be read as they stood before the last batch. A batch that runs again after a failure
 therefore starts from the same state and produces the same rows.
 
 Folders are merged like the digits of a counter: ten batches into one, ten of those into one, and so
@@ -68,7 +68,9 @@ class _LiveTable(ABC):
             unit *= self.merge_every
         return unit, folder.batch_id // unit
 
-    def _write(self, rows: DataFrame, first_id: int, last_id: int, newest: int | None) -> BatchFolder:
+    def _write(
+        self, rows: DataFrame, first_id: int, last_id: int, newest: int | None
+    ) -> BatchFolder:
         tag = None if newest is None else str(newest)
         folder = batch_folders.write(rows, self.path, first_id, last_id, tag, **_PARQUET_OPTIONS)
         self._written.add(folder)
@@ -99,7 +101,7 @@ class AppendTable(_LiveTable):
         return self._read([self._commit(batch_id, rows.select(self._columns()), newest_micros)])
 
     def read(self, before: int | None = None, since_micros: int | None = None) -> DataFrame:
-        """The folders of the batches before ``before`` that may hold a row from ``since_micros`` on."""
+        """The batches before ``before``, less the folders that end before ``since_micros``."""
         batches = batch_folders.committed(self.spark, self.path, before)
         if since_micros is not None:
             batches = [each for each in batches if not each.tag or int(each.tag) >= since_micros]
@@ -125,7 +127,7 @@ class KeyedTable(_LiveTable):
             self._commit(0, self._in_bucket_order(self._as_changes(rows, 0)))
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Delete the rows, or just keys, that ``removed`` lists, then insert or replace ``rows``."""
+        """Delete the rows, or just keys, in ``removed``, and then insert or replace ``rows``."""
         changes = self._as_changes(rows.select(self._columns()), batch_id)
         if removed is not None:
             gone = self._as_changes(removed, batch_id, is_removal=True)

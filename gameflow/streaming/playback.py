@@ -25,7 +25,7 @@ def deliver(rows: DataFrame, by: Column, inbox: str, count: int = INSTALLMENTS)
 
 
 def deliver_at(rows: DataFrame, borders: Sequence[Column], inbox: str) -> Iterator[int]:
-    """Like ``deliver``, but a row comes one installment later for each of ``borders`` that it meets."""
+    """Like ``deliver``, but each of ``borders`` that a row meets delays it by an installment."""
     spark, count = rows.sparkSession, len(borders) + 1
     if files.children(spark, inbox):
         raise FileExistsError(f"{inbox} is not empty")

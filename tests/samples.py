@@ -180,7 +180,8 @@ def store_dump():
 
 def store_entries():
     """One key space in which users look like sessions and sessions like users."""
-    sound = '{"password": "pw", "session_datetime": "2025-03-30 10:00:00", "inventory": ["a", null]}'
+    record = {"password": "pw", "session_datetime": "2025-03-30 10:00:00", "inventory": ["a", None]}
+    sound = json.dumps(record)
     users = [("007", sound), ("8", '{"password": 0}'), ("9\n", sound), ("٩", sound), ("+1", "{")]
     sessions = [("10", "007"), ("11", "10"), ("12", "+1"), ("13", sound[:30]), ("14", " 007")]
     return [*users, *sessions, ("15", '{"password": "pw", "password": null}')]

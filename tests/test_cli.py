@@ -62,10 +62,12 @@ def test_tables_are_widened_and_a_restored_player_is_erased(spark, tmp_path):
     users, sessions = [f"{tmp_path}/store/{name}_records.parquet" for name in ("user", "session")]
 
     run(f"restore {topic} {tmp_path}/store")
-    run(f"ingest {topic} {tmp_path}/a --checkpoint {tmp_path}/c --table events_user --until-caught-up")
+    streamed = f"--checkpoint {tmp_path}/c --table events_user --until-caught-up"
+    run(f"ingest {topic} {tmp_path}/a {streamed}")
     run(f"widen {tmp_path}/a {tmp_path}/b")
     run(f"erase {tmp_path}/b {tmp_path}/d --players {users} --sessions {sessions}")
-    run(f"sql --save {tmp_path}/left {tmp_path}/d", "SELECT cookie, user_info.guild FROM events_user")
+    question = "SELECT cookie, user_info.guild FROM events_user"
+    run(f"sql --save {tmp_path}/left {tmp_path}/d", question)
 
     record = '{"password":"pw","session_datetime":"2025-03-29 00:00:01","inventory":[]}'
     assert_same_rows(spark.read.parquet(users), [("ann", record)])

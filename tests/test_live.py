@@ -109,8 +109,8 @@ def test_a_report_survives_disorder_and_a_crash(spark, tmp_path, job_class, resu
 @pytest.mark.parametrize(
     ("job_class", "total", "expected"),
     [
-        (live_reports.HourlyPurchases, lambda job: job.counts.read().groupBy().sum("purchases"), 18),
-        (live_reports.UniqueEvents, lambda job: job.events.read().groupBy().count(), 12),
+        (live_reports.HourlyPurchases, lambda it: it.counts.read().groupBy().sum("purchases"), 18),
+        (live_reports.UniqueEvents, lambda it: it.events.read().groupBy().count(), 12),
     ],
     ids=["hourly purchases", "unique events"],
 )

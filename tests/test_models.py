@@ -181,7 +181,7 @@ def test_suggestions_are_the_exact_top_of_all_guilds(spark, data_root):
 
 
 def test_no_link_is_too_weak_to_count(spark):
-    visits = [(f"p{n}", guild, step) for n in range(150) for step, guild in enumerate(["hub", f"g{n}"])]
+    visits = [(f"p{n}", it, step) for n in range(150) for step, it in enumerate(["hub", f"g{n}"])]
     visits.append(("p0", "far", 2))
     joined = frame(spark, visits, "username string, guild_name string, step bigint")
 

@@ -105,7 +105,7 @@ def test_the_idle_limit_counts_whole_seconds_since_the_last_success(spark):
 
 def test_sixty_thousand_slots_of_one_account_are_folded_quickly(spark):
     pauses = [86_400 - 200 if number % 5000 == 4999 else 60 for number in range(60_000)]
-    requests = one_player((0, SIGNUP), *[(second, "/join_guild/a") for second in accumulate(pauses)])
+    requests = one_player((0, SIGNUP), *[(it, "/join_guild/a") for it in accumulate(pauses)])
     model = Game(60, forgets_days=True).play(requests)
     started = time.monotonic()
 

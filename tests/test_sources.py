@@ -106,7 +106,7 @@ def test_a_read_of_a_few_keys_skips_the_rest_of_a_large_table(spark, tmp_path):
     wanted = [(str(number), number) for number in range(15)]
 
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        found = table.read(matching=frame(spark, wanted, "key string"), lasting=F.expr("value >= 0"))
+        found = table.read(matching=frame(spark, wanted, "key string"), lasting=F.col("value") >= 0)
         assert sorted(found.collect()) == sorted(wanted)
 
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()

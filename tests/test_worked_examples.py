@@ -89,7 +89,8 @@ def test_retention_weeks_turn_at_midnight_on_monday(run):
     )
     first, second = date(2025, 3, 24), date(2025, 3, 31)
     expected = [(first, 0, 2, 2, 1), (first, 1, 2, 1, 0.5), (first, 3, 2, 1, 0.5)]
-    assert_same_rows(run("retention_cohorts", api_requests=requests), [*expected, (second, 0, 1, 1, 1)])
+    expected.append((second, 0, 1, 1, 1))
+    assert_same_rows(run("retention_cohorts", api_requests=requests), expected)
 
 
 def test_only_a_successful_login_ends_a_lockout(run):
@@ -113,7 +114,8 @@ def test_a_colliding_session_id_changes_hands_from_that_request_on(run):
 
 
 def test_the_last_header_of_a_name_wins(run):
-    headers = [("item_type", "x"), ("Host", ""), ("item_type", "y"), ("item_type", None), ("host", "z")]
+    headers = [("item_type", "x"), ("Host", ""), ("item_type", "y"), ("item_type", None)]
+    headers.append(("host", "z"))
     requests = numbered(
         play(0, "s", host="h", extra_headers=headers),
         Request(0, at(0), url="/"),
@@ -209,7 +211,8 @@ def test_an_endpoints_load_is_summed_over_servers(run):
 
 
 def test_only_a_logged_current_password_needs_a_reset(run):
-    queries = ["a&password=p%77", "a&password=pw", "a&password=old", "b&password=old", "c", "x&password=pw"]
+    queries = ["a&password=p%77", "a&password=pw", "a&password=old", "b&password=old", "c"]
+    queries.append("unknown&password=pw")
     lines = log(*[("one", "a", 29, "10:00:00", f"/login?username={it}", 200) for it in queries])
     users = [(name, '{"password": "pw"}') for name in "abc"]
     found = run("exposed_passwords", access_log=lines, user_records=users)
