@@ -1,9 +1,9 @@
 """Which guilds to suggest to a player.
 
 Two guilds are related if players join them close together in their own sequence of guilds. A
-guild's score for a player is its affinity with the guilds that they have joined, plus a little for
-its popularity. Training is linear in the number of joins, whatever the size of a guild or of a
-player's history, and every link that it finds counts.
+guild's score for a player is its greatest affinity with any guild that they have joined, plus a
+little for its popularity. Every link is kept, and yet a player meets only the head of each of their
+guilds' lists, however many others those are linked to.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,10 @@ _POPULARITY_WEIGHT = 0.1
 
 @dataclass(frozen=True)
 class GuildModel:
-    """``affinities`` from a guild to a ``related`` one, and each guild's ranked ``popularity``."""
+    """``affinities`` from a guild to a ``related`` one, and each guild's ``popularity``.
+
+    Both have the ``score`` that they give a candidate, and its ``rank`` in their list, from 0.
+    """
 
     affinities: DataFrame
     popularity: DataFrame
@@ -56,42 +59,42 @@ def train(joined: DataFrame, context: int = CONTEXT_GUILDS) -> GuildModel:
         .groupBy("guild_name", "related")
         .count()
     )
+    joiners = joined.groupBy("guild_name").agg(F.expr("-count(*) AS fewer"), F.expr("0 AS chart"))
+    popularity = stage(
+        look_back(joiners, "chart", ["fewer", "guild_name"], {"rank": total(F.lit(1))})
+        .withColumn("popularity", -F.col("fewer") / joined.groupBy().count().scalar())
+        .selectExpr("guild_name", "rank", "popularity", f"{_POPULARITY_WEIGHT} * popularity score")
+    )
     affinities = with_share(links, "count", "guild_name").selectExpr(
         "guild_name", "related", f"share * count / (count + {_HALF_TRUST_PLAYERS}) AS affinity"
     )
-    joiners = joined.groupBy("guild_name").agg(F.expr("-count(*) AS fewer"), F.expr("0 AS chart"))
-    ranked = look_back(joiners, "chart", ["fewer", "guild_name"], {"rank": total(F.lit(1))})
-    popularity = -F.col("fewer") / joined.groupBy().count().scalar()
-    return GuildModel(
-        affinities,
-        stage(ranked.select("guild_name", "rank", popularity.alias("popularity"))),
-    )
+    scored = lookup(affinities, popularity.selectExpr("guild_name AS related", "score"), "related")
+    scored = scored.withColumn("score", F.expr("score + affinity")).selectExpr("*", "-score less")
+    ranked = look_back(scored, "guild_name", ["less", "related"], {"rank": total(F.lit(1))})
+    return GuildModel(stage(ranked.drop("less")), popularity)
 
 
 def suggest(model: GuildModel, joined: DataFrame, places: int = 5) -> DataFrame:
-    """The best-scored guilds that each player in ``memberships`` has not joined.
+    """The best-scored guilds that each player in ``memberships`` has not joined, ties by name.
 
-    This is the exact top of all guilds. One without any affinity can only be placed on popularity,
-    so it must be among the most popular ``places`` after the player's own are taken out.
+    This is the exact top of all guilds. A placed guild has its score from one of the ranked lists,
+    in which only the player's own guilds and the other placed ones can stand before it.
     """
-    related = lookup(joined, model.affinities, "guild_name", how="inner")
-    ranks = f"explode(sequence(0L, count + {places - 1})) AS rank"
-    wanted = joined.groupBy("username").count().selectExpr("username", ranks)
-    popular = lookup(wanted, model.popularity, "rank", how="inner")
-    candidates = (
-        related.selectExpr("username", "related AS guild_name", "affinity", "false AS is_own")
-        .union(popular.selectExpr("username", "guild_name", "0D", "false"))
-        .union(joined.selectExpr("username", "guild_name", "0D", "true"))
+    depths = joined.groupBy("username").agg(F.expr(f"count(*) + {places - 1} AS depth"))
+    ends = model.affinities.groupBy("guild_name").agg(F.max("rank").alias("last_rank"))
+    lists = lookup(lookup(joined, depths, "username"), ends, "guild_name", how="inner")
+    heads = lists.selectExpr("*", "explode(sequence(0L, least(depth, last_rank))) AS rank")
+    related = lookup(heads, model.affinities, "guild_name", "rank", how="inner")
+    chart = depths.selectExpr("username", "explode(sequence(0L, depth)) AS rank")
+    popular = lookup(chart, model.popularity, "rank", how="inner")
+    place = "row_number() OVER (PARTITION BY username ORDER BY score DESC, guild_name) AS place"
+    return (
+        related.selectExpr("username", "related AS guild_name", "score")
+        .union(popular.select("username", "guild_name", "score"))
+        .union(joined.selectExpr("username", "guild_name", "NULL"))
         .groupBy("username", "guild_name")
-        .agg(F.expr("sum(affinity) AS affinity"), F.expr("bool_or(is_own) AS is_own"))
+        .agg(F.expr("max(score) AS score"), F.expr("bool_or(score IS NULL) AS is_own"))
         .where("NOT is_own")
-    )
-    # Rounding hides the order of summation, which would otherwise decide between equal scores.
-    score = f"round(affinity + {_POPULARITY_WEIGHT} * popularity, 12) AS score"
-    place = "row_number() OVER (PARTITION BY username ORDER BY score DESC, rank) AS place"
-    return (
-        lookup(candidates, model.popularity, "guild_name", how="inner")
-        .selectExpr("*", score)
         .selectExpr("username", place, "guild_name", "score")
         .where(f"place <= {places}")
     )

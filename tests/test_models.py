@@ -162,8 +162,9 @@ def test_suggestions_are_the_exact_top_of_all_guilds(spark, data_root):
     joins = guild_joins(topic_records(spark, f"{data_root}/sf0.01"))
     joined = recommendations.memberships(joins)
     model = recommendations.train(joined)
+    links = model.affinities.select("guild_name", "related", "affinity")
     affinities, own = defaultdict(Counter), defaultdict(set)
-    for guild, related, affinity in tuples(model.affinities):
+    for guild, related, affinity in tuples(links):
         affinities[related][guild] = affinity
     for username, guild, _ in tuples(joined):
         own[username].add(guild)
@@ -173,8 +174,8 @@ def test_suggestions_are_the_exact_top_of_all_guilds(spark, data_root):
 
     for username, rows in suggested.groupby("username"):
         scores = [
-            sum(affinities[guild][known] for known in own[username]) + 0.1 * popularity
-            for guild, _, popularity in chart
+            max(affinities[guild][known] for known in own[username]) + 0.1 * popularity
+            for guild, _, popularity, _ in chart
             if guild not in own[username]
         ]
         assert list(rows.score) == pytest.approx(sorted(scores, reverse=True)[:5])
