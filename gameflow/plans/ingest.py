@@ -25,7 +25,7 @@ from gameflow.sources import catalog, scratch, tables
 from gameflow.sources.topic import FolderTopic, Topic
 from gameflow.streaming import ingest, playback
 from gameflow.streaming.progress import ProgressLog
-from gameflow.streaming.runner import UNTIL_CAUGHT_UP, every
+from gameflow.streaming.runner import UNTIL_CAUGHT_UP, await_caught_up, every
 
 _STAGE_BORDERS = (datetime(2025, 3, 17, tzinfo=UTC), datetime(2025, 3, 31, tzinfo=UTC))
 _MIGRATION_TIME = datetime(2025, 3, 24, 12, tzinfo=UTC)
@@ -111,7 +111,7 @@ def query_live_tables(
     with ingest.running(spark, topic, *places, TYPED_TABLES, every(0.1)) as streams:
         for earlier_stages in _arrivals_at(spark, data_dir, topic, borders):
             for stream in streams.values():
-                stream.processAllAvailable()
+                await_caught_up(stream)
             for table in () if earlier_stages else TYPED_TABLES:
                 table.register(spark, output)
             answer = catalog.sql(spark, question, {"stage": earlier_stages + 1})

@@ -30,6 +30,13 @@ def start(writer: DataStreamWriter, name: str, checkpoint: str, trigger: Trigger
     return writer.trigger(**trigger).start(queryName=unique_name, checkpointLocation=checkpoint)
 
 
+def await_caught_up(query: StreamingQuery) -> None:
+    """Wait until a running query has committed everything that had arrived before this call."""
+    # The first wait can be ended by a trigger that looked at the source just before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def micros_spanned(rows: DataFrame, ts: str) -> tuple[int, int]:
     """The oldest and the newest time in a column of a batch, in microseconds since the epoch."""
     return tuple(rows.select(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first())

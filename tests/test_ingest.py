@@ -97,7 +97,7 @@ def test_a_running_stream_picks_up_new_records(spark, site):
         for offset in (1, 2):
             purchase = samples.record(offset, 0, SWORD)
             site.topic.publish(frame(spark, [purchase], schemas.TOPIC_RECORDS), "shop", offset)
-            query.processAllAvailable()
+            runner.await_caught_up(query)
             assert site.read(BUY_TABLE).count() == offset
         assert query.isActive
     finally:
@@ -112,7 +112,7 @@ def test_sql_and_the_progress_log_follow_a_running_stream(spark, site):
         for offset in (1, 2):
             purchase = samples.record(offset, 0, SWORD)
             site.topic.publish(frame(spark, [purchase], schemas.TOPIC_RECORDS), "shop", offset)
-            queries["events_buy"].processAllAvailable()
+            runner.await_caught_up(queries["events_buy"])
             if offset == 1:
                 BUY_TABLE.register(spark, site.output)
             progress.poll(queries)
