@@ -28,7 +28,16 @@ from tokenizers import Tokenizer
 
 from gameflow.llm.batches import Batches, map_batches, text_slices
 from gameflow.llm.documents import id_and_text
-from gameflow.llm.words import TOKEN_ID, WHITE_SPACE, WordCache, encode_words, split_words
+from gameflow.llm.words import (
+    TEXT_BYTES_PER_LOOKUP,
+    TOKEN_ID,
+    WHITE_SPACE,
+    WordCache,
+    encode_texts,
+    encode_words,
+    limit_tokenizer_threads,
+    split_words,
+)
 
 SEQUENCES = """
     sequence_id bigint, size_class int, n_tokens bigint, token_ids binary,
@@ -37,7 +46,6 @@ SEQUENCES = """
     >>
 """
 
-_TEXT_BYTES_AT_ONCE = 1 << 22
 _TOKENS_PER_OUTPUT_BATCH = 1 << 20
 
 
@@ -166,32 +174,28 @@ class _TextEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         words = ["One", "of", "the", "12,", "(it's)", "so."]
-        apart = [each for ids in self._encode(words) for each in ids]
-        spaced = self._encode([(space * n).join(words) for space in WHITE_SPACE for n in (1, 2)])
-        self._drops_space = all(ids == apart for ids in spaced)
-        self._cache = WordCache(partial(encode_words, tokenizer))
+        apart = np.concatenate(encode_texts(tokenizer, words))
+        spaced = [(space * n).join(words) for space in WHITE_SPACE for n in (1, 2)]
+        self._drops_space = all(np.array_equal(it, apart) for it in encode_texts(tokenizer, spaced))
+        self._cache = WordCache(partial(encode_words, tokenizer, " ~ "))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         if not self._drops_space:
-            encoded = self._encode(texts.fill_null("").to_pylist())
-            return [np.array(ids, TOKEN_ID) for ids in encoded]
+            return encode_texts(self._tokenizer, texts.fill_null("").to_pylist())
         ids, offsets = self._cache.ids_of(split_words(texts))
         return [ids[start:stop] for start, stop in pairwise(offsets.tolist())]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [each.ids for each in encoded]
-
 
 @lru_cache(maxsize=1)
 def _load_tokenizer(definition: str) -> _TextEncoder:
+    limit_tokenizer_threads()
     return _TextEncoder(Tokenizer.from_str(definition))
 
 
 def _tokenized(batches: Batches, encode: _TextEncoder, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], TOKEN_ID)
     for batch in batches:
-        for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+        for part in text_slices(batch["text"], TEXT_BYTES_PER_LOOKUP):
             for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encode(batch["text"][part])):
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 

@@ -131,7 +131,7 @@ def _vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _shapes(tokens: Words, hashes: np.ndarray) -> np.ndarray:
     """Punctuation is its own shape. A word's is its case, and whether it is part of a repeat."""
-    distinct = pa.array(tokens.distinct, pa.large_binary()).view(pa.large_string())
+    distinct = tokens.distinct.view(pa.large_string())
     tests = (pc.ascii_is_lower, pc.ascii_is_upper, pc.ascii_is_title, pc.ascii_is_decimal)
     traits = [test(distinct) for test in tests] + [pc.invert(pc.string_is_ascii(distinct))]
     case = sum(trait.cast(pa.uint64()).to_numpy() << bit for bit, trait in enumerate(traits))

@@ -19,7 +19,14 @@ from sentencepiece import SentencePieceProcessor
 from gameflow.llm.batches import map_values, offsets_of, sized_slices, text_slices
 from gameflow.llm.documents import with_fields
 from gameflow.llm.piece_model import MARKER, Kind, PieceModel
-from gameflow.llm.words import UNSPLIT, WordCache, encode_words, split_before_spaces, split_words
+from gameflow.llm.words import (
+    UNSPLIT,
+    WordCache,
+    encode_words,
+    limit_tokenizer_threads,
+    split_before_spaces,
+    split_words,
+)
 
 
 def encode(docs: DataFrame, model_file: str, verify: bool = True) -> DataFrame:
@@ -28,7 +35,8 @@ def encode(docs: DataFrame, model_file: str, verify: bool = True) -> DataFrame:
     A null text has null ids and an empty one has none. No control ids are added, and text that
     spells one is ordinary text. ``verify`` encodes every text with SentencePiece itself as well.
     ``parity`` then says whether both agree, and where they don't, the ids are SentencePiece's.
-    Without ``verify``, which is over twice as fast, ``parity`` is null.
+    They can differ where a unigram model's segmentations tie, as the two add scores at different
+    precisions. Without ``verify``, which is faster, ``parity`` is null.
     """
     model = _share(docs, model_file)
 
@@ -64,7 +72,9 @@ class _Codec:
         self._prefix = " " if model.adds_prefix else ""
         whole = partial(split_words, kinds=UNSPLIT)
         self._split = whole if model.spans_words() else split_before_spaces
-        self._cache = WordCache(partial(encode_words, self._tokenizer))
+        # A character that falls back to its byte merges with nothing, so it can separate words.
+        falls_back = model.byte_fallback and not any("\0" in piece.text for piece in model.pieces)
+        self._cache = WordCache(partial(encode_words, self._tokenizer, "\0" if falls_back else ""))
         self._is_text = np.array([piece.kind != Kind.CONTROL for piece in model.pieces])
         self._original = SentencePieceProcessor(model_proto=serialized)
 
@@ -103,6 +113,7 @@ class _Codec:
 
 @lru_cache(maxsize=1)
 def _load(serialized: bytes) -> _Codec:
+    limit_tokenizer_threads()
     return _Codec(serialized)
 
 

@@ -1,12 +1,13 @@
 """Splitting a batch of texts into words, so that each different word is worked on only once."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
@@ -14,6 +15,7 @@ from gameflow.llm.batches import flat_bytes, offsets_of, ranges
 
 WHITE_SPACE = " \t\n\v\f\r"
 TOKEN_ID = np.dtype("<u4")
+TEXT_BYTES_PER_LOOKUP = 3 << 20
 
 # Each byte's kind. A word is a run of bytes of one kind, and kind 0 belongs to no word.
 UNSPLIT = bytes([1] * 256)
@@ -24,22 +26,24 @@ BY_SPACE_AND_PUNCTUATION = bytes(
 
 # The odd number nearest to 2**64 over the golden ratio, the usual multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_CACHE_BYTES = 1 << 27
-_BYTES_PER_CACHE_ENTRY = 120
-_WORDS_PER_CALL = 128
+_CACHE_BYTES = 80_000_000
+_WORDS_PER_TEXT = 64
+# The library keeps over a hundred bytes for each token until the end of a call.
+_WORDS_PER_CALL = 1 << 12
 
 
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: text ``i`` has ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 
-    distinct: Sequence[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, in order."""
-        return np.fromiter(map(xxh3_64_intdigest, self.distinct), np.uint64)[self.codes]
+        distinct = self.distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[self.codes]
 
 
 def split_words(texts: pa.Array, kinds: bytes = BY_SPACE) -> Words:
@@ -79,49 +83,73 @@ def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.nd
     return windows[ranges(starts, counts)], offsets_of(counts)
 
 
-def encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
-    """Each word's token ids, as if it were a text by itself.
+def limit_tokenizer_threads() -> None:
+    """Give the tokenizers library two threads in this task, where it would take one per core.
 
-    The library would start a thread per core in every task. It gets two, unless
-    ``spark.executorEnv.RAYON_NUM_THREADS`` says otherwise.
+    ``spark.executorEnv.RAYON_NUM_THREADS`` overrides this. It must be called before any encoding.
     """
     os.environ.setdefault("RAYON_NUM_THREADS", "2")
-    lots = [list(lot) for lot in batched(words, _WORDS_PER_CALL)]
-    encodings = tokenizer.encode_batch(lots, is_pretokenized=True, add_special_tokens=False)
-    encoded = []
-    for lot, encoding in zip(lots, encodings):
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(lot) + 1)) * TOKEN_ID.itemsize
-        encoded += [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
+def encode_texts(tokenizer: Tokenizer, texts: Iterable[str]) -> list[np.ndarray]:
+    """Each text's token ids. The library's threads share the texts among them."""
+    encodings = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+    return [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
+
+
+def encode_words(tokenizer: Tokenizer, separator: str, words: Sequence[str]) -> list[bytes]:
+    """Each word's token ids, as if it were a text by itself.
+
+    One text of many words is encoded twice as fast as they are one by one. So if ``separator`` is
+    a single token, which must never merge with a neighbour, words are joined by it and cut there.
+    """
+    (marks,), lots = encode_texts(tokenizer, [separator]), list(batched(words, _WORDS_PER_TEXT))
+    if len(marks) != 1:
+        return [ids.tobytes() for ids in encode_texts(tokenizer, words)]
+    encoded, width = [], TOKEN_ID.itemsize
+    for lot, ids in zip(lots, encode_texts(tokenizer, map(separator.join, lots))):
+        data, cuts = ids.tobytes(), (np.flatnonzero(ids == marks[0]) * width).tolist()
+        if len(cuts) == len(lot) - 1:
+            encoded += [data[cut + width : end] for cut, end in pairwise([-width, *cuts, None])]
+        else:
+            encoded += [ids.tobytes() for ids in encode_texts(tokenizer, lot)]
     return encoded
 
 
 class WordCache:
-    """Remembers the token ids of as many words as fit in about 128 MB.
+    """Remembers the token ids of the words that it has met, in at most 80 MB of Arrow batches.
 
     ``encode`` gives the ids of each word of a list, as ``TOKEN_ID`` bytes. In prose few words
     are new, so this is much faster than encoding whole texts, and equal if no token spans words.
+    Each call scans what is known, so give it about ``TEXT_BYTES_PER_LOOKUP`` of text at a time.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.table([pa.array([], pa.large_binary())] * 2, names=["word", "ids"])
 
     def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words, and the offsets between the texts."""
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        table = list(map(self._known.get, words.distinct))
-        new = [code for code, ids in enumerate(table) if ids is None]
-        encoded = self._encode([words.distinct[code].decode(errors="replace") for code in new])
-        for code, ids in zip(new, encoded, strict=True):
-            word = words.distinct[code]
-            table[code] = self._known[word] = ids
-            self._known_bytes += len(word) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        data, offsets = flat_bytes(pa.array(table, pa.large_binary()).take(words.codes))
+        if self._known.nbytes > _CACHE_BYTES:
+            # Common words tend to be met first, so it is the newer half that makes room.
+            self._known = self._known.slice(0, len(self._known) // 2)
+        codes = pc.index_in(self._known["word"], value_set=words.distinct)
+        found, old = self._known["ids"].filter(codes.is_valid()), codes.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words.distinct)), old)
+        table = pa.concat_arrays([*found.chunks, self._learn(words.distinct.take(new))])
+        place_in_table = np.argsort(np.concatenate([old, new]))
+        data, offsets = flat_bytes(table.take(place_in_table[words.codes]))
         return data.view(TOKEN_ID), offsets[words.offsets] // TOKEN_ID.itemsize
 
+    def _learn(self, words: pa.Array) -> pa.Array:
+        encoded = []
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            encoded += self._encode([word.decode(errors="replace") for word in some])
+        ids = pa.array(encoded, pa.large_binary())
+        if encoded:
+            self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
+        return ids
+
 
 def _cut(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray, is_kept: np.ndarray) -> Words:
     """Cut between texts and after each byte that ``is_cut``; keep parts by their first byte."""
@@ -133,8 +161,5 @@ def _cut(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray, is_kept: np.
     parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
     kept = np.flatnonzero(is_kept[bounds[:-1]])
     encoded = parts.take(kept).dictionary_encode()
-    return Words(
-        encoded.dictionary.to_numpy(zero_copy_only=False).tolist(),
-        encoded.indices.to_numpy(),
-        np.searchsorted(bounds[kept], offsets),
-    )
+    first_words = np.searchsorted(bounds[kept], offsets)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), first_words)

@@ -14,7 +14,7 @@ DOCS = "doc_id bigint, text string"
 ODD_TEXTS = [
     *[None, "", " ", "\n\n", " \t\r\v\f", "one", "12 34 !?", "\x00", "a\xa0b\u2003c\x85d\u2028e"],
     *["Zoë and Zoe\u0308", "İstanbul ΟΔΟΣ Straße", "\U0001f409 龍 \U00010400", "line\r\nend\n"],
-    *["<|endoftext|> <s> </s> <unk> <0x41>", "it's  we'll\t've", "x" * 3000],
+    *["<|endoftext|> <s> </s> <unk> <0x41>", "it's  we'll\t've", "a ~ b~ ~~", "x" * 3000],
 ]
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu".split()
