@@ -55,6 +55,19 @@ def map_values(compute: Callable[..., pa.Array], data_type: str, *inputs: Column
     return F.arrow_udf(run, data_type).asNondeterministic()(*inputs)
 
 
+def map_in_parts(
+    compute: Callable[[pa.Array], Iterable[pa.Array]], data_type: str, values: Column
+) -> Column:
+    """Like ``map_values``, for results so large that a batch's should leave the task in parts."""
+    _let_workers_import(SparkSession.active())
+
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in arrays:
+            yield from compute(array)
+
+    return F.arrow_udf(run, data_type).asNondeterministic()(values)
+
+
 def text_slices(
     texts: pa.Array, max_bytes: int = _SLICE_SIZE, max_rows: int = _SLICE_ROWS
 ) -> Iterator[slice]:

@@ -136,7 +136,7 @@ def _hash(keys: np.ndarray, purpose: int) -> np.ndarray:
 def _peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Take out every digest that can be had; return each one's table, value and count, 1 or -1."""
     peeled = []
-    # Every round over the parts empties a cell, unless a checksum has matched by chance.
+    # Every pass over the parts empties a cell, unless a checksum has matched by chance.
     for turn in range(_PARTS * _PARTS * tables.shape[2]):
         cells = tables[:, turn % _PARTS]
         table, cell = np.nonzero(np.abs(cells[..., _COUNT].view(np.int64)) == 1)

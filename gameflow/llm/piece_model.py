@@ -84,8 +84,9 @@ class PieceModel:
         else:
             scored = [(name, piece.score) for name, piece in zip(names, self.pieces)]
             tokenizer = Tokenizer(models.Unigram(scored, unknown, self.byte_fallback))
-            # Text that spells the name of a byte must stay text, so it is cut in two.
-            steps.append(pre_tokenizers.Split(Regex(r"<0x(?=\h\h>)"), "merged_with_previous"))
+            if self.byte_fallback:
+                # Text that spells the name of a byte must stay text, so it is cut in two.
+                steps.append(pre_tokenizers.Split(Regex(r"<0x(?=\h\h>)"), "merged_with_previous"))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         fixed = [text for text, _, kind in self.pieces if kind == Kind.USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text, normalized=False) for text in fixed])

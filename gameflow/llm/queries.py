@@ -123,7 +123,7 @@ def sentence_piece_ids(
     """Every document's SentencePiece ids, and whether they decode to its text again."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).selectExpr(
+    return sentence_pieces.round_trip(docs, model).selectExpr(
         *("doc_id", "token_ids", "CAST(array_size(token_ids) AS bigint) AS n_tokens", "parity"),
         "decoded <=> text AS round_trip",
     )

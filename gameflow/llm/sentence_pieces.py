@@ -5,6 +5,7 @@ Python worker rebuilds it once. Nothing is shuffled, and rows are handled one by
 get the same result, no other column is read, and no rows give no rows.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gameflow.llm.batches import map_values, offsets_of, sized_slices, text_slices
+from gameflow.llm.batches import map_in_parts, offsets_of, sized_slices, text_slices
 from gameflow.llm.documents import with_fields
 from gameflow.llm.piece_model import MARKER, Kind, PieceModel
 from gameflow.llm.words import (
+    TEXT_BYTES_PER_LOOKUP,
     UNSPLIT,
     WordCache,
     encode_words,
@@ -38,14 +40,12 @@ def encode(docs: DataFrame, model_file: str, verify: bool = True) -> DataFrame:
     They can differ where a unigram model's segmentations tie, as the two add scores at different
     precisions. Without ``verify``, which is faster, ``parity`` is null.
     """
-    model = _share(docs, model_file)
+    return _encode(docs, model_file, verify, with_decoded=False)
 
-    def encode_batch(texts: pa.Array) -> pa.Array:
-        codec = _load(model.value)
-        return pa.concat_arrays([codec.encode(texts[part], verify) for part in text_slices(texts)])
 
-    text = F.col("text").cast("string")
-    return with_fields(docs, map_values(encode_batch, "token_ids array<int>, parity boolean", text))
+def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
+    """A verified ``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    return _encode(docs, model_file, verify=True, with_decoded=True)
 
 
 def decode(rows: DataFrame, model_file: str) -> DataFrame:
@@ -57,14 +57,29 @@ def decode(rows: DataFrame, model_file: str) -> DataFrame:
     """
     model = _share(rows, model_file)
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        codec, parts = _load(model.value), sized_slices(lists.value_lengths())
-        return pa.concat_arrays([codec.decode(lists[part]) for part in parts])
+    def decode_batch(lists: pa.Array) -> Iterator[pa.Array]:
+        for part in sized_slices(lists.value_lengths()):
+            yield _load(model.value).decode(lists[part])
 
-    decoded = map_values(decode_batch, "string", F.col("token_ids").try_cast("array<int>"))
+    decoded = map_in_parts(decode_batch, "string", F.col("token_ids").try_cast("array<int>"))
     return with_fields(rows, F.struct(decoded.alias("decoded")))
 
 
+def _encode(docs: DataFrame, model_file: str, verify: bool, with_decoded: bool) -> DataFrame:
+    model = _share(docs, model_file)
+
+    def encode_batch(texts: pa.Array) -> Iterator[pa.Array]:
+        codec = _load(model.value)
+        for part in text_slices(texts, TEXT_BYTES_PER_LOOKUP):
+            columns = codec.encode(texts[part], verify)
+            if with_decoded:
+                columns["decoded"] = codec.decode(columns["token_ids"])
+            yield pa.record_batch(columns).to_struct_array()
+
+    fields = "token_ids array<int>, parity boolean" + (", decoded string" if with_decoded else "")
+    return with_fields(docs, map_in_parts(encode_batch, fields, F.col("text").cast("string")))
+
+
 class _Codec:
     def __init__(self, serialized: bytes) -> None:
         model = PieceModel.parse(serialized)
@@ -78,7 +93,7 @@ class _Codec:
         self._is_text = np.array([piece.kind != Kind.CONTROL for piece in model.pieces])
         self._original = SentencePieceProcessor(model_proto=serialized)
 
-    def encode(self, texts: pa.Array, verify: bool) -> pa.Array:
+    def encode(self, texts: pa.Array, verify: bool) -> dict[str, pa.Array]:
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         plain = [text.decode(errors="replace") for text in raw]
         normal = map(self._normalizer.normalize_str, plain) if self._normalizer else plain
@@ -93,11 +108,10 @@ class _Codec:
             lists = [own if agree else other for own, other, agree in zip(lists, expected, parity)]
         offsets = offsets_of([len(each) for each in lists]).astype(np.int32)
         values = np.concatenate(lists).view(np.int32)
-        columns = [
-            pa.ListArray.from_arrays(offsets, values, mask=texts.is_null()),
-            pa.array(parity, pa.bool_()),
-        ]
-        return pa.StructArray.from_arrays(columns, ["token_ids", "parity"])
+        return {
+            "token_ids": pa.ListArray.from_arrays(offsets, values, mask=texts.is_null()),
+            "parity": pa.array(parity, pa.bool_()),
+        }
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

@@ -31,7 +31,8 @@ def small_model(path, algorithm, byte_fallback, normalizer, extra=()):
     texts = [*"▁abdefgil", "▁a", "ba", "de", "▁de", "fi", "▁ba", "bade", "li", "▁▁", *extra]
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
-    pieces += [(text, -chance.uniform(1, 9), Kind.NORMAL) for text in texts]
+    # Sums of these scores are exact, so no tie between segmentations is decided by rounding.
+    pieces += [(text, -chance.randrange(64, 576) / 64, Kind.NORMAL) for text in texts]
     pieces += [("the", 0.0, Kind.USER_DEFINED)]
     entries = [
         field(1, it.encode()) + field(2, score) + field(3, kind) for it, score, kind in pieces
