@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameflow.operators.joins import Salts, choose_salts, lookup, with_share
-from gameflow.sources.scratch import advance, release, stage
+from gameflow.sources.scratch import advance, release, stage, stage_result
 
 _STEPS_PER_STAGE = 10
 
@@ -42,11 +42,7 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    arcs = with_share(edges, "weight", "source").selectExpr(
-        "source AS node", "target", f"{damping}D * share AS rate"
-    )
-    # A link to itself that carries nothing keeps each node in every step.
-    links = stage(arcs.union(nodes.selectExpr("node", "node", "NULL")))
+    links = stage_result(nodes.sparkSession, lambda: _weighted_links(nodes, edges, damping))
     start = links.where("rate IS NULL").selectExpr("node", "1D AS mass")
     salts = choose_salts(links, start, "node")
     masses = stage(_flow(start, links, salts))
@@ -65,6 +61,14 @@ def page_rank(
         release(earlier)
 
 
+def _weighted_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    arcs = with_share(edges, "weight", "source").selectExpr(
+        "source AS node", "target", f"{damping}D * share AS rate"
+    )
+    # A link to itself that carries nothing keeps each node in every step.
+    return arcs.union(nodes.selectExpr("node", "node", "NULL"))
+
+
 def _flow(masses: DataFrame, links: DataFrame, salts: Salts) -> DataFrame:
     """Each node's ``mass`` after several steps, and one step ``before`` that."""
     for _ in range(_STEPS_PER_STAGE):

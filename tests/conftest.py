@@ -1,13 +1,14 @@
 """The Spark session and the tables that the tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from gameflow.operators.slices import MIN_SLICE_ROWS_SETTING
 from gameflow.session import DEFAULT_SETTINGS
-from gameflow.sources.scratch import SHARED_FOLDER_SETTING
+from gameflow.sources import scratch
 from tests import samples
 from tests.support import settings, write_tables
 
@@ -33,7 +34,7 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     # A zone far from UTC, off by half an hour and with daylight saving, shows any reliance on it.
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+    if not session.conf.get(scratch.SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
@@ -80,3 +81,11 @@ def no_broadcasts(spark):
     """Make every table count as too big to broadcast."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def stored_tables(spark):
+    """A function that lists the intermediate tables that this test has left so far."""
+    with scratch.scope(spark):
+        own = Path(scratch.new_folder(spark, "probe").removeprefix("file:")).parent
+        yield lambda: list(own.rglob("gameflow-stage-*"))

@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gameflow import game, schemas
-from gameflow.sources.scratch import SHARED_FOLDER_SETTING
 
 RAW_TABLES = {
     "api_requests": schemas.API_REQUESTS,
@@ -86,12 +85,6 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"surplus: {surplus[:5]}\nmissing: {missing[:5]}"
 
 
-def stored_tables(spark):
-    """The folders of the intermediate tables that exist now."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir())
-    return set(Path(shared.removeprefix("file:")).rglob("gameflow-stage-*"))
-
-
 def physical_plan(rows):
     """The text of a DataFrame's plan; the final one if it has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()

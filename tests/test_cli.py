@@ -13,7 +13,7 @@ from gameflow.sources.topic import FolderTopic
 from gameflow.streaming.live_game import LiveStore
 from tests import samples
 from tests.game_model import Game
-from tests.support import assert_same_rows, run_sql, stored_tables, write_file
+from tests.support import assert_same_rows, run_sql, write_file
 
 
 def run(line, *more):
@@ -92,7 +92,7 @@ def test_a_topic_is_dumped_and_backfilled(spark, mixed_dir, tmp_path, capsys):
     assert "rows_added" in capsys.readouterr().out
 
 
-def test_a_log_is_replayed_in_two_runs_and_then_followed_live(spark, tmp_path):
+def test_a_log_is_replayed_in_two_runs_and_then_followed_live(spark, tmp_path, stored_tables):
     requests = sorted(samples.request_log(seed=8), key=lambda request: request.request_ts)
     model = Game(3600, forgets_days=True).play(requests)
     borders = [requests[300].request_ts, requests[600].request_ts]
@@ -100,7 +100,6 @@ def test_a_log_is_replayed_in_two_runs_and_then_followed_live(spark, tmp_path):
         write_file(f"{tmp_path}/log{number}/requests.parquet", part, schemas.API_REQUESTS)
     rules = f"--idle-limit 3600 --forget-days --publish-to {tmp_path}/topic"
     streamed = f"--resume-from {tmp_path}/second --checkpoint {tmp_path}/c --until-caught-up"
-    scratch_before = stored_tables(spark)
 
     run(f"replay {tmp_path}/log0 {tmp_path}/first {rules}")
     run(f"replay {tmp_path}/log1 {tmp_path}/second {rules} --resume-from {tmp_path}/first")
@@ -112,7 +111,7 @@ def test_a_log_is_replayed_in_two_runs_and_then_followed_live(spark, tmp_path):
     assert_same_rows(outcomes, model.outcomes)
     model.assert_same_state(LiveStore(spark, f"{tmp_path}/live").read())
     model.assert_same_events(FolderTopic(f"{tmp_path}/topic").read(spark))
-    assert stored_tables(spark) == scratch_before
+    assert stored_tables() == []
 
 
 def test_requests_are_validated_as_a_stream(spark, tmp_path):

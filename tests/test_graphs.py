@@ -7,7 +7,7 @@ import pytest
 
 from gameflow.operators.graphs import connected_components, page_rank
 from gameflow.plans import guilds, guilds_sql
-from tests.support import assert_same_rows, frame, run_sql, stored_tables, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples
 
 
 def roots_by_merging(edges):
@@ -32,17 +32,16 @@ def assert_is_page_rank(ranked, nodes, edges):
     assert np.abs([score for _, score, _ in found] - scores).sum() < 1e-8
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, stored_tables):
     chance = random.Random(0)
     chain = chance.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *[(500, spoke) for spoke in range(400, 600)], (999, 999)]
     edges += [(chance.randrange(700, 900), chance.randrange(700, 900)) for _ in range(90)] * 2
-    before = stored_tables(spark)
 
     roots = connected_components(frame(spark, edges, "a int, b int"))
 
     assert_same_rows(roots, roots_by_merging(edges))
-    assert len(stored_tables(spark) - before) == 1
+    assert len(stored_tables()) == 1
 
 
 @pytest.mark.parametrize(
@@ -50,14 +49,14 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     [[], [(0, 1, 1), (1, 0, 5), (2, 0, 1), (2, 3, 3), (4, 4, 2), (4, 2, 1)]],
     ids=["no edges", "a cycle, a dead end and a loop"],
 )
-def test_page_rank_solves_its_equations(spark, edges):
-    nodes, before = list(range(6)), stored_tables(spark)
+def test_page_rank_solves_its_equations(spark, stored_tables, edges):
+    nodes = list(range(6))
     ranked = page_rank(
         frame(spark, [(node,) for node in nodes], "node int"),
         frame(spark, edges, "source int, target int, weight bigint"),
     )
     assert_is_page_rank(ranked, nodes, edges)
-    assert len(stored_tables(spark) - before) == 1
+    assert len(stored_tables()) == 1
 
 
 def test_guilds_are_ranked_by_the_players_who_switch(spark, mixed_dir):
