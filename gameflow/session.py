@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Events and requests compress more than tenfold, so a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, this encoding has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One batch of a live job compiles more classes than the default cache can keep for the next.
