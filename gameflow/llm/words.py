@@ -100,7 +100,7 @@ def encode_texts(tokenizer: Tokenizer, texts: Iterable[str]) -> list[np.ndarray]
 def encode_words(tokenizer: Tokenizer, separator: str, words: Sequence[str]) -> list[bytes]:
     """Each word's token ids, as if it were a text by itself.
 
-    One text of many words is encoded twice as fast as they are one by one. So if ``separator`` is
+    One text of many words is encoded faster than they are one by one. So if ``separator`` is
     a single token, which must never merge with a neighbour, words are joined by it and cut there.
     """
     (marks,), lots = encode_texts(tokenizer, [separator]), list(batched(words, _WORDS_PER_TEXT))
