@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gameflow.operators.joins import join_as_of, lookup, with_membership, with_share
+from gameflow.operators.joins import join_as_of, lookup, sieve, with_membership, with_share
 from gameflow.operators.ordered import greatest, latest, look_back, total
 from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
 
@@ -116,6 +116,16 @@ def test_membership_holds_for_lists_of_any_length(spark, member_count):
     assert_same_rows(flagged, [(value, value in range(member_count)) for value in values])
 
 
+def test_a_sieve_holds_every_wanted_row_and_few_others(spark, lopsided, no_broadcasts):
+    doubtful, rest = sieve(lopsided, spark.range(0, ROWS, 10), "id")
+
+    held = {number for (number,) in tuples(doubtful.select("id"))}
+
+    assert held >= set(range(0, ROWS, 10)) and len(held) < ROWS / 9
+    assert len(held) + rest.count() == ROWS
+    assert "SortMergeJoin" not in physical_plan(rest)
+
+
 def test_shares_are_taken_overall_or_within_groups(spark):
     counts = frame(spark, [("a", 1), ("a", 3), ("b", 4)], "kind string, n int")
     assert_same_rows(with_share(counts, "n").select("share"), [(0.125,), (0.375,), (0.5,)])
