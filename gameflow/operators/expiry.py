@@ -13,7 +13,7 @@ Only these summaries are put in order per account. The few slots in which a sess
 kept, and a join with them decides each request.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from gameflow import game
 from gameflow.functions.clock import SECONDS_PER_DAY, floor_to
 from gameflow.functions.folds import running_fold
+from gameflow.functions.ordering import pair_number
 from gameflow.operators.joins import lookup
-from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_PLAY, POSITION
+from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_PLAY
+from gameflow.schemas import REQUEST_ORDER
 from gameflow.sources.scratch import stage
 
 # SQL: the requests that got as far as their account's state.
@@ -62,17 +64,23 @@ DAY_WRAP_RULE = IdleRule(forgets_days=True)
 
 
 def check_expiry(
-    attributed: DataFrame, stored_users: DataFrame, rules: Mapping[str, IdleRule]
+    attributed: DataFrame,
+    stored_users: DataFrame,
+    rules: Mapping[str, IdleRule],
+    order: Sequence[str] = REQUEST_ORDER,
 ) -> DataFrame:
     """Set one outcome column for each of ``rules``, as if the game had run under that rule alone.
 
     ``attributed`` is a stored table of requests with their ``username`` and the ``outcome`` that
     they have if their session is alive. It may hold copies of a request, which get equal outcomes.
-    ``stored_users`` are the accounts that existed before them.
+    ``stored_users`` are the accounts that existed before them. Requests count in the ``order`` of a
+    time and an id, in which the ``request_ts`` of those that reach one account must never go back.
     """
     width = max(1, min(rule.limit_seconds for rule in rules.values()))
     second = F.unix_seconds("request_ts")
     timed = attributed.withColumns({"second": second, "slot": floor_to(second, width)})
+    clock, number = order
+    timed = timed.withColumn("position", F.expr(pair_number(f"unix_micros({clock})", number)))
     slots = _summarize_slots(timed.where(REACHES_ACCOUNT), stored_users)
     at_risk = stage(_slots_at_risk(slots, rules))
     outcomes = {name: F.expr(_outcome(f"before_{name}", rule)) for name, rule in rules.items()}
@@ -87,7 +95,7 @@ def _summarize_slots(timed: DataFrame, stored_users: DataFrame) -> DataFrame:
         F.expr("max(second) FILTER (WHERE outcome = 'ok') AS last_try"),
         F.expr(f"min(second) FILTER (WHERE {IS_PLAY}) AS first_play"),
         F.expr(f"min(second) FILTER (WHERE {IS_ACCOUNT_ACTION}) AS opened_second"),
-        F.expr(f"min(IF({IS_ACCOUNT_ACTION}, {POSITION}, NULL)) AS opened_at"),
+        F.expr(f"min(IF({IS_ACCOUNT_ACTION}, position, NULL)) AS opened_at"),
     )
     stored = stored_users.selectExpr("username", "unix_seconds(last_active) AS last_try")
     opens = "(opened_second IS NOT NULL OR slot IS NULL)"
@@ -153,7 +161,7 @@ def _outcome(last_success: str, rule: IdleRule) -> str:
         CASE WHEN first_play IS NULL OR NOT ({IS_PLAY} AND {REACHES_ACCOUNT})
                OR {rule.allows(f"second - {last_success}")}
                OR {_is_refreshed("second", last_success, rule)}
-               OR {POSITION} > opened_at THEN outcome
+               OR position > opened_at THEN outcome
              WHEN {last_success} IS NOT NULL THEN 'expired'
              WHEN was_stored THEN 'never_active'
              ELSE 'invalid_username' END"""

@@ -17,17 +17,14 @@ from gameflow import game
 from gameflow.functions.clock import beginning_of_time
 from gameflow.operators.accounts import check_credentials, first_signups
 from gameflow.operators.expiry import INTENDED_RULE, REACHES_ACCOUNT, IdleRule, check_expiry
-from gameflow.operators.joins import join_as_of, with_membership
+from gameflow.operators.joins import join_as_of, lookup, with_membership
 from gameflow.operators.ordered import greatest, look_back
 from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_BUY, IS_JOIN, IS_PLAY
 from gameflow.operators.store import Store
-from gameflow.schemas import REQUEST_ORDER
+from gameflow.schemas import ARRIVAL_ORDER, REQUEST_ORDER
 from gameflow.sources import tables
 from gameflow.sources.scratch import stage
 
-# The log collector numbers requests as they reach it.
-ARRIVAL_ORDER = ("request_id",)
-
 OUTCOMES_SCHEMA = """
     request_id bigint, request_ts timestamp, action string, path_arg string, username string,
     outcome string
@@ -119,12 +116,12 @@ class Attribution:
 
     def compare(self, rules: Mapping[str, IdleRule]) -> DataFrame:
         """Each personal request once, with one outcome column for each of ``rules``."""
-        return check_expiry(self.personal, self.start.users, rules).distinct()
+        return check_expiry(self.personal, self.start.users, rules, self.order).distinct()
 
     def under(self, rule: IdleRule) -> Replay:
         """The replay of a game whose sessions expire by ``rule``."""
-        decided = check_expiry(self.personal, self.start.users, {"outcome": rule})
-        outcomes = decided.unionByName(self.anonymous).distinct()
+        decided = check_expiry(self.personal, self.start.users, {"outcome": rule}, self.order)
+        outcomes = decided.select(self.anonymous.columns).union(self.anonymous).distinct()
         return Replay(self.requests, self.start, self.signups, outcomes, self.order)
 
 
@@ -139,6 +136,13 @@ def replay(
     return attribute(routed, catalog, start, keep=keep).under(rule)
 
 
+def with_arrival(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add ``arrival_ts``, the time of each request's first delivery, or its own if it has none."""
+    firsts = stage(deliveries.groupBy("request_id").agg(F.min("arrival_ts").alias("arrival_ts")))
+    arrived = lookup(requests, firsts, "request_id")
+    return arrived.withColumn("arrival_ts", F.coalesce("arrival_ts", "request_ts"))
+
+
 def replay_as_arrived(
     routed: DataFrame,
     catalog: DataFrame,
@@ -147,14 +151,18 @@ def replay_as_arrived(
 ) -> Replay:
     """Apply requests in the order of their arrival, without sorting them by time.
 
-    An account's state is as new as the newest request that has reached it. A request that is older
-    than that has the outcome ``late`` and changes nothing.
+    They count by ``arrival_ts``, which copies must share, and then by id. Without that column, the
+    id alone decides. An account's state is as new as the newest request that has reached it. A
+    request that is older than that has the outcome ``late`` and changes nothing. Accepted requests
+    of one account and one instant enter its record in the order of their ids.
     """
+    if "arrival_ts" not in routed.columns:
+        routed = routed.withColumn("arrival_ts", F.timestamp_seconds(F.lit(0)))
     attribution = attribute(routed, catalog, start, ARRIVAL_ORDER)
-    seen = attribution.start.users.selectExpr("username", "last_seen_ts AS request_ts")
-    timeline = attribution.personal.where(REACHES_ACCOUNT).unionByName(
-        seen.withColumn("request_id", F.lit(_LOWEST_ID)), allowMissingColumns=True
-    )
+    seen = before_all_requests(attribution.start.users, ARRIVAL_ORDER)
+    seen = seen.selectExpr("username", *ARRIVAL_ORDER, "last_seen_ts AS request_ts")
+    reaching = attribution.personal.where(REACHES_ACCOUNT)
+    timeline = reaching.unionByName(seen, allowMissingColumns=True)
     folds = {"newest": greatest("request_ts")}
     marked = (
         look_back(timeline.distinct(), "username", ARRIVAL_ORDER, folds)
@@ -175,15 +183,16 @@ def attribute(
 ) -> Attribution:
     """Make every check that does not depend on the idle rule, from ``start`` or a new game."""
     start = start or Store.empty(routed.sparkSession)
-    requests = stage(routed.selectExpr(*_REQUEST_COLUMNS, *_NEEDED_COLUMNS, *keep))
+    requests = stage(routed.selectExpr(*_request_columns(order), *_NEEDED_COLUMNS, *keep))
     others = requests.where(f"NOT {IS_PLAY}").drop("session_id", *keep)
     signups = stage(first_signups(others, order).join(start.users, "username", "left_anti"))
 
-    stored_accounts = before_all_requests(start.users.select("username", "password_digest"))
+    stored_accounts = before_all_requests(start.users.select("username", "password_digest"), order)
     accounts = signups.drop("session_id").unionByName(stored_accounts)
     attempts = check_credentials(others.where(IS_ACCOUNT_ACTION), accounts, order)
 
-    issues = signups.drop("password_digest").unionByName(before_all_requests(start.sessions))
+    stored_issues = before_all_requests(start.sessions, order)
+    issues = signups.drop("password_digest").unionByName(stored_issues)
     plays = _attribute_plays(requests.where(IS_PLAY), catalog, issues, order)
 
     anonymous = others.where(f"NOT {IS_ACCOUNT_ACTION}").selectExpr(
@@ -195,18 +204,24 @@ def attribute(
     return Attribution(requests, start, signups, personal, anonymous, order)
 
 
-def before_all_requests(stored: DataFrame) -> DataFrame:
-    """Give stored rows a time and an id that sort before those of any request."""
-    return stored.withColumns({"request_ts": beginning_of_time(), "request_id": F.lit(_LOWEST_ID)})
+def before_all_requests(stored: DataFrame, order: Sequence[str] = REQUEST_ORDER) -> DataFrame:
+    """Give stored rows times and an id that sort before those of any request, also in ``order``."""
+    times = dict.fromkeys(["request_ts", order[0]], beginning_of_time())
+    return stored.withColumns(times | {"request_id": F.lit(_LOWEST_ID)})
+
+
+def _request_columns(order: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*_REQUEST_COLUMNS, *order]))
 
 
 def _attribute_plays(
     plays: DataFrame, catalog: DataFrame, issues: DataFrame, order: Sequence[str]
 ) -> DataFrame:
     owners = issues.select("session_id", *order, "username")
-    owned = join_as_of(plays.select(*_REQUEST_COLUMNS, "session_id"), owners, "session_id", order)
+    columns = _request_columns(order)
+    owned = join_as_of(plays.select(*columns, "session_id"), owners, "session_id", order)
     return with_membership(owned, "is_stocked", "path_arg", catalog).selectExpr(
-        *_REQUEST_COLUMNS,
+        *columns,
         "username",
         f"""CASE WHEN session_id IS NULL THEN 'no_cookie'
                  WHEN username IS NULL THEN 'invalid_session'

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from gameflow.operators.outcome_reports import readable_users
 from gameflow.operators.publishing import describe_published
+from gameflow.operators.replay import with_arrival
 from gameflow.plans.defaults import output_folder
 from gameflow.sources import tables
+from gameflow.sources.scratch import stage
 from gameflow.sources.topic import FolderTopic
 from gameflow.streaming import live_reports, playback
 from gameflow.streaming.live_game import LiveGame
@@ -44,7 +46,7 @@ def stream_publish_events(
 def stream_late_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Validate requests as they were logged. One older than its account's state is ``late``."""
+    """Validate requests as they first arrived. One older than its account's state is ``late``."""
     game = _play_requests(spark, data_dir, output, as_arrived=True)
     return game.outcomes.read().drop("path_arg")
 
@@ -97,8 +99,11 @@ def _play_requests(
 ) -> LiveGame:
     output = output_folder(spark, output)
     game = LiveGame(spark, output, tables.item_catalog(spark, data_dir), topic, as_arrived)
-    order = F.col("request_id") if as_arrived else F.unix_micros("request_ts")
-    playback.play(game, tables.api_requests(spark, data_dir), order, output)
+    requests = tables.api_requests(spark, data_dir)
+    if as_arrived:
+        requests = stage(with_arrival(requests, tables.request_arrivals(spark, data_dir)))
+    clock = "arrival_ts" if as_arrived else "request_ts"
+    playback.play(game, requests, F.unix_micros(clock), output)
     return game
 
 

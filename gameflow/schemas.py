@@ -14,6 +14,7 @@ TOPIC_RECORDS = """
     msg_offset bigint, msg_partition int, topic string, msg_key binary, msg_value binary,
     msg_ts timestamp, ts_type int
 """
+REQUEST_ARRIVALS = "request_id bigint, arrival_ts timestamp"
 USER_RECORDS = "username string, user_info string"
 SESSION_RECORDS = "session_id string, username string"
 STORE_ENTRIES = "entry_key string, entry_value string"
@@ -23,6 +24,8 @@ ITEM_CATALOG = "item_type string"
 # The orders in which requests and events take effect. Both identify a row.
 REQUEST_ORDER = ("request_ts", "request_id")
 EVENT_ORDER = ("msg_ts", "msg_partition", "msg_offset")
+# The order in which requests reach a live validator.
+ARRIVAL_ORDER = ("arrival_ts", "request_id")
 
 # The headers that have a column of their own, by column name.
 HEADER_NAMES = {"host": "Host", "user_agent": "User-Agent", "accept": "Accept", "cookie": "Cookie"}

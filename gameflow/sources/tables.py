@@ -12,6 +12,12 @@ def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.API_REQUESTS).parquet(f"{data_dir}/api_requests.parquet")
 
 
+def request_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each delivery of a request reached the live validator."""
+    path = f"{data_dir}/request_arrivals.parquet"
+    return spark.read.schema(schemas.REQUEST_ARRIVALS).parquet(path)
+
+
 def captured_topic(data_dir: str) -> FolderTopic:
     """The capture of the event topic, which can be read at once or as a stream."""
     return FolderTopic(f"{data_dir}/topic_records.parquet")

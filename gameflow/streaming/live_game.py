@@ -62,8 +62,9 @@ class LiveGame(LiveJob):
     """Keeps the table ``outcomes`` and the game's ``store`` in ``folder``.
 
     With a ``topic``, each accepted request's event is published to it. Requests are expected in
-    time order from one batch to the next. If they come as they were logged instead, ``as_arrived``
-    applies them in that order and marks those that their account has overtaken as late.
+    time order from one batch to the next. If they are not, ``as_arrived`` applies them in the order
+    of their ``arrival_ts``, or else their ids, and marks those that their account has overtaken as
+    late.
     """
 
     def __init__(
@@ -86,7 +87,8 @@ class LiveGame(LiveJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         published = ("password", *publishing.HEADER_COLUMNS) if self._topic else ()
-        return route(source).select(*_REPLAYED_COLUMNS, *published)
+        arrival = {"arrival_ts"}.intersection(source.columns)
+        return route(source).select(*_REPLAYED_COLUMNS, *arrival, *published)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         version = batch_id + 1

@@ -55,6 +55,7 @@ def mixed_dir(spark, data_root, tmp_path_factory):
         tmp_path_factory.mktemp("mixed"),
         base=f"{data_root}/sf0.001",
         api_requests=samples.request_log(seed=1),
+        request_arrivals=samples.deliveries(samples.request_log(seed=1)),
         topic_records=samples.topic(seed=1, wrong_times=[-2e9 - 0.5, 6e9]),
         user_records=users,
         session_records=sessions,

@@ -55,9 +55,12 @@ class Game:
     outcomes: list[tuple] = field(default_factory=list)
     events: dict[int, dict] = field(default_factory=dict)
 
-    def play(self, requests):
+    def play(self, requests, deliveries=None):
         """Apply each distinct request, in the order of time or of arrival."""
         arrived = [request for _, request in sorted({r.request_id: r for r in requests}.items())]
+        if deliveries is not None:
+            firsts = dict(sorted(deliveries, reverse=True))
+            arrived.sort(key=lambda r: firsts.get(r.request_id, r.request_ts))
         for request in arrived if self.as_arrived else sorted(arrived, key=lambda r: r.request_ts):
             self._apply(request, read_call(request))
         return self

@@ -138,6 +138,16 @@ def request_log(seed, size=900):
     return requests
 
 
+def deliveries(requests):
+    """Arrivals that are early, late, repeated or missing, and swap requests of one instant."""
+    chance = random.Random(0)
+    return [
+        (request.request_id, request.request_ts + timedelta(seconds=delay))
+        for request in requests
+        for delay in _mostly(chance, [chance.randrange(3) / 100], [[], [-30], [7300], [9, 260_000]])
+    ]
+
+
 def topic(seed, size=700, wrong_times=()):
     """Records with resends, ties, gaps, lost purchases and every one of ``ODD_VALUES``."""
     chance = random.Random(seed)

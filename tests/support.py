@@ -15,6 +15,7 @@ from gameflow import game, schemas
 
 RAW_TABLES = {
     "api_requests": schemas.API_REQUESTS,
+    "request_arrivals": schemas.REQUEST_ARRIVALS,
     "topic_records": schemas.TOPIC_RECORDS,
     "user_records": schemas.USER_RECORDS,
     "session_records": schemas.SESSION_RECORDS,

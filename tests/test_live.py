@@ -68,7 +68,8 @@ def test_the_live_game_survives_a_crash_and_copies_in_later_batches(spark, tmp_p
 
 def test_late_requests_are_marked_across_batches(spark, mixed_dir):
     logged = tables.api_requests(spark, mixed_dir).drop("extra_headers")
-    model = Game(as_arrived=True).play([Request(**row) for row in records(logged)])
+    deliveries = tuples(tables.request_arrivals(spark, mixed_dir))
+    model = Game(as_arrived=True).play([Request(**row) for row in records(logged)], deliveries)
 
     without_path_arg = [row[:3] + row[4:] for row in model.outcomes]
     assert "late" in {outcome for *_, outcome in model.outcomes}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gameflow import schemas
 from gameflow.operators import outcome_reports, publishing
 from gameflow.operators.expiry import DAY_WRAP_RULE, INTENDED_RULE, IdleRule
-from gameflow.operators.replay import attribute, replay, replay_as_arrived
+from gameflow.operators.replay import attribute, replay, replay_as_arrived, with_arrival
 from gameflow.operators.routing import route
 from gameflow.operators.store import Store, typed_users
 from tests import samples
@@ -163,6 +163,35 @@ def test_arrival_order_marks_overtaken_requests_as_late(spark, small_slices):
     model.assert_same_state(replayed.end())
 
 
+def replayed_as_delivered(spark, requests, deliveries):
+    routed, catalog = inputs(spark, requests)
+    arrived = with_arrival(routed, frame(spark, deliveries, schemas.REQUEST_ARRIVALS))
+    return replay_as_arrived(arrived, catalog)
+
+
+def test_requests_count_in_the_order_of_their_first_delivery(spark, small_slices):
+    requests = samples.request_log(seed=8)
+    deliveries = samples.deliveries(requests)
+    model = Game(as_arrived=True).play(requests, deliveries)
+
+    replayed = replayed_as_delivered(spark, requests, deliveries)
+
+    assert set(model.outcomes) != set(Game(as_arrived=True).play(requests).outcomes)
+    assert_same_rows(replayed.outcomes, model.outcomes)
+
+
+def test_a_login_revives_only_those_requests_of_its_instant_that_arrive_after_it(spark):
+    buy = "/buy/sword"
+    requests = one_player((0, SIGNUP), (9000, buy), (9000, LOGIN), (9000, buy), (8999, buy))
+    arrivals = map(at, [0, 9003, 9002, 9001, 9004])
+    deliveries = [(request.request_id, arrival) for request, arrival in zip(requests, arrivals)]
+
+    outcomes = replayed_as_delivered(spark, requests, deliveries).outcomes
+
+    in_order = [row.outcome for row in outcomes.orderBy("request_id").collect()]
+    assert in_order == ["ok", "ok", "ok", "expired", "late"]
+
+
 def test_a_session_id_that_every_signup_is_offered_changes_hands(spark, small_slices):
     steps = []
     for number in range(60):
