@@ -19,8 +19,8 @@ _SLICE_ROWS = 1 << 12
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``task`` over each partition of ``rows``."""
-    _let_workers_import(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: task(_releasing_memory(batches)), schema)
 
 
 def map_groups(
@@ -46,10 +46,12 @@ def map_groups(
 
 def map_values(compute: Callable[..., pa.Array], data_type: str, *inputs: Column | str) -> Column:
     """The column that ``compute`` makes of each batch of ``inputs``, one value per row."""
-    _let_workers_import(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def run(*arrays: pa.Array) -> pa.Array:
-        return compute(*arrays)
+        values = compute(*arrays)
+        pa.default_memory_pool().release_unused()
+        return values
 
     # The optimizer would copy a deterministic function into a later filter, and run it twice.
     return F.arrow_udf(run, data_type).asNondeterministic()(*inputs)
@@ -59,10 +61,10 @@ def map_in_parts(
     compute: Callable[[pa.Array], Iterable[pa.Array]], data_type: str, values: Column
 ) -> Column:
     """Like ``map_values``, for results so large that a batch's should leave the task in parts."""
-    _let_workers_import(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for array in arrays:
+        for array in _releasing_memory(arrays):
             yield from compute(array)
 
     return F.arrow_udf(run, data_type).asNondeterministic()(values)
@@ -133,9 +135,21 @@ def _ending_with_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -
         yield unfinished
 
 
-def _let_workers_import(spark: SparkSession) -> None:
-    """Let local workers find this library from any folder. A cluster gets it by ``--py-files``."""
+def _releasing_memory[T](batches: Iterable[T]) -> Iterator[T]:
+    """Give back what each batch has freed. A worker outlives its task, and would keep its peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let local workers find this library from any folder. A cluster gets it by ``--py-files``.
+
+    Unless ``spark.executorEnv`` says otherwise, Arrow also takes the allocator of NumPy and the
+    tokenizers, so that each can reuse what the others have freed.
+    """
     environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
     home = str(Path(__file__).resolve().parents[2])
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
