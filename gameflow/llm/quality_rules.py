@@ -7,13 +7,15 @@ the scan, with no shuffle and no Python. The measures follow Rae et al., "Scalin
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameflow.llm.documents import with_fields
 
-WINDOW_WORDS = 8
+_WINDOW_DOUBLINGS = 3
+WINDOW_WORDS = 2**_WINDOW_DOUBLINGS
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -138,7 +140,7 @@ def measure_text(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colu
             "n_words": F.size(words),
             "word_chars": _chars(words),
             "n_symbols": F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")),
-            "n_stop_words": F.size(F.filter(words, lambda it: F.lower(it).isin(*stop_words))),
+            "n_stop_words": _listed(words, stop_words),
             "n_letter_words": _matching(words, r"\p{L}"),
             "n_capital_words": _matching(words, r"\A\p{Lu}{2}"),
             "n_repeat_words": _repeat_words(words),
@@ -159,14 +161,10 @@ def measure_text(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colu
 def _repeat_words(words: Column) -> Column:
     """Most texts repeat no window, as hashes show cheaply. The others' windows are sorted."""
     count = F.size(words) - WINDOW_WORDS + 1
-    starts = F.sequence(F.lit(1), count)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))
-    windows = F.transform(
-        starts,
-        lambda at: F.struct(
-            F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS)).alias("text"), at.alias("start")
-        ),
-    )
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashes = _windows(hashes, lambda width, left, right: F.shiftleft(left, width).bitwiseXOR(right))
+    texts = _windows(words, lambda _, left, right: F.concat_ws(" ", left, right))
+    windows = F.transform(texts, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
     return (
         F.when(count < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == count, 0)
@@ -174,6 +172,23 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
+def _windows(words: Column, join: Callable[[int, Column, Column], Column]) -> Column:
+    """One value per window, made by joining neighbouring words, then pairs, then fours.
+
+    ``join(width, left, right)`` combines two runs of ``width`` words. A ``slice`` per window would
+    be simpler, but is much slower in an executor that runs many tasks at once.
+    """
+
+    def doubled(width: int, runs: Column) -> Column:
+        count = F.size(runs) - width
+        lefts, rights = F.slice(runs, 1, count), F.slice(runs, 1 + width, count)
+        return F.zip_with(lefts, rights, lambda left, right: join(width, left, right))
+
+    for doubling in range(_WINDOW_DOUBLINGS):
+        words = _let(words, partial(doubled, 2**doubling))
+    return words
+
+
 def _repeated_starts(windows: Column) -> Column:
     def has_twin(window: Column, index: Column) -> Column:
         return window["text"].isin(*[F.get(windows, index + step)["text"] for step in (-1, 1)])
@@ -188,6 +203,12 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda total, n: total + n)
 
 
+def _listed(words: Column, listed: Collection[str]) -> Column:
+    """Lower-casing never shortens a word, so only the short ones need it."""
+    longest = max(map(len, listed), default=0)
+    return F.size(F.filter(words, lambda it: (F.length(it) <= longest) & F.lower(it).isin(*listed)))
+
+
 def _matching(texts: Column, pattern: str) -> Column:
     return F.size(F.filter(texts, lambda text: text.rlike(pattern)))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from gameflow.llm import queries, queries_sql
 from gameflow.llm.quality_rules import Threshold, judge, keep_passing
@@ -27,6 +28,17 @@ def test_counts_match_their_sql_in_one_projection(spark, data_root, tmp_path):
     assert physical_plan(judged).count("split(") == physical_plan(judged).count("xxhash64(") == 1
 
 
+def test_half_a_million_words_are_judged_in_seconds(spark):
+    words = [f"w{number}" for number in range(500_000)]
+    docs = frame(spark, [(1, " ".join(words + words[1000:1011]))], DOCS)
+
+    started = time.perf_counter()
+    counts = tuples(judge(docs).select("n_words", "n_repeat_words"))
+
+    assert counts == [(500_011, 22)]
+    assert time.perf_counter() - started < 60
+
+
 def test_each_kind_of_junk_breaks_its_own_threshold(spark):
     words = prose(0, 100).split()
     lines = [" ".join(words[start : start + 5]) for start in range(0, 100, 5)]
