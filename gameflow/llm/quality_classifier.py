@@ -9,6 +9,7 @@ other is of their shapes: a token's capitals, and whether it repeats what came b
 carry over to words that no labelled text has.
 """
 
+import zlib
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -29,6 +30,8 @@ _TOKEN_FEATURES, _SHAPE_FEATURES = 1 << 19, 1 << 16
 _FEATURES = _TOKEN_FEATURES + _SHAPE_FEATURES
 _TOKEN_GRAMS, _SHAPE_GRAMS = (1, 2), (1, 3)
 _REPEAT_TOKENS = 8
+# A task meets most features, so its counts travel as compressed blocks, not as a row for each.
+_COUNT_BLOCKS, _COUNTS = 1024, "block bigint, counts binary"
 # Scores are the logistic of this multiple of the margin, which makes a margin of 1 a score of 0.95.
 _SHARPNESS = 3.0
 
@@ -148,15 +151,11 @@ def _shapes(tokens: Words, hashes: np.ndarray) -> np.ndarray:
 
 
 def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
-    partial_counts = map_batches(
-        examples.select("label", "text"), _count_features, "feature bigint, bad bigint, good bigint"
-    )
-    # At most one row per feature, however many texts there are.
-    totals = partial_counts.groupBy("feature").sum("bad", "good").toArrow()
-    feature, *by_class = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros((2, _FEATURES))
-    counts[:, feature] = by_class
-    return _ratios(counts, smoothing)
+    partial_counts = map_batches(examples.select("label", "text"), _count_features, _COUNTS)
+    by_block = partial_counts.repartition("block")
+    # At most one row per block, however many texts there are.
+    totals = map_batches(by_block, lambda batches: _packed(_summed(batches)), _COUNTS).toArrow()
+    return _ratios(_summed(iter(totals.to_batches())).reshape(_FEATURES, 2).T, smoothing)
 
 
 def _ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
@@ -172,8 +171,21 @@ def _count_features(batches: Batches) -> Batches:
         for part in text_slices(batch["text"]):
             text, feature, _ = _vectors(batch["text"][part])
             np.add.at(counts, 2 * feature + batch["label"][part].to_numpy()[text], 1)
-    seen = np.flatnonzero(counts[::2] | counts[1::2])
-    yield pa.record_batch({"feature": seen, "bad": counts[2 * seen], "good": counts[2 * seen + 1]})
+    yield from _packed(counts.reshape(_COUNT_BLOCKS, -1))
+
+
+def _packed(counts: np.ndarray) -> Batches:
+    blocks = np.flatnonzero(counts.any(axis=1))
+    compressed = pa.array([zlib.compress(counts[block], 1) for block in blocks], pa.binary())
+    yield pa.record_batch({"block": blocks, "counts": compressed})
+
+
+def _summed(batches: Batches) -> np.ndarray:
+    counts = np.zeros(2 * _FEATURES, np.int64).reshape(_COUNT_BLOCKS, -1)
+    for batch in batches:
+        for block, compressed in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
+            counts[block] += np.frombuffer(zlib.decompress(compressed), np.int64)
+    return counts
 
 
 def _sample(examples: DataFrame, training: Training) -> pa.Table:
