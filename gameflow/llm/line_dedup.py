@@ -6,8 +6,6 @@ gives the longest repeated run from every line on. Only the texts that lose some
 """
 
 from collections.abc import Sequence
-from functools import partial
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,33 +21,32 @@ _SPANS = "array<struct<first_line: bigint, n_lines: bigint>>"
 _SPAN_TYPE = pa.list_(pa.struct([("first_line", pa.int64()), ("n_lines", pa.int64())]))
 
 
-def drop_repeated_lines(docs: DataFrame, min_bytes: int = 30) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row, its ``text`` without the runs of lines that occurred before.
 
-    A run is one or more consecutive lines, split at ``\\n`` and compared exactly. It counts if they
-    have ``min_bytes`` of UTF-8 together, so a short line goes only within a longer repeat. Blank
-    lines neither count nor interrupt a run, and go only from inside one. Earlier means a smaller
-    ``doc_id``, or further up in the same text, and so the first copy of every line stays.
+    A run is one or more consecutive lines, split at ``\\n`` and compared exactly, however short.
+    Blank lines neither count nor interrupt a run, and go only from inside one. Earlier means a
+    smaller ``doc_id``, or further up in the same text, and so just the first copy of a line stays.
 
     ``removed_spans`` lists the ``first_line``, from 0, and the ``n_lines`` of each deletion, and
     replaces any column of that name. A null or empty text stays as it is, and a whole copy becomes
     empty. A null id is the smallest. Rows that are equal in id and text are one document and get
     one result; different texts under one id are ordered by a hash. No rows give no rows.
     """
-    runs = stage(_repeated_runs(id_and_text(docs), min_bytes))
+    runs = stage(_repeated_runs(id_and_text(docs)))
     packed = docs.select(doc_key().alias("doc"), F.struct("*").alias("row"))
     touched, untouched = sieve(packed, runs, "doc")
     text = F.col("row.text").cast("string")
-    delete = partial(_delete_all, min_bytes)
-    edit = map_values(delete, f"text string, removed_spans {_SPANS}", text.cast("binary"), "runs")
+    fields = f"text string, removed_spans {_SPANS}"
+    edit = map_values(_delete_all, fields, text.cast("binary"), "runs")
     no_edit = F.struct(text.alias("text"), F.array().cast(_SPANS).alias("removed_spans"))
     edited = lookup(touched, runs, "doc").select("row", edit.alias("added"))
     return unpack(edited.union(untouched.select("row", no_edit.alias("added"))))
 
 
-def _repeated_runs(docs: DataFrame, min_bytes: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame) -> DataFrame:
     """Each ``doc``'s ``runs``, as pairs of a start and a length, counted in non-blank lines."""
-    stretches = stage(_stretches(docs, min_bytes))
+    stretches = stage(_stretches(docs))
     firsts = stage(stretches.groupBy("symbols").agg(F.min("sequence").alias("sequence")))
     copies = stretches.selectExpr("sequence", "0 AS offset", "size(symbols) AS length")
     copies = copies.join(firsts, "sequence", "left_anti")
@@ -59,14 +56,13 @@ def _repeated_runs(docs: DataFrame, min_bytes: int) -> DataFrame:
     return matches.union(copies).groupBy(doc).agg(F.collect_list(run).alias("runs"))
 
 
-def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """The ids, as ``symbols``, of each long enough stretch of lines that are not unique."""
+def _stretches(docs: DataFrame) -> DataFrame:
+    """The ids, as ``symbols``, of each stretch of lines that are not unique."""
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     lines = docs.select(doc_key().alias("doc"), filled.alias("lines"))
     lines = stage(
         lines.select("doc", F.posexplode("lines").alias("line", "content")).selectExpr(
-            *("doc", "line", "xxhash64(content) AS hash", "xxhash64(1, content) AS second_hash"),
-            "octet_length(content) AS bytes",
+            "doc", "line", "xxhash64(content) AS hash", "xxhash64(1, content) AS second_hash"
         )
     )
     content = ("hash", "second_hash")
@@ -78,16 +74,15 @@ def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
     stretches = known.withColumn("gaps", gaps).groupBy("doc", "gaps")
     stretches = stretches.agg(
         F.min("line").alias("line"),
-        F.sum("bytes").alias("bytes"),
         F.sort_array(F.collect_list(F.struct("line", "symbol")))["symbol"].alias("symbols"),
     )
     sequence = F.struct("doc.*", "line").alias("sequence")
-    return stretches.where(F.col("bytes") >= min_bytes).select(sequence, "symbols")
+    return stretches.select(sequence, "symbols")
 
 
-def _delete_all(min_bytes: int, texts: pa.Array, runs: pa.Array) -> pa.Array:
+def _delete_all(texts: pa.Array, runs: pa.Array) -> pa.Array:
     edits = [
-        _delete(text, own_runs, min_bytes) if own_runs else (text, [])
+        _delete(text, own_runs) if own_runs else (text, [])
         for text, own_runs in zip(texts.to_pylist(), runs.to_pylist())
     ]
     columns = [
@@ -97,20 +92,16 @@ def _delete_all(min_bytes: int, texts: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["text", "removed_spans"])
 
 
-def _delete(
-    text: bytes, runs: Sequence[Sequence[int]], min_bytes: int
-) -> tuple[bytes, list[tuple[int, int]]]:
+def _delete(text: bytes, runs: Sequence[Sequence[int]]) -> tuple[bytes, list[tuple[int, int]]]:
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
-    bytes_before = list(accumulate((len(lines[number]) for number in filled), initial=0))
     spans: list[list[int]] = []
     for start, length in sorted(runs):
-        if bytes_before[start + length] - bytes_before[start] >= min_bytes:
-            first, stop = filled[start], filled[start + length - 1] + 1
-            if spans and first <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], stop)
-            else:
-                spans.append([first, stop])
+        first, stop = filled[start], filled[start + length - 1] + 1
+        if spans and first <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], stop)
+        else:
+            spans.append([first, stop])
     kept, position = [], 0
     for first, stop in spans:
         kept += lines[position:first]

@@ -10,7 +10,7 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, given, prose, with_clashing_column
 from tests.support import assert_same_rows, frame, tuples
 
 
-def by_brute_force(rows, min_bytes=30):
+def by_brute_force(rows):
     seen, results = defaultdict(list), []
     for doc_id, text in sorted(rows):
         lines = (text or "").split("\n")
@@ -19,7 +19,7 @@ def by_brute_force(rows, min_bytes=30):
         for start, line in enumerate(filled):
             runs = [commonprefix([filled[start:], earlier]) for earlier in seen[line]]
             run = max(runs, key=len, default=[])
-            if run and len("".join(run).encode()) >= min_bytes:
+            if run:
                 gone |= set(range(numbers[start], numbers[start + len(run) - 1] + 1))
             seen[line].append(filled[start:])
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
@@ -72,6 +72,17 @@ def test_later_copies_of_runs_go_and_nothing_else(spark, small_slices, no_broadc
     assert_same_rows(with_line_numbers(cleaned), by_brute_force(rows))
 
 
+def test_a_short_footer_between_unique_lines_goes(spark):
+    rows = [(number, f"above {number}\nFooter.\nbelow {number}") for number in range(12)]
+    rows += [(12, "x\nonly here\nx")]
+
+    cleaned = drop_repeated_lines(frame(spark, rows, DOCS))
+
+    later = [(number, f"above {number}\nbelow {number}", [1]) for number in range(1, 12)]
+    expected = [(*rows[0], []), *later, (12, "x\nonly here", [2])]
+    assert_same_rows(with_line_numbers(cleaned), expected)
+
+
 def test_odd_ids_repeated_rows_other_columns_and_a_long_text(spark):
     first, second = "This line is long enough to count.", "So is the second line, which follows."
     long = "\n".join(f"line {number}" for number in range(20_000))
