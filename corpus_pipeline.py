@@ -18,9 +18,11 @@ from gameflow.sources.scratch import release, stage_result
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that resemble none of them.
 
+    Such a text scores far below the labelled texts of its nearest language that are about as long.
     Null texts and those without letters go. A null ``lang`` is no reason to go, and stays null.
     """
-    return language_id.keep_identified(docs, language_id.learn_profiles(docs))
+    profiles = language_id.calibrate(language_id.learn_profiles(docs), docs)
+    return language_id.keep_identified(docs, profiles)
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

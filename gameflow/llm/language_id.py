@@ -7,11 +7,11 @@ of how far each of its n-grams is out of place in that language's profile.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameflow.llm.batches import Batches, map_batches, map_values, ranges, text_slices
@@ -28,6 +28,13 @@ _CODE_POINT_BITS = 21
 _TEXTS_AT_ONCE = 512
 _TEXT_BYTES_AT_ONCE = 1 << 18
 _RANKING_SHARDS = 64
+_FIELDS = {"lang_pred": "string", "score": "double", "band": "bigint", "needed": "double"}
+
+# Texts are compared within bands of length: two for each doubling of their distinct n-grams.
+_BANDS = 40
+_EXAMPLES_PER_MEDIAN = 15
+# A shared script alone earns about half of a language's usual score, and clean text nearly all.
+_SHARE_OF_USUAL = 0.7
 
 
 @dataclass(frozen=True)
@@ -35,10 +42,12 @@ class Profiles:
     """Each language's ``size`` most frequent n-grams, in order.
 
     An n-gram is an integer of three 21-bit code points, left-aligned, with a space as boundary.
+    ``usual_scores``, which ``calibrate`` adds, has each language's median in every band of length.
     """
 
     grams: Mapping[str, Sequence[int]]
     size: int
+    usual_scores: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
 
 def learn_profiles(examples: DataFrame, size: int = 400) -> Profiles:
@@ -62,6 +71,27 @@ def learn_profiles(examples: DataFrame, size: int = 400) -> Profiles:
     return Profiles(dict(learned), size)
 
 
+def calibrate(profiles: Profiles, examples: DataFrame) -> Profiles:
+    """Add what texts of each language and length usually score, for ``keep_identified``.
+
+    Every ``text`` that is nearest to its own ``lang`` counts. Where a language has few examples of
+    a length, it follows the trend of all languages, so that no stray text sets its own standard.
+    """
+    labelled = examples.where("lang IS NOT NULL")
+    judged = labelled.select(F.col("lang").cast("string"), _nearest(labelled, profiles).alias("it"))
+    # Rounding leaves an exact median about a thousand distinct values to count.
+    bands = (
+        judged.where("it.lang_pred = lang AND round(it.score, 3) > 0")
+        .groupBy("lang", "it.band")
+        .agg(F.expr("median(round(it.score, 3)) AS median"), F.expr("count(*) AS n"))
+    )
+    found = bands.groupBy("lang").agg(F.collect_list(F.struct("median", "band", "n"))).collect()
+    if not found:
+        return profiles
+    trend = _pooled_medians([band for _, own in found for band in own])
+    return replace(profiles, usual_scores={name: _usual_scores(own, trend) for name, own in found})
+
+
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Add ``lang_pred``, the language nearest to the whole ``text``, and its ``score``.
 
@@ -70,14 +100,7 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     text if there are no profiles. Rows are judged one by one and no other column is read. Added
     columns replace their namesakes, and no rows give no rows.
     """
-    index = docs.sparkSession.sparkContext.broadcast(_RankIndex(profiles))
-
-    def predict(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, _TEXT_BYTES_AT_ONCE, _TEXTS_AT_ONCE)
-        return pa.concat_arrays([index.value.nearest(texts[part]) for part in parts])
-
-    text = F.col("text").cast("string")
-    return with_fields(docs, map_values(predict, "lang_pred string, score double", text))
+    return with_fields(docs, _nearest(docs, profiles, ["lang_pred", "score"]))
 
 
 def keep_identified(
@@ -88,15 +111,51 @@ def keep_identified(
 ) -> DataFrame:
     """The unchanged rows that are in one of ``languages``, by default any learned one.
 
-    A text that scores under ``min_score`` resembles none of them, and goes like one without
-    letters. With no profiles there is nothing to resemble, and only texts without letters go.
+    With profiles from ``calibrate``, a text must reach 70% of the usual score for its language and
+    length. That share is lowered by ``1 / sqrt(n)`` for ``n`` compared n-grams, as short texts vary
+    more. Any text must also reach ``min_score``, which alone rejects little but other scripts.
+
+    Texts without letters go. With no profiles there is nothing to resemble, and only those go.
     """
     if not profiles.grams and languages is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = sorted(profiles.grams if languages is None else languages)
-    judged = identify(docs.select(F.struct("*").alias("doc"), "text"), profiles)
-    is_kept = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
-    return judged.where(is_kept).select("doc.*")
+    judged = docs.select(F.struct("*").alias("doc"), _nearest(docs, profiles).alias("it"))
+    is_close = F.col("it.score") >= F.greatest("it.needed", F.lit(min_score))
+    return judged.where(F.col("it.lang_pred").isin(wanted) & is_close).select("doc.*")
+
+
+def _nearest(docs: DataFrame, profiles: Profiles, names: Collection[str] = _FIELDS) -> Column:
+    """The struct of the fields ``names`` that ``_RankIndex.nearest`` gives each ``text``."""
+    index = docs.sparkSession.sparkContext.broadcast(_RankIndex(profiles))
+
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = text_slices(texts, _TEXT_BYTES_AT_ONCE, _TEXTS_AT_ONCE)
+        found = pa.concat_batches([index.value.nearest(texts[part]) for part in parts])
+        return found.select(list(names)).to_struct_array()
+
+    fields = ", ".join(f"{name} {_FIELDS[name]}" for name in names)
+    return map_values(predict, fields, F.col("text").cast("string"))
+
+
+def _usual_scores(found: Sequence[tuple[float, int, int]], trend: np.ndarray) -> list[float]:
+    """A language's own median where it has enough examples, and else ``trend`` at its level."""
+    medians, bands, sizes = map(np.array, zip(*sorted(found)))
+    usual = np.minimum(trend * np.average(medians / trend[bands], weights=sizes), 1)
+    has_enough = sizes >= _EXAMPLES_PER_MEDIAN
+    usual[bands[has_enough]] = medians[has_enough]
+    return usual.tolist()
+
+
+def _pooled_medians(found: Sequence[tuple[float, int, int]]) -> np.ndarray:
+    """Each band's middle score, from ``(median, band, size)``. Sparse bands take in neighbours."""
+    medians, bands, sizes = np.array(sorted(found)).T
+    enough, pooled = min(_EXAMPLES_PER_MEDIAN, sizes.sum()), []
+    for band in range(_BANDS):
+        ever_wider = (np.cumsum(sizes * (abs(bands - band) <= reach)) for reach in range(_BANDS))
+        totals = next(totals for totals in ever_wider if totals[-1] >= enough)
+        pooled.append(medians[np.searchsorted(totals, totals[-1] / 2)])
+    return np.array(pooled)
 
 
 class _RankIndex:
@@ -111,10 +170,12 @@ class _RankIndex:
             for rank, gram in enumerate(profiles.grams[name])
         )
         self.grams, self.languages, self.ranks = np.array(entries, np.int64).reshape(-1, 3).T.copy()
+        self.usual = np.array([profiles.usual_scores.get(it, [0.0] * _BANDS) for it in self.names])
 
-    def nearest(self, texts: pa.Array) -> pa.Array:
-        """Each text's nearest language and its score."""
-        text, gram, rank = _GramCounts(texts, np.arange(len(texts))).most_frequent(self.size)
+    def nearest(self, texts: pa.Array) -> pa.RecordBatch:
+        """Each text's nearest language, its score, its band of length and the score ``needed``."""
+        counts = _GramCounts(texts, np.arange(len(texts)))
+        text, gram, rank = counts.most_frequent(self.size)
         first = np.searchsorted(self.grams, gram)
         matches = np.searchsorted(self.grams, gram, "right") - first
         entry = ranges(first, matches)
@@ -125,8 +186,11 @@ class _RankIndex:
         lengths = np.bincount(text, minlength=len(texts))
         best = np.where(lengths, closeness.argmax(axis=1), len(self.names) - 1)
         score = closeness.max(axis=1) / (self.size * np.maximum(lengths, 1))
-        columns = [pa.array(self.names).take(best), pa.array(score)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        distinct = np.maximum(np.bincount(counts.owners, minlength=len(texts)), 1)
+        band = np.minimum(2 * np.log2(distinct), _BANDS - 1).astype(np.int64)
+        needed = self.usual[best, band] * (_SHARE_OF_USUAL - np.maximum(lengths, 1) ** -0.5)
+        columns = [pa.array(self.names).take(best), score, band, needed]
+        return pa.record_batch(columns, names=list(_FIELDS))
 
 
 class _GramCounts:

@@ -3,12 +3,20 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import given, prose, with_clashing_columns
 from tests.llm.packed import assert_pieces_cover
 from tests.support import assert_same_rows, frame, tuples, write_file
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FOOTER = "This is the footer of every page on the site."
+# Made up for the test: Italian, Dutch, Finnish, filler and keyboard mash.
+UNLEARNED = [
+    "Il gatto dorme sul divano mentre la nonna prepara la cena per tutta la famiglia.",
+    "De kat slaapt op de bank terwijl oma het avondeten voor het hele gezin klaarmaakt.",
+    "Kissa nukkuu sohvalla samalla kun isoäiti valmistaa illallista koko perheelle.",
+    "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt.",
+    "asdf jkl qwer uiop zxcv bnm sdfg hjkl wert yuio",
+]
 
 
 def document(doc_id, text, lang="en"):
@@ -28,6 +36,21 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_pieces_cover(pieces, {1: texts[1], 2: second, 3: third})
 
 
+LEARNED = pytest.mark.xfail(reason="a long mislabelled text enters a small profile", strict=True)
+
+
+@pytest.mark.parametrize("long_label", [None, pytest.param("es", marks=LEARNED)])
+def test_unlearned_languages_in_the_same_script_go(spark, data_root, long_label):
+    known = given(data_root, "sf0.01", "documents")
+    rows = [document(doc["doc_id"], doc["text"], doc["lang"]) for doc in known]
+    texts = [*UNLEARNED, " ".join(UNLEARNED)]
+    strays = [document(-1, text, lang) for text in texts for lang in (None, "es")]
+    strays += [document(-1, " ".join(UNLEARNED[:1] * 50), lang) for lang in (None, long_label)]
+    docs = frame(spark, rows + strays, DOCUMENTS)
+
+    assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, "unused"), rows)
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
