@@ -1,13 +1,14 @@
 """Which item a player buys next, from their last purchase and their mix of earlier ones.
 
-Each purchase has up to three candidates: the player's previous item, their favourite so far, and
-the item that most often followed the previous one in training. One model weighs any candidate by
-counts, which are rows of tables, so the catalog may be of any size.
+A purchase's candidates are the player's previous item, their favourite so far, and the best of the
+rest of the catalog. The model tells the rest apart only by how often each followed the previous
+item in training, so the one that did so most often stands for them all. One model weighs any
+candidate by counts, which are rows of tables, so the catalog may be of any size.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameflow.functions.clock import instant
@@ -27,6 +28,8 @@ _FEATURES = (
     "IF(is_previous, previous.times / (bought + 1), 0)",
     "IF(is_favourite, favourite.times / (bought + 1), 0)",
 )
+# Of this many different items, one is neither the previous nor the favourite one.
+_LEADERS = 3
 
 
 def predict_next_items(purchases: DataFrame, catalog: DataFrame, cutoff: datetime) -> DataFrame:
@@ -40,8 +43,7 @@ def predict_next_items(purchases: DataFrame, catalog: DataFrame, cutoff: datetim
 
     followers = steps.where(is_past).groupBy("previous_item", F.expr("item_type AS candidate"))
     transitions = stage(with_share(followers.count(), "count", "previous_item"))
-    commonest = F.expr("max(struct(count, candidate)).candidate AS successor")
-    steps = lookup(steps, transitions.groupBy("previous_item").agg(commonest), "previous_item")
+    steps = _with_successor(steps, transitions, catalog)
     choices = "array_distinct(array_compact(array(previous_item, favourite.item_type, successor)))"
     candidates = steps.selectExpr("*", f"explode({choices}) AS candidate").selectExpr(
         "*",
@@ -65,6 +67,22 @@ def predict_next_items(purchases: DataFrame, catalog: DataFrame, cutoff: datetim
     )
 
 
+def _with_successor(steps: DataFrame, transitions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the previous item's commonest ``successor`` that is neither itself nor the favourite.
+
+    If no other item ever followed it, they are all alike, and the first by name is taken.
+    """
+    by_count = Window.partitionBy("previous_item").orderBy(F.desc("count"), F.desc("candidate"))
+    ranked = transitions.withColumn("rank", F.row_number().over(by_count))
+    in_order = F.expr("sort_array(collect_list(struct(rank, candidate))).candidate AS leaders")
+    leaders = ranked.where(F.col("rank") <= _LEADERS).groupBy("previous_item").agg(in_order)
+    first = [item for (item,) in catalog.dropna().distinct().sort(catalog.columns).take(_LEADERS)]
+    items = F.concat(F.coalesce("leaders", F.array()), F.lit(first).cast("array<string>"))
+    others = F.array_except(items, F.array("previous_item", "favourite.item_type"))
+    led = lookup(steps, leaders, "previous_item")
+    return led.withColumn("successor", F.get(others, 0)).drop("leaders")
+
+
 def _with_history(purchases: DataFrame) -> DataFrame:
     """Each purchase but a player's first, with how many items they had ``bought`` before it.
 

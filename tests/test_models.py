@@ -115,6 +115,20 @@ def test_next_items_are_learned_for_a_catalog_of_a_thousand(spark, tmp_path):
     assert_same_rows(predicted.select("previous_item", "predicted_item"), list(pairwise(items)))
 
 
+def test_a_new_item_is_predicted_even_where_repeats_are_commonest(spark, tmp_path):
+    walks = [(0, "ann", ["sword"] * 100), (200_000, "cy", ["sword", "potion"])]
+    walks += [(0, f"novice {number}", ["sword", "potion"]) for number in range(40)]
+    steps = [(seconds, name, item) for seconds, name, items in walks for item in items]
+    topic = [
+        record(offset, seconds, {"event_type": "buy_item", "username": name, "item_type": item})
+        for offset, (seconds, name, item) in enumerate(steps)
+    ]
+
+    predicted = predictions.next_item_prediction(spark, write_tables(tmp_path, topic_records=topic))
+
+    assert_same_rows(predicted.select("previous_item", "predicted_item"), [("sword", "potion")])
+
+
 def test_players_are_nearest_to_their_own_segment(spark, large_dir):
     segmented = predictions.player_segments(spark, large_dir)
     players = with_facts_checked(segmented, predictions_sql.ACTION_SHARES, large_dir)
