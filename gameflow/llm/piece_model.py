@@ -64,6 +64,21 @@ class PieceModel:
         """Whether some piece goes on past the end of a word."""
         return any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
+    def loose_characters(self) -> dict[str, list[int]]:
+        """The characters that BPE merges though they are no pieces, and each one's ids unmerged.
+
+        The ``tokenizer`` numbers them after the pieces, in this order.
+        """
+        if self.algorithm != Algorithm.BPE:
+            return {}
+        known = {text for text, _, kind in self.pieces if kind in (Kind.NORMAL, Kind.USER_DEFINED)}
+        merged = {char for text, _, kind in self.pieces if kind == Kind.NORMAL for char in text}
+        loose = sorted(merged - known)
+        if not self.byte_fallback:
+            return dict.fromkeys(loose, [[piece.kind for piece in self.pieces].index(Kind.UNKNOWN)])
+        ids = {piece.text: number for number, piece in enumerate(self.pieces)}
+        return {char: [ids[f"<0x{byte:02X}>"] for byte in char.encode()] for char in loose}
+
     def normalizer(self) -> normalizers.Normalizer | None:
         """What is done to a text before its prefix is added; None if nothing is."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
@@ -105,9 +120,11 @@ class PieceModel:
         """A piece's score ranks the merges that make it. Among equals, the leftmost grows first."""
         scores = {text: score for text, score, kind in self.pieces if kind == Kind.NORMAL}
         splits = ((text[:at], text[at:]) for text in scores for at in range(1, len(text)))
-        merges = [(left, right) for left, right in splits if left in scores and right in scores]
+        loose = list(self.loose_characters())
+        parts = {*scores, *loose}
+        merges = [(left, right) for left, right in splits if left in parts and right in parts]
         merges.sort(key=lambda merge: (-scores["".join(merge)], -len(merge[0])))
-        ids = {name: number for number, name in enumerate(names)}
+        ids = {name: number for number, name in enumerate(names + loose)}
         return models.BPE(
             ids, merges, unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback
         )

@@ -36,9 +36,10 @@ def encode(docs: DataFrame, model_file: str, verify: bool = True) -> DataFrame:
 
     A null text has null ids and an empty one has none. No control ids are added, and text that
     spells one is ordinary text. ``verify`` encodes every text with SentencePiece itself as well.
-    ``parity`` then says whether both agree, and where they don't, the ids are SentencePiece's.
-    They can differ where a unigram model's segmentations tie, as the two add scores at different
-    precisions. Without ``verify``, which is faster, ``parity`` is null.
+    ``parity`` then says whether both agree; the ids are always those of the rebuilt model. They
+    can differ where a unigram model's segmentations tie, as the two add scores at different
+    precisions, and where a BPE model merges by way of a piece that is marked as unused. Without
+    ``verify``, which is faster, ``parity`` is null.
     """
     return _encode(docs, model_file, verify, with_decoded=False)
 
@@ -91,6 +92,8 @@ class _Codec:
         falls_back = model.byte_fallback and not any("\0" in piece.text for piece in model.pieces)
         self._cache = WordCache(partial(encode_words, self._tokenizer, "\0" if falls_back else ""))
         self._is_text = np.array([piece.kind != Kind.CONTROL for piece in model.pieces])
+        self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
+        self._loose = dict(enumerate(model.loose_characters().values(), len(model.pieces)))
         self._original = SentencePieceProcessor(model_proto=serialized)
 
     def encode(self, texts: pa.Array, verify: bool) -> dict[str, pa.Array]:
@@ -100,12 +103,13 @@ class _Codec:
         prefixed = [text and self._prefix + text.replace(MARKER, " ") for text in normal]
         ids, offsets = self._cache.ids_of(self._split(pa.array(prefixed, pa.large_string())))
         lists = [ids[start:stop] for start, stop in pairwise(offsets.tolist())]
+        if self._loose:
+            lists = list(map(self._without_loose, lists))
         parity = [None] * len(lists)
         if verify:
             originals = self._original.encode(plain, num_threads=1)
             expected = [np.array(each, ids.dtype) for each in originals]
             parity = list(map(np.array_equal, lists, expected))
-            lists = [own if agree else other for own, other, agree in zip(lists, expected, parity)]
         offsets = offsets_of([len(each) for each in lists]).astype(np.int32)
         values = np.concatenate(lists).view(np.int32)
         return {
@@ -124,6 +128,12 @@ class _Codec:
         texts = self._tokenizer.decode_batch(each, skip_special_tokens=False)
         return pa.array(texts, pa.string(), mask=is_null)
 
+    def _without_loose(self, ids: np.ndarray) -> np.ndarray:
+        """Let each loose character that found no partner fall back. Unknowns in a row are one."""
+        spelled = [each for own in ids.tolist() for each in self._loose.get(own, [own])]
+        kept = [own for last, own in pairwise([None, *spelled]) if not last == own == self._unknown]
+        return np.array(kept, ids.dtype)
+
 
 @lru_cache(maxsize=1)
 def _load(serialized: bytes) -> _Codec:

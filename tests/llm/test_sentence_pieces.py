@@ -73,14 +73,23 @@ def test_byte_fallback_prefixes_and_normalizers_are_rebuilt(spark, tmp_path, alg
         assert_agrees_unaided(spark, model_file, texts)
 
 
-def test_a_disagreement_is_flagged_and_mended(spark, tmp_path):
-    # SentencePiece can merge two characters that are no pieces themselves; the rebuilt model can't.
-    model_file = small_model(tmp_path / "model", Algorithm.BPE, True, b"", ["xy"])
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_characters_that_are_no_pieces_are_merged(spark, tmp_path, byte_fallback):
+    model_file = small_model(tmp_path / "model", Algorithm.BPE, byte_fallback, b"", ["xy", "aë"])
+    assert_agrees_unaided(spark, model_file, ["ba", "xy", "yx", "x qxxyyq aëë", *ODD_TEXTS])
+
+
+def test_a_disagreement_is_flagged_and_changes_no_ids(spark, tmp_path):
+    # SentencePiece reaches "gig" by way of the unused piece "gi"; the rebuilt model does not.
+    model_file = small_model(tmp_path / "model", Algorithm.BPE, True, b"", ["gig"])
+    with open(model_file, "ab") as model:
+        model.write(field(1, field(1, b"gi") + field(2, -1.0) + field(3, Kind.UNUSED)))
     original = SentencePieceProcessor(model_file=model_file)
 
-    coded = encode(documents(spark, ["ba", "xy"]), model_file).select("token_ids", "parity")
+    coded = encode(documents(spark, ["ba", "gig"]), model_file).select("token_ids", "parity")
 
-    assert_same_rows(coded, [(original.encode("ba"), True), (original.encode("xy"), False)])
+    unmerged = original.piece_to_id([*"▁gig"])
+    assert_same_rows(coded, [(original.encode("ba"), True), (unmerged, False)])
 
 
 def test_the_given_documents_come_back_unchanged(spark, data_root):
