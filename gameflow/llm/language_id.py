@@ -170,7 +170,9 @@ class _RankIndex:
             for rank, gram in enumerate(profiles.grams[name])
         )
         self.grams, self.languages, self.ranks = np.array(entries, np.int64).reshape(-1, 3).T.copy()
-        self.usual = np.array([profiles.usual_scores.get(it, [0.0] * _BANDS) for it in self.names])
+        usual = [profiles.usual_scores.get(name, [0.0] * _BANDS) for name in self.names]
+        # A mix of learned languages gains no score from length, so the bar must not rise with it.
+        self.usual = np.minimum.accumulate(usual, axis=1)
 
     def nearest(self, texts: pa.Array) -> pa.RecordBatch:
         """Each text's nearest language, its score, its band of length and the score ``needed``."""
