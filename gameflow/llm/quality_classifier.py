@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gameflow.llm.batches import Batches, map_batches, map_values, owners, text_slices
 from gameflow.llm.documents import id_and_text, with_fields
 from gameflow.llm.words import BY_SPACE_AND_PUNCTUATION, Words, mix, ngram_hashes, split_words
-from gameflow.operators.joins import lookup, sieve
+from gameflow.operators.joins import join_flag
 from gameflow.sources.scratch import stage
 
 _TOKEN_FEATURES, _SHAPE_FEATURES = 1 << 19, 1 << 16
@@ -69,15 +69,15 @@ class QualityModel:
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str = "quality") -> DataFrame:
     """The ``text`` and ``label`` of each document whose ``doc_id`` has 0 or 1 in ``column``.
 
-    Other values, null ids and ids with contradicting labels are left out. Unlabelled documents,
-    which are usually nearly all, are not shuffled.
+    Other values, null ids and ids with contradicting labels are left out. The labels go to the
+    texts, of which hardly any are shuffled.
     """
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("int").alias("label"))
     agreed = marks.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
     agreed = agreed.agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-    agreed = stage(agreed.where("label = highest").drop("highest"))
-    likely, _ = sieve(id_and_text(docs), agreed, "doc_id")
-    return lookup(likely, agreed, "doc_id", how="inner").select("text", "label")
+    agreed = stage(agreed.where("label = highest").selectExpr("doc_id", "label = 1 AS is_good"))
+    labelled = join_flag(id_and_text(docs), agreed, "doc_id", "is_good")
+    return labelled.selectExpr("text", "int(is_good) AS label")
 
 
 def fit(examples: DataFrame, training: Training = Training()) -> QualityModel:

@@ -10,7 +10,7 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameflow.functions.text import mapped
@@ -60,13 +60,34 @@ def sieve(rows: DataFrame, wanted: DataFrame, *key: str) -> tuple[DataFrame, Dat
     size. Beyond some ten million keys it lets ever more rows through, but it never loses one. The
     key must have the same types on both sides.
     """
-    bit = F.pmod(F.xxhash64(*key), F.lit(_SIEVE_WORDS * 64))
-    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.expr("1L"), bit % 64)
+    word, mask = _bit_of(key)
     bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
+def join_flag(rows: DataFrame, flags: DataFrame, key: str, flag: str) -> DataFrame:
+    """The inner join of wide ``rows`` to ``flags``, which has one true or false ``flag`` per key.
+
+    Only the keys are joined, and the answers are broadcast as two bitmaps like that of a ``sieve``.
+    A row is shuffled only if its bit is shared by keys with different answers, and is then joined
+    exactly. Both sides should be stored tables, and the key must have the same type in both.
+    """
+    word, mask = _bit_of([key])
+    keys, _ = sieve(rows.select(key), flags, key)
+    # A key that has no flag sets its bit in both maps, as two keys that disagree do.
+    maps = [
+        F.bit_or(F.when(F.col(flag) != value, 0).otherwise(mask)).alias(name)
+        for name, value in (("_true", True), ("_false", False))
+    ]
+    bitmaps = stage(lookup(keys, flags, key).groupBy(word.alias("_word")).agg(*maps))
+    marked = rows.join(F.broadcast(bitmaps), word == F.col("_word"))
+    may_hold, may_fail = [mask.bitwiseAND(F.col(name)) != 0 for name in ("_true", "_false")]
+    settled = marked.where(may_hold != may_fail).select(*rows.columns, may_hold.alias(flag))
+    doubtful = marked.where(may_hold & may_fail).select(*rows.columns)
+    return settled.unionByName(lookup(doubtful, flags, key, how="inner"))
+
+
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Give each row the other columns of its key's last version before it, or nulls.
 
@@ -108,6 +129,12 @@ def with_share(counts: DataFrame, column: str, *within: str) -> DataFrame:
     return shared.select(*counts.columns, F.try_divide(column, "_total").alias("share"))
 
 
+def _bit_of(key: Sequence[str]) -> tuple[Column, Column]:
+    """A key's place in a bitmap: the number of its word, and its mask within that word."""
+    bit = F.pmod(F.xxhash64(*key), F.lit(_SIEVE_WORDS * 64))
+    return F.shiftright(bit, 6), F.call_function("shiftleft", F.expr("1L"), bit % 64)
+
+
 def _with_shards(
     rows: DataFrame, table: DataFrame, key: Sequence[str], salts: Salts | None = None
 ) -> tuple[DataFrame, DataFrame]:

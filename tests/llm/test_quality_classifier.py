@@ -8,7 +8,7 @@ import pytest
 from gameflow.llm import queries
 from gameflow.llm.quality_classifier import Training, fit, labelled_texts, score
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, given, prose, with_clashing_columns
-from tests.support import assert_same_rows, frame, records, tuples, write_file
+from tests.support import assert_same_rows, frame, records, stage_totals, tuples, write_file
 
 EXAMPLES, LABELS = "text string, label int", "doc_id bigint, quality int"
 TOPICS = [(f"{prose(n, 6)} {('spam', 'news')[n % 2]} today", n % 2) for n in range(120)]
@@ -78,3 +78,15 @@ def test_odd_texts_get_scores_from_one_class_or_none(spark, labels, side):
     assert len(found) == 2 * len(ODD_TEXTS)
     assert ((found > 0) & (found < 1) & (np.sign(found - 0.5) == side)).all()
     assert not tuples(score(docs.limit(0), model))
+
+
+def test_labels_too_many_to_broadcast_are_attached_without_moving_texts(spark, no_broadcasts):
+    chance = np.random.default_rng(0)
+    docs = [(doc_id, chance.bytes(2500).hex()) for doc_id in range(400)]
+    labels = frame(spark, [(doc_id, doc_id % 2) for doc_id in range(300)], LABELS)
+    expected = [(text, doc_id % 2) for doc_id, text in docs[:300]]
+
+    def attach():
+        assert_same_rows(labelled_texts(frame(spark, docs, DOCS), labels), expected)
+
+    assert 0 < stage_totals(spark, attach)["shuffled_bytes"] < 300 * 5000 / 10

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -91,6 +92,28 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stage_totals(spark, action):
+    """Run ``action``, and add up what its stages shuffled and wrote."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker, totals = context._jsc.sc(), context.statusTracker(), Counter()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
+        # Spark forgets the stages that it skipped before any others.
+        if tracker.getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+            totals["shuffled_rows"] += stage.shuffleWriteRecords()
+            totals["written_bytes"] += stage.outputBytes()
+            totals["written_rows"] += stage.outputRecords()
+    return totals
+
+
 @contextmanager
 def settings(spark, values):
     """Change some of the session's settings for the length of a block."""

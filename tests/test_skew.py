@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gameflow.operators import joins
 from gameflow.operators.joins import join_as_of, lookup, sieve, with_membership, with_share
 from gameflow.operators.ordered import greatest, latest, look_back, total
 from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
@@ -130,3 +131,15 @@ def test_shares_are_taken_overall_or_within_groups(spark):
     counts = frame(spark, [("a", 1), ("a", 3), ("b", 4)], "kind string, n int")
     assert_same_rows(with_share(counts, "n").select("share"), [(0.125,), (0.375,), (0.5,)])
     assert_same_rows(with_share(counts, "n", "kind").select("share"), [(0.25,), (0.75,), (1.0,)])
+
+
+@pytest.mark.parametrize("words", [1, 16])
+def test_flags_are_exact_when_keys_share_their_bits(spark, monkeypatch, no_broadcasts, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    rows = [(key, f"row {key}") for key in [*range(600), 7, 7, None]]
+    flags = {key: key % 3 == 0 for key in range(-50, 600) if key % 5}
+    table = frame(spark, flags.items(), "key bigint, flag boolean")
+
+    joined = joins.join_flag(frame(spark, rows, "key bigint, text string"), table, "key", "flag")
+
+    assert_same_rows(joined, [(key, text, flags[key]) for key, text in rows if key in flags])
