@@ -15,6 +15,7 @@ kept, and a join with them decides each request.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from gameflow import game
 from gameflow.functions.clock import SECONDS_PER_DAY, floor_to
 from gameflow.functions.folds import running_fold
 from gameflow.functions.ordering import pair_number
-from gameflow.operators.joins import lookup
+from gameflow.operators.joins import lookup_in_parts
 from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_PLAY
 from gameflow.schemas import REQUEST_ORDER
 from gameflow.sources.scratch import stage
@@ -68,24 +69,30 @@ def check_expiry(
     stored_users: DataFrame,
     rules: Mapping[str, IdleRule],
     order: Sequence[str] = REQUEST_ORDER,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Set one outcome column for each of ``rules``, as if the game had run under that rule alone.
 
     ``attributed`` is a stored table of requests with their ``username`` and the ``outcome`` that
-    they have if their session is alive. It may hold copies of a request, which get equal outcomes.
-    ``stored_users`` are the accounts that existed before them. Requests count in the ``order`` of a
-    time and an id, in which the ``request_ts`` of those that reach one account must never go back.
+    they have if their session is alive. It may hold copies of a request; the result has each once,
+    with ``columns`` or else all of them. ``stored_users`` are the accounts that existed before.
+    Requests count in the ``order`` of a time and an id, in which the ``request_ts`` of those that
+    reach one account must never go back.
     """
     width = max(1, min(rule.limit_seconds for rule in rules.values()))
-    second = F.unix_seconds("request_ts")
-    timed = attributed.withColumns({"second": second, "slot": floor_to(second, width)})
-    clock, number = order
-    timed = timed.withColumn("position", F.expr(pair_number(f"unix_micros({clock})", number)))
-    slots = _summarize_slots(timed.where(REACHES_ACCOUNT), stored_users)
+    second, (clock, number) = F.unix_seconds("request_ts"), order
+    slotted = attributed.withColumn("slot", floor_to(second, width))
+    times = {"second": second, "position": F.expr(pair_number(f"unix_micros({clock})", number))}
+    slots = _summarize_slots(slotted.withColumns(times).where(REACHES_ACCOUNT), stored_users)
     at_risk = stage(_slots_at_risk(slots, rules))
     outcomes = {name: F.expr(_outcome(f"before_{name}", rule)) for name, rule in rules.items()}
-    decided = lookup(timed, at_risk, "username", "slot").withColumns(outcomes)
-    return decided.select(*dict.fromkeys([*attributed.columns, *rules]))
+    # Copies share their account and slot, so the join's shuffle also brings them together.
+    kept = dict.fromkeys([*(columns or attributed.columns), *rules, "slot"])
+    decided = [
+        part.withColumns(times).withColumns(outcomes).select(*kept).distinct()
+        for part in lookup_in_parts(slotted, at_risk, "username", "slot")
+    ]
+    return reduce(lambda usual, hot: usual.union(hot), decided).drop("slot")
 
 
 def _summarize_slots(timed: DataFrame, stored_users: DataFrame) -> DataFrame:

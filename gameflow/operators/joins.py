@@ -41,6 +41,19 @@ def lookup(
     return left.join(right, ["_shard", *key], how).drop("_shard")
 
 
+def lookup_in_parts(rows: DataFrame, table: DataFrame, *key: str) -> list[DataFrame]:
+    """A left ``lookup`` of stored ``rows``: first of the usual keys, and then of any hot ones.
+
+    The first part is a plain join, so an aggregation by ``key`` before or after it needs no shuffle
+    of its own.
+    """
+    if not (salts := choose_salts(rows, table, *key)):
+        return [rows.join(table, list(key), "left")]
+    is_hot = F.xxhash64(*key).isin(list(salts))
+    usual = rows.where(~is_hot).join(table, list(key), "left")
+    return [usual, lookup(rows.where(is_hot), table.where(is_hot), *key, salts=salts)]
+
+
 def choose_salts(rows: DataFrame, table: DataFrame, *key: str) -> Salts:
     """How to salt a ``lookup``. This only balances the work: any choice gives the same rows."""
     if fits_broadcast(table) or fits_broadcast(rows):

@@ -5,13 +5,14 @@ by sending a header of that name. Of several headers with one name, the last cou
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameflow import game, schemas
 from gameflow.functions.clock import cut_to_second, utc_text
-from gameflow.functions.text import computed_once
+from gameflow.functions.text import comma_joined
 from gameflow.operators.events import read_events
 from gameflow.operators.joins import choose_salts, lookup
 from gameflow.operators.ordered import latest, look_back, total
@@ -24,6 +25,7 @@ from gameflow.operators.routing import (
     IS_SIGNUP,
     distinct_requests,
 )
+from gameflow.operators.store import Store
 from gameflow.schemas import REQUEST_ORDER
 from gameflow.sources.scratch import stage
 
@@ -44,12 +46,14 @@ _TEXT_FIELDS = _REQUESTED_FIELDS | {
     "username": f"IF({IS_PLAY}, username, NULL)",
     "return_code": f"IF({IS_SIGNUP}, '{game.SIGNUP_ACCEPTED}', NULL)",
 }
-_INVENTORY = "coalesce(slice(inventory, 1, int(items_held)), array())"
-_USER_INFO = f"struct(password, session_datetime, {_INVENTORY} AS inventory, guild)"
-_NESTED_FIELDS = {
+_INVENTORY = """'"inventory":[' || coalesce(substring_index(inventory, ',', held), '') || ']'"""
+_USER_INFO = f"concat_ws(',', login_json, {_INVENTORY}, guild_json)"
+# These are SQL for the whole member of the JSON object, with its name.
+_NESTED_MEMBERS = {
     "inventory": f"IF({IS_BUY}, {_INVENTORY}, NULL)",
-    "user_info": f"IF({IS_ACCOUNT_ACTION}, {_USER_INFO}, NULL)",
+    "user_info": f"""IF({IS_ACCOUNT_ACTION}, '"user_info":{{' || {_USER_INFO} || '}}', NULL)""",
 }
+_SHOWS_STATE = f"({IS_BUY} OR {IS_ACCOUNT_ACTION})"
 _IS_PUBLISHED = f"outcome = 'ok' AND action IN {PUBLISHED_ACTIONS}"
 _MAY_BE_PUBLISHED = f"action IN {PUBLISHED_ACTIONS} AND NOT ({IS_PLAY} AND session_id IS NULL)"
 
@@ -89,12 +93,15 @@ def event_records(
         accepted = stage(accepted)
     # An inventory only grows, so every earlier one is a prefix of the last. The rows carry just its
     # length through the shuffles, and the wide header columns bypass the replay altogether.
-    inventories = stage(replayed.with_outcomes(accepted).end().inventories())
-    sent = routed.where(_MAY_BE_PUBLISHED).select("request_id", *SENT_COLUMNS)
-    sent = sent.dropDuplicates(["request_id"])
-    events = _with_account_state(accepted, replayed.start.users).join(sent, "request_id")
-    salts = choose_salts(accepted, inventories, "username")
-    return _with_json(lookup(events, inventories, "username", salts=salts)).selectExpr(
+    inventories = stage(_encoded_inventories(replayed.with_outcomes(accepted).end()))
+    sent = routed.where(_MAY_BE_PUBLISHED)
+    showing = _with_account_state(accepted, replayed.start.users).where(_SHOWS_STATE)
+    showing = showing.join(_encoded_headers(sent.where(_SHOWS_STATE)), "request_id")
+    salts = choose_salts(accepted.where(_SHOWS_STATE), inventories, "username")
+    showing = lookup(showing, inventories, "username", salts=salts)
+    others = accepted.where(f"NOT {_SHOWS_STATE}")
+    others = others.join(_encoded_headers(sent.where(f"NOT {_SHOWS_STATE}")), "request_id")
+    return _with_json(showing.unionByName(others, allowMissingColumns=True)).selectExpr(
         "request_id AS msg_offset",
         f"int(pmod(xxhash64(request_ts), {partitions})) AS msg_partition",
         f"'{game.TOPIC_NAME}' AS topic",
@@ -149,7 +156,7 @@ def describe_published(records: DataFrame) -> DataFrame:
 
 
 def _with_account_state(accepted: DataFrame, stored_users: DataFrame) -> DataFrame:
-    """Add the account's ``guild`` before each request, and its number of ``items_held`` after."""
+    """Add the account's ``guild`` before each request, and the number of items ``held`` after."""
     steps = accepted.where("username IS NOT NULL").selectExpr(
         "*", f"bigint({IS_BUY}) AS gained", f"IF({IS_JOIN}, path_arg, NULL) AS joined"
     )
@@ -161,8 +168,7 @@ def _with_account_state(accepted: DataFrame, stored_users: DataFrame) -> DataFra
     return (
         look_back(timeline, "username", REQUEST_ORDER, folds, is_stored=True)
         .where("action IS NOT NULL")
-        .selectExpr(*accepted.columns, "guild", "held_before + gained AS items_held")
-        .unionByName(accepted.where("username IS NULL"), allowMissingColumns=True)
+        .selectExpr(*accepted.columns, "guild", "int(held_before + gained) AS held")
     )
 
 
@@ -186,24 +192,53 @@ def _unless_overwritten(fields: Mapping[str, str]) -> dict[str, str]:
     }
 
 
-def _with_json(events: DataFrame) -> DataFrame:
-    """Add ``json``, the event in UTF-8.
+def _json_object(fields: Mapping[str, str]) -> str:
+    """SQL: the JSON object of those ``fields`` that are not null."""
+    pairs = ", ".join(f"'{name}', {value}" for name, value in fields.items())
+    return f"to_json(named_struct({pairs}), map('ignoreNullFields', 'true'))"
+
+
+def _with_members(rows: DataFrame, **encoded: str) -> DataFrame:
+    """Add what lies between the brackets of each JSON object or list; null if that is nothing."""
+    inside = "IF(length({0}) > 2, string(substr({0}, 2, length({0}) - 2)), NULL)"
+    whole = rows.withColumns({name: F.expr(f"binary({sql})") for name, sql in encoded.items()})
+    return whole.withColumns({name: F.expr(inside.format(name)) for name in encoded})
+
 
-    The known fields have fixed names and mixed types, and the extra headers have any names but are
-    all text. They are encoded as two objects, which are then spliced into one.
+def _encoded_inventories(store: Store) -> DataFrame:
+    """Each holder's ``inventory`` as JSON strings, with plain commas only between them.
+
+    So an item is encoded once, however many events list it.
     """
-    own = _unless_overwritten(_TEXT_FIELDS | _NESTED_FIELDS | _HEADER_FIELDS)
-    known = F.struct(*[F.expr(value).alias(name) for name, value in own.items()])
-    spliced = """CASE WHEN extra IS NULL THEN binary(known)
-                      WHEN known = '{}' THEN binary(extra)
-                      ELSE binary(left(extra, length(extra) - 1) || ',') || substr(binary(known), 2)
-                 END"""
+    encoded = r"replace(to_json(array(item_type)), ',', r'\u002c')"
+    items = _with_members(store.items, item_type=encoded)
+    inventories = replace(store, items=items).inventories()
+    return inventories.withColumn("inventory", comma_joined("inventory"))
+
+
+def _encoded_headers(sent: DataFrame) -> DataFrame:
+    """Each request once, with its ``headers_json``, and its ``extra_names`` if any overwrite."""
     extra = "IF(size(extra_headers) > 0, to_json(map_from_entries(extra_headers)), NULL)"
-    clock = F.when(F.expr(IS_ACCOUNT_ACTION), utc_text(cut_to_second("request_ts")))
-    return (
-        _with_winning_headers(events)
-        .withColumns({"session_datetime": clock, "extra": F.expr(extra)})
-        .withColumn("known", computed_once(known))
-        .withColumn("known", F.to_json("known", {"ignoreNullFields": "true"}))
-        .withColumn("json", F.expr(spliced))
+    usual = _json_object(_unless_overwritten(_HEADER_FIELDS))
+    overwrites = f"arrays_overlap(extra_names, array{(*_TEXT_FIELDS, *_NESTED_MEMBERS)})"
+    encoded = _with_members(_with_winning_headers(sent), extra=extra, usual=usual).selectExpr(
+        "request_id",
+        "password",
+        "nullif(concat_ws(',', usual, extra), '') AS headers_json",
+        f"IF({overwrites}, extra_names, NULL) AS extra_names",
+    )
+    return encoded.dropDuplicates(["request_id"])
+
+
+def _with_json(events: DataFrame) -> DataFrame:
+    """Add ``json``, the event in UTF-8, from its own fields and the parts encoded before."""
+    login = _json_object({name: name for name in ("password", "session_datetime")})
+    encoded = _with_members(
+        events.withColumn("session_datetime", utc_text(cut_to_second("request_ts"))),
+        text_json=_json_object(_unless_overwritten(_TEXT_FIELDS)),
+        login_json=f"IF({IS_ACCOUNT_ACTION}, {login}, NULL)",
+        guild_json=f"IF({IS_ACCOUNT_ACTION}, {_json_object({'guild': 'guild'})}, NULL)",
     )
+    nested = ", ".join(_unless_overwritten(_NESTED_MEMBERS).values())
+    members = f"concat_ws(',', text_json, {nested}, headers_json)"
+    return encoded.withColumn("json", F.expr(f"binary('{{' || {members} || '}}')"))

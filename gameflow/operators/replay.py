@@ -116,12 +116,13 @@ class Attribution:
 
     def compare(self, rules: Mapping[str, IdleRule]) -> DataFrame:
         """Each personal request once, with one outcome column for each of ``rules``."""
-        return check_expiry(self.personal, self.start.users, rules, self.order).distinct()
+        return check_expiry(self.personal, self.start.users, rules, self.order)
 
     def under(self, rule: IdleRule) -> Replay:
         """The replay of a game whose sessions expire by ``rule``."""
-        decided = check_expiry(self.personal, self.start.users, {"outcome": rule}, self.order)
-        outcomes = decided.select(self.anonymous.columns).union(self.anonymous).distinct()
+        rules, columns = {"outcome": rule}, self.anonymous.columns
+        decided = check_expiry(self.personal, self.start.users, rules, self.order, columns)
+        outcomes = decided.union(self.anonymous.distinct())
         return Replay(self.requests, self.start, self.signups, outcomes, self.order)
 
 

@@ -69,14 +69,16 @@ def find(folders: Iterable[BatchFolder], batch_id: int) -> BatchFolder | None:
     return None
 
 
-def commit(rows: DataFrame, root: str, batch_id: int, tag: str | None = None) -> BatchFolder:
+def commit(
+    rows: DataFrame, root: str, batch_id: int, tag: str | None = None, **options: int | str
+) -> BatchFolder:
     """Write ``rows`` as batch ``batch_id`` under ``root``, unless that batch is already there."""
     done = find(listed(rows.sparkSession, root), batch_id)
-    return done or write(rows, root, batch_id, batch_id, tag)
+    return done or write(rows, root, batch_id, batch_id, tag, **options)
 
 
 def write(
-    rows: DataFrame, root: str, first_id: int, batch_id: int, tag: str | None, **options: int
+    rows: DataFrame, root: str, first_id: int, batch_id: int, tag: str | None, **options: int | str
 ) -> BatchFolder:
     """Write a new folder of one batch, or of several merged, with the Parquet ``options``."""
     pending = pending_folder(root)

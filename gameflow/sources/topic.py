@@ -20,6 +20,8 @@ TIME_HEADER = "event_micros"
 _TIME_TEXT = f"string(get(filter(headers, header -> header.key = '{TIME_HEADER}'), 0).value)"
 _SENT_TIME = f"timestamp_micros(try_cast({_TIME_TEXT} AS bigint))"
 _BATCHES_PER_FOLDER = 1000
+# Events repeat their keys and inventories, which zstd packs tightly even at its fastest level.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 # Each column of a topic record, as SQL over those of the Kafka connector.
 _KAFKA_COLUMNS = {
@@ -58,7 +60,8 @@ class FolderTopic:
         """Add a batch of records, all or none. If a ``producer`` repeats one, it adds nothing."""
         own_folder = f"{self.path}/producer-{sha256(producer.encode()).hexdigest()[:16]}"
         # Consumers follow the files, so none may be merged. Subfolders keep each listing short.
-        batch_folders.commit(records, f"{own_folder}/{batch_id // _BATCHES_PER_FOLDER}", batch_id)
+        folder = f"{own_folder}/{batch_id // _BATCHES_PER_FOLDER}"
+        batch_folders.commit(records, folder, batch_id, **_PARQUET_OPTIONS)
 
 
 @dataclass(frozen=True)
