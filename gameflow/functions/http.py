@@ -34,8 +34,8 @@ def escaped_param(url: Column | str, name: str) -> Column:
     """
     spelled = "".join(f"(?:{re.escape(letter)}|(?i:%{ord(letter):02x}))" for letter in name)
     pair = rf"(?s)^[^?]*+\?(?:.*?&)??{spelled}(?:=([^&]*)|&|\z)"
-    value = F.replace(F.regexp_extract(url, pair, 1), F.lit("+"), F.lit(" "))
-    return F.when(F.contains(url, F.lit("?")) & F.rlike(url, F.lit(pair)), value)
+    value = F.get(F.regexp_extract_all(url, F.lit(pair), 1), 0)
+    return F.when(F.contains(url, F.lit("?")), F.replace(value, F.lit("+"), F.lit(" ")))
 
 
 def session_cookie(cookie: Column | str) -> Column:

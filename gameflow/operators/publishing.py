@@ -9,11 +9,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NullType, StructField, StructType
 
 from gameflow import game, schemas
 from gameflow.functions.clock import cut_to_second, utc_text
 from gameflow.functions.text import comma_joined
-from gameflow.operators.events import read_events
+from gameflow.operators.events import only_events
 from gameflow.operators.joins import choose_salts, lookup
 from gameflow.operators.ordered import latest, look_back, total
 from gameflow.operators.replay import Replay, before_all_requests
@@ -135,22 +136,23 @@ def spoofed_fields(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def describe_published(records: DataFrame) -> DataFrame:
     """What each of ``event_records`` says, read back from the topic."""
-    fields = ["username", "item_type", "item_quality", "guild_name", "return_code"]
-    fields += ["info_session_datetime", "info_guild"]
+    # Read as nulls, the items are counted without a string being made of each.
+    inventory = StructField("inventory", ArrayType(NullType()))
+    info = StructType([*schemas.text_fields(["session_datetime", "guild"]), inventory])
+    fields = [*schemas.text_fields(_TEXT_FIELDS), inventory, StructField("user_info", info)]
     keyed = records.selectExpr(
         "*",
         "bigint(string(msg_key)) AS request_id",
         "bigint(size(json_object_keys(string(msg_value)))) AS field_count",
     )
-    events = read_events(
-        keyed, *fields, "inventory", "info_inventory", keep=["request_id", "field_count"]
-    )
-    return events.selectExpr(
+    texts = ["event_type", "username", "item_type", "item_quality", "guild_name", "return_code"]
+    return only_events(keyed, StructType(fields)).selectExpr(
         "request_id",
         "msg_ts",
-        "event_type",
-        *fields,
-        "bigint(array_size(coalesce(inventory, info_inventory))) AS inventory_size",
+        *[f"event.{name}" for name in texts],
+        "event.user_info.session_datetime AS info_session_datetime",
+        "event.user_info.guild AS info_guild",
+        "bigint(array_size(nvl(event.inventory, event.user_info.inventory))) AS inventory_size",
         "field_count",
     )
 

@@ -132,9 +132,10 @@ def replay(
     start: Store | None = None,
     rule: IdleRule = INTENDED_RULE,
     keep: Sequence[str] = (),
+    is_stored: bool = False,
 ) -> Replay:
     """Apply requests in time order to ``start``, or to a new game."""
-    return attribute(routed, catalog, start, keep=keep).under(rule)
+    return attribute(routed, catalog, start, keep=keep, is_stored=is_stored).under(rule)
 
 
 def with_arrival(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -149,6 +150,7 @@ def replay_as_arrived(
     catalog: DataFrame,
     start: Store | None = None,
     rule: IdleRule = INTENDED_RULE,
+    is_stored: bool = False,
 ) -> Replay:
     """Apply requests in the order of their arrival, without sorting them by time.
 
@@ -159,7 +161,7 @@ def replay_as_arrived(
     """
     if "arrival_ts" not in routed.columns:
         routed = routed.withColumn("arrival_ts", F.timestamp_seconds(F.lit(0)))
-    attribution = attribute(routed, catalog, start, ARRIVAL_ORDER)
+    attribution = attribute(routed, catalog, start, ARRIVAL_ORDER, is_stored=is_stored)
     seen = before_all_requests(attribution.start.users, ARRIVAL_ORDER)
     seen = seen.selectExpr("username", *ARRIVAL_ORDER, "last_seen_ts AS request_ts")
     reaching = attribution.personal.where(REACHES_ACCOUNT)
@@ -181,10 +183,16 @@ def attribute(
     start: Store | None = None,
     order: Sequence[str] = REQUEST_ORDER,
     keep: Sequence[str] = (),
+    is_stored: bool = False,
 ) -> Attribution:
-    """Make every check that does not depend on the idle rule, from ``start`` or a new game."""
+    """Make every check that does not depend on the idle rule, from ``start`` or a new game.
+
+    The requests are staged first, unless ``is_stored`` says that they come straight from a table.
+    """
     start = start or Store.empty(routed.sparkSession)
-    requests = stage(routed.selectExpr(*_request_columns(order), *_NEEDED_COLUMNS, *keep))
+    requests = routed.selectExpr(*_request_columns(order), *_NEEDED_COLUMNS, *keep)
+    if not is_stored:
+        requests = stage(requests)
     others = requests.where(f"NOT {IS_PLAY}").drop("session_id", *keep)
     signups = stage(first_signups(others, order).join(start.users, "username", "left_anti"))
 

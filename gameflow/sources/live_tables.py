@@ -117,9 +117,11 @@ class KeyedTable(_LiveTable):
 
     Readers take each key from the last batch that has it. Files are sorted by a bucket, which is a
     hash of the first key column, so a read of a few keys skips all row groups but theirs.
+    ``only_inserts`` promises that no key is written twice, which spares each read a shuffle.
     """
 
     key: Sequence[str]
+    only_inserts: bool = False
 
     def begin_with(self, rows: DataFrame) -> None:
         """Make ``rows`` batch 0 of a new table. A table that has begun already is left alone."""
@@ -151,7 +153,9 @@ class KeyedTable(_LiveTable):
             rows = rows.where(lasting)
         if matching is not None and batches:
             buckets = matching.select(F.array_join(F.collect_set(self._bucket()), ",")).first()[0]
-            rows = rows.where(f"_bucket IN ({buckets or 'NULL'})")
+            # A list that names much of the table skips nothing, and is slow to plan and to test.
+            if buckets.count(",") < _BUCKETS // 8:
+                rows = rows.where(f"_bucket IN ({buckets or 'NULL'})")
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(batches) > 1:
             rows = self._newest(rows)
@@ -180,6 +184,8 @@ class KeyedTable(_LiveTable):
         return changes.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
+        if self.only_inserts:
+            return changes
         versions = Window.partitionBy("_bucket", *self.key).orderBy(F.desc("_batch_id"), "_removed")
         aged = changes.withColumn("_age", F.row_number().over(versions))
         return aged.where("_age = 1").drop("_age")

@@ -36,7 +36,9 @@ class LiveStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.users = KeyedTable(spark, f"{folder}/users", USERS_SCHEMA, ["username"])
         self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS_SCHEMA, ["session_id"])
-        self.items = KeyedTable(spark, f"{folder}/items", ITEMS_SCHEMA, ["username", "request_id"])
+        self.items = KeyedTable(
+            spark, f"{folder}/items", ITEMS_SCHEMA, ["username", "request_id"], only_inserts=True
+        )
 
     def begin_with(self, store: Store) -> None:
         """Let a new game begin with ``store``. Tables that have begun already are left alone."""
@@ -95,10 +97,14 @@ class LiveGame(LiveJob):
         oldest, newest = micros_spanned(rows, "request_ts")
         # Copies of a request share its time, so only batches that reach that far can hold one.
         decided = self.outcomes.read(version, oldest).where(is_within("request_ts", oldest, newest))
-        fresh = lookup(rows, decided.select("request_id"), "request_id", how="left_anti")
+        # They are sought among the ids alone. Being few, they are then dropped without a shuffle.
+        ids = [table.select("request_id") for table in (rows, decided)]
+        copies = stage(lookup(*ids, "request_id", how="left_semi").distinct())
+        all_new = copies.isEmpty()
+        fresh = rows if all_new else lookup(rows, copies, "request_id", how="left_anti")
 
         start = self.store.named_by(rows, before=version)
-        replayed = self._replay(fresh, self._catalog, start, self._rule)
+        replayed = self._replay(fresh, self._catalog, start, self._rule, is_stored=all_new)
         replayed = replayed.with_outcomes(self.outcomes.append(version, replayed.outcomes, newest))
         updates = [
             lambda: self.store.users.upsert(version, replayed.users()),

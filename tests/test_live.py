@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from gameflow import schemas
 from gameflow.plans import live, live_sql
 from gameflow.sources import tables
+from gameflow.sources.scratch import stage
 from gameflow.sources.topic import FolderTopic, stream_folder
 from gameflow.streaming import live_reports
 from gameflow.streaming.live_game import LiveGame
@@ -20,6 +21,7 @@ from tests.support import (
     frame,
     records,
     run_sql,
+    stage_totals,
     tuples,
     write_file,
     write_tables,
@@ -66,6 +68,16 @@ def test_the_live_game_survives_a_crash_and_copies_in_later_batches(spark, tmp_p
     model.assert_same_events(topic.read(spark))
 
 
+def test_a_batch_of_new_requests_is_not_stored_a_second_time(spark, tmp_path):
+    game = LiveGame(spark, str(tmp_path), frame(spark, CATALOG, schemas.ITEM_CATALOG))
+    requests = [Request(number, at(number), url="/") for number in range(500)]
+    batch = stage(game.prepare(frame(spark, requests, schemas.API_REQUESTS)))
+
+    totals = stage_totals(spark, lambda: game.apply(batch, 0))
+
+    assert totals["written_rows"] == game.outcomes.read().count() == 500
+
+
 def test_late_requests_are_marked_across_batches(spark, mixed_dir):
     logged = tables.api_requests(spark, mixed_dir).drop("extra_headers")
     deliveries = tuples(tables.request_arrivals(spark, mixed_dir))
