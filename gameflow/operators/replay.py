@@ -9,6 +9,7 @@ requests, such as the accepted purchases, then shuffles only those.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from gameflow import game
 from gameflow.functions.clock import beginning_of_time
 from gameflow.operators.accounts import check_credentials, first_signups
 from gameflow.operators.expiry import INTENDED_RULE, REACHES_ACCOUNT, IdleRule, check_expiry
-from gameflow.operators.joins import join_as_of, lookup, with_membership
+from gameflow.operators.joins import join_as_of, lookup_in_parts, with_membership
 from gameflow.operators.ordered import greatest, look_back
 from gameflow.operators.routing import IS_ACCOUNT_ACTION, IS_BUY, IS_JOIN, IS_PLAY
 from gameflow.operators.store import Store
@@ -140,8 +141,9 @@ def replay(
 
 def with_arrival(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``arrival_ts``, the time of each request's first delivery, or its own if it has none."""
-    firsts = stage(deliveries.groupBy("request_id").agg(F.min("arrival_ts").alias("arrival_ts")))
-    arrived = lookup(requests, firsts, "request_id")
+    firsts = deliveries.groupBy("request_id").agg(F.min("arrival_ts").alias("arrival_ts"))
+    parts = lookup_in_parts(requests, firsts, "request_id")
+    arrived = reduce(lambda usual, hot: usual.unionByName(hot), parts)
     return arrived.withColumn("arrival_ts", F.coalesce("arrival_ts", "request_ts"))
 
 
@@ -164,14 +166,16 @@ def replay_as_arrived(
     attribution = attribute(routed, catalog, start, ARRIVAL_ORDER, is_stored=is_stored)
     seen = before_all_requests(attribution.start.users, ARRIVAL_ORDER)
     seen = seen.selectExpr("username", *ARRIVAL_ORDER, "last_seen_ts AS request_ts")
+    # Copies can't make each other late. Their partition lets a cut fall between very many of them.
     reaching = attribution.personal.where(REACHES_ACCOUNT)
+    reaching = reaching.withColumn("part", F.spark_partition_id())
     timeline = reaching.unionByName(seen, allowMissingColumns=True)
     folds = {"newest": greatest("request_ts")}
     marked = (
-        look_back(timeline.distinct(), "username", ARRIVAL_ORDER, folds)
+        look_back(timeline, "username", [*ARRIVAL_ORDER, "part"], folds, is_stored=True)
         .where("action IS NOT NULL")
         .withColumn("outcome", F.expr("IF(request_ts < newest, 'late', outcome)"))
-        .drop("newest")
+        .drop("newest", "part")
         .unionByName(attribution.personal.where(f"NOT ({REACHES_ACCOUNT})"))
     )
     return replace(attribution, personal=stage(marked)).under(rule)

@@ -12,7 +12,6 @@ from gameflow.operators.publishing import describe_published
 from gameflow.operators.replay import with_arrival
 from gameflow.plans.defaults import output_folder
 from gameflow.sources import tables
-from gameflow.sources.scratch import stage
 from gameflow.sources.topic import FolderTopic
 from gameflow.streaming import live_reports, playback
 from gameflow.streaming.live_game import LiveGame
@@ -99,11 +98,15 @@ def _play_requests(
 ) -> LiveGame:
     output = output_folder(spark, output)
     game = LiveGame(spark, output, tables.item_catalog(spark, data_dir), topic, as_arrived)
-    requests = tables.api_requests(spark, data_dir)
+    requests = times = tables.api_requests(spark, data_dir)
     if as_arrived:
-        requests = stage(with_arrival(requests, tables.request_arrivals(spark, data_dir)))
+        deliveries = tables.request_arrivals(spark, data_dir)
+        # The installments are measured out by whichever table gives most requests their arrival.
+        are_delivered = 2 * deliveries.count() >= requests.count()
+        times = deliveries if are_delivered else requests.selectExpr("request_ts AS arrival_ts")
+        requests = with_arrival(requests, deliveries)
     clock = "arrival_ts" if as_arrived else "request_ts"
-    playback.play(game, requests, F.unix_micros(clock), output)
+    playback.play(game, requests, F.unix_micros(clock), output, like=times)
     return game
 
 

@@ -14,24 +14,37 @@ INSTALLMENTS = 3
 _MIN_FILE_ROWS = 10_000
 
 
-def deliver(rows: DataFrame, by: Column, inbox: str, count: int = INSTALLMENTS) -> Iterator[int]:
+def deliver(
+    rows: DataFrame,
+    by: Column,
+    inbox: str,
+    count: int = INSTALLMENTS,
+    like: DataFrame | None = None,
+) -> Iterator[int]:
     """Let ``rows`` arrive unchanged in the new folder ``inbox``, pausing after each installment.
 
-    The installments are of about equal size and in the order of the number ``by``.
+    The installments are of about equal size and in the order of the number ``by``. If ``rows`` is
+    costly to compute twice, they can be measured out on a table ``like`` it in size and in ``by``.
     """
     fractions = [(part + 1) / count for part in range(count)]
-    ends = rows.agg(F.percentile_approx(by, fractions, 100)).first()[0] or [0] * count
-    return deliver_at(rows, [by > end for end in ends[:-1]], inbox)
+    measured = rows if like is None else like
+    ends, size = measured.agg(F.percentile_approx(by, fractions, 100), F.count("*")).first()
+    return deliver_at(rows, [by > end for end in (ends or [0] * count)[:-1]], inbox, size)
 
 
-def deliver_at(rows: DataFrame, borders: Sequence[Column], inbox: str) -> Iterator[int]:
-    """Like ``deliver``, but each of ``borders`` that a row meets delays it by an installment."""
+def deliver_at(
+    rows: DataFrame, borders: Sequence[Column], inbox: str, size: int | None = None
+) -> Iterator[int]:
+    """Like ``deliver``, but each of ``borders`` that a row meets delays it by an installment.
+
+    ``size`` is about the number of rows, which are counted if it is not given.
+    """
     spark, count = rows.sparkSession, len(borders) + 1
     if files.children(spark, inbox):
         raise FileExistsError(f"{inbox} is not empty")
     installment = sum((border.cast("int") for border in borders), F.lit(0))
     # An installment may come from few tasks, but should have a file for each core that reads it.
-    file_rows = math.ceil(rows.count() / count / spark.sparkContext.defaultParallelism)
+    file_rows = math.ceil((size or rows.count()) / count / spark.sparkContext.defaultParallelism)
     writer = rows.withColumn("part", installment).write.partitionBy("part")
     waiting = batch_folders.pending_folder(inbox)
     writer.option("maxRecordsPerFile", max(file_rows, _MIN_FILE_ROWS)).parquet(waiting)
@@ -42,9 +55,16 @@ def deliver_at(rows: DataFrame, borders: Sequence[Column], inbox: str) -> Iterat
         yield part
 
 
-def play(job: LiveJob, rows: DataFrame, by: Column, folder: str, count: int = INSTALLMENTS) -> None:
+def play(
+    job: LiveJob,
+    rows: DataFrame,
+    by: Column,
+    folder: str,
+    count: int = INSTALLMENTS,
+    like: DataFrame | None = None,
+) -> None:
     """Feed ``rows`` to ``job``, which resumes from its checkpoint for each installment."""
     inbox = f"{folder}/inbox"
-    for _ in deliver(rows, by, inbox, count):
+    for _ in deliver(rows, by, inbox, count, like):
         source = stream_folder(rows.sparkSession, inbox, rows.schema.toDDL())
         job.catch_up(source, f"{folder}/checkpoint")

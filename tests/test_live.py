@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gameflow import schemas
+from gameflow.operators.replay import replay_as_arrived, with_arrival
+from gameflow.operators.routing import route
 from gameflow.plans import live, live_sql
 from gameflow.sources import tables
 from gameflow.sources.scratch import stage
@@ -78,6 +80,21 @@ def test_a_batch_of_new_requests_is_not_stored_a_second_time(spark, tmp_path):
     assert totals["written_rows"] == game.outcomes.read().count() == 500
 
 
+def test_ordering_requests_by_arrival_stores_them_only_once_more(spark):
+    # The account and its password are made up for this test.
+    requests = [Request(0, at(0), url="/signup?username=ann&password=pw", offered_session_id="1")]
+    requests += [Request(n, at(n), url="/buy/sword", cookie="session_id=1") for n in range(1, 500)]
+    deliveries = frame(spark, [(n, at(n + 1)) for n in range(500)], schemas.REQUEST_ARRIVALS)
+    routed = route(frame(spark, requests, schemas.API_REQUESTS))
+    catalog = frame(spark, CATALOG, schemas.ITEM_CATALOG)
+
+    def validate():
+        replay_as_arrived(with_arrival(routed, deliveries), catalog)
+
+    # As routed, with their accounts, and with the late ones marked.
+    assert stage_totals(spark, validate)["written_rows"] // 500 == 3
+
+
 def test_late_requests_are_marked_across_batches(spark, mixed_dir):
     logged = tables.api_requests(spark, mixed_dir).drop("extra_headers")
     deliveries = tuples(tables.request_arrivals(spark, mixed_dir))
