@@ -15,6 +15,8 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays are tens of times larger than their text, and fastest while they fit the cache.
 _SLICE_SIZE = 1 << 20
 _SLICE_ROWS = 1 << 12
+# A batch on its way to a worker is held several times over, all of them outside the JVM's heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -146,8 +148,11 @@ def _prepare_workers(spark: SparkSession) -> None:
     """Let local workers find this library from any folder. A cluster gets it by ``--py-files``.
 
     Unless ``spark.executorEnv`` says otherwise, Arrow also takes the allocator of NumPy and the
-    tokenizers, so that each can reuse what the others have freed.
+    tokenizers, so that each can reuse what the others have freed. Unless the session has a limit of
+    its own, it hands rows to workers 8 MB at a time from now on.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
     environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]

@@ -1,9 +1,10 @@
 """What the helpers promise about the workers that run their tasks."""
 
 import pyarrow as pa
+import pytest
 
 from gameflow.llm.batches import map_batches, map_values
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def test_workers_give_arrow_the_allocator_of_the_other_libraries(spark):
@@ -15,3 +16,22 @@ def test_workers_give_arrow_the_allocator_of_the_other_libraries(spark):
 
     assert tuples(map_batches(spark.range(1), task, "name string")) == [("system",)]
     assert tuples(spark.range(1).select(map_values(allocator, "string", "id"))) == [("system",)]
+
+
+@pytest.mark.parametrize(("own_limit", "megabytes"), [(None, 8), (12 << 20, 12)])
+def test_long_texts_reach_a_worker_a_few_megabytes_at_a_time(spark, own_limit, megabytes):
+    def sizes(values):
+        return pa.array([values.nbytes >> 20] * len(values))
+
+    def task(batches):
+        return (pa.record_batch([sizes(batch)], names=["size"]) for batch in batches)
+
+    texts = spark.range(400, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": own_limit or 1}):
+        if own_limit is None:
+            spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        by_batch = tuples(map_batches(texts, task, "size bigint"))
+        by_value = tuples(texts.select(map_values(sizes, "bigint", "text")))
+
+    assert len(by_batch) == len(by_value) == 400
+    assert max(by_batch) == max(by_value) == (megabytes,)
